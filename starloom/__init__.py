@@ -1,7 +1,8 @@
 """Starloom loads and maintains dimensional marts on Spark, from declared targets and sources."""
 
-from starloom.operators.merge import ControlColumns
+from starloom.operators.scd import ControlColumns
 from starloom.plans.load import Load
+from starloom.plans.registry import register
 from starloom.plans.runlog import Run
 from starloom.plans.runner import Runner
 from starloom.plans.specs import Field, SourceColumn, SourceSpec, SummarySpec, TargetSpec
@@ -22,4 +23,5 @@ __all__ = [
     "SummarySpec",
     "TargetSpec",
     "build_session",
+    "register",
 ]

@@ -8,13 +8,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.execution import local_frame
 from starloom.functions.documents import as_json
 from starloom.jobs.deployment.tables import create_tables
 from starloom.jobs.model import CONTACT, CONTACT_FEED, LOAD_GROUPS, PERSON, PERSON_FEED, RUN_TIME
-from starloom.plans.registry import apply_source_requests, apply_target_requests, requests_for
+from starloom.plans.registry import apply_source_requests, apply_target_requests, register
 from starloom.plans.runlog import Run
 from starloom.plans.runner import DEBUG, WORK, Runner
-from starloom.session import local_frame
 from starloom.sources.layouts import TEXT, columns
 from starloom.sources.mart import Mart
 
@@ -24,14 +24,13 @@ def populate_empty_mart(
 ) -> DataFrame:
     """Create a mart, register the person and contact loads, and run them for the first time.
 
-    Returns control totals per target and platform, to be checked against the sources.
+    Each load group gets a dry run first, and any failure ends the job. Returns control totals per
+    target and platform, to be checked against the sources.
     """
-    mart, run = Mart(spark, data_dir, mart_dir), Run(run_time)
+    mart = Mart(spark, data_dir, mart_dir)
     create_tables(mart)
-    requests = requests_for(spark, [(PERSON, PERSON_FEED), (CONTACT, CONTACT_FEED)])
-    apply_target_requests(mart, requests, run)
-    apply_source_requests(mart, requests, run)
-    runner = Runner(mart, run)
+    register(mart, (PERSON, PERSON_FEED), (CONTACT, CONTACT_FEED))
+    runner = Runner(mart, Run(run_time))
     for group in LOAD_GROUPS:
         if runner.run_group(group, DEBUG).isEmpty():
             raise RuntimeError(f"the dry run of {group} finds nothing to load")
@@ -48,12 +47,11 @@ def deploy_register_and_load(
     ``target_data`` names each row's table; columns that its table lacks are null. Embedded history
     is given as JSON. Loads that fail are in the run log, and leave their target as it was.
     """
-    mart, run = Mart(spark, data_dir, mart_dir), Run(run_time)
-    apply_target_requests(mart, mart.read("ctrl_request"), run)
-    apply_source_requests(mart, mart.read("ctrl_request"), run)
-    runner = Runner(mart, run)
-    for group in LOAD_GROUPS:
-        runner.run_group(group)
+    mart = Mart(spark, data_dir, mart_dir)
+    apply_target_requests(mart, mart.read("ctrl_request"))
+    apply_source_requests(mart, mart.read("ctrl_request"))
+    runner = Runner(mart, Run(run_time))
+    runner.execute(runner.loads(*LOAD_GROUPS))
     contents = [mart.read(name).withColumn("target_data", F.lit(name)) for name in runner.target_tables(LOAD_GROUPS)]
     nothing = local_frame(spark, [], columns(target_data=TEXT))
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), contents, nothing)
@@ -62,11 +60,11 @@ def deploy_register_and_load(
 
 def _totals(mart: Mart, name: str, score: str) -> DataFrame:
     table = mart.table(name)
-    totals = table.read().groupBy("platform_id").agg(
+    per_platform = table.read().groupBy(F.lit(name).alias("table_name"), "platform_id")
+    return per_platform.agg(
         F.count("*").alias("row_count"),
-        F.expr("count_if(data_key IS NULL) AS null_key_rows"),
+        F.count_if(F.isnull("data_key")).alias("null_key_rows"),
         F.count_distinct(table.layout.identity).alias("ids"),
         F.sum(score).alias("score_sum"),
         F.max("load_time").alias("last_load_time"),
     )
-    return totals.select(F.lit(name).alias("table_name"), "*")

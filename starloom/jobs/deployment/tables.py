@@ -8,9 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.execution import concurrently
 from starloom.jobs.model import CALENDAR_DAYS, FIRST_DAY
 from starloom.operators.calendar import calendar
-from starloom.session import concurrently
 from starloom.sources.layouts import LAYOUTS
 from starloom.sources.mart import Mart
 
@@ -22,7 +22,7 @@ def create_tables(mart: Mart) -> None:
     """Create control tables, targets and static dimensions, in place of any earlier ones."""
     concurrently(
         mart.spark,
-        *(partial(mart.own_table(name).recreate, LAYOUTS[name]) for name in EMPTY_TABLES),
+        *(partial(mart.create, name, LAYOUTS[name]) for name in EMPTY_TABLES),
         *(partial(refresh_snapshot, mart, name) for name in SNAPSHOTS),
         partial(mart.save, "dim_date", calendar(mart.spark, FIRST_DAY, CALENDAR_DAYS)),
     )

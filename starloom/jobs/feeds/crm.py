@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from starloom.functions.documents import allow_repeated_names, flag_at, integer_at, list_at, object_at, parse, text_at
 from starloom.functions.text import clean_code
 from starloom.jobs.model import CRM_FEED, PERSON, UPDATED_AT
-from starloom.operators.joins import detached
-from starloom.operators.merge import DELIVERY
+from starloom.operators.joins import splittable
+from starloom.operators.scd import DELIVERY
 from starloom.plans.mapping import map_source
 from starloom.plans.specs import Field
 from starloom.sources.landing import read_table
 from starloom.sources.layouts import LAYOUTS
 from starloom.sources.mart import Mart
 
+MAPPED = ("first_name", "last_name", "title", "photo_url", "score", "data_key", "data_hash", "load_time")
 CRM_PERSON = replace(
     PERSON,
-    data_fields=(Field("person_id", "IDENTITY"), *map(Field, CRM_FEED.field_map)),
+    data_fields=(Field("person_id", "IDENTITY"), *map(Field, MAPPED)),
     meta_fields=(Field("full_name", "nullif(concat_ws(' ', first_name, last_name), '')"), UPDATED_AT),
 )
 
@@ -28,7 +29,7 @@ CRM_PERSON = replace(
 def map_crm_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every CRM row as a load would see it: under the person dimension's names and types."""
     mapped = map_source(read_table(spark, data_dir, CRM_FEED.name), CRM_FEED, CRM_PERSON, LAYOUTS[PERSON.name].schema)
-    return mapped.selectExpr(f"{DELIVERY} AS feed_id", "full_name", *CRM_FEED.field_map, "updated_at")
+    return mapped.selectExpr(f"{DELIVERY} AS feed_id", "full_name", *MAPPED, "updated_at")
 
 
 def extract_crm_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +58,5 @@ def match_linked_members(spark: SparkSession, data_dir: str, mart_dir: str | Non
     links = elements.groupBy("feed_id", clean_code("link").alias("data_key")).agg(
         F.min("position").alias("first_position")
     )
-    matches = detached(links, ["data_key"]).join(mart.read(PERSON.name).where("valid_to IS NULL"), "data_key")
+    matches = splittable(links, ["data_key"]).join(mart.read(PERSON.name).where("valid_to IS NULL"), "data_key")
     return matches.select("feed_id", "person_id", "data_key", "full_name", "first_position")

@@ -12,15 +12,16 @@ from starloom.operators.dedup import latest_per_key
 from starloom.operators.identity import with_dense_ids
 from starloom.operators.joins import least_per_key, lookup
 from starloom.plans.mapping import with_digests
-from starloom.session import materialize
 from starloom.sources.landing import read_table
 from starloom.sources.mart import Mart
+from starloom.sources.scratch import materialize
 
 
 def derive_person_key_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a key and a change hash for each delivered person from the fields that the spec flags.
 
-    ``key_group`` and ``hash_group`` name the first delivery that has the same digest.
+    This shows how the flags would group the feed before a target relies on them: ``key_group`` and
+    ``hash_group`` name the first delivery that has the same digest.
     """
     digested = with_digests(read_table(spark, data_dir, PERSON_FEED.name), PERSON, "derived_key", "derived_hash")
     rows = digests = materialize(digested.select("feed_id", "derived_key", "derived_hash").distinct())
@@ -36,18 +37,27 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str, mart_dir: str | No
     """
     mart = Mart(spark, data_dir, mart_dir)
     facts = mart.table(CONTACT.name)
-    mentions = facts.read().selectExpr("data_key", "person_contact_id AS id", "false AS delivered")
-    mentions = mentions.union(mart.read(CONTACT_FEED.name).selectExpr("data_key", "NULL", "true"))
-    keys = mentions.groupBy("data_key").agg(F.max("id").alias("known_id"), F.bool_or("delivered").alias("delivered"))
-    keys = keys.where("delivered AND data_key IS NOT NULL").selectExpr("data_key", "known_id", "known_id IS NULL AS is_new")
+    stored = facts.read().selectExpr("data_key", "person_contact_id AS id", "false AS delivered")
+    delivered = mart.read(CONTACT_FEED.name).selectExpr("data_key", "NULL AS id", "true AS delivered")
+    keys = (
+        stored.union(delivered)
+        .groupBy("data_key")
+        .agg(F.max("id").alias("known_id"), F.bool_or("delivered").alias("delivered"))
+        .where("delivered AND data_key IS NOT NULL")
+        .selectExpr("data_key", "known_id", "known_id IS NULL AS is_new")
+    )
     numbered = with_dense_ids(keys.where("is_new"), "new_id", facts.last_id(), ["data_key"])
     return keys.where("NOT is_new").unionByName(numbered, allowMissingColumns=True)
 
 
 def build_person_xref(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Store, for each key and hash ever delivered, when it was seen and which dimension rows hold it."""
-    mart, state = Mart(spark, data_dir, mart_dir), ["data_key", "data_hash"]
+    """Store, for each key and hash ever delivered, when it was seen and which dimension rows hold it.
+
+    The table ``xref_person`` lets other systems translate a source's keys into the mart's ids.
+    """
+    mart = Mart(spark, data_dir, mart_dir)
     persons = mart.read(PERSON.name)
+    state = ["data_key", "data_hash"]
     attributes = [field.name for field in PERSON.loaded_fields if field.for_xref]
     feed = mart.read(PERSON_FEED.name).dropna(subset=state).select(*state, "feed_id", "load_time", *attributes)
     seen = dict(deliveries=F.count("*"), first_seen=F.min("load_time"), last_seen=F.max("load_time"))

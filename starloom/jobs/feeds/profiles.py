@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,10 @@ from starloom.sources.mart import Mart
 
 # 2^14 registers or entries give a standard error of about 0.8%.
 SKETCH_BITS = 14
-# A value is hot at 0.5% of the rows and cold below 0.25%. The sketch errs by under 0.05%.
-HOT_SHARE, HOT_CANDIDATES, TRACKED_VALUES = 0.00375, 400, 10_000
+# A value is hot at 0.5% of the rows and cold below 0.25%; the line is drawn half way.
+HOT_SHARE = 0.00375
+# No more values than these can be hot. Tracking far more keeps the counts within 0.05% of the rows.
+HOT_CANDIDATES, TRACKED_VALUES = 400, 10_000
 # Quantiles are off by at most one part in this many of the ranks.
 RANK_ACCURACY = 1000
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -23,7 +23,10 @@ LOTS = 256
 
 
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the contact feed's rows, and estimate its distinct keys, hashes and persons, per day and in all."""
+    """Count the contact feed's rows, and estimate its distinct keys, hashes and persons, per day and in all.
+
+    ``load_day`` is a date, ``unknown`` for rows without a time, or ``all``. The feed is read once.
+    """
     counted = {"approx_keys": "data_key", "approx_hashes": "data_hash", "approx_persons": "person_id"}
     feed = read_table(spark, data_dir, CONTACT_FEED.name).withColumn("day", F.to_date("load_time"))
     lots = _in_lots(feed, "day").agg(
@@ -45,33 +48,35 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Estimate score quantiles per platform in the feed and in the open facts, to catch a shifted source."""
     mart = Mart(spark, data_dir, mart_dir)
-    sides = {"feed": mart.read(CONTACT_FEED.name), "mart": mart.read(CONTACT.name).where("valid_to IS NULL")}
-    scores = reduce(
-        DataFrame.union,
-        (rows.selectExpr(f"'{side}' AS side", "platform_id", "relationship_score AS score") for side, rows in sides.items()),
-    )
-    finite = scores.where("platform_id IS NOT NULL AND abs(score) < double('infinity')")
+    columns = ("platform_id", "relationship_score AS score")
+    delivered = mart.read(CONTACT_FEED.name).selectExpr("'feed' AS side", *columns)
+    stored = mart.read(CONTACT.name).where("valid_to IS NULL").selectExpr("'mart' AS side", *columns)
+    finite = delivered.union(stored).where("platform_id IS NOT NULL AND abs(score) < double('infinity')")
     groups = finite.groupBy("side", "platform_id").agg(
-        F.count("*").alias("scores"), F.percentile_approx("score", list(QUANTILES.values()), RANK_ACCURACY).alias("at")
+        F.count("*").alias("scores"),
+        F.percentile_approx("score", list(QUANTILES.values()), RANK_ACCURACY).alias("quantiles"),
     )
-    quantiles = [f"at[{position}] AS {name}" for position, name in enumerate(QUANTILES)]
+    quantiles = [f"quantiles[{position}] AS {name}" for position, name in enumerate(QUANTILES)]
     return groups.selectExpr("side", "platform_id", "scores", *quantiles)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys and persons that hold an outsized share of the contact feed, in one pass."""
-    examined = ("data_key", "person_id", "contact_id")
-    lots = _in_lots(read_table(spark, data_dir, CONTACT_FEED.name)).agg(
-        F.count("*").alias("total_rows"),
-        *(F.expr(f"approx_top_k_accumulate(string({name}), {TRACKED_VALUES}) AS {name}") for name in examined),
-    )
-    whole = lots.selectExpr(
-        "sum(total_rows) AS total_rows", *(f"approx_top_k_combine({name}, {TRACKED_VALUES}) AS {name}" for name in examined)
+    examined = ["data_key", "person_id", "contact_id"]
+
+    def for_each(sql: str) -> list[str]:
+        return [f"{sql.format(name)} AS {name}" for name in examined]
+
+    sketches = map(F.expr, for_each(f"approx_top_k_accumulate(string({{}}), {TRACKED_VALUES})"))
+    lots = _in_lots(read_table(spark, data_dir, CONTACT_FEED.name)).agg(F.count("*").alias("rows"), *sketches)
+    return (
+        lots.selectExpr("sum(rows) AS total_rows", *for_each(f"approx_top_k_combine({{}}, {TRACKED_VALUES})"))
+        .selectExpr("total_rows", *for_each(f"approx_top_k_estimate({{}}, {HOT_CANDIDATES})"))
+        .unpivot("total_rows", examined, "column_name", "top")
+        .selectExpr("*", "inline(top)")
+        .where(f"item IS NOT NULL AND count >= {HOT_SHARE} * total_rows")
+        .selectExpr("column_name", "item AS key_value", "count AS approx_rows", "total_rows")
     )
-    tops = whole.selectExpr("total_rows", *(f"approx_top_k_estimate({name}, {HOT_CANDIDATES}) AS {name}" for name in examined))
-    values = tops.unpivot("total_rows", list(examined), "column_name", "top").selectExpr("*", "inline(top)")
-    hot = values.where(f"item IS NOT NULL AND count >= {HOT_SHARE} * total_rows")
-    return hot.selectExpr("column_name", "item AS key_value", "count AS approx_rows", "total_rows")
 
 
 def approx_merge_size(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
@@ -81,11 +86,13 @@ def approx_merge_size(spark: SparkSession, data_dir: str, mart_dir: str | None =
 
 
 def _merge_size(mart: Mart, target: str, source: str) -> DataFrame:
-    key = _hashed("data_key")
-    keys = mart.read(source).selectExpr("true AS delivered", f"{key} AS key")
-    keys = keys.union(mart.read(target).where("valid_to IS NULL").selectExpr("false", key))
-    lots = _in_lots(keys, "delivered").agg(
-        F.count("*").alias("total"), F.count("key").alias("keyed"), F.theta_sketch_agg("key", SKETCH_BITS).alias("sketch")
+    key = f"{_hashed('data_key')} AS key"
+    delivered = mart.read(source).selectExpr("true AS delivered", key)
+    stored = mart.read(target).where("valid_to IS NULL").selectExpr("false AS delivered", key)
+    lots = _in_lots(delivered.union(stored), "delivered").agg(
+        F.count("*").alias("total"),
+        F.count("key").alias("keyed"),
+        F.theta_sketch_agg("key", SKETCH_BITS).alias("sketch"),
     )
     sides = lots.selectExpr(
         "zeroifnull(sum(if(delivered, total, 0))) AS source_rows",

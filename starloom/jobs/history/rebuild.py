@@ -7,45 +7,57 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.execution import concurrently
 from starloom.functions.dates import time_sql
-from starloom.jobs.model import CONTACT, CONTACT_FEED, CONTROL, PERSON, PERSON_FEED, RUN_TIME
+from starloom.jobs.model import CONTACT, CONTACT_FEED, CONTROL, PERSON, PERSON_FEED, PERSON_ROLES, RUN_TIME
 from starloom.operators import chains, splice
 from starloom.operators.dedup import latest_deliveries
 from starloom.operators.identity import with_defaults, with_ids
 from starloom.operators.joins import lookup
-from starloom.operators.merge import DELIVERY
-from starloom.operators.replay import Replay
+from starloom.operators.replay import Replay, hash_changes
+from starloom.operators.scd import DELIVERY
 from starloom.plans.mapping import map_source
-from starloom.session import concurrently, materialize, new_folder
 from starloom.sources.layouts import ID, LAYOUTS
 from starloom.sources.mart import Mart
+from starloom.sources.scratch import Scratch, materialize, new_folder
 from starloom.sources.tables import Table
 
+# The columns by which person versions are told apart at a glance.
+VERSION_OUTLINE = (
+    "person_id",
+    "data_key",
+    "data_hash",
+    "full_name",
+    "title",
+    "organization_id",
+    "load_time",
+    "valid_from",
+    "valid_to",
+)
+
 _REPLAYED_THROUGH, _SPLICED = "replayed through", "spliced pieces"
 
 
 def backfill_contact_versions(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Build a new fact table, ``fact_contact_versions``, with a version for each day on which a hash changed."""
-    mart, layout = Mart(spark, data_dir, mart_dir), LAYOUTS[CONTACT.name].with_columns(version_no=ID, feed_id=ID)
-    states = map_source(mart.read(CONTACT_FEED.name), CONTACT_FEED, CONTACT, layout.schema)
-    states = states.dropna(subset=["data_key", "data_hash", "load_time"]).withColumnRenamed(DELIVERY, "feed_id")
-    versions = chains.from_states(states.withColumn("day", F.to_date("load_time")), "data_key", "day", ["load_time", "feed_id"])
-    versions = with_ids(versions, layout.identity, 0, ["feed_id"])
-    table = mart.own_table("fact_contact_versions")
-    table.recreate(layout, with_defaults(versions, layout, run_time))
-    return table.read().select(
-        "data_key",
-        "version_no",
-        "valid_from",
-        "valid_to",
-        "feed_id",
-        "data_hash",
-        "person_id",
-        "contact_id",
-        "relationship_score",
+    """Build a new fact table, ``fact_contact_versions``, with a version for each day on which a hash changed.
+
+    Unlike a load, this dates each version by its delivery and not by the run, and leaves no gaps.
+    """
+    mart = Mart(spark, data_dir, mart_dir)
+    layout = LAYOUTS[CONTACT.name].with_columns(version_no=ID, feed_id=ID)
+    states = (
+        map_source(mart.read(CONTACT_FEED.name), CONTACT_FEED, CONTACT, layout.schema)
+        .dropna(subset=["data_key", "data_hash", "load_time"])
+        .withColumnRenamed(DELIVERY, "feed_id")
+        .withColumn("day", F.to_date("load_time"))
     )
+    versions = chains.from_states(states, "data_key", "day", ["load_time", "feed_id"])
+    rows = with_defaults(with_ids(versions, layout.identity, 0, ["feed_id"]), layout, run_time)
+    stored = mart.create("fact_contact_versions", layout, rows).read()
+    content = ("feed_id", "data_hash", "person_id", "contact_id", "relationship_score")
+    return stored.select("data_key", "version_no", "valid_from", "valid_to", *content)
 
 
 def replay_person_days(
@@ -67,17 +79,19 @@ def replay_person_days(
         rows = rows.where(day > persons.marks[_REPLAYED_THROUGH])
     if through:
         rows = rows.where(day <= through)
-    replay, (last_day,), last_id = concurrently(
-        spark,
-        lambda: Replay(latest_deliveries(rows, CONTROL.key, CONTROL.time, DELIVERY, period=day), CONTROL),
-        rows.agg(F.max(day).cast("string")).first,
-        persons.last_id,
-    )
-    if last_day:
-        part = persons.part(open_only=True)
-        caught_up = replay.as_versions(part.rows).all_rows(persons.layout, run_time, last_id)
-        persons.replace(caught_up, {_REPLAYED_THROUGH: last_day}, keeping=part.rest)
-    return version_outline(persons.read())
+    daily = latest_deliveries(rows, CONTROL.key, CONTROL.time, DELIVERY, period=day)
+    with Scratch(spark) as scratch:
+        changes, (last_day,), last_id = concurrently(
+            spark,
+            lambda: scratch.store(hash_changes(daily, CONTROL)),
+            rows.agg(F.max(day).cast("string")).first,
+            persons.last_id,
+        )
+        if last_day:
+            part = persons.part(changes.select(CONTROL.key), open_only=True)
+            caught_up = Replay(changes, CONTROL).as_versions(part.rows).all_rows(persons.layout, run_time, last_id)
+            persons.replace(caught_up, {_REPLAYED_THROUGH: last_day}, keeping=part.rest)
+    return persons.read().select(*VERSION_OUTLINE)
 
 
 def splice_late_person_changes(
@@ -93,30 +107,25 @@ def splice_late_person_changes(
     persons, facts = mart.table(PERSON.name), mart.table(CONTACT.name)
     if persons.marks.get(_SPLICED) == facts.marks.get(_SPLICED):
         _split_persons(mart, persons, run_time)
-    pieces, moved = spark.read.parquet(persons.marks[_SPLICED]), facts.read()
-    for role in ("person_id", "contact_id"):
-        moved = splice.follow_pieces(moved, pieces, "person_id", role, "business_run_date")
-    facts.replace(moved, {_SPLICED: persons.marks[_SPLICED]})
+    pieces = spark.read.parquet(persons.marks[_SPLICED])
+    moved = splice.follow_pieces(facts.read(), pieces, "person_id", PERSON_ROLES, "business_run_date")
+    moved = facts.replace(moved, {_SPLICED: persons.marks[_SPLICED]})
 
-    mentions = facts.read().selectExpr("explode(array(person_id, contact_id)) AS person_id").groupBy("person_id").count()
+    mentions = moved.select(F.explode(F.array(*PERSON_ROLES)).alias("person_id")).groupBy("person_id").count()
     counted = lookup(pieces, mentions, "person_id").withColumn("fact_mentions", F.zeroifnull("count"))
-    return version_outline(counted, splice.HOST, splice.ORIGIN, "fact_mentions")
-
-
-def version_outline(persons: DataFrame, *more: str) -> DataFrame:
-    """The columns by which person versions are told apart at a glance."""
-    content = ("data_key", "data_hash", "full_name", "title", "organization_id", "load_time")
-    return persons.select("person_id", *content, "valid_from", "valid_to", *more)
+    return counted.select(*VERSION_OUTLINE, splice.HOST, splice.ORIGIN, "fact_mentions")
 
 
 def _split_persons(mart: Mart, persons: Table, run_time: datetime) -> None:
-    versions, archive = persons.read(), mart.read(PERSON.history_table)
+    """Put the pieces in the place of their versions, and note where the pieces lie for the facts to follow."""
+    versions, archive = persons.read(), mart.table_or_new(PERSON.history_table).read()
     deliveries = map_source(mart.read(PERSON_FEED.name), PERSON_FEED, PERSON, persons.layout.schema)
-    late = materialize(splice.late_states(deliveries, versions, archive, "person_id"))
-    pieces = materialize(splice.split_versions(late, versions, archive, "person_id"))
-    added = with_ids(pieces.where("person_id IS NULL"), "person_id", persons.last_id(), [splice.HOST, "valid_from"])
-    added = added.withColumns({"created_at": F.expr(time_sql(run_time)), "history": F.lit(None)})
-    folder = new_folder(mart.spark, "pieces")
-    pieces = materialize(pieces.where("person_id IS NOT NULL").unionByName(added), folder)
+    folder = new_folder(persons.data_folder, "pieces")
+    with Scratch(mart.spark) as scratch:
+        late = scratch.store(splice.late_states(deliveries, versions, archive, "person_id"))
+        pieces = scratch.store(splice.split_versions(late, versions, archive, "person_id"))
+        added = with_ids(pieces.where("person_id IS NULL"), "person_id", persons.last_id(), [splice.HOST, "valid_from"])
+        added = added.withColumns({"created_at": F.expr(time_sql(run_time)), "history": F.lit(None)})
+        pieces = materialize(pieces.where("person_id IS NOT NULL").unionByName(added), folder)
     whole = lookup(versions, pieces.select("person_id"), "person_id", "left_anti")
     persons.replace(whole.unionByName(pieces.select(*versions.columns)), {_SPLICED: folder})

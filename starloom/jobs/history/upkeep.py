@@ -5,53 +5,90 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.model import CONTACT, PERSON
+from starloom.jobs.model import CONTACT, PERSON, PERSON_ROLES
 from starloom.operators import chains
 from starloom.operators.joins import lookup
-from starloom.session import concurrently, materialize
 from starloom.sources.mart import Mart
+from starloom.sources.scratch import Scratch, materialize
+from starloom.sources.tables import Table
+
+ID_MAP = "person_id_map"
 
 
 def repoint_contacts(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Move open facts from closed versions of their persons to the current ones. Returns the moves."""
+    """Move open facts from closed versions of their persons to the current ones. Returns the moves.
+
+    A type 2 load gives a changed person a new id, so this belongs after each such load.
+    """
     mart = Mart(spark, data_dir, mart_dir)
-    persons, facts = mart.read(PERSON.name), mart.table(CONTACT.name)
-    outdated = lookup(persons.where("valid_to IS NOT NULL"), chains.current_ids(persons, "person_id"), "data_key", "inner")
-    successors = materialize(outdated.select("person_id", "current_id"))
-
-    part = facts.part(open_only=True)
-    rows = part.rows
-    for role in ("person_id", "contact_id"):
-        moved_to = F.expr(f"coalesce(if(valid_to IS NULL, successor, NULL), {role})")
-        rows = lookup(rows, successors.toDF(role, "successor"), role)
-        rows = rows.withColumns({f"old_{role}": F.col(role), role: moved_to}).drop("successor")
-    facts.replace(rows, keeping=part.rest)
-    return rows.where("person_id != old_person_id OR contact_id != old_contact_id").selectExpr(
-        "person_contact_id", "old_person_id", "person_id AS new_person_id", "old_contact_id", "contact_id AS new_contact_id"
-    )
+    persons = mart.read(PERSON.name)
+    closed, current = persons.where("valid_to IS NOT NULL"), chains.current_ids(persons, "person_id")
+    with Scratch(spark) as scratch:
+        successors = scratch.store(lookup(closed, current, "data_key", "inner").select("person_id", "current_id"))
+        return _move_facts(mart.table(CONTACT.name), successors, open_only=True)
 
 
 def compact_person_versions(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Fold adjoining versions with the same hash into the last of them. Returns each row's survivor.
 
-    Removed ids are added to ``person_id_map`` before they leave the dimension.
+    Removed ids enter ``person_id_map`` before they leave the dimension. Earlier entries are kept, and
+    follow their survivor if that is removed in turn.
     """
     mart = Mart(spark, data_dir, mart_dir)
-    persons = mart.table(PERSON.name)
-    runs, _ = concurrently(
-        spark, lambda: materialize(chains.runs_of_equal_hash(persons.read(), "person_id")), persons.last_id
-    )
-    mart.own_table("person_id_map").append(runs.where("person_id != survivor_id"))
+    persons, id_map = mart.table(PERSON.name), mart.own_table(ID_MAP)
+    runs = materialize(chains.runs_of_equal_hash(persons.read(), "person_id"))
+
+    removed = runs.where("person_id != survivor_id").select("person_id", "survivor_id")
+    earlier = lookup(id_map.read(), removed.toDF("survivor_id", "successor"), "survivor_id")
+    id_map.replace(removed.union(earlier.selectExpr("person_id", "coalesce(successor, survivor_id)")).distinct())
+
     survivors = runs.where("person_id = survivor_id").select("person_id", "valid_from")
-    persons.replace(persons.read().drop("valid_from").join(survivors, "person_id"))
+    _thin_out(persons, persons.read().drop("valid_from").join(survivors, "person_id"))
     return runs
 
 
+def remap_compacted_contacts(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Compact the person versions, then point all facts at the survivors of removed ones. Returns the moves.
+
+    Compacting alone leaves facts that only ``person_id_map`` can resolve.
+    """
+    mart = Mart(spark, data_dir, mart_dir)
+    compact_person_versions(spark, data_dir, mart.folder)
+    return _move_facts(mart.table(CONTACT.name), mart.read(ID_MAP), open_only=False)
+
+
 def repair_version_chains(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Re-date each person's versions so that they follow one another seamlessly. Returns what became of each."""
+    """Re-date each person's versions so that they follow one another seamlessly. Returns what became of each.
+
+    Of several versions that begin on the same day, only the one with the greatest id stays.
+    """
     persons = Mart(spark, data_dir, mart_dir).table(PERSON.name)
     judged = chains.repair(persons.read(), "person_id")
-    # Settle the sequence first, so that the ids of dropped rows are never given out again.
-    persons.last_id()
-    persons.replace(judged.where("outcome != 'dropped'").withColumn("valid_to", F.col("new_valid_to")))
-    return judged.selectExpr("person_id", "data_key", "valid_from", "valid_to AS old_valid_to", "new_valid_to", "outcome")
+    _thin_out(persons, judged.where("outcome != 'dropped'").withColumn("valid_to", F.col("new_valid_to")))
+    dates = ("valid_from", "valid_to AS old_valid_to", "new_valid_to")
+    return judged.selectExpr("person_id", "data_key", *dates, "outcome")
+
+
+def _thin_out(table: Table, remaining: DataFrame) -> None:
+    """The last id is settled first, so that the ids of removed rows are never given out again."""
+    table.last_id()
+    table.replace(remaining)
+
+
+def _move_facts(facts: Table, successors: DataFrame, open_only: bool) -> DataFrame:
+    """Replace person ids as ``successors``, which has an old and a new id, says. Returns the facts that moved."""
+    part = facts.part(open_only=open_only)
+    may_move = "valid_to IS NULL" if open_only else "true"
+    rows = part.rows.withColumn("_before", F.struct(*PERSON_ROLES))
+    for role in PERSON_ROLES:
+        moved_to = F.expr(f"coalesce(if({may_move}, _successor, NULL), {role})")
+        rows = lookup(rows, successors.toDF(role, "_successor"), role).withColumn(role, moved_to).drop("_successor")
+    noted = rows.withColumn("_before", F.nullif("_before", F.struct(*PERSON_ROLES)))
+    written = facts.replace(noted, keeping=part.rest, notes=["_before"])
+    return written.where("_before IS NOT NULL").selectExpr(
+        "person_contact_id",
+        "_before.person_id AS old_person_id",
+        "person_id AS new_person_id",
+        "_before.contact_id AS old_contact_id",
+        "contact_id AS new_contact_id",
+    )

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from starloom.jobs.model import CONTACT, CONTACT_FEED, DAILY_CONTACTS, RUN_TIME
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.joins import lookup
-from starloom.operators.merge import ACTION, DELIVERY, OLD_HASH
-from starloom.plans.load import Load, load_summary, upsert_into
+from starloom.operators.scd import ACTION, DELIVERY
+from starloom.plans.load import Load
 from starloom.plans.mapping import map_source
 from starloom.plans.runlog import Run
-from starloom.session import materialize
+from starloom.plans.writes import load_summary, upsert_into
 from starloom.sources.mart import Mart
+from starloom.sources.scratch import Scratch
 
 NATURAL_KEY = ["person_id", "contact_id", "platform_id"]
 
@@ -55,7 +56,7 @@ def load_contact_increment(
 
     The mark starts as the fact's latest ``load_time``, and moves in the same step as the fact itself.
     """
-    load = Load(Mart(spark, data_dir, mart_dir), CONTACT, replace(CONTACT_FEED, incremental=True), Run(run_time))
+    load = Load(Mart(spark, data_dir, mart_dir), replace(CONTACT, incremental=True), CONTACT_FEED, Run(run_time))
     changes = load.apply_and_log().changes.selectExpr(
         f"{ACTION} AS change_kind",
         f"if({ACTION} = 'update', person_contact_id, NULL) AS old_id",
@@ -78,7 +79,8 @@ def upsert_contacts_unconditional(
     facts = mart.table(CONTACT.name)
     rows = map_source(mart.read(CONTACT_FEED.name), CONTACT_FEED, CONTACT, facts.layout.schema)
     batch = latest_per_key(rows.dropna(subset=NATURAL_KEY), NATURAL_KEY, ["load_time", DELIVERY])
-    upsert_into(facts, materialize(batch), NATURAL_KEY, Run(run_time))
+    with Scratch(spark) as scratch:
+        upsert_into(facts, scratch.store(batch.drop(DELIVERY)), NATURAL_KEY, Run(run_time))
     return facts.read()
 
 

@@ -8,16 +8,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.execution import concurrently
 from starloom.functions.text import clean_code, folded_sql
-from starloom.jobs.model import CONTROL_FIELDS, CRM_FEED, CRM_IS_CHANGE, CRM_IS_DELETE, PERSON, PERSON_FEED, RUN_TIME
+from starloom.jobs.model import CONTROL, CONTROL_FIELDS, CRM_FEED, CRM_IS_CHANGE, PERSON, PERSON_FEED, RUN_TIME
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.joins import least_per_key, lookup
-from starloom.plans.load import Load, upsert_into
+from starloom.plans.load import Load
 from starloom.plans.runlog import Run
 from starloom.plans.specs import SELF, Field, SourceColumn
-from starloom.session import concurrently, materialize
+from starloom.plans.writes import upsert_into
 from starloom.sources.layouts import TEXT
 from starloom.sources.mart import Mart
+from starloom.sources.scratch import materialize
 
 TITLES = replace(PERSON, data_fields=(*CONTROL_FIELDS, Field("title")), meta_fields=())
 
@@ -47,9 +49,11 @@ def load_person_with_deletes(
 ) -> DataFrame:
     """Apply each member's latest insert, update or delete. A delete closes the open rows; none is removed."""
     mart = Mart(spark, data_dir, mart_dir)
-    changes = replace(CRM_FEED, query=f"SELECT * FROM crm_feed WHERE {CRM_IS_CHANGE}", delete_when=CRM_IS_DELETE)
-    Load(mart, TITLES, changes, Run(run_time)).apply_and_log()
-    persons = mart.read(TITLES.name)
+    fields = (*TITLES.data_fields, Field("is_deleted"))
+    target = replace(TITLES, data_fields=fields, control=replace(CONTROL, deleted="is_deleted"))
+    changes = replace(CRM_FEED, query=f"SELECT * FROM crm_feed WHERE {CRM_IS_CHANGE}")
+    Load(mart, target, changes, Run(run_time)).apply_and_log()
+    persons = mart.read(target.name)
     return persons.select("person_id", "data_key", "data_hash", "title", "load_time", "valid_from", "valid_to")
 
 

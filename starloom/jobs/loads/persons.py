@@ -1,7 +1,7 @@
 """Loads of the person dimension from the person feed.
 
 Each takes the feed's latest row per key, and each row without a key once. See
-``starloom.operators.merge`` for what *changed* and *aged* mean.
+``starloom.operators.scd`` for what *changed* and *aged* mean.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.model import PERSON, PERSON_FEED, RUN_TIME
 from starloom.operators.joins import lookup
-from starloom.operators.merge import ACTION, DELIVERY, OLD_HASH
+from starloom.operators.scd import ACTION, DELIVERY, OLD_HASH
 from starloom.plans.load import Load
 from starloom.plans.runlog import Run
 from starloom.plans.specs import SourceSpec
+from starloom.sources.layouts import LAYOUTS
 from starloom.sources.mart import Mart
 
 PERSONS_IN_SERVICE = SourceSpec(
@@ -119,6 +120,22 @@ def load_person_query_source(
     )
 
 
+def load_person_derived_keys(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Load ``dim_person_derived`` as type 1, with keys and hashes digested from the flagged fields.
+
+    This is for a source whose own keys and hashes are missing or can't be trusted. Derived keys match
+    no delivered ones, so the target is a dimension of its own, which starts empty and is returned.
+    """
+    mart = Mart(spark, data_dir, mart_dir)
+    target = replace(PERSON, name="dim_person_derived", derives_digests=True)
+    if not mart.has(target.name):
+        mart.create(target.name, LAYOUTS[PERSON.name])
+    Load(mart, target, PERSON_FEED, Run(run_time)).apply_and_log()
+    return mart.read(target.name).drop("history")
+
+
 def _load(mart: Mart, run_time: datetime, scd_type: int, keeps_versions: bool = False) -> DataFrame:
     target = replace(PERSON, scd_type=scd_type, keeps_versions=keeps_versions)
     Load(mart, target, PERSON_FEED, Run(run_time)).apply_and_log()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 from starloom.functions.text import folded_sql
-from starloom.operators.merge import ControlColumns
+from starloom.operators.scd import ControlColumns
 from starloom.plans.specs import SELF, Field, SourceColumn, SourceSpec, SummarySpec, TargetSpec
 
 # Jobs that are given no run time use this one, so that their results can be reproduced.
@@ -65,14 +65,18 @@ CONTACT = TargetSpec(
     priority="1",
 )
 
+# The columns of a contact that hold a person's id.
+PERSON_ROLES = ("person_id", "contact_id")
+HAS_SCORE = "relationship_score BETWEEN 0 AND 1"
+
 DAILY_CONTACTS = SummarySpec(
     "fact_daily_contact",
     group_by=("person_id", "business_run_date"),
     aggregates={
         "deliveries": "count(*)",
         "contacts": "count(DISTINCT contact_id)",
-        "internal_contacts": "count(DISTINCT if(internal_contact, contact_id, NULL))",
-        "mean_score": "avg(if(relationship_score BETWEEN 0 AND 1, relationship_score, NULL))",
+        "internal_contacts": "count(DISTINCT contact_id) FILTER (WHERE internal_contact)",
+        "mean_score": f"avg(relationship_score) FILTER (WHERE {HAS_SCORE})",
         "last_activity_time": "max(last_activity_time)",
         "load_time": "max(load_time)",
     },
@@ -81,6 +85,10 @@ DAILY_CONTACTS = SummarySpec(
 PERSON_FEED = SourceSpec("person_feed")
 CONTACT_FEED = SourceSpec("contact_feed")
 
+# A CRM row is a usable change if it says which member, when, and what happened.
+CRM_IS_CHANGE = f"""{folded_sql("member_ref")} != '' AND changed_at IS NOT NULL
+    AND {folded_sql("digest")} IN ('insert', 'update', 'delete')"""
+CRM_IS_DELETE = f"{folded_sql('digest')} = 'delete'"
 # An optional minus, digits, and optionally a dot and more digits. The field map reserves ``?``.
 _PLAIN_NUMBER = r"^-{0,1}[0-9]+(\.[0-9]+){0,1}\z"
 
@@ -95,10 +103,6 @@ CRM_FEED = SourceSpec(
         "data_key": SourceColumn("member_ref", f"nullif({folded_sql(SELF)}, '')"),
         "data_hash": SourceColumn("fingerprint"),
         "load_time": SourceColumn("changed_at"),
+        "is_deleted": SourceColumn("digest", CRM_IS_DELETE),
     },
 )
-
-# A CRM row is a usable change if it says which member, when, and what happened.
-CRM_IS_CHANGE = f"""{folded_sql("member_ref")} != '' AND changed_at IS NOT NULL
-    AND {folded_sql("digest")} IN ('insert', 'update', 'delete')"""
-CRM_IS_DELETE = f"{folded_sql('digest')} = 'delete'"

@@ -8,14 +8,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.model import CONTACT, CONTACT_FEED, FIRST_DAY, LAST_DAY, PERSON, RUN_TIME
+from starloom.execution import concurrently
+from starloom.jobs.model import CONTACT, CONTACT_FEED, FIRST_DAY, LAST_DAY, PERSON, PERSON_ROLES, RUN_TIME
 from starloom.operators.constraints import ForeignKey, key_violations, row_violations
 from starloom.operators.duplicates import ConflictingRows, refuse_conflicts, repeated_keys
-from starloom.operators.joins import flag_known
+from starloom.operators.joins import flag_listed, orphans
 from starloom.plans.load import Load
 from starloom.plans.runlog import FAILED, Run, describe
-from starloom.session import cached, concurrently, materialize
 from starloom.sources.mart import Mart
+from starloom.sources.scratch import Scratch, materialize
+
+ACCEPTED, QUARANTINED = "accepted_contacts", "quarantined_contacts"
 
 
 def check_mart_constraints(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
@@ -49,31 +52,56 @@ def check_mart_constraints(spark: SparkSession, data_dir: str, mart_dir: str | N
     return reduce(DataFrame.union, violations)
 
 
+def check_registry_constraints(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """List every row that breaks a key, not-null or foreign-key rule of the registry or the run log."""
+    mart = Mart(spark, data_dir, mart_dir)
+    targets, sources, log = map(mart.read, ("ctrl_target", "ctrl_source", "ctrl_log"))
+    violations = [
+        key_violations(targets, "ctrl_target", "target_id"),
+        key_violations(sources, "ctrl_source", "source_id"),
+        key_violations(log, "ctrl_log", "event_id"),
+        row_violations(targets, "ctrl_target", "target_id", null_name=F.isnull("target_data")),
+        row_violations(
+            sources,
+            "ctrl_source",
+            "source_id",
+            null_name=F.isnull("source_data"),
+            null_target=F.isnull("target_id"),
+            unknown_target=ForeignKey("target_id", targets.select("target_id")),
+        ),
+        row_violations(log, "ctrl_log", "event_id", null_time=F.isnull("event_time")),
+    ]
+    return reduce(DataFrame.union, violations)
+
+
 def validate_contact_feed(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Split the contact feed into ``accepted_contacts`` and ``quarantined_contacts``.
 
     Each distinct row is stored once, whole, with its number of copies and the first rule it breaks.
     """
     mart = Mart(spark, data_dir, mart_dir)
-    feed, person_ids = mart.read(CONTACT_FEED.name), mart.read(PERSON.name).select("person_id")
-    rows = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
-    rows = flag_known(rows, "person_id", person_ids, "person_known")
-    rows = flag_known(rows, "contact_id", person_ids, "contact_known")
-    rows = flag_known(rows, "platform_id", mart.read("ref_platform").select("platform_id"), "platform_known")
+    feed = mart.read(CONTACT_FEED.name)
     verdict = """CASE WHEN data_key IS NULL OR trim(data_key) = '' THEN 'no_key'
                       WHEN data_hash IS NULL THEN 'no_hash'
                       WHEN load_time IS NULL THEN 'no_time'
-                      WHEN NOT (person_known AND contact_known) THEN 'unknown_person'
-                      WHEN platform_id IS NOT NULL AND NOT platform_known THEN 'unknown_platform'
+                      WHEN person_id IS NULL OR contact_id IS NULL OR no_person OR no_contact THEN 'unknown_person'
+                      WHEN no_platform THEN 'unknown_platform'
                       WHEN relationship_score NOT BETWEEN 0 AND 1 THEN 'bad_score'
                       ELSE 'accepted' END AS verdict"""
-    with cached(rows.selectExpr(*feed.columns, verdict, "copies")) as judged:
-        accepted, quarantined = concurrently(
+    with Scratch(spark) as scratch:
+        unknown_persons, unknown_platforms = concurrently(
             spark,
-            partial(mart.save, "accepted_contacts", judged.where("verdict = 'accepted'")),
-            partial(mart.save, "quarantined_contacts", judged.where("verdict != 'accepted'")),
+            partial(scratch.store, orphans(feed, PERSON_ROLES, mart.read(PERSON.name).select("person_id"))),
+            partial(scratch.store, orphans(feed, ["platform_id"], mart.read("ref_platform").select("platform_id"))),
         )
-    return accepted.union(quarantined).select("feed_id", "data_key", "load_time", "verdict", "copies")
+        rows = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
+        rows = flag_listed(rows, "person_id", unknown_persons, "no_person")
+        rows = flag_listed(rows, "contact_id", unknown_persons, "no_contact")
+        rows = flag_listed(rows, "platform_id", unknown_platforms, "no_platform")
+        destination = F.when(F.col("verdict") == "accepted", ACCEPTED).otherwise(QUARANTINED)
+        mart.save_apart([ACCEPTED, QUARANTINED], rows.selectExpr(*feed.columns, verdict, "copies"), destination)
+    judged = mart.read(ACCEPTED).union(mart.read(QUARANTINED))
+    return judged.select("feed_id", "data_key", "load_time", "verdict", "copies")
 
 
 def duplicate_source_keys(

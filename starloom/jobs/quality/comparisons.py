@@ -14,7 +14,10 @@ RECONCILED = ("full_name", "first_name", "last_name", "title", "photo_url", "sco
 
 
 def preview_contact_actions(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Count what each of the six load types would insert, overwrite, close and archive in the contact fact."""
+    """Count what each of the six load types would insert, overwrite, close and archive in the contact fact.
+
+    Nothing is written, so this is the way to weigh a change of type before making it.
+    """
     return Load(Mart(spark, data_dir, mart_dir), CONTACT, CONTACT_FEED, Run()).preview()
 
 
@@ -24,7 +27,8 @@ def reconcile_person_feed(spark: SparkSession, data_dir: str, mart_dir: str | No
     ``hidden_drift`` marks differences under an equal hash, which no load would ever pick up.
     """
     sides = _side_by_side(Mart(spark, data_dir, mart_dir), PERSON_FEED.name, PERSON.name, "load_time", *RECONCILED)
-    differing = F.concat_ws(",", *(F.expr(f"if(source.{name} <=> stored.{name}, NULL, '{name}')") for name in RECONCILED))
+    names = [F.expr(f"if(source.{name} <=> stored.{name}, NULL, '{name}')") for name in RECONCILED]
+    differing = F.when(F.isnotnull("source") & F.isnotnull("stored"), F.concat_ws(",", *names))
     status = """CASE WHEN stored IS NULL THEN 'not_loaded'
                      WHEN source IS NULL THEN 'not_in_source'
                      WHEN source.data_hash IS NULL OR stored.data_hash IS NULL THEN 'unhashed'
@@ -32,7 +36,7 @@ def reconcile_person_feed(spark: SparkSession, data_dir: str, mart_dir: str | No
                          THEN if(source.load_time < stored.load_time, 'stale_source', 'pending')
                      WHEN differing != '' THEN 'hidden_drift'
                      ELSE 'in_sync' END AS status"""
-    compared = sides.withColumn("differing", F.when(F.isnotnull("source") & F.isnotnull("stored"), differing))
+    compared = sides.withColumn("differing", differing)
     return compared.selectExpr("data_key", "source.id AS feed_id", "stored.id AS person_id", status, "differing")
 
 
@@ -55,11 +59,14 @@ def derive_contact_digest(spark: SparkSession, data_dir: str, mart_dir: str | No
 def _side_by_side(mart: Mart, feed: str, target: str, *compared: str) -> DataFrame:
     """Per key, its latest delivery as ``source`` and its newest open row as ``stored``, in one shuffle."""
     table, values = mart.table(target), ("data_hash", *compared)
-    deliveries = mart.read(feed).selectExpr("data_key", "true AS delivered", "load_time AS time", "feed_id AS id", *values)
-    open_rows = table.read().where("valid_to IS NULL").selectExpr("data_key", "false", "NULL", table.layout.identity, *values)
+    deliveries = mart.read(feed).selectExpr(
+        "data_key", "true AS delivered", "load_time AS time", "feed_id AS id", *values
+    )
+    open_rows = table.read().where("valid_to IS NULL")
+    stored = open_rows.selectExpr("data_key", "false", "NULL", table.layout.identity, *values)
     row = F.struct("id", *values)
     return (
-        deliveries.union(open_rows)
+        deliveries.union(stored)
         .where("data_key IS NOT NULL")
         .groupBy("data_key")
         .agg(

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.model import CONTACT, CONTACT_FEED, PERSON, RUN_TIME
+from starloom.jobs.model import CONTACT, CONTACT_FEED, HAS_SCORE, PERSON, PERSON_ROLES, RUN_TIME
 from starloom.operators.identity import with_defaults
 from starloom.operators.imputation import Feature, predict
 from starloom.operators.joins import lookup
-from starloom.session import materialize
 from starloom.sources.mart import Mart
+from starloom.sources.scratch import materialize
 
 # Platforms whose ids agree modulo this number share an effect; up to this many, each has its own.
 _PLATFORM_LEVELS = 64
@@ -22,7 +22,6 @@ _ACTIVITY = {
     "idle": Feature(f"if({_IDLE_DAYS} BETWEEN 0 AND 3650, 2 * log2(1 + {_IDLE_DAYS}), NULL)", 24),
     "platform": Feature(f"pmod(platform_id, {_PLATFORM_LEVELS})", _PLATFORM_LEVELS),
 }
-_HAS_SCORE = "relationship_score BETWEEN 0 AND 1"
 
 
 def infer_missing_persons(
@@ -33,22 +32,28 @@ def infer_missing_persons(
     A placeholder is valid from its first mention. Returns the placeholders with their mentions.
     """
     mart = Mart(spark, data_dir, mart_dir)
-    persons, mention = mart.table(PERSON.name), ("explode(array(person_id, contact_id)) AS person_id", "load_time")
-    deliveries = mart.read(CONTACT_FEED.name).select("feed_id", "person_id", "contact_id", "load_time").distinct()
-    mentions = mart.read(CONTACT.name).selectExpr(*mention, "true AS stored").union(deliveries.selectExpr(*mention, "false"))
-    mentioned = mentions.where("person_id IS NOT NULL").groupBy("person_id").agg(
+    persons = mart.table(PERSON.name)
+    deliveries = mart.read(CONTACT_FEED.name).select("feed_id", *PERSON_ROLES, "load_time").distinct()
+    mention = (F.explode(F.array(*PERSON_ROLES)).alias("person_id"), "load_time")
+    in_facts = mart.read(CONTACT.name).select(*mention, F.lit(True).alias("stored"))
+    mentions = in_facts.union(deliveries.select(*mention, F.lit(False))).where("person_id IS NOT NULL")
+    mentioned = mentions.groupBy("person_id").agg(
         F.expr("count_if(stored) AS fact_mentions"),
         F.expr("count_if(NOT stored) AS feed_mentions"),
         F.min("load_time").alias("first_seen"),
     )
     missing = lookup(mentioned, persons.read().select("person_id"), "person_id", "left_anti")
-    missing = materialize(missing.withColumn("valid_from", F.coalesce(F.to_date("first_seen"), F.lit(run_time.date()))))
+    first_day = F.coalesce(F.to_date("first_seen"), F.lit(run_time.date()))
+    missing = materialize(missing.withColumn("valid_from", first_day))
     persons.append(with_defaults(missing, persons.layout, run_time))
     return missing
 
 
 def learn_internal_contact(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Predict whether two persons are colleagues from their employers, score, activity and platform."""
+    """Predict whether two persons are colleagues from their employers, score, activity and platform.
+
+    Returns every fact with its prediction; ``filled_flag`` uses that only where the flag is missing.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     employers = mart.read(PERSON.name).select("person_id", "organization_id")
     facts = _with_split(mart.read(CONTACT.name), "internal_contact IS NOT NULL")
@@ -57,7 +62,7 @@ def learn_internal_contact(spark: SparkSession, data_dir: str, mart_dir: str | N
     features = {
         **_ACTIVITY,
         "same_employer": Feature("person_employer = contact_employer", 2),
-        "score": Feature(f"if({_HAS_SCORE}, least(relationship_score * 20, 19), NULL)", 20),
+        "score": Feature(f"if({HAS_SCORE}, least(relationship_score * 20, 19), NULL)", 20),
     }
     probability = predict(facts, F.expr("if(split = 'train', internal_contact, NULL)"), features, "binomial")
     return facts.withColumn("probability", probability).selectExpr(
@@ -70,8 +75,11 @@ def learn_internal_contact(spark: SparkSession, data_dir: str, mart_dir: str | N
 
 
 def learn_relationship_score(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Predict scores that are missing or out of range from activity, platform and the colleague flag."""
-    facts = _with_split(Mart(spark, data_dir, mart_dir).read(CONTACT.name), _HAS_SCORE)
+    """Predict scores that are missing or out of range from activity, platform and the colleague flag.
+
+    Returns every fact with its prediction; ``filled_score`` uses that only where the score is unusable.
+    """
+    facts = _with_split(Mart(spark, data_dir, mart_dir).read(CONTACT.name), HAS_SCORE)
     features = {**_ACTIVITY, "colleagues": Feature("internal_contact", 2)}
     score = predict(facts, F.expr("if(split = 'train', relationship_score, NULL)"), features, "gaussian")
     return facts.withColumn("predicted_score", score).selectExpr(

@@ -9,8 +9,9 @@ from starloom.functions.documents import allow_repeated_names, flag_at, list_at,
 from starloom.functions.text import ascii_lower
 from starloom.operators.constraints import labels_where
 from starloom.operators.graphs import shortest_paths
-from starloom.operators.joins import flag_known, lookup
-from starloom.operators.merge import SCD_STEPS, ControlColumns
+from starloom.operators.joins import flag_listed, lookup
+from starloom.operators.scd import SCD_STEPS, ControlColumns
+from starloom.plans.schedule import numbered_loads, registered_loads
 from starloom.plans.specs import (
     CONTROL_ATTRIBUTES,
     EXPRESSION_ATTRIBUTE,
@@ -53,10 +54,7 @@ def resolve_field_plan(spark: SparkSession, data_dir: str, mart_dir: str | None
 def target_field_lists(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Summarise each target: its control columns, and its loaded, key and hash fields in list order."""
     targets, _ = _registry(spark, data_dir, mart_dir)
-    control = [
-        F.coalesce(text_at("control", f"$.{CONTROL_ATTRIBUTES[role]}"), F.lit(getattr(ControlColumns, role))).alias(name)
-        for name, role in _CONTROL_ROLES.items()
-    ]
+    control = [_control_column(role).alias(name) for name, role in _CONTROL_ROLES.items()]
     return (
         _with_loaded_fields(targets)
         .withColumn("control", parse("ctrl_field"))
@@ -78,8 +76,8 @@ def validate_registry(spark: SparkSession, data_dir: str, mart_dir: str | None =
     targets = targets.withColumn("names", names)
 
     namesakes = targets.groupBy("target_data").count().where("count > 1").select("target_data")
-    checked_targets = flag_known(targets, "target_data", namesakes, "has_namesake")
-    checked_targets = flag_known(checked_targets, "target_id", sources.select("target_id"), "has_source")
+    checked_targets = flag_listed(targets, "target_data", namesakes, "has_namesake")
+    checked_targets = flag_listed(checked_targets, "target_id", sources.select("target_id"), "has_source")
     archiving_types = [scd_type for scd_type, steps in SCD_STEPS.items() if "archive" in steps]
     target_problems = {
         "repeated_name": F.col("has_namesake"),
@@ -93,7 +91,7 @@ def validate_registry(spark: SparkSession, data_dir: str, mart_dir: str | None =
     checked_sources = lookup(_with_entries(sources), targets.select("target_id", "names"), "target_id")
     source_problems = {
         "unknown_target": F.isnull("names"),
-        "lost_rename": F.exists(F.map_values("entries"), lambda entry: F.zeroifnull(F.length(text_at(entry, _EXPRESSION))) == 0),
+        "lost_rename": F.exists(F.map_values("entries"), _lacks_expression),
         "unknown_field": F.expr("array_size(array_except(map_keys(entries), names)) > 0"),
     }
     return (
@@ -103,13 +101,27 @@ def validate_registry(spark: SparkSession, data_dir: str, mart_dir: str | None =
     )
 
 
+def compare_priority_orders(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """List the loads that would change places if priorities were ordered as numbers and not as text.
+
+    As text, ``10`` runs before ``2``, which is rarely meant. Check this before turning on ``numeric_priority``.
+    """
+    targets, sources = _registry(spark, data_dir, mart_dir)
+    as_text = numbered_loads(registered_loads(targets, sources), "process_priority")
+    as_numbers = numbered_loads(registered_loads(targets, sources, numeric_priority=True))
+    both = as_text.join(as_numbers.selectExpr("source_id", "load_order AS numeric_order"), "source_id")
+    return both.where("load_order != numeric_order").selectExpr(
+        "source_id", "target_id", "target_type", "process_priority", "load_order AS text_order", "numeric_order"
+    )
+
+
 def load_lineage(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Trace every table that feeds each target, through any number of loads, and mark the cycles."""
     targets, sources = _registry(spark, data_dir, mart_dir)
     loads = lookup(sources, targets, "target_id", "inner").selectExpr("source_data AS src", "target_data AS dst")
     paths = shortest_paths(loads)
     ways_back = paths.selectExpr("dst AS src", "src AS dst", "true AS leads_back")
-    marked = flag_known(lookup(paths, ways_back, ["src", "dst"]), "src", targets.select("target_data"), "is_target")
+    marked = flag_listed(lookup(paths, ways_back, ["src", "dst"]), "src", targets.select("target_data"), "is_target")
     return marked.selectExpr(
         "dst AS target_data", "src AS upstream", "hops", "NOT is_target AS is_raw", "leads_back IS TRUE AS is_cyclic"
     )
@@ -121,6 +133,15 @@ def _registry(spark: SparkSession, data_dir: str, mart_dir: str | None) -> tuple
     return mart.read("ctrl_target"), mart.read("ctrl_source")
 
 
+def _control_column(role: str) -> Column:
+    """The name that the parsed ``control`` object gives for a role, or else the usual one."""
+    return F.coalesce(text_at("control", f"$.{CONTROL_ATTRIBUTES[role]}"), F.lit(getattr(ControlColumns(), role)))
+
+
+def _lacks_expression(entry: Column) -> Column:
+    return F.coalesce(text_at(entry, _EXPRESSION), F.lit("")) == ""
+
+
 def _elements(spec: str) -> Column:
     return F.coalesce(list_at(parse(spec)), F.array())
 

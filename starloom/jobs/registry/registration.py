@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.registry import apply_source_requests, apply_target_requests
-from starloom.plans.runlog import Run
 from starloom.sources.mart import Mart
 
 
@@ -15,7 +14,7 @@ def register_targets(spark: SparkSession, data_dir: str, mart_dir: str | None =
     Requests without a name, or with a spec that isn't JSON, are set aside with their reason.
     """
     mart = Mart(spark, data_dir, mart_dir)
-    return apply_target_requests(mart, mart.read("ctrl_request"), Run())
+    return apply_target_requests(mart, mart.read("ctrl_request"))
 
 
 def register_sources(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
@@ -24,4 +23,4 @@ def register_sources(spark: SparkSession, data_dir: str, mart_dir: str | None =
     Requests without a name, with a map that isn't JSON or for an unknown target are set aside.
     """
     mart = Mart(spark, data_dir, mart_dir)
-    return apply_source_requests(mart, mart.read("ctrl_request"), Run())
+    return apply_source_requests(mart, mart.read("ctrl_request"))

@@ -22,7 +22,8 @@ def resolve_person_identities(spark: SparkSession, data_dir: str, mart_dir: str
     )
     keys = connected_components(links).withColumnRenamed("node", "data_key")
     open_ids = least_per_key(mart.read(PERSON.name).where("valid_to IS NULL"), "data_key", "person_id")
-    groups = lookup(keys, open_ids, "data_key").groupBy("component").agg(
+    with_ids = lookup(keys, open_ids, "data_key")
+    groups = with_ids.groupBy("component").agg(
         F.min("data_key").alias("master_key"),
         F.count("*").alias("group_size"),
         F.min("person_id").alias("master_person_id"),
@@ -34,7 +35,7 @@ def contact_influence(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, iterations: int = 10
 ) -> DataFrame:
     """Rank persons by the contact that flows to them through the open facts, weighted by score."""
-    facts = Mart(spark, data_dir, mart_dir).read(CONTACT.name)
-    rated = facts.where("valid_to IS NULL AND person_id != contact_id AND relationship_score > 0 AND relationship_score <= 1")
+    facts = Mart(spark, data_dir, mart_dir).read(CONTACT.name).where("valid_to IS NULL AND person_id != contact_id")
+    rated = facts.where("relationship_score > 0 AND relationship_score <= 1")
     links = rated.groupBy("person_id", "contact_id").max("relationship_score").toDF("src", "dst", "weight")
     return page_rank(links, iterations).toDF("person_id", "influence", "incoming")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.model import CONTACT, FIRST_DAY, LAST_DAY, PERSON
+from starloom.jobs.model import CONTACT, FIRST_DAY, HAS_SCORE, LAST_DAY, PERSON
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.joins import least_per_key, lookup
 from starloom.sources.mart import Mart
@@ -13,7 +13,8 @@ from starloom.sources.mart import Mart
 
 def current_persons(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """List each person's newest open row, if it is viewable, with platform and organization names."""
-    mart, shown = Mart(spark, data_dir, mart_dir), ("data_key", "person_id", "full_name", "title", "score", "valid_from")
+    mart = Mart(spark, data_dir, mart_dir)
+    shown = ("data_key", "person_id", "full_name", "title", "score", "valid_from")
     open_rows = mart.read(PERSON.name).where("valid_to IS NULL AND data_key IS NOT NULL")
     open_rows = open_rows.select(*shown, "viewable", "platform_id", "organization_id")
     persons = latest_per_key(open_rows, ["data_key"], ["person_id"], open_rows=F.count("*")).where("viewable")
@@ -22,21 +23,30 @@ def current_persons(spark: SparkSession, data_dir: str, mart_dir: str | None = N
 
 
 def contact_star_report(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Total the calendar year's open, viewable contacts by month, platform type and the person's organization."""
-    mart, groups = Mart(spark, data_dir, mart_dir), ("month", "platform_type", "organization_id")
+    """Total the calendar year's open, viewable contacts by month, platform type and the person's organization.
+
+    The facts are totalled per person before they meet the dimension. So a person with very many
+    contacts weighs no more on that join than any other, and counting persons needs no extra pass.
+    """
+    mart = Mart(spark, data_dir, mart_dir)
     facts = mart.read(CONTACT.name).where("valid_to IS NULL AND viewable_contact")
-    facts = facts.where(F.col("business_run_date").between(FIRST_DAY, LAST_DAY))
-    facts = _with_platform(mart, facts.withColumn("month", F.month("business_run_date")))
-    facts = lookup(facts, mart.read(PERSON.name).select("person_id", "organization_id"), "person_id")
-    totals = facts.groupBy(*groups).agg(
-        F.count("*").alias("contacts"),
-        F.count_if("internal_contact").alias("internal_contacts"),
-        F.count_distinct("person_id").alias("persons"),
-        F.expr("avg(if(relationship_score BETWEEN 0 AND 1, relationship_score, NULL)) AS mean_score"),
+    facts = _with_platform(mart, facts.where(F.col("business_run_date").between(FIRST_DAY, LAST_DAY)))
+    per_person = facts.groupBy(F.month("business_run_date").alias("month"), "platform_type", "person_id").agg(
+        F.expr("count(*) AS contacts"),
+        F.expr("count_if(internal_contact) AS internal_contacts"),
+        F.expr(f"sum(relationship_score) FILTER (WHERE {HAS_SCORE}) AS score_sum"),
+        F.expr(f"count_if({HAS_SCORE}) AS scores"),
     )
-    return _with_organization(mart, totals).select(
-        *groups, "organization_name", "contacts", "internal_contacts", "persons", "mean_score"
+    employed = lookup(per_person, mart.read(PERSON.name).select("person_id", "organization_id"), "person_id")
+    groups = ("month", "platform_type", "organization_id")
+    totals = employed.groupBy(*groups).agg(
+        F.expr("sum(contacts) AS contacts"),
+        F.expr("sum(internal_contacts) AS internal_contacts"),
+        F.expr("count(person_id) AS persons"),
+        F.expr("try_divide(sum(score_sum), sum(scores)) AS mean_score"),
     )
+    named = _with_organization(mart, totals)
+    return named.select(*groups, "organization_name", "contacts", "internal_contacts", "persons", "mean_score")
 
 
 def _with_platform(mart: Mart, rows: DataFrame) -> DataFrame:

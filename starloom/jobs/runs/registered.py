@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.execution import local_frame
 from starloom.jobs.model import FEEDS, LOAD_GROUPS, RUN_TIME
 from starloom.operators.joins import lookup
-from starloom.operators.merge import SCD_STEPS
+from starloom.operators.scd import SCD_STEPS
 from starloom.plans.runlog import Run
 from starloom.plans.runner import DEBUG, WORK, Runner
-from starloom.session import local_frame
 from starloom.sources.layouts import ID, TEXT, columns
 from starloom.sources.mart import Mart
 from starloom.streaming.recurring import RecurringRuns
@@ -24,17 +24,32 @@ def preview_load_schedule(spark: SparkSession, data_dir: str, mart_dir: str | No
     return Runner(Mart(spark, data_dir, mart_dir)).run_group(None, DEBUG)
 
 
+def preview_registered_loads(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Try this mart's registered loads on the data without writing: what each would change, or why it would fail.
+
+    Each load is measured against its target as that stands now, not as earlier loads would leave it.
+    """
+    runner = Runner(Mart(spark, data_dir, mart_dir))
+    return runner.preview(runner.loads(*LOAD_GROUPS))
+
+
 def run_dimension_loads(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME, mode: str = WORK
 ) -> DataFrame:
-    """Run and log all loads of the group ``DIM``. Any mode but ``WORK`` only lists their steps."""
+    """Run and log all loads of the group ``DIM`` in priority order, going on after a failure.
+
+    Returns each load's outcome and the size of its target. Any mode but ``WORK`` only lists their steps.
+    """
     return _run(Mart(spark, data_dir, mart_dir), "DIM", mode, run_time)
 
 
 def run_fact_loads(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME, mode: str = WORK
 ) -> DataFrame:
-    """Run and log all loads of the group ``FACT``. Any mode but ``WORK`` only lists their steps."""
+    """Run and log all loads of the group ``FACT`` in priority order, going on after a failure.
+
+    Returns each load's outcome and the size of its target. Any mode but ``WORK`` only lists their steps.
+    """
     return _run(Mart(spark, data_dir, mart_dir), "FACT", mode, run_time)
 
 
@@ -46,24 +61,24 @@ def resume_enabled_loads(
     Only failures are logged. Returns, per target, how its sources fared and how many rows it has.
     """
     mart, run = Mart(spark, data_dir, mart_dir), Run(run_time)
-    Runner(mart, run, only_enabled=True, log_successes=False).run_group(LOAD_GROUPS[0], stop_after=1)
+    options = {"only_enabled": True, "log_successes": False}
+    Runner(mart, run, **options).run_group(LOAD_GROUPS[0], stop_after=1)
 
-    restarted = Runner(Mart(spark, data_dir, mart.folder), run, only_enabled=True, log_successes=False)
-    outcomes = reduce(DataFrame.union, [restarted.run_group(group) for group in LOAD_GROUPS])
-    return _per_target(restarted, outcomes)
+    restarted = Runner(Mart(spark, data_dir, mart.folder), run, **options)
+    return _per_target(restarted, restarted.execute(restarted.loads(*LOAD_GROUPS)))
 
 
 def scheduled_mart_runs(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Do the two-hourly run that is due: all dimension and fact loads, on the rows new since the last.
+    """Do the two-hourly run that is due: all dimension and fact loads, on the files new to each of them.
 
     Nothing runs while the schedule is suspended. Returns the outcomes of all its runs so far. To have
-    Spark keep the clock as well, use ``python -m starloom schedule start``.
+    Spark keep the clock as well, and to suspend and resume, use ``python -m starloom schedule``.
     """
     schedule = RecurringRuns(Mart(spark, data_dir, mart_dir), FEEDS, LOAD_GROUPS, run_time)
     schedule.run_now()
-    return schedule.outcomes().read().drop("arrivals")
+    return schedule.outcomes().read()
 
 
 def _run(mart: Mart, group: str, mode: str, run_time: datetime) -> DataFrame:
@@ -73,20 +88,19 @@ def _run(mart: Mart, group: str, mode: str, run_time: datetime) -> DataFrame:
 
 def _per_target(runner: Runner, outcomes: DataFrame) -> DataFrame:
     mart = runner.mart
+    ran = outcomes.selectExpr("target_id", "if(succeeded, 'loads_done', 'loads_failed') AS kind")
+    skipped = mart.read("ctrl_source").where("source_enabled IS NOT TRUE").selectExpr("target_id", "'loads_skipped'")
     logged_target = F.regexp_extract("event_query", rf"run {runner.run.id}, target (-?\d+)", 1).try_cast("long")
-    facts = (
-        outcomes.selectExpr("target_id", "if(succeeded, 'loads_done', 'loads_failed') AS kind")
-        .union(mart.read("ctrl_source").where("source_enabled IS NOT TRUE").selectExpr("target_id", "'loads_skipped'"))
-        .union(runner.log().read().select(logged_target, F.lit("log_rows")))
-    )
+    logged = runner.log.table().read().select(logged_target, F.lit("log_rows"))
     kinds = ("loads_done", "loads_failed", "loads_skipped", "log_rows")
-    counts = facts.groupBy("target_id").agg(*(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in kinds))
+    per_kind = [F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in kinds]
+    counts = ran.union(skipped).union(logged).groupBy("target_id").agg(*per_kind)
     sizes = reduce(
         DataFrame.union,
         (mart.read(name).select(F.lit(name), F.count("*")) for name in runner.target_tables(LOAD_GROUPS)),
         local_frame(mart.spark, [], columns(target_data=TEXT, target_rows=ID)),
     )
-    targets = mart.read("ctrl_target").where(F.col("target_type").isin(*LOAD_GROUPS) & F.col("scd_type").isin(*SCD_STEPS))
-    return lookup(lookup(targets, counts, "target_id"), sizes, "target_data").selectExpr(
-        "target_id", "target_data", *(f"zeroifnull({kind}) AS {kind}" for kind in kinds), "target_rows"
-    )
+    is_loaded = F.col("target_type").isin(*LOAD_GROUPS) & F.col("scd_type").isin(*SCD_STEPS)
+    targets = lookup(lookup(mart.read("ctrl_target").where(is_loaded), counts, "target_id"), sizes, "target_data")
+    zeroed = [f"zeroifnull({kind}) AS {kind}" for kind in kinds]
+    return targets.selectExpr("target_id", "target_data", *zeroed, "target_rows")

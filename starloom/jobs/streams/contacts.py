@@ -18,7 +18,14 @@ from starloom.streaming.deliveries import Router, Tally
 from starloom.streaming.loads import OverwritingLoad
 
 ROUTES = {"ready": "staged_contacts", "parked": "parked_contacts", "rejected": "rejected_contacts"}
-RESOLVED = ("route", "person_key", "person_organization_id", "contact_key", "contact_organization_id", "same_organization")
+RESOLVED = (
+    "route",
+    "person_key",
+    "person_organization_id",
+    "contact_key",
+    "contact_organization_id",
+    "same_organization",
+)
 
 
 def stream_contact_loads(
@@ -31,8 +38,12 @@ def stream_contact_loads(
 
 
 def stream_feed_volume(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Count deliveries, re-sent copies and rows without key or hash, per two-hour slot and platform."""
-    rows = stream_table(spark, data_dir, CONTACT_FEED.name).where("load_time IS NOT NULL").select(
+    """Count deliveries, re-sent copies and rows without key or hash, per two-hour slot and platform.
+
+    The counts are kept in ``contact_volume``. A late row counts in its own slot, however late it is.
+    """
+    timed = stream_table(spark, data_dir, CONTACT_FEED.name).where("load_time IS NOT NULL")
+    rows = timed.select(
         "feed_id",
         "load_time",
         slot_start("load_time").alias("window_start"),
@@ -47,18 +58,20 @@ def stream_feed_volume(spark: SparkSession, data_dir: str, mart_dir: str | None
 
 
 def stream_contact_lookup(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Look up both persons of each delivery, and stage it, park it until they arrive, or reject it."""
-    router = _router(Mart(spark, data_dir, mart_dir))
+    """Look up both persons of each delivery, and stage it, park it until they arrive, or reject it.
+
+    Each start first releases the parked rows whose persons have arrived in the meantime.
+    """
+    mart = Mart(spark, data_dir, mart_dir)
+    router = Router(mart, "contact_lookup", LAYOUTS[CONTACT_FEED.name], partial(_resolve, mart), ROUTES)
+    router.retry("parked")
     router.catch_up(stream_table(spark, data_dir, CONTACT_FEED.name))
     return router.read().select("feed_id", *RESOLVED)
 
 
-def _router(mart: Mart) -> Router:
-    return Router(mart, "contact_lookup", LAYOUTS[CONTACT_FEED.name], partial(_resolve, mart), ROUTES)
-
-
 def _resolve(mart: Mart, deliveries: DataFrame) -> DataFrame:
-    persons, rows = mart.read(PERSON.name).selectExpr("person_id", "data_key", "organization_id", "true"), deliveries
+    persons = mart.read(PERSON.name).selectExpr("person_id", "data_key", "organization_id", "true")
+    rows = deliveries
     for role in ("person", "contact"):
         known = persons.toDF(f"{role}_id", f"{role}_key", f"{role}_organization_id", f"{role}_known")
         rows = lookup(rows, known, f"{role}_id")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import clean_code
-from starloom.jobs.history.rebuild import version_outline
+from starloom.jobs.history.rebuild import VERSION_OUTLINE
 from starloom.jobs.model import CRM_FEED, CRM_IS_CHANGE, CRM_IS_DELETE, PERSON, PERSON_FEED, RUN_TIME
-from starloom.operators.merge import DELETED
 from starloom.operators.replay import REPLACED_BY
+from starloom.operators.scd import DELETED
 from starloom.sources.landing import stream_table
 from starloom.sources.layouts import ID, TEXT, TIME, Layout, columns
 from starloom.sources.mart import Mart
@@ -28,7 +28,7 @@ def stream_person_versions(
     """Keep type 2 person versions as if a load had run in every two-hour slot. Returns the dimension."""
     mart = Mart(spark, data_dir, mart_dir)
     VersioningLoad(mart, PERSON, PERSON_FEED, run_time).catch_up(stream_table(spark, data_dir, PERSON_FEED.name))
-    return version_outline(mart.read(PERSON.name))
+    return mart.read(PERSON.name).select(*VERSION_OUTLINE)
 
 
 def stream_person_archive(
@@ -42,7 +42,8 @@ def stream_person_archive(
     load = ArchivingLoad(mart, replace(PERSON, history_table="hist_person_streamed"), PERSON_FEED, run_time)
     load.catch_up(stream_table(spark, data_dir, PERSON_FEED.name))
     old_id = f"if(person_id <= {load.baseline_id(mart.table(PERSON.name))}, person_id, NULL) AS old_person_id"
-    return load.history().read().selectExpr(old_id, "data_key", "data_hash", "title", "load_time", "valid_from", REPLACED_BY)
+    archive = load.history().read()
+    return archive.selectExpr(old_id, "data_key", "data_hash", "title", "load_time", "valid_from", REPLACED_BY)
 
 
 def stream_crm_digest(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:

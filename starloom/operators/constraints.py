@@ -1,4 +1,4 @@
-"""Key, not-null and foreign-key rules, which Parquet tables declare but don't enforce.
+"""Key, not-null and foreign-key rules, which Parquet tables don't enforce.
 
 Each check returns the violations as ``table_name``, ``rule``, ``row_id`` and ``bad_rows``.
 """
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import flag_known
+from starloom.operators.joins import flag_listed
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ def row_violations(rows: DataFrame, table_name: str, identity: str, **rules: Col
     broken = {}
     for name, rule in rules.items():
         if isinstance(rule, ForeignKey):
-            rows = flag_known(rows, rule.column, rule.parent, f"_{name}")
+            rows = flag_listed(rows, rule.column, rule.parent, f"_{name}")
             broken[name] = F.expr(f"{rule.column} IS NOT NULL AND NOT _{name}")
         else:
             broken[name] = rule

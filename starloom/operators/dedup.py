@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import quoted
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str], **totals: Column
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Per value of ``keys``, the row that is greatest in ``order`` (nulls lowest), plus any ``totals``.
 
     This is an aggregate, not a ranking window: each task sends on one row per key, so a key that is
@@ -24,6 +22,11 @@ def latest_per_key(
     return rows.groupBy(*groups).agg(winner, *aggregates).select("_winner.*", *totals)
 
 
+def key_or_delivery(key: str, delivery: str) -> list[Column]:
+    """Groups rows by ``key``, except that each delivery without one is a group of its own."""
+    return [F.expr(quoted(key)), F.expr(f"CASE WHEN {quoted(key)} IS NULL THEN {quoted(delivery)} END")]
+
+
 def latest_deliveries(rows: DataFrame, key: str, time: str, delivery: str, period: Column | None = None) -> DataFrame:
     """What a load takes from a feed: each key's latest row, and each row without a key once.
 
@@ -31,5 +34,5 @@ def latest_deliveries(rows: DataFrame, key: str, time: str, delivery: str, perio
         delivery: the column that breaks ties in ``time``; rows that are equal in it are copies.
         period: if given, each key keeps one row per value of this expression, such as per day.
     """
-    keyless = F.expr(f"CASE WHEN {quoted(key)} IS NULL THEN {quoted(delivery)} END")
-    return latest_per_key(rows, [key, keyless] if period is None else [key, keyless, period], [time, delivery])
+    groups = key_or_delivery(key, delivery)
+    return latest_per_key(rows, groups if period is None else [*groups, period], [time, delivery])

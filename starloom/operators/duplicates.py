@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import quoted
-from starloom.operators.merge import DELIVERY, ControlColumns
+from starloom.operators.scd import DELIVERY, ControlColumns
 
 
 class ConflictingRows(ValueError):

@@ -1,7 +1,7 @@
 """Iterative operators over links, given as the columns ``src`` and ``dst``.
 
 Every iteration is written to the shared folder. That keeps plans short, and a lost executor costs
-at most the iteration that is under way.
+at most the iteration that is under way. Only the result stays there afterwards.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.execution import cached, observed
 from starloom.operators import linking
 from starloom.operators.joins import lookup
-from starloom.session import cached, materialize, observed
+from starloom.sources.scratch import Scratch, materialize
 
 # The module travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(linking)
@@ -33,21 +34,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     node_type = links.schema["src"].dataType.simpleString()
     levels = []
-    while True:
-        ranked = links.hint("rebalance", "dst").selectExpr(
-            "src", "dst", f"xxhash64(src, {len(levels)})", f"xxhash64(dst, {len(levels)})"
-        )
-        pieces = materialize(ranked.mapInArrow(linking.local_roots, f"node {node_type}, root {node_type}"))
-        roots, spread = observed(
-            pieces.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("_other")),
-            nodes=F.expr("count_if(component != _other)"),
-        )
-        roots = materialize(roots.drop("_other"))
-        levels.append(roots)
-        if spread.get["nodes"] == 0:
-            return reduce(_through, reversed(levels))
-        bridges = lookup(pieces, roots, "node", "inner").where("root != component")
-        links = bridges.selectExpr("root AS src", "component AS dst").distinct()
+    with Scratch(links.sparkSession) as scratch:
+        while True:
+            ranks = [F.xxhash64(end, F.lit(len(levels))) for end in ("src", "dst")]
+            ranked = links.hint("rebalance", "dst").select("src", "dst", *ranks)
+            pieces = scratch.store(ranked.mapInArrow(linking.local_roots, f"node {node_type}, root {node_type}"))
+            roots = pieces.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("_other"))
+            roots, unsettled = observed(roots, nodes=F.expr("count_if(component != _other)"))
+            levels.append(scratch.store(roots.drop("_other")))
+            if unsettled.get["nodes"] == 0:
+                return materialize(reduce(_through, reversed(levels)))
+            bridges = lookup(pieces, levels[-1], "node", "inner").where("root != component")
+            links = bridges.selectExpr("root AS src", "component AS dst").distinct()
 
 
 def _through(upper: DataFrame, lower: DataFrame) -> DataFrame:
@@ -62,16 +60,17 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     A node reaches itself only on a cycle. Each iteration doubles the length covered, by extending
     just the paths of exactly the length reached so far.
     """
-    paths, length = materialize(links.select("src", "dst").distinct().withColumn("hops", F.lit(1))), 1
-    while True:
-        longest = paths.where(F.col("hops") == length).selectExpr("src", "dst AS via")
-        extended = longest.join(paths.withColumnRenamed("src", "via"), "via").selectExpr("src", "dst", f"hops + {length}")
-        length *= 2
-        shortest = paths.union(extended).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        shortest, reach = observed(shortest, hops=F.max("hops"))
-        paths = materialize(shortest)
-        if reach.get["hops"] != length:
-            return paths
+    with Scratch(links.sparkSession) as scratch:
+        paths, length = scratch.store(links.select("src", "dst").distinct().withColumn("hops", F.lit(1))), 1
+        while True:
+            longest = paths.where(F.col("hops") == length).selectExpr("src", "dst AS via")
+            onward = paths.selectExpr("src AS via", "dst", f"hops + {length} AS hops")
+            candidates = paths.union(longest.join(onward, "via").drop("via"))
+            shortest = candidates.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+            shortest, reach = observed(shortest, hops=F.max("hops"))
+            paths, length = scratch.store(shortest), 2 * length
+            if reach.get["hops"] != length:
+                return materialize(paths)
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -82,32 +81,43 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     add up to 1, the base follows from the total that arrives. Only those arrivals are shuffled in an
     iteration; the links are partitioned once and stay where they are.
     """
-    links = materialize(links.select("src", "dst", "weight"))
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.store(links.select("src", "dst", "weight"))
+        nodes, counted = observed(_nodes(links), nodes=F.count("*"))
+        nodes = scratch.store(nodes)
+        size = max(counted.get["nodes"], 1)
+        arrived, base = nodes.selectExpr("node", "shares", "0D AS arrived").limit(0), 1 / size
+        with cached(_flows(links, nodes, damping)) as flows:
+            for _ in range(iterations):
+                step, total = observed(_pass_on(flows, arrived, base), arrived=F.sum("arrived"))
+                arrived = scratch.store(step)
+                base = (1 - (total.get["arrived"] or 0)) / size
+        ranked = lookup(nodes, arrived.drop("shares"), "node")
+        return materialize(ranked.select("node", (F.zeroifnull("arrived") + base).alias("rank"), "incoming"))
+
+
+def _nodes(links: DataFrame) -> DataFrame:
+    """Each node's ``outgoing`` weight, its ``incoming`` links, and into how many ``shares`` its links are salted."""
     ends = links.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
-    nodes, counted = observed(
-        ends.groupBy("node").agg(
-            F.expr("sum(weight) AS outgoing"),
-            F.expr(f"int(ceil(count(weight) / {LINKS_PER_SHARE})) AS shares"),
-            F.expr("count_if(weight IS NULL) AS incoming"),
-        ),
-        nodes=F.count("*"),
+    return ends.groupBy("node").agg(
+        F.expr("sum(weight) AS outgoing"),
+        F.expr("count_if(weight IS NULL) AS incoming"),
+        F.expr(f"int(ceil(count(weight) / {LINKS_PER_SHARE})) AS shares"),
     )
-    nodes = materialize(nodes)
-    size = max(counted.get["nodes"], 1)
+
+
+def _flows(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``part`` of its rank that each link carries to a ``node``, partitioned by sender and share."""
     weighted = lookup(links, nodes.withColumnRenamed("node", "src"), "src", "inner").selectExpr(
         "src", "int(pmod(xxhash64(dst), shares)) AS share", "dst AS node", f"{damping}D * weight / outgoing AS part"
     )
     flows = lookup(weighted, nodes.select("node", "shares"), "node", "inner")
-    arrived, base = nodes.selectExpr("node", "shares", "0D AS arrived").limit(0), 1 / size
-    with cached(flows.repartition("src", "share").sortWithinPartitions("src", "share")) as flows:
-        for _ in range(iterations):
-            senders = arrived.where("shares > 0").selectExpr(
-                "node AS src", "explode(sequence(0, shares - 1)) AS share", "arrived"
-            )
-            sent = F.col("part") * (F.zeroifnull("arrived") + base)
-            step = flows.join(senders, ["src", "share"], "left").groupBy("node", "shares").agg(F.sum(sent).alias("arrived"))
-            step, total = observed(step, arrived=F.sum("arrived"))
-            arrived = materialize(step)
-            base = (1 - (total.get["arrived"] or 0)) / size
-    ranked = lookup(nodes, arrived.drop("shares"), "node")
-    return ranked.select("node", (F.zeroifnull("arrived") + base).alias("rank"), "incoming")
+    return flows.repartition("src", "share").sortWithinPartitions("src", "share")
+
+
+def _pass_on(flows: DataFrame, arrived: DataFrame, base: float) -> DataFrame:
+    """What arrives at each node in one iteration."""
+    per_share = "explode(sequence(0, shares - 1)) AS share"
+    senders = arrived.where("shares > 0").selectExpr("node AS src", per_share, "arrived")
+    sent = F.col("part") * (F.zeroifnull("arrived") + base)
+    return flows.join(senders, ["src", "share"], "left").groupBy("node", "shares").agg(F.sum(sent).alias("arrived"))

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from math import prod
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import materialize, observed
+from starloom.execution import cached, observed
+from starloom.sources.scratch import Scratch
 
 # Enough to keep the effect of a rare or unseen level near zero, and too little to blur the others.
 RIDGE = 1e-3
-CELLS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -40,22 +40,31 @@ def predict(rows: DataFrame, label: Column, features: Mapping[str, Feature], fam
     """
     levels = [feature.level().alias(name) for name, feature in features.items()]
     labelled = rows.select(*levels, label.cast("double").alias("label")).where("label IS NOT NULL")
-    cells = labelled.groupBy(*features).agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
-    tasks = 1 + prod(feature.levels + 1 for feature in features.values()) // CELLS_PER_TASK
-    cells, labels = observed(cells.coalesce(tasks).sortWithinPartitions(*features), low=F.min("label"), high=F.max("label"))
-    cells = materialize(cells)
-    if labels.get["low"] == labels.get["high"]:
-        return F.lit(0.5 if labels.get["low"] is None else labels.get["low"])
+    cells = labelled.groupBy(*features).agg(F.expr("avg(label) AS label"), F.expr("double(count(*)) AS weight"))
+    cells, labels = observed(cells, low=F.min("label"), high=F.max("label"))
+    with Scratch(rows.sparkSession) as scratch:
+        cells = scratch.store(cells)
+        if labels.get["low"] == labels.get["high"]:
+            return F.lit(0.5 if labels.get["low"] is None else labels.get["low"])
+        total = _sum_of_effects(_fit(cells, features, family), features)
+    return 1 / (1 + F.exp(-total)) if family == "binomial" else F.least(F.greatest(total, F.lit(0.0)), F.lit(1.0))
+
 
+def _fit(cells: DataFrame, features: Mapping[str, Feature], family: str) -> GeneralizedLinearRegressionModel:
     one_hot = [
-        F.expr(f"transform(sequence(0, {feature.levels}), level -> double(level = {name}))")
+        F.expr(f"concat(array_repeat(0D, {name}), array(1D), array_repeat(0D, {feature.levels} - {name}))")
         for name, feature in features.items()
     ]
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=1e-3)
-    model = regression.fit(cells.withColumn("features", array_to_vector(F.concat(*one_hot))))
+    dense = cells.withColumn("dense", array_to_vector(F.concat(*one_hot)))
+    sparse = VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense)
+    with cached(sparse.select("features", "label", "weight")) as encoded:
+        return GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=1e-3).fit(encoded)
 
+
+def _sum_of_effects(model: GeneralizedLinearRegressionModel, features: Mapping[str, Feature]) -> Column:
+    """The model as a plain expression, so that predicting needs no vectors."""
     total, effects = F.lit(model.intercept), iter(model.coefficients.toArray().tolist())
     for feature in features.values():
         table = ", ".join(f"{next(effects)!r}D" for _ in range(feature.levels + 1))
         total += F.get(F.expr(f"array({table})"), feature.level())
-    return 1 / (1 + F.exp(-total)) if family == "binomial" else F.least(F.greatest(total, F.lit(0.0)), F.lit(1.0))
+    return total

@@ -1,7 +1,7 @@
 """Many-to-one joins that stay spread out when one key is hot.
 
 None of them forces a broadcast. Spark broadcasts a side that it finds small enough; otherwise it
-shuffles both and splits oversized partitions at run time.
+shuffles both and splits the partition of a hot key at run time.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from starloom.functions.text import quoted
 
 
-def detached(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, but Spark no longer takes them to be partitioned by ``keys``.
 
-    Adaptive execution splits a hot join partition only if the join has shuffles of its own, and no
-    aggregate before or after it shares them. Passing the keys through an expression ensures that.
+    Adaptive execution splits a hot join partition only if the join has shuffles of its own, shared
+    with no aggregate before or after it. So this goes between a join and an aggregate on the same keys.
     """
     return rows.withColumns({key: F.expr(f"nvl2({quoted(key)}, {quoted(key)}, NULL)") for key in keys})
 
@@ -26,13 +26,22 @@ def detached(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per value of ``on``. Nulls match nothing."""
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(detached(table, keys), keys, how)
+    return rows.join(splittable(table, keys), keys, how)
 
 
-def flag_known(rows: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether ``column`` holds one of the values in the one-column ``parent``."""
-    known = parent.toDF(column).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, known, column).withColumn(flag, F.isnotnull(flag))
+def flag_listed(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
+    """Add the boolean ``flag``: whether ``column`` holds one of the values in the one-column ``values``."""
+    listed = values.toDF(column).distinct().withColumn(flag, F.lit(True))
+    return lookup(rows, listed, column).withColumn(flag, F.isnotnull(flag))
+
+
+def orphans(rows: DataFrame, columns: Sequence[str], parent: DataFrame) -> DataFrame:
+    """The distinct non-null values of ``columns`` that the one-column ``parent`` lacks.
+
+    There are usually few, so wide rows can be checked against them without being shuffled.
+    """
+    used = rows.select(F.explode(F.array(*columns)).alias("value")).dropna().distinct()
+    return used.join(parent.toDF("value").distinct(), "value", "left_anti")
 
 
 def least_per_key(table: DataFrame, key: str, *values: str) -> DataFrame:

@@ -1,25 +1,15 @@
-"""Merge a batch into a target: the six slowly-changing-dimension types, and the plain upsert.
+"""Merge a batch into a target: the slowly-changing-dimension types, and the plain upsert.
 
-A type is defined as a list of steps, each of which sees the result of the one before:
-
-* ``upsert``: changed open rows take the batch's fields; batch rows without an open match are inserted.
-* ``close``: changed, aged open rows end on the day before the batch row's time.
-* ``archive``: changed, aged open rows are copied, as they are, to a history table.
-* ``embed``: changed rows, open or closed, take the fields and append them to their own history
-  list; batch rows without any match are inserted with that one entry.
-
-A stored row is *changed* if it has the key of a batch row and both hashes are known and differ. It
-is *aged* if it began before the day on which it would end. Null keys never match.
-
-The steps aren't run one by one. Their joint effect on a stored row follows from that row and the
-batch row of its key, so the target's full rows go through a single left join, which Spark can
-broadcast for a small batch and split for a hot key. A full outer join would allow neither.
+The steps of a type (see ``starloom.operators.scd``) aren't run one by one. Their joint effect on a
+stored row follows from that row and the batch row of its key. So the target's full rows go through
+a single left join, which Spark can broadcast for a small batch and split for a hot key; a full outer
+join would allow neither. The rows to insert are found apart, from the target's control columns only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -28,38 +18,10 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import day_before
 from starloom.functions.text import quoted
 from starloom.operators.identity import with_defaults, with_ids
-from starloom.operators.joins import detached, lookup
+from starloom.operators.joins import lookup, splittable
+from starloom.operators.scd import ACTION, DELETED, DELIVERY, OLD_HASH, SCD_STEPS, VERSIONED_STEPS, ControlColumns
 from starloom.sources.layouts import Layout
 
-# The steps of each slowly-changing-dimension type, in order.
-SCD_STEPS = {
-    1: ("upsert",),
-    2: ("close", "upsert"),
-    3: ("embed",),
-    4: ("archive", "upsert"),
-    5: ("archive", "upsert"),
-    6: ("embed", "close", "upsert"),
-}
-# Type 6 overwrites before it closes and so never closes a row. This order keeps versions too.
-VERSIONED_STEPS = ("close", "embed", "upsert")
-
-# Beside its fields, a batch row says which delivery it came from, and maybe that it is a deletion.
-DELIVERY, DELETED = "_delivery", "_deleted"
-# A merged row says what was done to it ('insert', 'update', 'close' or null), and what its hash was.
-ACTION, OLD_HASH = "_action", "_old_hash"
-
-
-@dataclass(frozen=True)
-class ControlColumns:
-    """The names of the columns that steer a merge, with the names assumed when none is given."""
-
-    key: str = "DATA_KEY"
-    hash: str = "DATA_HASH"
-    time: str = "DATA_TIME"
-    valid_from: str = "VALID_FROM"
-    valid_to: str = "VALID_TO"
-    history: str = "HISTORY"
-
 
 @dataclass(frozen=True)
 class Merged:
@@ -78,7 +40,7 @@ class Merged:
     def new_rows(self, layout: Layout, run_time: datetime, last_id: int) -> DataFrame:
         """The inserted rows with their defaults, and with ids above ``last_id`` unless they bring their own."""
         rows = self.inserted.withColumn(ACTION, F.lit("insert"))
-        if layout.identity and not _has(rows, layout.identity):
+        if layout.identity and not has_column(rows, layout.identity):
             rows = with_ids(rows, layout.identity, last_id, self.unique_by)
         return with_defaults(rows, layout, run_time)
 
@@ -97,6 +59,15 @@ def new(name: str) -> Column:
     return F.expr(f"new.{quoted(name)}")
 
 
+def holds(condition: Column) -> Column:
+    """The condition, with unknown counting as false."""
+    return F.ifnull(condition, F.lit(False))
+
+
+def has_column(rows: DataFrame, name: str) -> bool:
+    return name.lower() in map(str.lower, rows.columns)
+
+
 def fields_of(batch: DataFrame) -> list[str]:
     """The columns of a batch that are loaded."""
     return [name for name in batch.columns if name not in (DELIVERY, DELETED)]
@@ -110,7 +81,7 @@ def rewrite(
     special: Mapping[str, Column] | None = None,
     **notes: Column,
 ) -> DataFrame:
-    """The stored rows of ``pairs``, with ``fields`` taken from the batch where ``updates`` holds.
+    """The ``columns`` of the stored rows of ``pairs``, with ``fields`` taken from the batch where ``updates`` holds.
 
     A column named in ``special`` takes that value where it is not null. ``notes`` are added.
     """
@@ -118,10 +89,11 @@ def rewrite(
     special = {name.lower(): value for name, value in (special or {}).items()}
 
     def value(name: str) -> Column:
-        sql = f"if(_updates, new.{quoted(name)}, old.{quoted(name)})" if name.lower() in loaded else f"old.{quoted(name)}"
+        column = quoted(name)
+        sql = f"if(_updates, new.{column}, old.{column})" if name.lower() in loaded else f"old.{column}"
         if name.lower() in special:
             return F.coalesce(special[name.lower()], F.expr(sql)).alias(name)
-        return F.expr(f"{sql} AS {quoted(name)}")
+        return F.expr(f"{sql} AS {column}")
 
     flagged = pairs.withColumn("_updates", updates)
     return flagged.select(*map(value, columns), *(note.alias(name) for name, note in notes.items()))
@@ -132,41 +104,38 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], valid_to: s
 
     The batch has one row per key. With ``valid_to``, only open rows are matched.
     """
+    stored_rows = target.alias("old")
     is_open = F.isnull(old(valid_to)) if valid_to else F.lit(True)
     updates = is_open & F.isnotnull(new(keys[0]))
-    notes = {ACTION: F.when(updates, "update")}
-    if DELIVERY in batch.columns:
-        notes[DELIVERY] = F.when(updates, new(DELIVERY))
-    stored = rewrite(_pair(target, batch, keys), target.columns, fields_of(batch), updates, **notes)
-    return Merged(stored, _without(batch, target.alias("old").where(is_open), keys), keys)
+    pairs = stored_rows.join(batch.alias("new"), [old(key) == new(key) for key in keys], "left")
+    stored = rewrite(pairs, target.columns, fields_of(batch), updates, **{ACTION: F.when(updates, "update")})
+    return Merged(stored, _without(batch, stored_rows.where(is_open), keys), keys)
 
 
-@dataclass
 class ChangeMerge:
     """A target and a batch, compared by key and hash.
 
     The batch has at most one row per non-null key, and a ``DELIVERY`` column. A row whose optional
     ``DELETED`` column is true closes its key's open rows, whatever their hash or age, and no more.
+
+    Args:
+        identity: the target's id column, which decides between several open rows of a key.
     """
 
-    target: DataFrame
-    batch: DataFrame
-    control: ControlColumns
-    identity: str | None = None
-    pairs: DataFrame = field(init=False)
+    def __init__(self, target: DataFrame, batch: DataFrame, control: ControlColumns, identity: str | None = None):
+        self._target, self._batch = target.alias("old"), batch.alias("new")
+        self._control, self._identity = control, identity
+        self._same_key = old(control.key) == new(control.key)
+
+        has_deletes = DELETED in batch.columns
+        self._upserts = batch.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if has_deletes else batch
+        is_delete = holds(new(DELETED)) if has_deletes else F.lit(False)
 
-    def __post_init__(self) -> None:
-        control = self.control
-        self.pairs = _pair(self.target, self.batch, [control.key])
         self._last_day = day_before(new(control.time))
         self._open = F.isnull(old(control.valid_to))
-        self._deleted = F.lit(False)
-        self._upserts = self.batch
-        if DELETED in self.batch.columns:
-            self._deleted = _holds(new(DELETED))
-            self._upserts = self.batch.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
-        self._changed = _holds(old(control.hash) != new(control.hash)) & ~self._deleted
-        self._aged = self._changed & self._open & _holds(old(control.valid_from) < self._last_day)
+        self._deleted = is_delete & self._open
+        self._changed = holds(old(control.hash) != new(control.hash)) & ~is_delete
+        self._aged = self._changed & self._open & holds(old(control.valid_from) < self._last_day)
 
     def apply(self, steps: Sequence[str]) -> Merged:
         """The target after ``steps``: one of the lists in ``SCD_STEPS``, or ``VERSIONED_STEPS``."""
@@ -182,25 +151,26 @@ class ChangeMerge:
 
     def replaced(self) -> DataFrame:
         """The rows that the ``archive`` step copies."""
-        return self.pairs.where(F.isnotnull(new(self.control.key)) & self._aged).select("old.*")
+        return self._matched_where(self._aged)
 
     def preview(self) -> DataFrame:
         """Per type, how many rows it would insert, overwrite, close and archive. One pass serves all six."""
-        key = self.control.key
-        flags = dict(_open=self._open, _changed=self._changed, _aged=self._aged, _ended=self._deleted & self._open)
-        per_key = (
-            self._matches(**flags)
-            .groupBy(quoted(key))
-            .agg(*(F.count_if(flag).alias(flag) for flag in flags), F.expr("count_if(_changed AND _open) AS _hit"))
-        )
-        inserts = f"{DELETED} IS NOT TRUE" if DELETED in self.batch.columns else "true"
-        totals = lookup(self.batch, per_key, key).selectExpr(
-            f"count_if({inserts} AND {quoted(key)} IS NULL) AS keyless",
+        flags = {
+            "_open": self._open,
+            "_changed": self._changed,
+            "_changed_open": self._changed & self._open,
+            "_aged": self._aged,
+            "_ended": self._deleted,
+        }
+        counted = self._with_summary(self._batch, flags, *(F.count_if(flag).alias(flag) for flag in flags))
+        inserts = f"{DELETED} IS NOT TRUE" if DELETED in self._batch.columns else "true"
+        totals = counted.selectExpr(
+            f"count_if({inserts} AND {quoted(self._control.key)} IS NULL) AS keyless",
             f"count_if({inserts} AND _open IS NULL) AS unknown",
             f"count_if({inserts} AND zeroifnull(_open) = 0) AS not_open",
             f"count_if({inserts} AND zeroifnull(_open - _aged) = 0) AS not_left_open",
             "zeroifnull(sum(_changed)) AS changed",
-            "zeroifnull(sum(_hit)) AS changed_open",
+            "zeroifnull(sum(_changed_open)) AS changed_open",
             "zeroifnull(sum(_aged)) AS aged",
             "zeroifnull(sum(_ended)) AS ended",
         )
@@ -217,91 +187,85 @@ class ChangeMerge:
 
     def _overwrite(self) -> Merged:
         stored = self._stored(updates=self._changed & self._open)
-        return self._merged(stored, self._not_in(self.target.alias("old").where(self._open)))
+        return self._merged(stored, self._not_in(self._target.where(self._open)))
 
     def _version(self) -> Merged:
         stays_open = self._open & ~self._aged
-        stored = self._stored(updates=self._changed & stays_open, closes=self._aged)
-        return self._merged(stored, self._not_in(self._matches(_stays=stays_open).where("_stays")))
+        stored = self._stored(updates=self._changed & stays_open, closes=True)
+        return self._merged(stored, self._not_in(self._matched_where(stays_open)))
 
     def _embed(self) -> Merged:
         stored = self._stored(updates=self._changed, embeds=True)
-        return self._merged(stored, self._with_entry(self._not_in(self.target)))
+        inserted = self._not_in(self._target).alias("new").withColumn(self._control.history, self._extended())
+        return self._merged(stored, inserted)
 
     def _embed_then_upsert(self) -> Merged:
         """Embedding leaves no row changed, so all that remains is to insert for keys without an open row."""
-        embedded = self._embed()
-        ends = [quoted(self.control.key), quoted(self.control.valid_to)]
-        rows = embedded.stored.unionByName(embedded.inserted, allowMissingColumns=True).select(*ends)
-        reopened = self._not_in(rows.where(F.isnull(ends[1]))).withColumn("_step", F.lit(2))
-        inserted = embedded.inserted.withColumn("_step", F.lit(1)).unionByName(reopened, allowMissingColumns=True)
-        return Merged(embedded.stored, inserted, [*embedded.unique_by, "_step"])
+        control = self._control
+        key, is_open = quoted(control.key), f"{quoted(control.valid_to)} IS NULL"
+        stored = self._stored(updates=self._changed, embeds=True)
+        per_key = splittable(stored, [control.key]).groupBy(key).agg(F.expr(f"bool_or({is_open}) AS _has_open"))
+        enters_open = f"{key} IS NOT NULL AND {is_open if has_column(self._batch, control.valid_to) else 'true'}"
+        inserting_steps = f"""array_compact(array(
+            if(_has_open IS NULL, 'embed', NULL), if(coalesce(_has_open, {enters_open}), NULL, 'upsert')))"""
+        rows = lookup(self._upserts, per_key, control.key).selectExpr("*", f"explode({inserting_steps}) AS _step")
+        inserted = rows.alias("new").withColumn(control.history, F.when(F.expr("_step = 'embed'"), self._extended()))
+        return Merged(stored, inserted.drop("_has_open"), [control.key, DELIVERY, "_step"])
 
     def _version_with_history(self) -> Merged:
         """A new version carries on the list of the row just closed; of several, that with the greatest id."""
-        key, stays_open = self.control.key, self._open & ~self._aged
-        stored = self._stored(updates=self._changed & stays_open, closes=self._aged, embeds=True)
-        matches = self._matches(
-            _stays=stays_open,
-            _rank=F.when(self._aged, old(self.identity or self.control.valid_from)),
-            _list=F.when(self._aged, old(self.control.history)),
-        )
-        per_key = matches.groupBy(quoted(key)).agg(
-            F.bool_or("_stays").alias("_stays"), F.max_by("_list", "_rank").alias("_list")
-        )
-        starting = lookup(self._upserts, per_key, key).where("_stays IS NOT TRUE")
-        return self._merged(stored, self._with_entry(starting, F.col("_list")).drop("_stays", "_list"))
-
-    def _stored(self, updates: Column, closes: Column | None = None, embeds: bool = False) -> DataFrame:
-        control = self.control
-        ends = self._deleted & self._open
-        ends = ends if closes is None else ends | closes
+        control, stays_open = self._control, self._open & ~self._aged
+        stored = self._stored(updates=self._changed & stays_open, closes=True, embeds=True)
+        values = {
+            "_stays": stays_open,
+            "_rank": F.when(self._aged, old(self._identity or control.valid_from)),
+            "_list": F.when(self._aged, old(control.history)),
+        }
+        summaries = F.expr("bool_or(_stays) AS _stays"), F.expr("max_by(_list, _rank) AS _list")
+        starting = self._with_summary(self._upserts, values, *summaries).where("_stays IS NOT TRUE")
+        inserted = starting.alias("new").withColumn(control.history, self._extended(F.col("_list")))
+        return self._merged(stored, inserted.drop("_stays", "_list"))
+
+    def _stored(self, updates: Column, closes: bool = False, embeds: bool = False) -> DataFrame:
+        """All stored rows: overwritten where ``updates`` holds, and closed if deleted or, on request, aged."""
+        control = self._control
+        ends = self._deleted | self._aged if closes else self._deleted
         special = {control.valid_to: F.when(ends, self._last_day)}
         if embeds:
             special[control.history] = F.when(updates, self._extended(old(control.history)))
         notes = {
             ACTION: F.when(ends, "close").when(updates, "update"),
-            DELIVERY: new(DELIVERY),
-            OLD_HASH: old(control.hash),
+            DELIVERY: F.when(ends | updates, new(DELIVERY)),
+            OLD_HASH: F.when(updates, old(control.hash)),
         }
-        return rewrite(self.pairs, self.target.columns, fields_of(self.batch), updates, special, **notes)
+        pairs = self._target.join(self._batch, self._same_key, "left")
+        return rewrite(pairs, self._target.columns, fields_of(self._batch), updates, special, **notes)
 
-    def _matches(self, **values: Column) -> DataFrame:
-        """The key and the given values for each stored row that has a batch row."""
-        key = self.control.key
-        matched = self.pairs.where(F.isnotnull(new(key)))
-        return detached(matched.select(old(key), *(value.alias(name) for name, value in values.items())), [key])
+    def _matched_where(self, condition: Column) -> DataFrame:
+        """The stored rows that have a batch row and meet ``condition``."""
+        return splittable(self._target.join(self._batch, self._same_key & condition, "left_semi"), [self._control.key])
 
-    def _not_in(self, holders: DataFrame) -> DataFrame:
-        return _without(self._upserts, holders, [self.control.key])
+    def _with_summary(self, rows: DataFrame, values: Mapping[str, Column], *summaries: Column) -> DataFrame:
+        """Add to batch ``rows`` some ``summaries`` of the ``values`` that their keys' stored rows have."""
+        key = self._control.key
+        matches = self._target.join(self._batch, self._same_key)
+        narrow = matches.select(old(key), *(value.alias(name) for name, value in values.items()))
+        return lookup(rows, splittable(narrow, [key]).groupBy(quoted(key)).agg(*summaries), key)
 
-    def _with_entry(self, rows: DataFrame, earlier: Column | None = None) -> DataFrame:
-        return rows.alias("new").withColumn(self.control.history, self._extended(earlier))
+    def _not_in(self, holders: DataFrame) -> DataFrame:
+        return _without(self._upserts, holders, [self._control.key])
 
-    def _extended(self, history: Column | None) -> Column:
+    def _extended(self, history: Column | None = None) -> Column:
         """A history list with the batch row as its last entry, typed like the stored entries."""
-        entry_type = self.target.select(quoted(self.control.history)).schema[0].dataType.elementType
-        values = [new(name) if _has(self.batch, name) else F.lit(None) for name in entry_type.names]
+        entry_type = self._target.select(quoted(self._control.history)).schema[0].dataType.elementType
+        values = [new(name) if has_column(self._batch, name) else F.lit(None) for name in entry_type.names]
         entry = F.array(F.struct(*values).cast(entry_type))
         return entry if history is None else F.coalesce(F.concat(history, entry), entry)
 
     def _merged(self, stored: DataFrame, inserted: DataFrame) -> Merged:
-        return Merged(stored, inserted, [self.control.key, DELIVERY])
-
-
-def _pair(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every stored row as ``old``, beside the batch row of its key, if any, as ``new``."""
-    return target.alias("old").join(batch.alias("new"), [old(key) == new(key) for key in keys], "left")
+        return Merged(stored, inserted, [self._control.key, DELIVERY])
 
 
 def _without(batch: DataFrame, holders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch rows whose key none of the ``holders`` has."""
     return lookup(batch, holders.select(*map(quoted, keys)).distinct(), keys, "left_anti")
-
-
-def _holds(condition: Column) -> Column:
-    return condition.eqNullSafe(True)
-
-
-def _has(rows: DataFrame, name: str) -> bool:
-    return name.lower() in map(str.lower, rows.columns)

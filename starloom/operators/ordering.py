@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.session import materialize
+from starloom.sources.scratch import materialize
 
 GROUP_ROWS_PER_TASK = 50_000
 

@@ -1,11 +1,10 @@
 """The effect of a whole series of loads, computed at once.
 
 Catching up on a week of two-hourly loads would take 84 merges, each rewriting the target. But what
-happens to a row depends only on the moments at which its key's hash changes, so these operators
-find those moments and settle every row with one join, however many loads there are.
+happens to a row depends only on the moments at which its key's hash changes. So ``hash_changes``
+finds those moments, and ``Replay`` settles every row with one join, however many loads there are.
 
-``deliveries`` holds what the loads would have taken: one row per key and load, each with a time.
-A load's date is that of its rows. Windows by key are therefore bounded by the number of loads.
+The input holds one row per key and load, so the number of loads bounds every window by key.
 """
 
 from __future__ import annotations
@@ -15,21 +14,48 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_before
 from starloom.functions.text import quoted
-from starloom.operators.joins import detached, lookup
-from starloom.operators.merge import DELIVERY, ControlColumns, Merged, fields_of, new, old, rewrite
-from starloom.session import materialize
+from starloom.operators.dedup import key_or_delivery
+from starloom.operators.joins import lookup, splittable
+from starloom.operators.merge import Merged, fields_of, holds, new, old, rewrite
+from starloom.operators.scd import DELIVERY, ControlColumns
 
 REPLACED_BY = "replaced_by"
 
+_MARKERS = ("_is_opening", "_opens_hashed", "_is_first", "_next_time")
+
+
+def hash_changes(deliveries: DataFrame, control: ControlColumns) -> DataFrame:
+    """Reduce what a series of loads would take to each key's first row and the rows that change its hash.
+
+    ``deliveries`` has one row per key and load, each with a time; a load's date is that of its rows.
+    The rows that remain are marked for ``Replay``:
+
+    * ``_is_opening``: this is the key's first row. ``_opens_hashed``: that row has a hash.
+    * ``_is_first``: no earlier row of the key has a hash.
+    * ``_next_time``: when the key's hash changes next.
+    """
+    change_hash, by_time = quoted(control.hash), _by_time(control)
+    earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    marked = deliveries.withColumns(
+        {
+            "_earlier_hash": F.last(change_hash, ignorenulls=True).over(earlier),
+            "_is_opening": F.row_number().over(by_time) == 1,
+            "_opens_hashed": F.isnotnull(F.first(change_hash).over(by_time)),
+        }
+    )
+    changes = marked.where(f"_is_opening OR ({change_hash} IS NOT NULL AND NOT {change_hash} <=> _earlier_hash)")
+    next_time = F.lead(quoted(control.time)).over(by_time)
+    return changes.withColumns({"_is_first": F.isnull("_earlier_hash"), "_next_time": next_time}).drop("_earlier_hash")
+
 
 class Replay:
-    """A series of loads, reduced to each key's first delivery and the deliveries that change its hash."""
+    """Applies ``hash_changes`` to a target. It reads them several times, so they should be stored."""
 
-    def __init__(self, deliveries: DataFrame, control: ControlColumns):
-        self._control, self._columns, self._fields = control, deliveries.columns, fields_of(deliveries)
+    def __init__(self, changes: DataFrame, control: ControlColumns):
+        deliveries = changes.drop(*_MARKERS)
+        self._changes, self._control = changes, control
+        self._columns, self._fields = deliveries.columns, fields_of(deliveries)
         self._key, self._hash, self._time = map(quoted, (control.key, control.hash, control.time))
-        self._keyless = deliveries.where(F.isnull(self._key))
-        self._changes = materialize(self._find_changes(deliveries.where(F.isnotnull(self._key))))
 
     def as_versions(self, target: DataFrame) -> Merged:
         """The result of type 2 loads, in which a new version begins on the day of its load."""
@@ -38,10 +64,11 @@ class Replay:
         stored = rewrite(pairs, target.columns, self._fields, updates, {control.valid_to: day_before(closed_at)})
         open_rows = pairs.where(F.isnull(old(control.valid_to))).select(old(control.key), closed_at.alias("_closed_at"))
         vacancies = (
-            detached(open_rows, [control.key])
+            splittable(open_rows, [control.key])
             .groupBy(self._key)
             .agg(F.expr("bool_and(_closed_at IS NOT NULL) AS _vacated"), F.max("_closed_at").alias("_closed_at"))
         )
+        # A key gets new versions from the start if it has no open row, else once the last of them is closed.
         # A row inserted without a hash never counts as changed, so nothing follows it.
         successors = lookup(self._changes, vacancies, control.key).where(
             f"if(_vacated IS NULL, _is_opening OR _opens_hashed, _vacated AND {self._time} >= _closed_at)"
@@ -50,9 +77,11 @@ class Replay:
 
     def first_rows(self, target: DataFrame) -> Merged:
         """The untouched target, and the rows that overwriting loads insert, as they are at first."""
-        held = target.where(F.isnull(quoted(self._control.valid_to))).select(self._key).distinct()
-        opening = lookup(self._changes.where("_is_opening"), held, self._control.key, "left_anti")
-        return self._merged(target, self._dated(opening))
+        control = self._control
+        held = target.where(F.isnull(quoted(control.valid_to))).select(self._key).distinct()
+        opening = lookup(self._changes.where("_is_opening"), held, control.key, "left_anti")
+        dated = opening.select(*map(quoted, self._columns), F.to_date(self._time).alias(control.valid_from))
+        return self._merged(target, dated)
 
     def overwritten(self, rows: DataFrame) -> DataFrame:
         """``rows``, which include the ``first_rows``, after all loads of type 1, 4 or 5."""
@@ -60,45 +89,28 @@ class Replay:
         return rewrite(pairs, rows.columns, self._fields, self._is_news())
 
     def replaced(self, rows: DataFrame) -> DataFrame:
-        """Every state of ``rows`` that loads of type 4 or 5 archive, with the delivery that replaced it."""
+        """Every state of ``rows`` that loads of type 4 or 5 archive, with the delivery that replaced it.
+
+        A change archives the row as the change before it left it, so each pair here is a row of the result.
+        """
         control = self._control
-        before = F.lag(F.struct("_is_first", *map(quoted, self._fields))).over(self._by_time())
+        before = F.lag(F.struct("_is_first", *map(quoted, self._fields))).over(_by_time(control))
         changes = self._changes.where(F.isnotnull(self._hash)).withColumn("_before", before)
-        archived = self._pair(rows, changes, "inner").where(
-            self._is_news() & (old(control.valid_from) < day_before(new(control.time)))
-        )
+        archived = self._pair(rows, changes, "inner", self._is_news(), self._aged_at(new(control.time)))
         earlier = archived.select(F.struct("old.*").alias("old"), new("_before").alias("new"), new(DELIVERY))
         return rewrite(earlier, rows.columns, self._fields, self._is_news(), **{REPLACED_BY: F.col(DELIVERY)})
 
-    def _find_changes(self, keyed: DataFrame) -> DataFrame:
-        by_time = self._by_time()
-        earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
-        marked = keyed.withColumns(
-            {
-                "_earlier_hash": F.last(self._hash, ignorenulls=True).over(earlier),
-                "_is_opening": F.row_number().over(by_time) == 1,
-                "_opens_hashed": F.isnotnull(F.first(self._hash).over(by_time)),
-            }
-        )
-        changes = marked.where(f"_is_opening OR ({self._hash} IS NOT NULL AND NOT {self._hash} <=> _earlier_hash)")
-        return changes.withColumns(
-            {"_is_first": F.isnull("_earlier_hash"), "_next_time": F.lead(self._time).over(by_time)}
-        ).drop("_earlier_hash")
-
     def _settle(self, target: DataFrame) -> tuple[DataFrame, Column, Column]:
         """Pair each open row with the last change that finds it too young to close, else with the first.
 
         Returns the pairs, whether the row takes that change's fields, and the time at which it is closed.
         """
-
-        def aged_at(time: Column) -> Column:
-            return (old(self._control.valid_from) < day_before(time)).eqNullSafe(True)
-
         time, next_time = new(self._control.time), new("_next_time")
+        is_aged = self._aged_at(time)
         last_of_day = self._changes.where(f"_is_first OR NOT to_date(_next_time) <=> to_date({self._time})")
-        decides = (new("_is_first") | ~aged_at(time)) & (F.isnull(next_time) | aged_at(next_time))
-        closed_at = F.when(self._is_news() & aged_at(time), time).otherwise(next_time)
-        return self._pair(target, last_of_day, "left", decides), self._is_news() & ~aged_at(time), closed_at
+        decides = (new("_is_first") | ~is_aged) & (F.isnull(next_time) | self._aged_at(next_time))
+        closed_at = F.when(self._is_news() & is_aged, time).otherwise(next_time)
+        return self._pair(target, last_of_day, "left", decides), self._is_news() & ~is_aged, closed_at
 
     def _chain(self, changes: DataFrame) -> DataFrame:
         """The versions that ``changes`` make for keys without an open row.
@@ -106,9 +118,9 @@ class Replay:
         A version is overwritten on its first two days and closed by any later change. So within an
         unbroken streak of days with changes, a new version begins on every other day.
         """
-        control, by_time = self._control, self._by_time()
+        control, by_time = self._control, _by_time(self._control)
         day = F.to_date(self._time)
-        continues = (F.datediff(day, F.lag(day).over(by_time)) <= 1).eqNullSafe(True)
+        continues = holds(F.datediff(day, F.lag(day).over(by_time)) <= 1)
         streaks = changes.withColumn("_streak", F.when(~continues, day))
         days_in = F.datediff(day, F.max("_streak").over(by_time))
         dated = streaks.withColumn("_from", F.date_sub(day, F.pmod(days_in, F.lit(2))))
@@ -123,20 +135,19 @@ class Replay:
         """Open rows that have a hash, beside the changes of their key."""
         control = self._control
         can_change = F.isnull(old(control.valid_to)) & F.isnotnull(old(control.hash))
-        hashed = detached(changes.where(F.isnotnull(self._hash)), [control.key])
         on = [old(control.key) == new(control.key), can_change, *conditions]
-        return rows.alias("old").join(hashed.alias("new"), on, how)
+        return rows.alias("old").join(changes.where(F.isnotnull(self._hash)).alias("new"), on, how)
 
     def _is_news(self) -> Column:
         """Each change differs from the one before it; only the first may repeat what the row holds."""
         return ~new("_is_first") | (new(self._control.hash) != old(self._control.hash))
 
-    def _by_time(self) -> WindowSpec:
-        return Window.partitionBy(self._key).orderBy(self._time)
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*map(quoted, self._columns), F.to_date(self._time).alias(self._control.valid_from))
+    def _aged_at(self, time: Column) -> Column:
+        return holds(old(self._control.valid_from) < day_before(time))
 
-    def _merged(self, stored: DataFrame, keyed: DataFrame) -> Merged:
-        inserted = keyed.unionByName(self._dated(self._keyless), allowMissingColumns=True)
+    def _merged(self, stored: DataFrame, inserted: DataFrame) -> Merged:
         return Merged(stored, inserted, [self._control.key, DELIVERY])
+
+
+def _by_time(control: ControlColumns) -> WindowSpec:
+    return Window.partitionBy(*key_or_delivery(control.key, DELIVERY)).orderBy(quoted(control.time))

@@ -5,13 +5,16 @@ The rows have ``data_key``, ``data_hash`` and ``load_time``; versions also ``val
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.chains import from_states
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.joins import lookup
-from starloom.operators.merge import DELIVERY, fields_of
+from starloom.operators.merge import fields_of
+from starloom.operators.scd import DELIVERY
 from starloom.operators.validity import PointInTime
 
 HOST, ORIGIN = "split_from", "origin"
@@ -69,12 +72,16 @@ def split_versions(late: DataFrame, versions: DataFrame, archive: DataFrame, ide
     return lookup(pieces, inherited, HOST, "inner").select(*versions.columns, HOST, ORIGIN)
 
 
-def follow_pieces(facts: DataFrame, pieces: DataFrame, identity: str, id_column: str, day_column: str) -> DataFrame:
-    """Point ``id_column`` at the piece of its version that covers the fact's day, if that has a new id."""
-    moved = pieces.where(f"{identity} != {HOST}")
-    lists = moved.groupBy(F.col(HOST).alias(id_column)).agg(
-        F.collect_list(F.struct(identity, "valid_from", "valid_to")).alias("_pieces")
-    )
-    piece = f"get(filter(_pieces, piece -> {day_column} >= piece.valid_from AND {day_column} <= piece.valid_to), 0)"
-    repointed = F.expr(f"coalesce({piece}.{identity}, {id_column})")
-    return lookup(facts, lists, id_column).withColumn(id_column, repointed).select(*facts.columns)
+def follow_pieces(facts: DataFrame, pieces: DataFrame, identity: str, id_columns: Sequence[str], day: str) -> DataFrame:
+    """Point the ``id_columns`` at the piece of their version that covers the fact's ``day``, if that has a new id.
+
+    A version has at most one piece per day, which bounds its list of pieces.
+    """
+    dated = F.struct(identity, "valid_from", "valid_to")
+    lists = pieces.where(f"{identity} != {HOST}").groupBy(HOST).agg(F.collect_list(dated))
+    piece = f"get(filter(_pieces, piece -> {day} >= piece.valid_from AND {day} <= piece.valid_to), 0)"
+    rows = facts
+    for column in id_columns:
+        repointed = F.expr(f"coalesce({piece}.{identity}, {column})")
+        rows = lookup(rows, lists.toDF(column, "_pieces"), column).withColumn(column, repointed).drop("_pieces")
+    return rows.select(*facts.columns)

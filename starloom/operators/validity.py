@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import valid_on
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.joins import lookup
-from starloom.session import materialize
+from starloom.sources.scratch import materialize
 
 # The versions of a key travel together as one list, up to this many.
 LISTED_VERSIONS = 64
@@ -99,8 +99,8 @@ def daily_counts(
     last; running sums, over at most one row per day, do the rest.
     """
     names = list(keys_where)
-    within = versions.where(_IS_DATED).where(f"valid_from <= DATE '{last}' AND (valid_to >= DATE '{first}') IS NOT FALSE")
-    steps = within.selectExpr(
+    is_within = f"valid_from <= DATE '{last}' AND (valid_to IS NULL OR valid_to >= DATE '{first}')"
+    steps = versions.where(f"{_IS_DATED} AND {is_within}").selectExpr(
         "*",
         f"""stack(2, greatest(valid_from, DATE '{first}'), 1,
                      date_add(least(valid_to, DATE '{last}'), 1), -1) AS (_day, _step)""",

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.execution import concurrently, observed
 from starloom.functions.text import quoted
 from starloom.operators.dedup import latest_deliveries
 from starloom.operators.duplicates import refuse_conflicts, repeated_keys
-from starloom.operators.merge import ACTION, DELIVERY, SCD_STEPS, ChangeMerge, Merged, upsert
+from starloom.operators.merge import ChangeMerge
+from starloom.operators.scd import DELIVERY
 from starloom.plans.mapping import map_source
-from starloom.plans.runlog import FAILED, SUCCEEDED, Event, Run, append_events, describe
-from starloom.plans.specs import SourceSpec, SpecError, SummarySpec, TargetSpec
-from starloom.session import concurrently, materialize, new_folder, observed
+from starloom.plans.runlog import FAILED, SUCCEEDED, Run, RunLog, describe
+from starloom.plans.specs import SourceSpec, SpecError, TargetSpec
+from starloom.plans.writes import Written, store
 from starloom.sources.layouts import Layout
 from starloom.sources.mart import Mart, names_in
+from starloom.sources.scratch import Scratch, materialize, new_folder
 from starloom.sources.tables import Marks, Part, Table
 
-_ACTIONS = {"inserted": "insert", "overwritten": "update", "closed": "close"}
 _ARCHIVED_BATCH = "last archived batch"
 
 
@@ -38,47 +40,6 @@ class Batch:
     is_empty: bool = False
 
 
-@dataclass(frozen=True)
-class Written:
-    """What a merge did to a table.
-
-    Attributes:
-        changes: the rows written, each with its ``ACTION``. They are computed only if they are read.
-        counts: the numbers of rows inserted, overwritten and closed.
-    """
-
-    changes: DataFrame | None = None
-    counts: Mapping[str, int] = field(default_factory=dict)
-
-    @property
-    def message(self) -> str:
-        return ", ".join(f"{count} {action}" for action, count in self.counts.items()) or "nothing left to load"
-
-
-def store(table: Table, part: Part, merged: Merged, run: Run, marks: Marks | None = None) -> Written:
-    """Put the result of a merge in the place of the ``part`` of ``table`` that it was made from."""
-    rows = merged.all_rows(table.layout, run.time, table.last_id())
-    metrics = {name: F.expr(f"count_if({ACTION} = '{action}')") for name, action in _ACTIONS.items()}
-    counted, counts = observed(rows, **metrics)
-    table.replace(counted, marks, keeping=part.rest)
-    return Written(rows.where(F.isnotnull(ACTION)), counts.get)
-
-
-def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str], run: Run) -> Written:
-    """Overwrite the open rows that have a batch row's ``keys``, without comparing hashes, and insert the rest."""
-    part = table.part(batch.select(*keys), open_only=True)
-    return store(table, part, upsert(part.rows, batch, keys, table.layout.closed_by), run)
-
-
-def load_summary(mart: Mart, spec: SummarySpec, rows: DataFrame, run: Run) -> DataFrame:
-    """Upsert the groups of ``rows`` into an aggregate fact. Rows with a null in their group are left out."""
-    aggregates = [F.expr(sql).alias(name) for name, sql in spec.aggregates.items()]
-    groups = rows.dropna(subset=list(spec.group_by)).groupBy(*spec.group_by).agg(*aggregates)
-    table = mart.own_table(spec.name, Layout(groups.schema.toNullable()))
-    upsert_into(table, groups, spec.group_by, run)
-    return table.read()
-
-
 @dataclass(frozen=True)
 class Load:
     """The load of one target from one source in one run.
@@ -114,21 +75,6 @@ class Load:
     def writes(self) -> set[str]:
         return {self.target.name, self.target.history_table} - {None}
 
-    def source_rows(self) -> DataFrame:
-        """All rows of the source, in the target's shape."""
-        return self._source_rows(self.mart.table(self.target.name))
-
-    def preview(self) -> DataFrame:
-        """What each of the six types would do with this source. Writes no table."""
-        table = self.mart.table(self.target.name)
-        return ChangeMerge(table.read(), self._select_batch(table), self.target.control).preview()
-
-    def archive(self) -> None:
-        """Carry out only the first half of a load of type 4 or 5; ``apply`` finishes it."""
-        table = self.mart.table(self.target.name)
-        if not self._unfinished_batch(table):
-            self._archive(table, self._store_batch(table))
-
     def apply(self) -> Written:
         """Load the target, unless this run has done so already."""
         table = self.mart.table(self.target.name)
@@ -136,10 +82,12 @@ class Load:
         written = self._merge(table, unfinished) if unfinished else Written()
         if self._progress(table).get("run") == self.run.id:
             return written
-        batch, _ = concurrently(self.mart.spark, lambda: self._store_batch(table), table.last_id)
-        if "archive" in self.target.steps:
-            self._archive(table, batch)
-        return self._merge(table, batch)
+        with Scratch(self.mart.spark, table.data_folder) as scratch:
+            folder = scratch.new_folder()
+            batch, _ = concurrently(self.mart.spark, lambda: self._store_batch(table, folder), table.last_id)
+            if self.target.archives:
+                self._archive(table, batch)
+            return self._merge(table, batch)
 
     def apply_and_log(self) -> Written:
         """``apply``, with the outcome added to the mart's run log. A failure is logged and raised."""
@@ -151,14 +99,29 @@ class Load:
         self.log(SUCCEEDED, written.message)
         return written
 
-    def log(self, status: str, message: str) -> None:
-        append_events(self.mart.own_table("ctrl_log"), self.run.time, [Event(status, message, self.statement)])
+    def archive(self) -> None:
+        """Carry out only the first half of a load of type 4 or 5; ``apply`` finishes it."""
+        table = self.mart.table(self.target.name)
+        if not self._unfinished_batch(table):
+            self._archive(table, self._store_batch(table, new_folder(table.data_folder, "batch")))
+
+    def preview(self) -> DataFrame:
+        """What each of the six types would do with this source. Writes nothing."""
+        table = self.mart.table(self.target.name)
+        return ChangeMerge(table.read(), self._select_batch(table), self.target.control).preview()
+
+    def source_rows(self) -> DataFrame:
+        """All rows of the source, in the target's shape."""
+        return self._source_rows(self.mart.table(self.target.name))
 
     def high_water_mark(self) -> str | None:
-        """The time, as text, up to which an incremental source counts as loaded."""
+        """The time, as text, up to which the source of an incremental target counts as loaded."""
         table = self.mart.table(self.target.name)
         return self._progress(table).get("time") or table.read().agg(self._latest_time()).first()[0]
 
+    def log(self, status: str, message: str) -> None:
+        RunLog(self.mart).add(self.run.time, status, message, self.statement)
+
     def _progress(self, table: Table) -> Mapping[str, Any]:
         return table.marks.get(self.name, {})
 
@@ -171,26 +134,25 @@ class Load:
 
     def _select_batch(self, table: Table) -> DataFrame:
         control, rows = self.target.control, self._source_rows(table)
-        if self.source.incremental:
+        if self.target.incremental:
             time, mark = F.col(quoted(control.time)), self.high_water_mark()
             rows = rows.where(time.isNotNull() if mark is None else time > mark)
-        if self.source.strict:
+        if self.target.strict:
             refuse_conflicts(repeated_keys(rows, table.read(), control))
         return latest_deliveries(rows, control.key, control.time, DELIVERY)
 
-    def _store_batch(self, table: Table) -> Batch:
-        folder = new_folder(self.mart.spark, "batch")
+    def _store_batch(self, table: Table, folder: str) -> Batch:
         rows, summary = observed(self._select_batch(table), rows=F.count("*"), time=self._latest_time())
         rows = materialize(rows, folder)
-        progress = {"run": self.run.id, "time": summary.get["time"] if self.source.incremental else None}
-        marks = {self.name: progress, **({_ARCHIVED_BATCH: folder} if "archive" in self.target.steps else {})}
+        marks = {self.name: {"run": self.run.id, "time": summary.get["time"] if self.target.incremental else None}}
+        if self.target.archives:
+            marks[_ARCHIVED_BATCH] = folder
         return Batch(rows, marks, is_empty=summary.get["rows"] == 0)
 
     def _history(self, table: Table) -> Table:
-        name = self.target.history_table
-        if name is None:
+        if not self.target.history_table:
             raise SpecError(f"{self.target.name} is of type {self.target.scd_type} but names no history table")
-        return self.mart.table(name) if self.mart.has(name) else self.mart.own_table(name, Layout(table.layout.schema))
+        return self.mart.table_or_new(self.target.history_table, Layout(table.layout.schema))
 
     def _archive(self, table: Table, batch: Batch) -> None:
         replaced = ChangeMerge(self._part(table).rows, batch.rows, self.target.control).replaced()
@@ -198,22 +160,20 @@ class Load:
 
     def _unfinished_batch(self, table: Table) -> Batch | None:
         """The batch, if any, whose replaced rows are archived although the target has not taken it."""
-        if "archive" not in self.target.steps:
-            return None
-        marks = self._history(table).marks.get(self.target.name)
+        marks = self._history(table).marks.get(self.target.name) if self.target.archives else None
         if not marks or marks[_ARCHIVED_BATCH] == table.marks.get(_ARCHIVED_BATCH):
             return None
         return Batch(self.mart.spark.read.parquet(marks[_ARCHIVED_BATCH]), marks)
 
     def _part(self, table: Table, keys: DataFrame | None = None) -> Part:
-        changes_closed_rows = self.target.steps in (SCD_STEPS[3], SCD_STEPS[6])
+        changes_closed_rows = self.target.steps[0] == "embed"
         closes_alike = (table.layout.closed_by or "").lower() == self.target.control.valid_to.lower()
         return table.part(keys, open_only=closes_alike and not changes_closed_rows)
 
     def _merge(self, table: Table, batch: Batch) -> Written:
         control = self.target.control
-        part = self._part(table, batch.rows.select(quoted(control.key)))
+        part = self._part(table, None if batch.is_empty else batch.rows.select(quoted(control.key)))
         merged = ChangeMerge(part.rows, batch.rows, control, table.layout.identity).apply(self.target.steps)
         if batch.is_empty:
-            return Written(merged.all_rows(table.layout, self.run.time, table.last_id()).limit(0))
+            return Written(merged.stored.limit(0))
         return store(table, part, merged, self.run, batch.marks)

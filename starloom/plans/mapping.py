@@ -6,11 +6,12 @@ from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from starloom.functions.digests import digest
 from starloom.functions.text import quoted
-from starloom.operators.merge import DELETED, DELIVERY
+from starloom.operators.merge import has_column
+from starloom.operators.scd import DELETED, DELIVERY
 from starloom.plans.specs import SELF, Field, SourceColumn, SourceSpec, SpecError, TargetSpec
 
 # The column that landing stamps on each delivered row. A re-sent row repeats it.
@@ -26,41 +27,44 @@ def map_source(rows: DataFrame, source: SourceSpec, target: TargetSpec, schema:
     Each row also carries its ``DELIVERY``. For a source without delivery ids that is a digest of the
     row, so that equal rows count as copies and ties are broken the same way in every run.
     """
-    _check_fields(target, schema)
-    derived = {target.control.key.lower(), target.control.hash.lower()} if source.derive_digests else set()
-    fields = [each for each in target.loaded_fields if each.name.lower() not in derived]
-    notes = {}
-    if DELIVERY_COLUMN in map(str.lower, rows.columns):
-        notes[DELIVERY] = F.expr(DELIVERY_COLUMN)
-    if source.delete_when:
-        notes[DELETED] = F.expr(source.delete_when)
-
-    read = {each.name: _value(source.field_map.get(each.name), each) for each in fields if each in target.data_fields}
-    rows = _project(rows, {**read, **notes})
-    rows = _project(rows, {**{each.name: _value(each, each) for each in fields}, **{name: name for name in notes}})
-    rows = _conform(rows, schema)
-    if source.derive_digests:
-        rows = with_digests(rows, target, target.control.key, target.control.hash)
-    return rows if DELIVERY in notes else rows.withColumn(DELIVERY, digest(rows.columns))
+    control, declared = target.control, _declared_columns(target, schema)
+    derived = {control.key.lower(), control.hash.lower()} if target.derives_digests else set()
+    fields = [field for field in target.loaded_fields if field.name.lower() not in derived]
+    data_fields = [field for field in fields if field in target.data_fields]
+    from_source = {field.name: _value(source.field_map.get(field.name), field) for field in data_fields}
+    for_target = {field.name: _value(field, field) for field in fields}
+    is_stamped = has_column(rows, DELIVERY_COLUMN)
+    if is_stamped:
+        from_source[DELIVERY], for_target[DELIVERY] = F.expr(DELIVERY_COLUMN), F.expr(DELIVERY)
+
+    rows = _conform(_project(_project(rows, from_source), for_target), declared)
+    if target.derives_digests:
+        rows = with_digests(rows, target, control.key, control.hash)
+    return rows if is_stamped else rows.withColumn(DELIVERY, digest(rows.columns))
 
 
 def with_digests(rows: DataFrame, target: TargetSpec, key_column: str, hash_column: str) -> DataFrame:
     """Add a business key and a change hash, digested from the fields that ``target`` flags for them."""
-    key_fields = [each.name for each in target.loaded_fields if each.for_key]
-    hash_fields = [each.name for each in target.loaded_fields if each.for_hash]
+    key_fields = [field.name for field in target.loaded_fields if field.for_key]
+    hash_fields = [field.name for field in target.loaded_fields if field.for_hash]
     if not key_fields or not hash_fields:
         raise SpecError(f"{target.name} flags no field for its key or none for its hash")
     return rows.withColumns({key_column: digest(key_fields), hash_column: digest(hash_fields)})
 
 
-def _check_fields(target: TargetSpec, schema: StructType) -> None:
-    names = Counter(each.name.lower() for each in target.loaded_fields)
+def _declared_columns(target: TargetSpec, schema: StructType) -> dict[str, StructField]:
+    """What each field becomes, by its name in lower case. Raises if the field list doesn't fit the table."""
+    declared = {column.name.lower(): column for column in schema}
+    if target.control.deleted:
+        declared[target.control.deleted.lower()] = StructField(DELETED, BooleanType())
+    names = Counter(field.name.lower() for field in target.loaded_fields)
     if not names:
         raise SpecError(f"{target.name} lists no field to load")
     if repeated := sorted(name for name, count in names.items() if count > 1):
         raise SpecError(f"{target.name} lists {', '.join(repeated)} more than once")
-    if unknown := sorted(names.keys() - set(map(str.lower, schema.names))):
+    if unknown := sorted(names.keys() - declared.keys()):
         raise SpecError(f"{target.name} has no column {', '.join(unknown)}")
+    return declared
 
 
 def _value(rule: Field | SourceColumn | None, field: Field) -> Column:
@@ -69,14 +73,14 @@ def _value(rule: Field | SourceColumn | None, field: Field) -> Column:
     return F.expr(sql or quoted(field.name))
 
 
-def _project(rows: DataFrame, values: dict[str, Column | str]) -> DataFrame:
+def _project(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """The values are named only afterwards, so that none of them can refer to another."""
     return rows.select(*values.values()).toDF(*values)
 
 
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    declared = {column.name.lower(): column for column in schema}
+def _conform(rows: DataFrame, declared: dict[str, StructField]) -> DataFrame:
     values = {}
     for column in rows.schema:
-        wanted, name = declared.get(column.name.lower(), column), quoted(column.name)
-        values[wanted.name] = name if wanted.dataType == column.dataType else F.col(name).cast(wanted.dataType)
+        wanted, value = declared.get(column.name.lower(), column), F.expr(quoted(column.name))
+        values[wanted.name] = value if wanted.dataType == column.dataType else value.cast(wanted.dataType)
     return _project(rows, values)

@@ -7,65 +7,75 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.execution import concurrently, local_frame
 from starloom.functions.documents import allow_repeated_names, is_broken
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.joins import least_per_key, lookup
-from starloom.plans.load import upsert_into
 from starloom.plans.runlog import Run
 from starloom.plans.specs import SourceSpec, TargetSpec
-from starloom.session import concurrently, local_frame, materialize
+from starloom.plans.writes import upsert_into
 from starloom.sources.layouts import ID, LAYOUTS
 from starloom.sources.mart import Mart
+from starloom.sources.scratch import Scratch
 
 
-def requests_for(spark: SparkSession, loads: Sequence[tuple[TargetSpec, SourceSpec]]) -> DataFrame:
-    """``ctrl_request`` rows that register targets and sources declared in code."""
+def register(mart: Mart, *loads: tuple[TargetSpec, SourceSpec]) -> None:
+    """Enter targets and their sources, declared in code, into the registry, or update their entries."""
     requests = [request for target, source in loads for request in (target.to_request(), source.to_request(target))]
     numbered = [{**request, "request_id": number} for number, request in enumerate(requests, start=1)]
-    return local_frame(spark, numbered, LAYOUTS["ctrl_request"].schema).coalesce(1)
+    rows = local_frame(mart.spark, numbered, LAYOUTS["ctrl_request"].schema).coalesce(1)
+    _upsert(mart, "ctrl_target", rows.where("request_kind = 'TARGET'"), ["target_data"])
+    _upsert(mart, "ctrl_source", _source_requests(mart, rows), ["source_data", "target_id"])
 
 
-def apply_target_requests(mart: Mart, requests: DataFrame, run: Run) -> DataFrame:
+def apply_target_requests(mart: Mart, requests: DataFrame) -> DataFrame:
     """Upsert the valid ``TARGET`` requests by table name; the others go to ``rejected_target_requests``."""
-    allow_repeated_names(mart.spark)
     reason = F.when(F.isnull("target_data"), "no_target_name")
     for spec in ("ctrl_field", "data_field", "meta_field"):
         reason = reason.when(is_broken(spec), f"{spec}_not_json")
-    return _apply(mart, "target", requests.where("request_kind = 'TARGET'"), reason, run)
+    return _apply(mart, "target", requests.where("request_kind = 'TARGET'"), reason, ["target_data"])
 
 
-def apply_source_requests(mart: Mart, requests: DataFrame, run: Run, per_target: bool = False) -> DataFrame:
+def apply_source_requests(mart: Mart, requests: DataFrame, per_target: bool = False) -> DataFrame:
     """Upsert the valid ``SOURCE`` requests by source name; the others go to ``rejected_source_requests``.
 
     A request for a known source moves it to the request's target. With ``per_target`` it registers
     the source for that target as well, so that one source can feed several.
     """
-    allow_repeated_names(mart.spark)
-    target_ids = least_per_key(mart.read("ctrl_target"), "target_data", "target_id")
-    resolved = lookup(requests.where("request_kind = 'SOURCE'"), target_ids, "target_data")
     reason = (
         F.when(F.isnull("source_data"), "no_source_name")
         .when(is_broken("field_map"), "field_map_not_json")
         .when(F.isnull("target_id"), "unknown_target")
     )
-    return _apply(mart, "source", resolved, reason, run, ["target_id"] if per_target else [])
+    keys = ["source_data", "target_id"] if per_target else ["source_data"]
+    return _apply(mart, "source", _source_requests(mart, requests), reason, keys)
+
+
+def _source_requests(mart: Mart, requests: DataFrame) -> DataFrame:
+    """The ``SOURCE`` requests, each with the least id of the targets that have the name it gives."""
+    target_ids = least_per_key(mart.table_or_new("ctrl_target").read(), "target_data", "target_id")
+    return lookup(requests.where("request_kind = 'SOURCE'"), target_ids, "target_data")
 
 
-def _apply(
-    mart: Mart, kind: str, requests: DataFrame, reason: Column, run: Run, more_keys: Sequence[str] = ()
-) -> DataFrame:
-    """The registry afterwards. Each entry notes the request that wrote it last."""
-    registry, keys = mart.table(f"ctrl_{kind}"), [f"{kind}_data", *more_keys]
+def _apply(mart: Mart, kind: str, requests: DataFrame, reason: Column, keys: Sequence[str]) -> DataFrame:
+    """Set aside the requests that have a ``reason`` against them, upsert the rest, and return the registry."""
+    allow_repeated_names(mart.spark)
+    with Scratch(mart.spark) as scratch:
+        judged = scratch.store(requests.withColumn("reason", reason))
+        concurrently(
+            mart.spark,
+            lambda: mart.save(f"rejected_{kind}_requests", judged.where("reason IS NOT NULL")),
+            lambda: _upsert(mart, f"ctrl_{kind}", judged.where("reason IS NULL"), keys),
+        )
+    return mart.read(f"ctrl_{kind}")
+
+
+def _upsert(mart: Mart, name: str, requests: DataFrame, keys: Sequence[str]) -> None:
+    """The latest request per key counts. Each entry notes the ``request_id`` that wrote it last."""
+    registry = mart.table_or_new(name)
     registry.add_columns(request_id=ID)
-    judged = materialize(requests.withColumn("reason", reason))
-    columns = [name for name in registry.layout.schema.names if name != registry.layout.identity]
-    batch = latest_per_key(judged.where("reason IS NULL").select(*columns), keys, ["request_id"])
-    concurrently(
-        mart.spark,
-        lambda: mart.save(f"rejected_{kind}_requests", judged.where("reason IS NOT NULL")),
-        lambda: upsert_into(registry, batch, keys, run),
-    )
-    return registry.read()
+    columns = [column for column in registry.layout.schema.names if column != registry.layout.identity]
+    upsert_into(registry, latest_per_key(requests.select(*columns), keys, ["request_id"]), keys, Run())

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from threading import Lock
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 
-from starloom.session import local_frame
+from starloom.execution import local_frame
+from starloom.sources.mart import Mart
 from starloom.sources.tables import Marks, Table
 
 SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
+# Streams and other processes share the log, so an entry is offered again if one of them got in between.
+_ATTEMPTS = 10
+
+_logger = logging.getLogger(__name__)
 
 
 def now() -> datetime:
@@ -33,31 +39,43 @@ class Run:
     id: str = field(default_factory=lambda: uuid4().hex)
 
 
-@dataclass(frozen=True)
-class Event:
-    """What ran, as a statement that names the written table after ``INTO``, and how it went."""
+class RunLog:
+    """The table ``ctrl_log``, which goes on from a delivered one if there is any."""
+
+    def __init__(self, mart: Mart):
+        self._mart = mart
+        self._turn = Lock()
+
+    def table(self) -> Table:
+        return self._mart.table_or_new("ctrl_log")
 
-    status: str
-    message: str
-    statement: str
+    def add(self, time: datetime, status: str, message: str, statement: str, marks: Marks | None = None) -> None:
+        """Add an event, in one step with the writer's ``marks``. The statement names its table after ``INTO``."""
+        _logger.log(logging.ERROR if status == FAILED else logging.INFO, "%s %s: %s", statement, status, message)
+        event = {"event_time": time, "event_status": status, "event_message": message, "event_query": statement}
+        self._write(event, marks or {})
 
+    def set_marks(self, marks: Marks) -> None:
+        """Record progress without an event."""
+        self._write(None, marks)
 
-def append_events(log: Table, time: datetime, events: Sequence[Event], marks: Marks | None = None) -> None:
-    """Add events to a ``ctrl_log`` table, in order and together with the writer's ``marks``."""
-    records = [
-        {
-            "event_id": event_id,
-            "event_time": time,
-            "event_status": event.status,
-            "event_message": event.message,
-            "event_query": event.statement,
-        }
-        for event_id, event in enumerate(events, start=log.last_id() + 1)
-    ]
-    log.append(local_frame(log.spark, records, log.layout.schema).coalesce(1), marks)
+    def _write(self, event: dict[str, object] | None, marks: Marks, attempts: int = _ATTEMPTS) -> None:
+        try:
+            with self._turn:
+                log = self.table()
+                if event:
+                    row = local_frame(log.spark, [{**event, "event_id": log.last_id() + 1}], log.layout.schema)
+                    log.append(row.coalesce(1), marks)
+                else:
+                    log.set_marks(marks)
+        except FileExistsError:
+            if attempts == 1:
+                raise
+            self._write(event, marks, attempts - 1)
 
 
 def describe(error: Exception) -> str:
     """An error's message, without the stack trace or query plan that Spark appends."""
     text = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
-    return f"{type(error).__name__}: {(text or '').strip().partition(chr(10))[0]}"
+    first_line, _, _ = (text or "").strip().partition("\n")
+    return f"{type(error).__name__}: {first_line}"

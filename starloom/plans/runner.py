@@ -2,52 +2,34 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, field
 from itertools import islice
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starloom.execution import local_frame
 from starloom.functions.text import quoted
 from starloom.plans.load import Load
-from starloom.plans.runlog import FAILED, SUCCEEDED, Event, Run, append_events, describe
+from starloom.plans.runlog import FAILED, SUCCEEDED, Run, RunLog, describe
 from starloom.plans.schedule import LOAD_ORDER, load_steps, registered_loads
 from starloom.plans.specs import SourceSpec, TargetSpec
-from starloom.session import local_frame
 from starloom.sources.layouts import FLAG, ID, TEXT, columns
 from starloom.sources.mart import Mart
-from starloom.sources.tables import Table
 
 WORK, DEBUG = "WORK", "DEBUG"
 
-OUTCOMES = columns(
-    source_id=ID,
-    load_order=ID,
-    target_id=ID,
-    target_data=TEXT,
-    scd_type=ID,
-    succeeded=FLAG,
-    target_rows=ID,
-    open_rows=ID,
-    message=TEXT,
-)
+Outcome = dict[str, Any]
 
+_LOAD = dict(source_id=ID, load_order=ID, target_id=ID, target_data=TEXT, scd_type=ID)
+OUTCOMES = columns(**_LOAD, succeeded=FLAG, target_rows=ID, open_rows=ID, message=TEXT)
+PREVIEWS = columns(**_LOAD, inserted=ID, overwritten=ID, closed=ID, archived=ID, error=TEXT)
 
-@dataclass(frozen=True)
-class Outcome:
-    """How a load ended, and the size of its target right afterwards."""
 
-    succeeded: bool
-    message: str
-    target_rows: int | None = None
-    open_rows: int | None = None
-
-
-@dataclass(frozen=True)
 class Runner:
     """Runs loads in priority order, logs them, and goes on after a failure.
 
@@ -55,28 +37,94 @@ class Runner:
     result is always that of running them one by one. Started again with the same ``run``, the
     runner repeats neither a finished load nor a log entry.
 
-    Attributes:
+    Args:
         only_enabled: skip sources whose ``source_enabled`` is not true.
         log_successes: if false, only failures are logged.
         numeric_priority: order priorities as numbers rather than as text.
         concurrency: how many independent loads may use the cluster at once.
     """
 
-    mart: Mart
-    run: Run = field(default_factory=Run)
-    only_enabled: bool = False
-    log_successes: bool = True
-    numeric_priority: bool = False
-    concurrency: int = 6
+    def __init__(
+        self,
+        mart: Mart,
+        run: Run | None = None,
+        *,
+        only_enabled: bool = False,
+        log_successes: bool = True,
+        numeric_priority: bool = False,
+        concurrency: int = 8,
+    ):
+        self.mart, self.run, self.log = mart, run or Run(), RunLog(mart)
+        self._only_enabled, self._log_successes = only_enabled, log_successes
+        self._numeric_priority, self._concurrency = numeric_priority, concurrency
 
     def run_group(self, group: str | None, mode: str = WORK, stop_after: int | None = None) -> DataFrame:
-        """Run the loads of ``group``, or of all groups, and return one outcome per load.
+        """Run the loads of ``group``, or of all groups, and return one of the ``OUTCOMES`` per load.
 
         In any mode but ``WORK`` nothing is written, and the steps that would run are returned instead.
         ``stop_after`` ends the run after that many loads and leaves the rest to a restart.
         """
         if mode != WORK:
             return load_steps(self._registered(group))
+        return self.execute(islice(self.loads(group), stop_after))
+
+    def loads(self, *groups: str | None) -> Iterator[Load]:
+        """The loads of one group after the other, each in order. Only their specs leave the cluster."""
+        for group in groups:
+            for row in self._registered(group).orderBy(*LOAD_ORDER).toLocalIterator():
+                entry = row.asDict()
+                yield Load(self.mart, TargetSpec.from_row(entry), SourceSpec.from_row(entry), self.run)
+
+    def execute(self, loads: Iterable[Load]) -> DataFrame:
+        """Run and log ``loads``, and return one of the ``OUTCOMES`` for each."""
+        started: list[tuple[Load, Future[Outcome]]] = []
+        pool = ThreadPoolExecutor(self._concurrency)
+        try:
+            for load in loads:
+                awaited = [future for earlier, future in started if _collide(earlier, load)]
+                run_once = inheritable_thread_target(self.mart.spark)(self._run_once)
+                started.append((load, pool.submit(run_once, load, awaited)))
+            return self._report([(load, future.result()) for load, future in started], OUTCOMES)
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+    def preview(self, loads: Iterable[Load]) -> DataFrame:
+        """A dry run on the data: what each load would do to its target as that stands now, or why it cannot."""
+        loads = list(loads)
+        with ThreadPoolExecutor(self._concurrency) as pool:
+            futures = [pool.submit(inheritable_thread_target(self.mart.spark)(_preview), load) for load in loads]
+            return self._report([(load, future.result()) for load, future in zip(loads, futures)], PREVIEWS)
+
+    def target_tables(self, groups: Sequence[str]) -> list[str]:
+        """The names of the groups' registered targets, as far as their tables exist."""
+        targets = self.mart.read("ctrl_target").where(F.col("target_type").isin(*groups))
+        names = targets.select("target_data").distinct().toLocalIterator()
+        return sorted(name for (name,) in names if self.mart.has(name))
+
+    def _registered(self, group: str | None) -> DataFrame:
+        targets, sources = self.mart.read("ctrl_target"), self.mart.read("ctrl_source")
+        if group is not None:
+            targets = targets.where(F.col("target_type") == group)
+        if self._only_enabled:
+            sources = sources.where("source_enabled")
+        return registered_loads(targets, sources, self._numeric_priority)
+
+    def _run_once(self, load: Load, awaited: Sequence[Future[Outcome]]) -> Outcome:
+        for future in awaited:
+            future.result()
+        recorded = self.log.table().marks.get(load.name, {})
+        if recorded.get("run") == load.run.id:
+            return recorded["outcome"]
+        outcome = _attempt(load)
+        marks = {load.name: {"run": load.run.id, "outcome": outcome}}
+        if outcome["succeeded"] and not self._log_successes:
+            self.log.set_marks(marks)
+        else:
+            status = SUCCEEDED if outcome["succeeded"] else FAILED
+            self.log.add(load.run.time, status, outcome["message"], load.statement, marks)
+        return outcome
+
+    def _report(self, outcomes: Sequence[tuple[Load, Outcome]], schema: StructType) -> DataFrame:
         records = [
             {
                 "source_id": load.source.id,
@@ -84,82 +132,31 @@ class Runner:
                 "target_id": load.target.id,
                 "target_data": load.target.name,
                 "scd_type": load.target.scd_type,
-                **vars(outcome),
+                **outcome,
             }
-            for load_order, (load, outcome) in enumerate(self._execute(islice(self.loads(group), stop_after)), start=1)
+            for load_order, (load, outcome) in enumerate(outcomes, start=1)
         ]
-        return local_frame(self.mart.spark, records, OUTCOMES)
+        return local_frame(self.mart.spark, records, schema)
 
-    def loads(self, group: str | None) -> Iterator[Load]:
-        """The group's loads in order. Spark sorts them, and they are fetched as they are needed."""
-        for row in self._registered(group).orderBy(*LOAD_ORDER).toLocalIterator():
-            entry = row.asDict()
-            yield Load(self.mart, TargetSpec.from_row(entry), SourceSpec.from_row(entry), self.run)
 
-    def log(self) -> Table:
-        """The run log, which goes on from a delivered one if there is any."""
-        return self.mart.table("ctrl_log") if self.mart.has("ctrl_log") else self.mart.own_table("ctrl_log")
+def _collide(earlier: Load, later: Load) -> bool:
+    """Whether the order of two loads matters. Facts may refer to any dimension, so groups never overlap."""
+    shares_table = earlier.writes & (later.reads | later.writes) or earlier.reads & later.writes
+    return bool(shares_table) or earlier.target.group != later.target.group
 
-    def target_tables(self, groups: Sequence[str]) -> Iterator[str]:
-        """The names of the groups' registered targets, as far as their tables exist."""
-        targets = self.mart.read("ctrl_target").where(F.col("target_type").isin(*groups))
-        names = targets.select("target_data").distinct().toLocalIterator()
-        return (name for (name,) in names if self.mart.has(name))
-
-    def _registered(self, group: str | None) -> DataFrame:
-        targets, sources = self.mart.read("ctrl_target"), self.mart.read("ctrl_source")
-        if group is not None:
-            targets = targets.where(F.col("target_type") == group)
-        if self.only_enabled:
-            sources = sources.where("source_enabled")
-        return registered_loads(targets, sources, self.numeric_priority)
 
-    def _execute(self, loads: Iterable[Load]) -> Iterator[tuple[Load, Outcome]]:
-        log = self.log()
-        attempt = inheritable_thread_target(self.mart.spark)(self._attempt)
-        started: deque[tuple[Load, Future[Outcome]]] = deque()
-        with ThreadPoolExecutor(self.concurrency) as pool:
-            for load in loads:
-                while len(started) >= self.concurrency or any(_collide(load, other) for other, _ in started):
-                    yield from self._finish(started, log)
-                started.append((load, pool.submit(attempt, load, self._recorded(load, log))))
-            while started:
-                yield from self._finish(started, log)
-
-    def _attempt(self, load: Load, recorded: Outcome | None) -> Outcome:
-        if recorded:
-            return recorded
-        try:
-            written = load.apply()
-        except Exception as error:
-            return Outcome(False, describe(error))
-        is_open = F.isnull(quoted(load.target.control.valid_to))
-        sizes = self.mart.table(load.target.name).read().agg(F.count("*"), F.count_if(is_open)).first()
-        return Outcome(True, written.message, *sizes)
-
-    def _recorded(self, load: Load, log: Table) -> Outcome | None:
-        mark = log.marks.get(load.name, {})
-        return Outcome(**mark["outcome"]) if mark.get("run") == self.run.id else None
-
-    def _finish(self, started: deque[tuple[Load, Future[Outcome]]], log: Table) -> list[tuple[Load, Outcome]]:
-        """Wait for the oldest load, and log it along with those next in line that have ended too."""
-        finished = []
-        while started and (not finished or started[0][1].done()):
-            load, future = started.popleft()
-            finished.append((load, future.result()))
-        unrecorded = [(load, outcome) for load, outcome in finished if not self._recorded(load, log)]
-        marks = {load.name: {"run": self.run.id, "outcome": vars(outcome)} for load, outcome in unrecorded}
-        events = [
-            Event(SUCCEEDED if outcome.succeeded else FAILED, outcome.message, load.statement)
-            for load, outcome in unrecorded
-            if self.log_successes or not outcome.succeeded
-        ]
-        if events:
-            append_events(log, self.run.time, events, marks)
-        elif marks:
-            log.set_marks(marks)
-        return finished
+def _attempt(load: Load) -> Outcome:
+    try:
+        written = load.apply()
+    except Exception as error:
+        return {"succeeded": False, "message": describe(error)}
+    is_open = f"{quoted(load.target.control.valid_to)} IS NULL"
+    sizes = load.mart.read(load.target.name).selectExpr("count(*) AS target_rows", f"count_if({is_open}) AS open_rows")
+    return {"succeeded": True, "message": written.message, **sizes.first().asDict()}
 
 
-def _collide(one: Load, other: Load) -> bool:
-    return bool(one.writes & (other.reads | other.writes) or other.writes & one.reads)
+def _preview(load: Load) -> Outcome:
+    try:
+        return load.preview().where(F.col("scd_type") == load.target.scd_type).first().asDict()
+    except Exception as error:
+        return {"error": describe(error)}

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.operators.merge import SCD_STEPS
 from starloom.operators.ordering import OrderedGroups, sum_before
+from starloom.operators.scd import SCD_STEPS
 
 LOAD_ORDER = ("_unranked", "_priority", "target_id", "source_id")
 
@@ -23,24 +23,24 @@ def registered_loads(targets: DataFrame, sources: DataFrame, numeric_priority: b
     return loads.selectExpr("*", f"{priority} IS NULL AS _unranked", f"{priority} AS _priority")
 
 
+def numbered_loads(loads: DataFrame, *columns: str) -> DataFrame:
+    """The ids and given ``columns`` of the ``registered_loads``, with their ``load_order`` within their group."""
+    narrow = loads.selectExpr(*LOAD_ORDER, "target_type", *columns)
+    counted = OrderedGroups.of(narrow, ["target_type"], LOAD_ORDER).scan(_earlier=sum_before(F.lit(1))).rows
+    return counted.selectExpr("* EXCEPT (_unranked, _priority, _earlier)", "_earlier + 1 AS load_order")
+
+
 def load_steps(loads: DataFrame) -> DataFrame:
     """One row per step of the ``registered_loads``: when it runs, what it reads and what it writes."""
-    narrow = loads.selectExpr(
-        *LOAD_ORDER,
-        "target_type",
-        "scd_type",
-        "target_data",
-        "history_data",
-        "coalesce(nullif(transformation, ''), source_data) AS read_from",
-    )
-    numbered = OrderedGroups.of(narrow, ["target_type"], LOAD_ORDER).scan(_earlier=sum_before(F.lit(1))).rows
+    read_from = "coalesce(nullif(transformation, ''), source_data) AS read_from"
+    numbered = numbered_loads(loads, "scd_type", "target_data", "history_data", read_from)
     steps = F.coalesce(*(F.when(F.col("scd_type") == kind, F.lit(list(names))) for kind, names in SCD_STEPS.items()))
     return numbered.select("*", F.posexplode(steps).alias("_position", "step")).selectExpr(
         "source_id",
         "_position + 1 AS step_no",
         "target_id",
         "target_type",
-        "_earlier + 1 AS load_order",
+        "load_order",
         "step",
         "read_from",
         "if(step = 'archive', history_data, target_data) AS write_to",

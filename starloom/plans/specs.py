@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from starloom.operators.merge import SCD_STEPS, VERSIONED_STEPS, ControlColumns
+from starloom.operators.scd import SCD_STEPS, VERSIONED_STEPS, ControlColumns
 
 # Names used in the registry's JSON columns.
 CONTROL_ATTRIBUTES = {
@@ -21,6 +21,13 @@ CONTROL_ATTRIBUTES = {
     "valid_from": "VALID_FROM_FIELD",
     "valid_to": "VALID_TO_FIELD",
     "history": "HISTORY_FIELD",
+    "deleted": "DELETED_FIELD",
+}
+OPTION_ATTRIBUTES = {
+    "keeps_versions": "KEEP_VERSIONS",
+    "incremental": "INCREMENTAL",
+    "strict": "STRICT",
+    "derives_digests": "DERIVE_DIGESTS",
 }
 FLAG_ATTRIBUTES = {"for_key": "FIELD_FOR_KEY", "for_hash": "FIELD_FOR_HASH", "for_xref": "FIELD_FOR_XREF"}
 NAME_ATTRIBUTE, EXPRESSION_ATTRIBUTE = "FIELD_NAME", "FIELD_TRANS"
@@ -72,6 +79,9 @@ class TargetSpec:
         history_table: where types 4 and 5 archive replaced rows.
         group: the load group, such as ``DIM`` or ``FACT``.
         keeps_versions: makes type 6 close before it embeds, so that it keeps versions as well.
+        incremental: take only source rows that are newer than the high-water mark.
+        strict: refuse a load in which several rows would change one stored row, instead of taking the latest.
+        derives_digests: compute key and hash from the flagged fields instead of reading them.
     """
 
     name: str
@@ -83,6 +93,9 @@ class TargetSpec:
     group: str | None = None
     priority: str | None = None
     keeps_versions: bool = False
+    incremental: bool = False
+    strict: bool = False
+    derives_digests: bool = False
     id: int | None = None
 
     @property
@@ -91,6 +104,10 @@ class TargetSpec:
             raise SpecError(f"{self.name} has the unknown type {self.scd_type}")
         return VERSIONED_STEPS if self.scd_type == 6 and self.keeps_versions else SCD_STEPS[self.scd_type]
 
+    @property
+    def archives(self) -> bool:
+        return "archive" in self.steps
+
     @property
     def loaded_fields(self) -> list[Field]:
         return [each for each in (*self.data_fields, *self.meta_fields) if each.is_loaded]
@@ -109,13 +126,14 @@ class TargetSpec:
             history_table=row["history_data"],
             group=row["target_type"],
             priority=row["process_priority"],
-            keeps_versions=named.get("KEEP_VERSIONS") is True,
             id=row.get("target_id"),
+            **{option: named.get(name) is True for option, name in OPTION_ATTRIBUTES.items()},
         )
 
     def to_request(self) -> dict[str, Any]:
         """The ``ctrl_request`` row that registers this target."""
         control = {name: getattr(self.control, role) for role, name in CONTROL_ATTRIBUTES.items()}
+        options = {name: getattr(self, option) for option, name in OPTION_ATTRIBUTES.items()}
         return {
             "request_kind": "TARGET",
             "target_label": self.name,
@@ -124,7 +142,7 @@ class TargetSpec:
             "history_data": self.history_table,
             "process_priority": self.priority,
             "scd_type": self.scd_type,
-            "ctrl_field": json.dumps({**control, "KEEP_VERSIONS": self.keeps_versions}),
+            "ctrl_field": json.dumps({**control, **options}),
             "data_field": json.dumps([_field_object(each) for each in self.data_fields]),
             "meta_field": json.dumps([_field_object(each) for each in self.meta_fields]),
         }
@@ -137,22 +155,12 @@ class SourceSpec:
     Attributes:
         field_map: the origin of those data fields that aren't read under their own name.
         query: a SELECT that replaces the table, unless it is null or empty.
-        delete_when: SQL over the source's columns that marks a row as a deletion.
-        incremental: take only rows that are newer than the target's high-water mark.
-        strict: refuse the load if several rows would change one stored row, instead of taking the latest.
-        derive_digests: compute key and hash from the flagged fields instead of reading them.
-
-    The registry has no columns for the last four; they serve loads that are declared in code.
     """
 
     name: str
     field_map: Mapping[str, SourceColumn] = field(default_factory=dict)
     query: str | None = None
     enabled: bool | None = True
-    delete_when: str | None = None
-    incremental: bool = False
-    strict: bool = False
-    derive_digests: bool = False
     id: int | None = None
 
     @classmethod
@@ -167,8 +175,6 @@ class SourceSpec:
 
     def to_request(self, target: TargetSpec) -> dict[str, Any]:
         """The ``ctrl_request`` row that registers this source for ``target``."""
-        if self.delete_when or self.incremental or self.strict or self.derive_digests:
-            raise SpecError(f"{self.name} uses options that the registry cannot hold")
         field_map = {
             name: {NAME_ATTRIBUTE: column.name, EXPRESSION_ATTRIBUTE: column.expression}
             for name, column in self.field_map.items()

@@ -1,93 +1,32 @@
-"""The Spark session, and the shared scratch space that jobs keep their intermediate results in."""
+"""The recommended Spark session."""
 
 from __future__ import annotations
 
-import re
-import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import Any
-from uuid import uuid4
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Joins count on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 shuffle partitions Spark otherwise reports average sizes, which hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A target needn't be sorted for its merge if every partition of the batch is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task writes open and closed rows to two files at once instead of sorting them apart.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Loads repeat the same few hundred pieces of generated code; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a small load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. The jobs give the same results on any other."""
+    """A session with the recommended ``SETTINGS``. The jobs give the same results on any other."""
     builder = SparkSession.builder.appName("starloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach: the one named in ``spark.checkpoint.dir``.
-
-    Only a local session without that setting falls back to a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
-    return context.getCheckpointDir()
-
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/starloom-{label}-{uuid4().hex}"
-
-
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once, into Parquet on shared storage.
-
-    The result has no lineage, outlives lost executors, and tells Spark its true size.
-    """
-    spark = rows.sparkSession
-    folder = folder or new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that Spark computes in passing when ``rows`` is written."""
-    observation = Observation()
-    return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' cache while several sinks are written from it."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
-    """A few records, such as log events, as a DataFrame that needs no Python workers to be read."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]

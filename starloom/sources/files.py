@@ -2,39 +2,55 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# A rename on HDFS refuses to replace a file. On a local disk it doesn't, so threads take turns.
+_RENAMING = Lock()
+
 
 class Files:
-    """The few Hadoop file system calls that the DataFrame API lacks. Nothing here removes a file."""
+    """The few Hadoop file system calls that the DataFrame API lacks."""
 
     def __init__(self, spark: SparkSession):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop file system of ``path``, and the path as that file system takes it."""
+        location = self._new_path(path)
+        return location.getFileSystem(self._configuration), location
+
     def absolute(self, path: str) -> str:
         """The path in a form that means the same from any working directory."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.makeQualified(location).toString()
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def count(self, folder: str) -> int:
         """The number of entries in a folder, 0 if there is no such folder."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         return len(system.listStatus(location)) if system.exists(location) else 0
 
+    def entries(self, folder: str) -> list[str]:
+        """The paths of the entries in a folder, none if there is no such folder."""
+        system, location = self.locate(folder)
+        found = system.listStatus(location) if system.exists(location) else []
+        return sorted(f"{folder}/{entry.getPath().getName()}" for entry in found)
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.getContentSummary(location).getLength()
 
     def read_text(self, path: str) -> str:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -43,7 +59,7 @@ class Files:
 
     def create_text(self, path: str, text: str, drafts: str) -> None:
         """Make a new file appear whole or not at all, by renaming it from the folder ``drafts``."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         draft = self._new_path(f"{drafts}/draft-{uuid4().hex}")
         stream = system.create(draft, False)
         try:
@@ -51,9 +67,6 @@ class Files:
         finally:
             stream.close()
         system.mkdirs(location.getParent())
-        if system.exists(location) or not system.rename(draft, location):
-            raise FileExistsError(f"{path} was written by someone else in the meantime")
-
-    def _locate(self, path: str):
-        location = self._new_path(path)
-        return location.getFileSystem(self._configuration), location
+        with _RENAMING:
+            if system.exists(location) or not system.rename(draft, location):
+                raise FileExistsError(f"{path} was written by someone else in the meantime")

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 ID = T.LongType()
@@ -35,6 +36,11 @@ class Layout:
     defaults: Mapping[str, str] = field(default_factory=dict)
     closed_by: str | None = None
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> Layout:
+        """The layout of a plain table that holds such rows."""
+        return cls(rows.schema.toNullable())
+
     def with_columns(self, **types: T.DataType) -> Layout:
         """This layout with those of the given columns that it lacks added at the end."""
         added = [column for column in columns(**types) if column.name not in self.schema.names]

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom.functions.text import quoted
-from starloom.session import new_folder
 from starloom.sources.files import Files
 from starloom.sources.landing import read_table, table_path
 from starloom.sources.layouts import LAYOUTS, Layout, columns
-from starloom.sources.tables import Folders, Table, Version
+from starloom.sources.scratch import new_folder, shared_folder
+from starloom.sources.tables import NO_FOLDERS, Folders, State, Table
 
 # A string literal or comment, which is skipped, or a name with any number of dots.
 _NAME_IN_QUERY = re.compile(
@@ -21,7 +21,7 @@ _NAME_IN_QUERY = re.compile(
 
 
 class MissingTable(LookupError):
-    """A name stands neither for a stored table nor for a delivered one."""
+    """A name stands for no table."""
 
 
 def base_name(name: str) -> str:
@@ -44,7 +44,7 @@ class Mart:
     Args:
         data_dir: the folder of delivered tables.
         folder: where the mart is stored; by default a new place in the cluster's shared folder.
-        arrivals: rows that stand in for delivered tables, such as what is new since the last run.
+        arrivals: for some delivered tables, the only files to be read, such as those new since the last run.
     """
 
     def __init__(
@@ -52,41 +52,65 @@ class Mart:
         spark: SparkSession,
         data_dir: str,
         folder: str | None = None,
-        arrivals: Mapping[str, DataFrame] | None = None,
+        arrivals: Mapping[str, Sequence[str]] | None = None,
     ):
         self.spark = spark
         self._files = Files(spark)
         self.data_dir = self._files.absolute(str(data_dir))
-        self.folder = self._files.absolute(str(folder or new_folder(spark, "mart")))
+        self.folder = self._files.absolute(str(folder or new_folder(shared_folder(spark), "starloom-mart")))
         self._arrivals = arrivals or {}
 
     def has(self, name: str) -> bool:
-        return self._is_stored(name) or self._is_delivered(name)
+        """Whether the name stands for a stored or a delivered table."""
+        return self._is_delivered(name) or self.own_table(name).is_stored
 
     def table(self, name: str) -> Table:
         """A table that goes on from the delivered one if the mart has not written it yet."""
-        if self._is_delivered(name):
-            base = base_name(name)
-            layout = LAYOUTS.get(base) or Layout(read_table(self.spark, self.data_dir, base).schema)
-            return self._open(name, Version(layout, Folders(active=(table_path(self.data_dir, base),))))
-        if self._is_stored(name):
-            return self.own_table(name)
-        raise MissingTable(f"table {name} does not exist")
+        table = self.table_or_new(name)
+        if not table.is_stored and not self._is_delivered(name):
+            raise MissingTable(f"table {name} does not exist")
+        return table
+
+    def table_or_new(self, name: str, layout: Layout | None = None) -> Table:
+        """Like ``table`` if there is one, and otherwise like ``own_table``."""
+        if not self._is_delivered(name):
+            return self.own_table(name, layout)
+        base = base_name(name)
+        layout = LAYOUTS.get(base) or Layout(read_table(self.spark, self.data_dir, base).schema)
+        files = self._arrivals.get(base, [table_path(self.data_dir, base)])
+        return Table(self.spark, self._files, self._table_folder(name), State(layout, Folders(active=files)))
 
     def own_table(self, name: str, layout: Layout | None = None) -> Table:
         """A table that is empty, with the given or declared layout, if the mart has not written it yet."""
-        return self._open(name, Version(layout or LAYOUTS.get(base_name(name)) or Layout(columns())))
+        layout = layout or LAYOUTS.get(base_name(name)) or Layout(columns())
+        return Table(self.spark, self._files, self._table_folder(name), State(layout))
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as a table in place of any earlier one, and read them back."""
+    def create(self, name: str, layout: Layout, rows: DataFrame | None = None) -> Table:
+        """Create a table, empty or with ``rows``, in place of any earlier one."""
         table = self.own_table(name)
-        table.recreate(LAYOUTS.get(base_name(name)) or Layout(rows.schema.toNullable()), rows)
-        return table.read()
+        table.recreate(layout, rows)
+        return table
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` in place of the table, in its declared layout if it has one, and read them back."""
+        return self.create(name, LAYOUTS.get(base_name(name)) or Layout.of(rows), rows).read()
+
+    def save_apart(self, names: Iterable[str], rows: DataFrame, destination: Column, append: bool = False) -> None:
+        """Store each row in that one of the tables ``names`` which its ``destination`` names, in a single pass."""
+        tables = {name: self.own_table(name, Layout.of(rows)) for name in names}
+        folder = new_folder(tables[min(tables)].data_folder, "rows")
+        rows.withColumn("_table", destination).write.partitionBy("_table").parquet(folder)
+        for name, table in tables.items():
+            table.adopt(f"{folder}/_table={name}", keeping=table.folders if append else NO_FOLDERS)
 
     def read(self, name: str) -> DataFrame:
-        if base_name(name) in self._arrivals and not self._is_stored(name):
-            return self._arrivals[base_name(name)]
-        return self.table(name).read()
+        """The rows of a table of the mart, or else of the session's catalog."""
+        try:
+            return self.table(name).read()
+        except MissingTable:
+            if not self.spark.catalog.tableExists(name):
+                raise
+            return self.spark.table(name)
 
     def query(self, text: str) -> DataFrame:
         """Run a SELECT over the mart's tables and the session's catalog. It leaves no views behind."""
@@ -99,16 +123,21 @@ class Mart:
         bindings = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{{slot}}})" for name, slot in zip(names, tables))
         return self.spark.sql(f"WITH {bindings} " + select.replace("{", "{{").replace("}", "}}"), **tables)
 
-    def _open(self, name: str, origin: Version) -> Table:
-        return Table(self.spark, self._files, self._table_folder(name), origin)
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table's present state mentions, which are left from earlier states.
+
+        A load that is under way has not mentioned its folders yet, so ask only while none is running.
+        """
+        homes = self._files.entries(f"{self.folder}/tables")
+        tables = [Table(self.spark, self._files, home, State(Layout(columns()))) for home in homes]
+        mentioned = {name for table in tables for name in re.findall(r"[\w-]+", table.state.to_json())}
+        written = (folder for table in tables for folder in self._files.entries(table.data_folder))
+        return [folder for folder in written if folder.rpartition("/")[2] not in mentioned]
 
     def _table_folder(self, name: str) -> str:
         """Names come from the registry, so anything that could leave the mart's folder is escaped."""
         escaped = re.sub(r"[^A-Za-z0-9_.-]|^[._]", lambda match: f"~{ord(match[0]):x}~", name)
-        return f"{self.folder}/tables/{escaped}"
-
-    def _is_stored(self, name: str) -> bool:
-        return self._files.count(f"{self._table_folder(name)}/versions") > 0
+        return f"{self.folder}/tables/{escaped or '~'}"
 
     def _is_delivered(self, name: str) -> bool:
         base = base_name(name)

@@ -1,9 +1,9 @@
 """Parquet tables that change all at once or not at all.
 
-Spark cannot overwrite a Parquet folder safely: a stop half way loses the old rows. So every write
-goes to a new folder, and then one small numbered document says which folders now make up the
-table. The document also carries the writers' progress marks, which is what lets a restarted job
-know exactly what has been applied.
+Overwriting a Parquet folder isn't safe: a stop half way loses the old rows. So every write goes to
+a new folder, and then one small numbered JSON document names the folders that now make up the
+table. The document also carries the writers' progress *marks*. Rows and progress are thus saved in
+one step, and a restarted job knows exactly what has been applied.
 """
 
 from __future__ import annotations
@@ -12,23 +12,23 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
+from starloom.execution import local_frame, observed
 from starloom.functions.text import quoted
-from starloom.session import local_frame, observed
 from starloom.sources.files import Files
 from starloom.sources.layouts import Layout
+from starloom.sources.scratch import new_folder
 
 Marks = Mapping[str, Any]
 
-# A table below this size is rewritten whole, however small the change.
-PATCHED_TABLE_BYTES = 2**30
-# Readers broadcast the keys of a patch. Once these outgrow this size, the table is rewritten.
-PATCHED_KEY_BYTES = 2**26
+# From this size on, a small change moves only the rows of its keys and leaves the other files alone.
+LARGE_TABLE_BYTES = 2**30
+# Readers broadcast the moved keys. Once these outgrow this size, the table is rewritten instead.
+MOVED_KEY_BYTES = 2**25
 
 
 @dataclass(frozen=True)
@@ -38,21 +38,32 @@ class Folders:
     Attributes:
         active: rows that the next load may change.
         closed: closed rows only, which most loads neither read nor rewrite.
-        patched: older rows, which count unless their key is listed in ``patched_keys``.
+        base: the bulk of a large table. Its rows count unless their key is in ``moved_keys``.
+        moved_keys: the keys whose rows have been taken out of ``base`` and written anew.
     """
 
     active: Sequence[str] = ()
     closed: Sequence[str] = ()
-    patched: Sequence[str] = ()
-    patched_keys: str | None = None
+    base: Sequence[str] = ()
+    moved_keys: str | None = None
+
+    @property
+    def is_empty(self) -> bool:
+        return not (self.active or self.closed or self.base)
+
+    def plus(self, active: Sequence[str], closed: Sequence[str] = ()) -> Folders:
+        return replace(self, active=(*self.active, *active), closed=(*self.closed, *closed))
+
+
+NO_FOLDERS = Folders()
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table. Version 0 is its state before the mart first writes to it."""
+class State:
+    """What a table's document says. Number 0 is the state before the mart first writes to the table."""
 
     layout: Layout
-    folders: Folders = Folders()
+    folders: Folders = NO_FOLDERS
     number: int = 0
     last_id: int | None = None
     marks: Marks = field(default_factory=dict)
@@ -61,10 +72,9 @@ class Version:
         return json.dumps({**vars(self), "layout": self.layout.to_document(), "folders": vars(self.folders)})
 
     @classmethod
-    def from_json(cls, text: str) -> Version:
+    def from_json(cls, text: str) -> State:
         document = json.loads(text)
-        layout, folders = Layout.from_document(document.pop("layout")), Folders(**document.pop("folders"))
-        return cls(layout, folders, **document)
+        return cls(Layout.from_document(document.pop("layout")), Folders(**document.pop("folders")), **document)
 
 
 @dataclass(frozen=True)
@@ -81,128 +91,147 @@ class Table:
     A write fails with ``FileExistsError`` if another writer got in between.
     """
 
-    def __init__(self, spark: SparkSession, files: Files, folder: str, origin: Version):
-        self.spark, self.folder = spark, folder
-        self._files, self._origin = files, origin
-        self.version = self._version(files.count(f"{folder}/versions"))
+    def __init__(self, spark: SparkSession, files: Files, folder: str, origin: State):
+        self.spark = spark
+        self.data_folder = f"{folder}/data"
+        self._documents = f"{folder}/states"
+        self._files = files
+        number = files.count(self._documents)
+        self.state = State.from_json(files.read_text(self._document(number))) if number else origin
 
     @property
     def layout(self) -> Layout:
-        return self.version.layout
+        return self.state.layout
+
+    @property
+    def folders(self) -> Folders:
+        return self.state.folders
 
     @property
     def marks(self) -> Marks:
-        return self.version.marks
+        return self.state.marks
+
+    @property
+    def is_stored(self) -> bool:
+        return self.state.number > 0
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The table's rows, or those of an earlier version. Later writes don't affect the result."""
-        return self._rows((self.version if number is None else self._version(number)).folders)
+    def read(self, folders: Folders | None = None) -> DataFrame:
+        """The table's rows, or those in the given ``folders`` of it. Later writes don't affect the result."""
+        folders = folders or self.folders
+        rows = self._scan([*folders.active, *folders.closed])
+        return rows.union(self._unmoved(folders.base, folders.moved_keys)) if folders.base else rows
 
     def last_id(self) -> int:
-        """The greatest id that the identity column has ever held, 0 if none."""
-        if self.version.last_id is None:
-            is_empty = self.version.folders == Folders() or not self.layout.identity
-            greatest = None if is_empty else self.read().agg(F.max(quoted(self.layout.identity))).first()[0]
-            self.version = replace(self.version, last_id=greatest or 0)
-        return self.version.last_id
+        """The greatest id that the identity column has ever held, 0 if none. It is looked up only once."""
+        if self.state.last_id is None:
+            has_ids = self.layout.identity and not self.folders.is_empty
+            greatest = self.read().agg(F.max(quoted(self.layout.identity))).first()[0] if has_ids else None
+            self.state = replace(self.state, last_id=greatest or 0)
+        return self.state.last_id
 
     def part(self, keys: DataFrame | None = None, open_only: bool = False) -> Part:
         """The cheapest part to rewrite that holds all rows, or all open rows, of the given keys.
 
         It may hold other rows as well, which the writer must hand back to ``replace`` unchanged.
         """
-        folders = self.version.folders
-        patched_keys = self._write_patched_keys(keys) if keys is not None else None
-        if patched_keys:
-            whole = (*folders.active, *folders.closed)
-            older, newer = (folders.patched, whole) if folders.patched_keys else (whole, ())
-            remaining = self._rows(Folders(patched=older, patched_keys=folders.patched_keys))
-            taken = self._join_keys(remaining, patched_keys, "left_semi")
-            return Part(taken.unionByName(self._scan(newer)), Folders(patched=older, patched_keys=patched_keys))
-        if open_only:
-            return Part(self._rows(replace(folders, closed=())), Folders(closed=folders.closed))
-        return Part(self.read(), Folders())
-
-    def replace(self, rows: DataFrame, marks: Marks | None = None, keeping: Folders = Folders()) -> None:
-        """Make ``rows``, along with the folders in ``keeping``, the table's content."""
-        identity, closed_by = self.layout.identity, self.layout.closed_by
-        rows = rows.select(*map(quoted, self.layout.schema.names)).to(self.layout.schema)
-        last_id = self.version.last_id
-        if identity and last_id is not None:
-            rows, written = observed(rows, last_id=F.greatest(F.max(quoted(identity)), F.lit(last_id)))
-        folder = f"{self.folder}/data/{uuid4().hex}"
-        if closed_by:
-            rows.withColumn("is_closed", F.isnotnull(quoted(closed_by))).write.partitionBy("is_closed").parquet(folder)
-            active, closed = self._existing(f"{folder}/is_closed=false"), self._existing(f"{folder}/is_closed=true")
-        else:
-            rows.write.parquet(folder)
-            active, closed = [folder], []
-        if identity and last_id is not None:
-            last_id = written.get["last_id"]
-        folders = replace(keeping, active=(*keeping.active, *active), closed=(*keeping.closed, *closed))
-        self._publish(replace(self.version, folders=folders, last_id=last_id, marks={**self.marks, **(marks or {})}))
+        searched = replace(self.folders, closed=()) if open_only else self.folders
+        untouched = Folders(closed=self.folders.closed) if open_only else NO_FOLDERS
+        whole = (*searched.active, *searched.closed)
+        base, recent = (searched.base, whole) if searched.base else (whole, ())
+        may_move = keys is not None and sum(map(self._files.size, base)) >= LARGE_TABLE_BYTES
+        moved_keys = self._store_moved_keys(keys) if may_move else None
+        if not moved_keys:
+            return Part(self.read(searched), untouched)
+        moving = self._join_keys(self._unmoved(base, searched.moved_keys), moved_keys, "left_semi")
+        return Part(moving.union(self._scan(recent)), replace(untouched, base=base, moved_keys=moved_keys))
+
+    def replace(
+        self, rows: DataFrame, marks: Marks | None = None, keeping: Folders = NO_FOLDERS, notes: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make ``rows``, along with the folders in ``keeping``, the table's content. Returns ``rows`` as stored.
+
+        The columns ``notes`` go into the files too, for an audit of this write, but not into the table.
+        """
+        schema = StructType([*self.layout.schema, *(rows.schema[name] for name in notes)])
+        rows = rows.select(*map(quoted, schema.names)).to(schema)
+        last_id = self.state.last_id
+        tracks_ids = self.layout.identity and last_id is not None
+        if tracks_ids:
+            rows, ids = observed(rows, last=F.greatest(F.max(quoted(self.layout.identity)), F.lit(last_id)))
+        active, closed = self._write(rows)
+        self._publish(marks, folders=keeping.plus(active, closed), last_id=ids.get["last"] if tracks_ids else last_id)
+        return self._scan([*active, *closed], schema)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self.replace(rows, marks, keeping=self.version.folders)
+        self.replace(rows, marks, keeping=self.folders)
+
+    def adopt(self, folder: str, keeping: Folders = NO_FOLDERS) -> None:
+        """Like ``replace``, for rows that lie in ``folder`` already. A missing folder holds no rows."""
+        self._publish(folders=keeping.plus(self._existing(folder)))
+
+    def compact(self) -> None:
+        """Rewrite the table into one folder, for example after many small appends."""
+        self.replace(self.read())
 
     def recreate(self, layout: Layout, rows: DataFrame | None = None) -> None:
         """Start over with a new layout: none of the earlier rows, ids or marks remain."""
-        self.version = Version(layout, number=self.version.number, last_id=0)
+        self.state = State(layout, number=self.state.number, last_id=0)
         if rows is None:
-            self._publish(self.version)
+            self._publish()
         else:
             self.replace(rows)
 
     def set_marks(self, marks: Marks) -> None:
-        self._publish(replace(self.version, marks={**self.marks, **marks}))
+        self._publish(marks)
 
     def add_columns(self, **types: DataType) -> None:
         """Add those of the columns that the table lacks. They are null in the stored rows."""
         layout = self.layout.with_columns(**types)
         if layout != self.layout:
-            self._publish(replace(self.version, layout=layout))
+            self._publish(layout=layout)
 
-    def _version(self, number: int) -> Version:
-        return Version.from_json(self._files.read_text(self._version_path(number))) if number else self._origin
+    def _document(self, number: int) -> str:
+        return f"{self._documents}/{number:010d}.json"
 
-    def _version_path(self, number: int) -> str:
-        return f"{self.folder}/versions/{number:010d}.json"
+    def _publish(self, marks: Marks | None = None, **changes: Any) -> None:
+        state = replace(self.state, number=self.state.number + 1, marks={**self.marks, **(marks or {})}, **changes)
+        self._files.create_text(self._document(state.number), state.to_json(), drafts=self.data_folder)
+        self.state = state
 
-    def _publish(self, version: Version) -> None:
-        version = replace(version, number=version.number + 1)
-        self._files.create_text(self._version_path(version.number), version.to_json(), drafts=self.folder)
-        self.version = version
+    def _write(self, rows: DataFrame) -> tuple[list[str], list[str]]:
+        """Write the rows, and return where the active and the closed ones went."""
+        folder = new_folder(self.data_folder, "rows")
+        if not self.layout.closed_by:
+            rows.write.parquet(folder)
+            return [folder], []
+        is_closed = F.isnotnull(quoted(self.layout.closed_by))
+        rows.withColumn("_closed", is_closed).write.partitionBy("_closed").parquet(folder)
+        return self._existing(f"{folder}/_closed=false"), self._existing(f"{folder}/_closed=true")
 
     def _existing(self, path: str) -> list[str]:
         return [path] if self._files.exists(path) else []
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        schema = self.layout.schema
+    def _scan(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.layout.schema
         return self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
 
-    def _rows(self, folders: Folders) -> DataFrame:
-        if not folders.patched_keys:
-            return self._scan([*folders.active, *folders.closed, *folders.patched])
-        unpatched = self._join_keys(self._scan(folders.patched), folders.patched_keys, "left_anti")
-        return self._scan([*folders.active, *folders.closed]).unionByName(unpatched)
+    def _unmoved(self, base: Sequence[str], moved_keys: str | None) -> DataFrame:
+        return self._join_keys(self._scan(base), moved_keys, "left_anti") if moved_keys else self._scan(base)
 
-    def _join_keys(self, rows: DataFrame, patched_keys: str, how: str) -> DataFrame:
-        keys = self.spark.read.parquet(patched_keys)
+    def _join_keys(self, rows: DataFrame, moved_keys: str, how: str) -> DataFrame:
+        keys = self.spark.read.parquet(moved_keys)
         return rows.join(F.broadcast(keys), keys.columns, how).select(*map(quoted, rows.columns))
 
-    def _write_patched_keys(self, keys: DataFrame) -> str | None:
-        """Store the keys patched so far together with ``keys``, unless a rewrite is the better deal."""
-        folders = self.version.folders
-        if folders.patched_keys:
-            earlier = self.spark.read.parquet(folders.patched_keys)
+    def _store_moved_keys(self, keys: DataFrame) -> str | None:
+        """Store the keys moved so far together with ``keys``, unless they are too many to broadcast."""
+        if self.folders.moved_keys:
+            earlier = self.spark.read.parquet(self.folders.moved_keys)
             if earlier.columns != keys.columns:
                 return None
-            keys = keys.unionByName(earlier)
-        elif sum(map(self._files.size, folders.active)) < PATCHED_TABLE_BYTES:
-            return None
+            keys = keys.union(earlier)
         key_bytes = keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        if key_bytes > PATCHED_KEY_BYTES:
+        if key_bytes > MOVED_KEY_BYTES:
             return None
-        folder = f"{self.folder}/data/{uuid4().hex}"
-        keys.dropna().distinct().write.parquet(folder)
+        folder = new_folder(self.data_folder, "keys")
+        keys.distinct().write.parquet(folder)
         return folder

@@ -6,15 +6,16 @@ Rows carry a ``feed_id``, which their copies repeat, and a ``load_time``.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import flag_known
-from starloom.session import concurrently, local_frame, materialize
+from starloom.execution import local_frame
+from starloom.operators.joins import flag_listed
 from starloom.sources.layouts import ID, TIME, Layout, columns
 from starloom.sources.mart import Mart
+from starloom.sources.scratch import Scratch
 from starloom.sources.tables import Table
 from starloom.streaming.sink import MartSink
 
@@ -25,17 +26,18 @@ def flag_seen(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     Copies agree in time and id, so only the earlier rows within the ranges that have arrived can
     match. Parquet's statistics then spare reading the files of other days.
     """
-    bounds = arrived.selectExpr(
-        "min(feed_id)", "max(feed_id)", "string(min(load_time))", "string(max(load_time))"
-    ).first()
-    time = F.col("load_time")
-    near = earlier.where(F.col("feed_id").between(*bounds[:2]) & (time.isNull() | time.between(*bounds[2:])))
-    return flag_known(arrived, "feed_id", near.select("feed_id"), "seen")
+    ranges = "min(feed_id)", "max(feed_id)", "string(min(load_time))", "string(max(load_time))"
+    first_id, last_id, first_time, last_time = arrived.selectExpr(*ranges).first()
+    near_in_time = F.isnull("load_time") | F.col("load_time").between(first_time, last_time)
+    near = earlier.where(F.col("feed_id").between(first_id, last_id) & near_in_time)
+    return flag_listed(arrived, "feed_id", near.select("feed_id"), "seen")
 
 
 class Router(MartSink):
     """Appends each distinct row to one of several tables.
 
+    A row that any of the tables holds is skipped, which makes repeated micro-batches harmless too.
+
     Args:
         feed: the layout of the stream.
         resolve: adds columns to new rows, among them ``route``.
@@ -46,28 +48,39 @@ class Router(MartSink):
         self, mart: Mart, name: str, feed: Layout, resolve: Callable[[DataFrame], DataFrame], tables: Mapping[str, str]
     ):
         super().__init__(mart, name)
-        self._resolve, self._names = resolve, tables
-        self._layout = Layout(resolve(local_frame(mart.spark, [], feed.schema)).schema.toNullable())
+        self._feed, self._resolve, self._names = feed, resolve, tables
+        self._layout = Layout.of(resolve(local_frame(mart.spark, [], feed.schema)))
 
-    def tables(self) -> dict[str, Table]:
-        return {route: self.mart.own_table(name, self._layout) for route, name in self._names.items()}
+    def table(self, route: str) -> Table:
+        return self.mart.own_table(self._names[route], self._layout)
 
-    def read(self) -> DataFrame:
-        """The rows of all routes."""
-        return reduce(DataFrame.union, (table.read() for table in self.tables().values()))
+    def read(self, *routes: str) -> DataFrame:
+        """The rows of the given routes, or of all."""
+        return reduce(DataFrame.union, (self.table(route).read() for route in routes or self._names))
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        tables = self.tables()
-        if any(self.name in table.marks for table in tables.values()):
-            unseen = flag_seen(self.stage(rows.distinct()), self.read()).where("NOT seen").drop("seen")
-            resolved = materialize(self._resolve(unseen))
-        else:
-            resolved = self.stage(self._resolve(rows.distinct()))
-        appends = [
-            partial(self.append_once, table, resolved.where(F.col("route") == route), batch_id)
-            for route, table in tables.items()
-        ]
-        concurrently(self.mart.spark, *appends)
+    def write(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        rows = rows.distinct()
+        if any(self.table(route).is_stored for route in self._names):
+            rows = _unseen(scratch.store(rows), self.read())
+        self._append(self._resolve(rows), list(self._names))
+
+    def retry(self, route: str) -> None:
+        """Resolve the rows of one route anew, and move those that now belong elsewhere.
+
+        They are added to their new tables first, so a stop loses none, and the next call tidies up.
+        """
+        waiting, others = self.table(route), [other for other in self._names if other != route]
+        if waiting.folders.is_empty:
+            return
+        with Scratch(self.mart.spark) as scratch:
+            resolved = scratch.store(self._resolve(waiting.read().select(*self._feed.schema.names)))
+            self._append(_unseen(resolved.where(F.col("route") != route), self.read(*others)), others)
+            waiting.replace(resolved.where(F.col("route") == route))
+
+    def _append(self, resolved: DataFrame, routes: Sequence[str]) -> None:
+        destination = F.coalesce(*(F.when(F.col("route") == route, self._names[route]) for route in routes))
+        rows = resolved.select(*self._layout.schema.names)
+        self.mart.save_apart([self._names[route] for route in routes], rows, destination, append=True)
 
 
 class Tally(MartSink):
@@ -85,12 +98,14 @@ class Tally(MartSink):
     def table(self) -> Table:
         return self.mart.own_table(self.name, self._layout)
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
         counts = self.table()
         ledger = self.mart.own_table(f"{self.name}_seen", Layout(columns(feed_id=ID, load_time=TIME)))
-        arrived = self.stage(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
-        is_first = self.name not in ledger.marks
-        arrived = arrived.withColumn("seen", F.lit(False)) if is_first else materialize(flag_seen(arrived, ledger.read()))
+        arrived = scratch.store(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+        if ledger.is_stored:
+            arrived = scratch.store(flag_seen(arrived, ledger.read()))
+        else:
+            arrived = arrived.withColumn("seen", F.lit(False))
         # The ledger is written last: until the counts have taken these rows, they must count as unseen.
         if not self.has_taken(counts, batch_id):
             counts.replace(self._added(counts.read(), arrived), self.mark(batch_id))
@@ -107,3 +122,7 @@ class Tally(MartSink):
         sums = [F.sum(name).alias(name) for name in ("deliveries", "resent", *self._flags)]
         latest = F.max("last_load_time").alias("last_load_time")
         return counts.unionByName(terms).groupBy(*self._groups).agg(*sums, latest)
+
+
+def _unseen(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    return flag_seen(arrived, earlier).where("NOT seen").drop("seen")

@@ -2,7 +2,8 @@
 
 A late row can undo what later rows did, so a micro-batch can't simply be merged on top. Deliveries
 are added to a journal instead, and the keys that a micro-batch touches are rebuilt from their
-journal rows and from the target as it was when the stream began. Other keys are left alone.
+journal rows and from the *baseline*, the target as it was when the stream began. Other keys are
+left alone.
 """
 
 from __future__ import annotations
@@ -17,15 +18,16 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import slot_start
 from starloom.operators.dedup import latest_deliveries
 from starloom.operators.joins import lookup
-from starloom.operators.merge import DELIVERY, SCD_STEPS, ChangeMerge, Merged
-from starloom.operators.replay import REPLACED_BY, Replay
+from starloom.operators.merge import ChangeMerge, Merged, has_column
+from starloom.operators.replay import REPLACED_BY, Replay, hash_changes
+from starloom.operators.scd import DELIVERY, SCD_STEPS
 from starloom.plans.mapping import map_source
-from starloom.plans.runlog import FAILED, SUCCEEDED, Event, append_events, describe, now
-from starloom.plans.specs import SourceSpec, TargetSpec
-from starloom.session import materialize
+from starloom.plans.runlog import FAILED, SUCCEEDED, RunLog, describe, now
+from starloom.plans.specs import SourceSpec, SpecError, TargetSpec
 from starloom.sources.layouts import ID, Layout
 from starloom.sources.mart import Mart
-from starloom.sources.tables import Table
+from starloom.sources.scratch import Scratch
+from starloom.sources.tables import Folders, Table
 from starloom.streaming.sink import MartSink, replace_keys
 
 _BATCH = "_batch"
@@ -38,7 +40,6 @@ class Increment:
     Attributes:
         keys: the keys to rebuild. The first micro-batch has none: it builds on the whole target.
         baseline: their rows before the stream began.
-        baseline_id: the last id given out before then.
         deliveries: all of their deliveries that count, and the new ones without a key.
     """
 
@@ -46,8 +47,8 @@ class Increment:
     table: Table
     keys: DataFrame | None
     baseline: DataFrame
-    baseline_id: int
     deliveries: DataFrame
+    scratch: Scratch
 
 
 class StreamLoad(MartSink):
@@ -59,7 +60,10 @@ class StreamLoad(MartSink):
 
     def __init__(self, mart: Mart, target: TargetSpec, source: SourceSpec, run_time: datetime | None = None):
         super().__init__(mart, f"{target.name}_from_{source.name}")
-        self.target, self.source, self.control, self._run_time = target, source, target.control, run_time
+        if target.control.deleted or not mart.table(target.name).layout.identity:
+            raise SpecError(f"{target.name} must have an identity column and no deletions to be loaded from a stream")
+        self.target, self.source, self.control = target, source, target.control
+        self._run_time = run_time
 
     def period(self) -> Column | None:
         """The load that a row belongs to. Each load takes one row per key."""
@@ -69,65 +73,67 @@ class StreamLoad(MartSink):
     def rebuild(self, increment: Increment) -> DataFrame:
         """The rows that take the place of the increment's keys."""
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        table, log = self.mart.table(self.target.name), self.mart.own_table("ctrl_log")
+    def write(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        table, log = self.mart.table(self.target.name), RunLog(self.mart)
         statement = f"MERGE INTO {self.target.name} USING STREAM {self.source.name} /* increment {batch_id} */"
         try:
             if not self.has_taken(table, batch_id):
-                self._load(table, rows, batch_id)
+                self._load(table, rows, batch_id, scratch)
         except Exception as error:
-            append_events(log, self._time(), [Event(FAILED, describe(error), statement)])
+            log.add(self._time(), FAILED, describe(error), statement)
             raise
-        if not self.has_taken(log, batch_id):
-            event = Event(SUCCEEDED, f"increment {batch_id} applied", statement)
-            append_events(self.mart.own_table("ctrl_log"), self._time(), [event], self.mark(batch_id))
+        if not self.has_taken(log.table(), batch_id):
+            log.add(self._time(), SUCCEEDED, f"increment {batch_id} applied", statement, self.mark(batch_id))
 
     def baseline_id(self, table: Table) -> int:
         """Ids above this one belong to rows that the stream has inserted."""
         return table.marks[self.name]["baseline_id"] if self.name in table.marks else table.last_id()
 
-    def complete(self, increment: Increment, merged: Merged) -> DataFrame:
+    def inserted_rows(self, increment: Increment, merged: Merged) -> DataFrame:
         """The inserted rows with ids and defaults. A key's n-th inserted row keeps those it had before."""
         table, key = increment.table, self.control.key
-        rows = merged.new_rows(table.layout, self._time(), table.last_id())
-        if increment.keys is not None:
-            given = set(map(str.lower, merged.inserted.columns))
-            kept = [name for name in (table.layout.identity, *table.layout.defaults) if name.lower() not in given]
-            earlier = lookup(table.read(), increment.keys, key, "left_semi")
-            earlier = self._numbered(earlier.where(F.col(table.layout.identity) > increment.baseline_id))
-            keyed = lookup(
-                self._numbered(rows.where(F.isnotnull(key))),
-                earlier.select(key, "_number", F.struct(*kept).alias("_earlier")),
-                [key, "_number"],
-            ).withColumns({name: F.coalesce(f"_earlier.{name}", name) for name in kept})
-            rows = keyed.select(*rows.columns).union(rows.where(F.isnull(key)))
-        return rows.select(*table.layout.schema.names)
-
-    def _load(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        layout = table.layout
+        rows = merged.new_rows(layout, self._time(), table.last_id()).select(*layout.schema.names)
+        if increment.keys is None:
+            return rows
+        generated = [name for name in (layout.identity, *layout.defaults) if not has_column(merged.inserted, name)]
+        streamed = table.read().where(F.col(layout.identity) > self.baseline_id(table))
+        earlier = self._numbered(lookup(streamed, increment.keys, key, "left_semi"))
+        earlier = earlier.select(key, "_number", F.struct(*generated).alias("_earlier"))
+        keyed = lookup(self._numbered(rows.where(F.isnotnull(key))), earlier, [key, "_number"])
+        keyed = keyed.withColumns({name: F.coalesce(f"_earlier.{name}", name) for name in generated})
+        return keyed.select(*rows.columns).union(rows.where(F.isnull(key)))
+
+    def replay(self, increment: Increment) -> Replay:
+        return Replay(increment.scratch.store(hash_changes(increment.deliveries, self.control)), self.control)
+
+    def _load(self, table: Table, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
         progress = table.marks.get(self.name)
-        if progress and progress["version"] != table.version.number:
+        if progress and progress["state"] != table.state.number:
             raise RuntimeError(f"{self.target.name} was changed outside its stream, and a rebuild would undo that")
         arrived = self._counting(map_source(rows, self.source, self.target, table.layout.schema))
-        journal = self.mart.own_table(f"{self.name}_journal", Layout(arrived.schema).with_columns(**{_BATCH: ID}))
+        journal = self.mart.own_table(f"{self.name}_journal", Layout.of(arrived).with_columns(**{_BATCH: ID}))
         self.append_once(journal, arrived.withColumn(_BATCH, F.lit(batch_id)), batch_id)
 
-        baseline = progress["baseline"] if progress else table.version.number
-        keys, deliveries, baseline_rows = None, journal.read().drop(_BATCH), table.read(baseline)
+        baseline_folders = Folders(**progress["baseline"]) if progress else table.folders
+        keys, baseline, deliveries = None, table.read(baseline_folders), journal.read().drop(_BATCH)
         if progress:
-            keys, deliveries = self._touched(journal.read(), batch_id)
-            baseline_rows = lookup(baseline_rows, keys, self.control.key, "left_semi").select(*baseline_rows.columns)
-        increment = Increment(batch_id, table, keys, baseline_rows, self.baseline_id(table), deliveries)
-        details = {"baseline": baseline, "baseline_id": increment.baseline_id, "version": table.version.number + 1}
-        replace_keys(table, keys, self.rebuild(increment), self.mark(batch_id, **details))
-
-    def _touched(self, journal: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The keys of a micro-batch, and the deliveries to rebuild them from."""
+            deliveries = scratch.store(self._touched(journal.read(), batch_id))
+            keys = scratch.store(deliveries.select(self.control.key).dropna().distinct())
+            baseline = lookup(baseline, keys, self.control.key, "left_semi").select(*baseline.columns)
+        marks = self.mark(
+            batch_id, baseline=vars(baseline_folders), baseline_id=self.baseline_id(table), state=table.state.number + 1
+        )
+        replace_keys(table, keys, self.rebuild(Increment(batch_id, table, keys, baseline, deliveries, scratch)), marks)
+
+    def _touched(self, journal: DataFrame, batch_id: int) -> DataFrame:
+        """The deliveries of the keys that a micro-batch touches, and those without a key that it brings first."""
         key, is_new = self.control.key, F.col(_BATCH) == batch_id
         keyed = lookup(journal, journal.where(is_new).select(key).distinct(), key, "left_semi")
         keyless = journal.where(F.isnull(key))
-        unseen = lookup(keyless.where(is_new), keyless.where(~is_new).select(DELIVERY).distinct(), DELIVERY, "left_anti")
-        deliveries = materialize(self._counting(keyed.unionByName(unseen).drop(_BATCH)))
-        return deliveries.select(key).dropna().distinct(), deliveries
+        seen = keyless.where(~is_new).select(DELIVERY).distinct()
+        unseen = lookup(keyless.where(is_new), seen, DELIVERY, "left_anti")
+        return self._counting(keyed.unionByName(unseen).drop(_BATCH))
 
     def _counting(self, rows: DataFrame) -> DataFrame:
         """The rows that some load takes. If loads go by periods, a row needs a key and a time."""
@@ -152,31 +158,33 @@ class OverwritingLoad(StreamLoad):
 
     def rebuild(self, increment: Increment) -> DataFrame:
         merged = ChangeMerge(increment.baseline, increment.deliveries, self.control).apply(SCD_STEPS[1])
-        return merged.stored.select(*increment.baseline.columns).unionByName(self.complete(increment, merged))
+        return merged.stored.select(*increment.baseline.columns).unionByName(self.inserted_rows(increment, merged))
 
 
 class VersioningLoad(StreamLoad):
     """Type 2: the target equals one load per two-hour slot, with late rows acting in their own slot."""
 
     def rebuild(self, increment: Increment) -> DataFrame:
-        merged = Replay(increment.deliveries, self.control).as_versions(increment.baseline)
-        return merged.stored.unionByName(self.complete(increment, merged))
+        merged = self.replay(increment).as_versions(increment.baseline)
+        return merged.stored.unionByName(self.inserted_rows(increment, merged))
 
 
 class ArchivingLoad(StreamLoad):
     """Type 4: target and history table equal one load per two-hour slot.
 
-    The history table belongs to the stream and starts empty. It is written before the target.
+    The history table belongs to the stream and starts empty. It is written before the target, and
+    leaves out the embedded history, which this type never changes.
     """
 
     def history(self) -> Table:
-        schema = self.mart.table(self.target.name).layout.schema
-        return self.mart.own_table(self.target.history_table, Layout(schema).with_columns(**{REPLACED_BY: ID}))
+        archived = self.mart.read(self.target.name).drop(self.control.history)
+        return self.mart.own_table(self.target.history_table, Layout.of(archived).with_columns(**{REPLACED_BY: ID}))
 
     def rebuild(self, increment: Increment) -> DataFrame:
-        replay, history = Replay(increment.deliveries, self.control), self.history()
-        inserted = materialize(self.complete(increment, replay.first_rows(increment.baseline)))
+        replay, history = self.replay(increment), self.history()
+        inserted = increment.scratch.store(self.inserted_rows(increment, replay.first_rows(increment.baseline)))
         rows = increment.baseline.unionByName(inserted)
         if not self.has_taken(history, increment.batch_id):
-            replace_keys(history, increment.keys, replay.replaced(rows), self.mark(increment.batch_id))
+            replaced = replay.replaced(rows.drop(self.control.history))
+            replace_keys(history, increment.keys, replaced, self.mark(increment.batch_id))
         return replay.overwritten(rows)

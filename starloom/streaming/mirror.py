@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.joins import lookup
-from starloom.operators.merge import DELETED
-from starloom.session import materialize
+from starloom.operators.scd import DELETED
 from starloom.sources.layouts import Layout
 from starloom.sources.mart import Mart
+from starloom.sources.scratch import Scratch
 from starloom.sources.tables import Table
 from starloom.streaming.sink import MartSink, replace_keys
 
@@ -31,16 +31,17 @@ class Mirror(MartSink):
     def table(self) -> Table:
         return self.mart.own_table(self.name, self._layout)
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
         live, deletions = self.table(), self.mart.own_table(f"{self.name}_deletions", self._layout)
         if self.has_taken(live, batch_id):
             return
-        deciding, keys = self.stage(self._latest(rows)), None
+        deciding, keys = scratch.store(self._latest(rows)), None
         self.append_once(deletions, deciding.where(DELETED), batch_id)
-        if self.name in live.marks:
+        if live.is_stored:
             keys = deciding.select(self._key)
-            known = live.read().withColumn(DELETED, F.lit(False)).union(deletions.read().withColumn(DELETED, F.lit(True)))
-            deciding = materialize(self._latest(deciding.unionByName(lookup(known, keys, self._key, "left_semi"))))
+            known = live.read().withColumn(DELETED, F.lit(False))
+            known = known.union(deletions.read().withColumn(DELETED, F.lit(True)))
+            deciding = self._latest(deciding.unionByName(lookup(known, keys, self._key, "left_semi")))
         replace_keys(live, keys, deciding.where(f"NOT {DELETED}").drop(DELETED), self.mark(batch_id))
 
     def _latest(self, rows: DataFrame) -> DataFrame:

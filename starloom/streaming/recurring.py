@@ -1,10 +1,12 @@
-"""Run the registered loads again and again, each time on the rows that have arrived since."""
+"""Run the registered loads again and again, each time on the files that have arrived since."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +14,27 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import SLOT_HOURS, time_sql
 from starloom.plans.runlog import Run, now
 from starloom.plans.runner import OUTCOMES, Runner
-from starloom.session import new_folder
 from starloom.sources.landing import stream_table
-from starloom.sources.layouts import ID, TEXT, TIME, Layout
+from starloom.sources.layouts import ID, TEXT, TIME, Layout, columns
 from starloom.sources.mart import Mart
+from starloom.sources.scratch import Scratch
 from starloom.sources.tables import Table
 from starloom.streaming.sink import MartSink
 
+EVERY = f"{SLOT_HOURS} hours"
+
 _SUSPENDED = "suspended"
-_RUNS = Layout(OUTCOMES).with_columns(run_no=ID, run_time=TIME, load_group=TEXT, arrivals=TEXT)
+_RUNS = Layout(OUTCOMES).with_columns(run_no=ID, run_time=TIME)
+_ARRIVALS = Layout(columns(feed=TEXT, path=TEXT, run_no=ID))
 
 
 class RecurringRuns(MartSink):
-    """One stream over all feeds, in which each micro-batch is a run of the load groups in turn.
+    """One stream over the names of all feeds' files, in which each micro-batch is a run of the load groups.
 
-    Spark does the timekeeping and remembers which files are new. A run that was stopped is offered
-    again under the same id, so its finished loads are skipped. The outcome of every load is added to
-    the table ``ctrl_run``, with the folder that holds the run's arrivals, from which a failed load can
-    be made up for.
+    Spark does the timekeeping and remembers which files are new. They are listed in ``ctrl_arrival``,
+    and the outcome of every load is added to ``ctrl_run``. A load reads the files that have arrived
+    since it last succeeded, so one that failed, or is newly registered, catches up by itself. A run
+    that was stopped is offered again under the same id, and its finished loads are skipped.
 
     Args:
         run_time: stamps all runs; by default each has the time at which it starts.
@@ -47,7 +52,7 @@ class RecurringRuns(MartSink):
         return self._switch().marks.get(_SUSPENDED, False)
 
     def suspend(self) -> None:
-        """Let no further run start, in this process or any other. Arrivals wait."""
+        """Stop the runs, in this process or any other, once the present one has ended. Arrivals wait."""
         self._switch().set_marks({_SUSPENDED: True})
 
     def resume(self) -> None:
@@ -57,13 +62,13 @@ class RecurringRuns(MartSink):
     def run_now(self) -> None:
         """Run on what has arrived, unless suspended. For use under an outside scheduler."""
         if not self.is_suspended:
-            self.catch_up(self._arrivals())
+            self.catch_up(self._new_files())
 
-    def run_by_the_clock(self, every: str = f"{SLOT_HOURS} hours", poll_seconds: float = 10) -> None:
+    def run_by_the_clock(self, every: str = EVERY, poll_seconds: float = 10) -> None:
         """Run now and then at every multiple of the interval (UTC), until suspended."""
         if self.is_suspended:
             return
-        query = self.start(self._arrivals(), every)
+        query = self.start(self._new_files(), every)
         try:
             while not query.awaitTermination(poll_seconds):
                 if self.is_suspended and not query.status["isTriggerActive"]:
@@ -71,27 +76,37 @@ class RecurringRuns(MartSink):
         finally:
             query.stop()
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        if self.has_taken(self.outcomes(), batch_id):
+    def write(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        outcomes = self.outcomes()
+        if self.has_taken(outcomes, batch_id):
             return
-        folder = new_folder(self.mart.spark, "arrivals")
-        staged = self.stage(rows, folder)
-        arrivals = {feed: staged.where(F.col("feed") == feed).select(f"{feed}.*") for feed in self._feeds}
-        mart = Mart(self.mart.spark, self.mart.data_dir, self.mart.folder, arrivals)
-        runner = Runner(mart, Run(self._run_time or now(), f"{self.name}-{batch_id}"))
-        stamps = {"run_no": F.lit(batch_id), "run_time": F.expr(time_sql(runner.run.time)), "arrivals": F.lit(folder)}
-        outcomes = [runner.run_group(group).withColumns({**stamps, "load_group": F.lit(group)}) for group in self._groups]
-        self.append_once(self.outcomes(), reduce(DataFrame.union, outcomes).coalesce(1), batch_id)
-
-    def _arrivals(self) -> DataFrame:
-        """The feeds as one stream. Each row names its feed and fills the struct of that name."""
+        self.append_once(self._arrivals(), rows.distinct().withColumn("run_no", F.lit(batch_id)), batch_id)
+        # One row per load of this mart.
+        last_success = dict(outcomes.read().where("succeeded").groupBy("source_id").max("run_no").collect())
+        mart_after = cache(self._mart_after)
+        runner = Runner(self.mart, Run(self._run_time or now(), f"{self.name}-{batch_id}"))
+        results = runner.execute(
+            replace(load, mart=mart_after(last_success.get(load.source.id, -1))) for load in runner.loads(*self._groups)
+        )
+        stamps = {"run_no": F.lit(batch_id), "run_time": F.expr(time_sql(runner.run.time))}
+        self.append_once(outcomes, results.withColumns(stamps).coalesce(1), batch_id)
+
+    def _new_files(self) -> DataFrame:
+        spark, data_dir = self.mart.spark, self.mart.data_dir
         streams = [
-            stream_table(self.mart.spark, self.mart.data_dir, feed).select(
-                F.lit(feed).alias("feed"), F.struct("*").alias(feed)
-            )
+            stream_table(spark, data_dir, feed).selectExpr(f"'{feed}' AS feed", "_metadata.file_path AS path")
             for feed in self._feeds
         ]
-        return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
+        return reduce(DataFrame.union, streams)
+
+    def _mart_after(self, run_no: int) -> Mart:
+        """The mart, with feeds that hold only the files that arrived after the given run."""
+        files = self._arrivals().read().where(F.col("run_no") > run_no).collect()
+        arrivals = {feed: [unquote(file.path) for file in files if file.feed == feed] for feed in self._feeds}
+        return Mart(self.mart.spark, self.mart.data_dir, self.mart.folder, arrivals)
+
+    def _arrivals(self) -> Table:
+        return self.mart.own_table("ctrl_arrival", _ARRIVALS)
 
     def _switch(self) -> Table:
         return self.mart.own_table("ctrl_schedule")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.joins import lookup
-from starloom.session import new_folder
 from starloom.sources.mart import Mart
+from starloom.sources.scratch import Scratch
 from starloom.sources.tables import Marks, Table
 
 
@@ -24,9 +24,14 @@ class MartSink(ABC):
         self.mart, self.name = mart, name
 
     @abstractmethod
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
         """Write one micro-batch."""
 
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """The function for ``foreachBatch``."""
+        with Scratch(self.mart.spark) as scratch:
+            self.write(rows, batch_id, scratch)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` at an interval such as ``"2 hours"``, or else only until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -47,15 +52,6 @@ class MartSink(ABC):
         if not self.has_taken(table, batch_id):
             table.append(rows, self.mark(batch_id))
 
-    def stage(self, rows: DataFrame, folder: str | None = None) -> DataFrame:
-        """Store what is needed of a micro-batch, so that the source is read once.
-
-        The rows come back in the mart's session, which unlike the stream's always plans adaptively.
-        """
-        folder = folder or new_folder(self.mart.spark, "arrivals")
-        rows.write.parquet(folder)
-        return self.mart.spark.read.schema(rows.schema).parquet(folder)
-
 
 def replace_keys(table: Table, keys: DataFrame | None, rows: DataFrame, marks: Marks) -> None:
     """Put ``rows`` in the place of the table's rows with the given keys, or of all its rows."""

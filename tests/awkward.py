@@ -74,10 +74,7 @@ class AwkwardTables:
             "dim_person": persons,
             "hist_person": archived + archived[:20],
             "fact_contact": facts,
-            "ref_platform": [
-                dict(platform_id=pick([None, 1, 2, 3]), platform_name=self.text(), platform_type=self.text(), in_service=self.flag())
-                for _ in range(16)
-            ],
+            "ref_platform": [self.platform() for _ in range(16)],
             "ref_organization": [
                 dict(organization_id=pick([None, 1, 2, 3, 9]), organization_name=self.text(), short_name=self.text())
                 for _ in range(16)
@@ -112,8 +109,8 @@ class AwkwardTables:
         return self._pick([usual] * 17 + odd)
 
     def day(self) -> date | None:
-        edges = [None, None, date(1969, 12, 30), date(2022, 1, 1), date(2022, 3, 31), date(2022, 12, 31), date(2023, 1, 1)]
-        return self._pick(edges + [date(2022, 6, 28) + timedelta(days=days) for days in range(13)])
+        edges = [date(1969, 12, 30), date(2022, 1, 1), date(2022, 3, 31), date(2022, 12, 31), date(2023, 1, 1)]
+        return self._pick([None, None, *edges, *(date(2022, 6, 28) + timedelta(days=days) for days in range(13))])
 
     def change(self) -> Record:
         return dict(data_key=self._pick(self._keys), data_hash=self._pick(HASHES), load_time=self.time())
@@ -160,6 +157,11 @@ class AwkwardTables:
             changed_at=self.time(),
         )
 
+    def platform(self) -> Record:
+        platform_id = self._pick([None, 1, 2, 3])
+        texts = dict(platform_name=self.text(), platform_type=self.text())
+        return dict(platform_id=platform_id, **texts, in_service=self.flag())
+
     def target(self) -> Record:
         control = {"DATA_KEY_FIELD": self._pick(["k", "", 5, None]), "data_hash_field": "h", "VALID_TO_FIELD": "until"}
         return dict(

@@ -68,16 +68,16 @@ def assert_matches_sql(result: DataFrame, job: Job, folder: str) -> None:
     """The result has the columns, types and rows of the SQL that is kept beside the job."""
     expected = run_sql(folder, expected_sql(job))
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
-    assert_same_rows(result, expected.to_pylist())
+    assert_same_rows(result, expected.to_pylist(), f"{job.__name__} on {folder}")
 
 
-def assert_same_rows(actual: DataFrame | list[Record], expected: DataFrame | list[Record]) -> None:
+def assert_same_rows(actual: DataFrame | list[Record], expected: DataFrame | list[Record], label: str = "") -> None:
     got, wanted = (
         sorted(records(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected)
     )
     for one, other in zip(got, wanted):
-        assert _alike(one, other), f"got {one}\nexpected {other}"
-    assert len(got) == len(wanted)
+        assert _alike(one, other), f"{label}\ngot {one}\nexpected {other}"
+    assert len(got) == len(wanted), f"{label}\ngot {len(got)} rows, expected {len(wanted)}"
 
 
 def without_new_ids(rows: DataFrame | list[Record], identity: str, last_id: int) -> list[Record]:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
+from starloom.execution import concurrently
 from starloom.jobs.catalog import all_jobs, expected_sql
 from tests.support import assert_matches_sql
 
 STATED = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(STATED[name](spark, folder), STATED[name], folder)
+def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(folder):
+        assert_matches_sql(STATED[name](spark, folder), STATED[name], folder)
+
+    concurrently(spark, *(partial(check, folder) for folder in (sample_dir, awkward_dir, empty_dir)))
