@@ -63,17 +63,15 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, mart_dir: str | N
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys and persons that hold an outsized share of the contact feed, in one pass."""
     examined = ["data_key", "person_id", "contact_id"]
-
-    def for_each(sql: str) -> list[str]:
-        return [f"{sql.format(name)} AS {name}" for name in examined]
-
-    sketches = map(F.expr, for_each(f"approx_top_k_accumulate(string({{}}), {TRACKED_VALUES})"))
-    lots = _in_lots(read_table(spark, data_dir, CONTACT_FEED.name)).agg(F.count("*").alias("rows"), *sketches)
+    lots = _in_lots(read_table(spark, data_dir, CONTACT_FEED.name)).agg(
+        F.count("*").alias("rows"),
+        *(F.expr(f"approx_top_k_accumulate(string({name}), {TRACKED_VALUES}) AS {name}") for name in examined),
+    )
     return (
-        lots.selectExpr("sum(rows) AS total_rows", *for_each(f"approx_top_k_combine({{}}, {TRACKED_VALUES})"))
-        .selectExpr("total_rows", *for_each(f"approx_top_k_estimate({{}}, {HOT_CANDIDATES})"))
-        .unpivot("total_rows", examined, "column_name", "top")
-        .selectExpr("*", "inline(top)")
+        lots.unpivot("rows", examined, "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES}) AS sketch"))
+        .selectExpr("column_name", "total_rows", f"inline(approx_top_k_estimate(sketch, {HOT_CANDIDATES}))")
         .where(f"item IS NOT NULL AND count >= {HOT_SHARE} * total_rows")
         .selectExpr("column_name", "item AS key_value", "count AS approx_rows", "total_rows")
     )

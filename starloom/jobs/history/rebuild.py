@@ -100,8 +100,9 @@ def splice_late_person_changes(
     """Split the person versions into which late deliveries fall, and move facts to the piece of their day.
 
     Returns every piece, with the version that it was ``split_from``, the ``origin`` of its content and
-    the number of fact mentions that now point to it. A second run finds nothing. If a run stops after
-    writing the dimension, the next one moves the facts and does no more.
+    the number of fact mentions that now point to it. Late deliveries that cannot be placed are listed,
+    with the reason, in ``unspliced_persons``. A second run finds nothing. If a run stops after writing
+    the dimension, the next one moves the facts and does no more.
     """
     mart = Mart(spark, data_dir, mart_dir)
     persons, facts = mart.table(PERSON.name), mart.table(CONTACT.name)
@@ -122,9 +123,15 @@ def _split_persons(mart: Mart, persons: Table, run_time: datetime) -> None:
     deliveries = map_source(mart.read(PERSON_FEED.name), PERSON_FEED, PERSON, persons.layout.schema)
     folder = new_folder(persons.data_folder, "pieces")
     with Scratch(mart.spark) as scratch:
-        late = scratch.store(splice.late_states(deliveries, versions, archive, "person_id"))
-        pieces = scratch.store(splice.split_versions(late, versions, archive, "person_id"))
-        added = with_ids(pieces.where("person_id IS NULL"), "person_id", persons.last_id(), [splice.HOST, "valid_from"])
+        late = scratch.store(splice.late_deliveries(deliveries, versions, archive, "person_id"))
+        can_place = F.isnull(splice.OBSTACLE)
+        pieces, last_id, _ = concurrently(
+            mart.spark,
+            lambda: scratch.store(splice.split_versions(late.where(can_place), versions, archive, "person_id")),
+            persons.last_id,
+            lambda: mart.save("unspliced_persons", late.where(~can_place).withColumnRenamed(DELIVERY, "feed_id")),
+        )
+        added = with_ids(pieces.where("person_id IS NULL"), "person_id", last_id, [splice.HOST, "valid_from"])
         added = added.withColumns({"created_at": F.expr(time_sql(run_time)), "history": F.lit(None)})
         pieces = materialize(pieces.where("person_id IS NOT NULL").unionByName(added), folder)
     whole = lookup(versions, pieces.select("person_id"), "person_id", "left_anti")

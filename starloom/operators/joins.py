@@ -19,8 +19,9 @@ def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Adaptive execution splits a hot join partition only if the join has shuffles of its own, shared
     with no aggregate before or after it. So this goes between a join and an aggregate on the same keys.
+    It passes them through an expression that changes nothing, but that the optimizer leaves in place.
     """
-    return rows.withColumns({key: F.expr(f"nvl2({quoted(key)}, {quoted(key)}, NULL)") for key in keys})
+    return rows.withColumns({key: F.expr(f"greatest({quoted(key)}, {quoted(key)})") for key in keys})
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

@@ -213,7 +213,6 @@ class ChangeMerge:
         return Merged(stored, inserted.drop("_has_open"), [control.key, DELIVERY, "_step"])
 
     def _version_with_history(self) -> Merged:
-        """A new version carries on the list of the row just closed; of several, that with the greatest id."""
         control, stays_open = self._control, self._open & ~self._aged
         stored = self._stored(updates=self._changed & stays_open, closes=True, embeds=True)
         values = {

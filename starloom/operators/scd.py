@@ -7,6 +7,8 @@ A type is a list of steps, each of which sees the result of the one before:
 * ``archive``: changed, aged open rows are copied, as they are, to a history table.
 * ``embed``: changed rows, open or closed, take the fields and append them to their own history
   list; batch rows without any match are inserted with that one entry.
+* ``extend``: like ``upsert``, but the fields are appended to the history list as well. An inserted
+  row carries on the list of the row just closed; of several, that with the greatest id.
 
 A stored row is *open* while it has no end date. It is *changed* if it has the key of a batch row
 and both hashes are known and differ. It is *aged* if it began before the day on which it would end.
@@ -26,8 +28,8 @@ SCD_STEPS = {
     5: ("archive", "upsert"),
     6: ("embed", "close", "upsert"),
 }
-# Type 6 overwrites before it closes and so never closes a row. This order keeps versions too.
-VERSIONED_STEPS = ("close", "embed", "upsert")
+# Type 6 overwrites before it closes and so never closes a row. These steps keep versions too.
+VERSIONED_STEPS = ("close", "extend")
 
 # Beside its fields, a batch row says which delivery it came from, and maybe that it is a deletion.
 DELIVERY, DELETED = "_delivery", "_deleted"

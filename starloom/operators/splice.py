@@ -1,75 +1,111 @@
 """Insert late source rows into type 2 history that has already moved past them.
 
 The rows have ``data_key``, ``data_hash`` and ``load_time``; versions also ``valid_from`` and ``valid_to``.
+They are reduced to one per day before any window, so the calendar bounds its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.chains import from_states
-from starloom.operators.dedup import latest_per_key
 from starloom.operators.joins import lookup
-from starloom.operators.merge import fields_of
+from starloom.operators.merge import fields_of, new, old, rewrite
 from starloom.operators.scd import DELIVERY
-from starloom.operators.validity import PointInTime
+from starloom.operators.validity import IS_DATED
 
-HOST, ORIGIN = "split_from", "origin"
+HOST, ORIGIN, OBSTACLE = "split_from", "origin", "obstacle"
 
 _STATE = ["data_key", "data_hash", "load_time"]
+_LOAD_DAY = "to_date(load_time) AS _day"
 
 
-def late_states(deliveries: DataFrame, versions: DataFrame, archive: DataFrame, identity: str) -> DataFrame:
+def late_deliveries(deliveries: DataFrame, versions: DataFrame, archive: DataFrame, identity: str) -> DataFrame:
     """The deliveries that an ordinary load would misplace, each with the version that covers its day as ``HOST``.
 
-    Of each key's last delivery per day, these are those that were never applied and are older than
-    what the key's versions have already taken. A delivery on a day that no version covers is left out.
+    A key's last delivery of a day is late if it is newer than all that was applied on that day, but
+    older than something applied since. It has an ``OBSTACLE`` if it cannot be placed: the key has
+    ``overlapping_versions``, which must be repaired first, or there is ``no_version`` on that day.
     """
-    dated = deliveries.dropna(subset=_STATE).withColumn("_day", F.to_date("load_time"))
-    known = versions.groupBy("data_key").agg(F.max("load_time").alias("_known_until"), F.max(identity).alias("_any_id"))
-    late = lookup(latest_per_key(dated, ["data_key", "_day"], ["load_time", DELIVERY]), known, "data_key", "inner")
-    applied = versions.select(*_STATE).union(archive.select(*_STATE)).distinct()
-    late = lookup(late.where("load_time < _known_until"), applied, _STATE, "left_anti")
-    placed = PointInTime(versions, "data_key", identity, []).attach(late, "_any_id", "_day", "_host")
-    return placed.where("_host IS NOT NULL").selectExpr(*fields_of(deliveries), f"_host.{identity} AS {HOST}")
+    key = Window.partitionBy("data_key")
+    so_far = key.orderBy("_day")
+    previous = F.last("_begins", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    is_running = "_previous IS NOT NULL AND (_previous.valid_to >= _day) IS NOT FALSE"
+    placed = (
+        _days(deliveries, versions, archive, identity)
+        .withColumn("_previous", previous)
+        .withColumn("_running", F.expr(f"if({is_running}, _previous, NULL)"))
+        .withColumn("_overlaps", F.max(F.expr("_begun + int(_running IS NOT NULL) > 1")).over(key))
+        .withColumn("_known_until", F.max("_applied").over(key))
+    )
+    return placed.where("_row.load_time < _known_until AND (_row.load_time > _applied) IS NOT FALSE").selectExpr(
+        "_row.*",
+        f"coalesce(_begins, _running).{identity} AS {HOST}",
+        f"CASE WHEN _overlaps THEN 'overlapping_versions' WHEN {HOST} IS NULL THEN 'no_version' END AS {OBSTACLE}",
+    )
+
+
+def _days(deliveries: DataFrame, versions: DataFrame, archive: DataFrame, identity: str) -> DataFrame:
+    """Per key and day: its last delivery, the versions that begin, and the latest time that was applied."""
+    events = [
+        deliveries.dropna(subset=_STATE).selectExpr(
+            "data_key", _LOAD_DAY, "struct(*) AS _row", f"struct(load_time, {DELIVERY}) AS _order"
+        ),
+        versions.where(IS_DATED).selectExpr("data_key", "valid_from AS _day", f"({identity}, valid_to) AS _begins"),
+        *(applied.selectExpr("data_key", _LOAD_DAY, "load_time AS _applied") for applied in (versions, archive)),
+    ]
+    dated = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), events).dropna(subset=["data_key", "_day"])
+    return dated.groupBy("data_key", "_day").agg(
+        F.max_by("_row", "_order").alias("_row"),
+        F.max("_begins").alias("_begins"),
+        F.count("_begins").alias("_begun"),
+        F.max("_applied").alias("_applied"),
+    )
 
 
 def split_versions(late: DataFrame, versions: DataFrame, archive: DataFrame, identity: str) -> DataFrame:
-    """Cut the hosts of the ``late`` states into pieces that together cover exactly the host's days.
+    """Cut the hosts of the ``late`` deliveries into pieces that together cover exactly the host's days.
 
-    A host's days are shared out among its late states, its archived states and its own content, each
-    from the day of its ``load_time``. Days before the first of them keep the host's content. ``ORIGIN``
-    says where a piece's content comes from: ``late``, ``archived`` or ``stored``. The last piece keeps
-    the host's id, so that open rows keep theirs; the others have none yet. Hosts that would come out
-    as they went in give no rows.
+    A host's days are shared out among its late deliveries, its archived states and its own content,
+    each from the day of its ``load_time``. Days before the first of them keep the host's content, as do
+    all days with the host's hash. ``ORIGIN`` says where a piece's content comes from: ``late``,
+    ``archived`` or ``stored``. The last piece keeps the host's id, so that open rows keep theirs; the
+    others have none yet. Hosts that would come out as they went in give no rows.
     """
-    fields = [name for name in late.columns if name != HOST]
-    hosts = lookup(versions.withColumnRenamed(identity, HOST), late.select(HOST).distinct(), HOST, "left_semi")
+    fields = fields_of(late.drop(HOST, OBSTACLE))
+    hosts = lookup(versions, late.select(F.col(HOST).alias(identity)).distinct(), identity, "left_semi").alias("old")
+    is_earlier = F.expr("(new.load_time < old.load_time) IS NOT FALSE")
+    same_row = [old(identity) == new(identity), old("data_key") == new("data_key"), is_earlier]
+    archived = archive.dropna(subset=_STATE).alias("new").join(hosts, same_row, "left_semi")
 
-    def states(rows: DataFrame, origin: str, day: str = "to_date(load_time)") -> DataFrame:
-        return rows.selectExpr(HOST, *fields, f"'{origin}' AS {ORIGIN}", f"{day} AS _day")
+    def states(rows: DataFrame, host: str, origin: str, day: str = _LOAD_DAY, time: str = "load_time") -> DataFrame:
+        return rows.selectExpr(f"{host} AS {HOST}", *fields, f"'{origin}' AS {ORIGIN}", day, f"{time} AS _time")
 
     # The filler for the first days has no time of its own, so any real state of that day outranks it.
     timeline = (
-        states(hosts, "stored", "greatest(least(to_date(load_time), valid_to), valid_from)")
-        .where("load_time IS NOT NULL")
-        .union(states(late, "late"))
-        .union(states(archive.dropna(subset=_STATE).withColumnRenamed(identity, HOST), "archived"))
-        .selectExpr("*", "load_time AS _time")
-        .union(states(hosts, "stored", "valid_from").selectExpr("*", "NULL"))
+        states(late, HOST, "late")
+        .union(states(archived, identity, "archived"))
+        .union(states(hosts, identity, "stored", "greatest(least(to_date(load_time), valid_to), valid_from)"))
+        .union(states(hosts, identity, "stored", "valid_from", time="NULL"))
     )
-    spans = hosts.selectExpr(HOST, "valid_from AS _from", "valid_to AS _to", "data_hash AS _host_hash")
+    spans = hosts.selectExpr(f"{identity} AS {HOST}", "valid_from AS _from", "valid_to AS _to")
     within = lookup(timeline, spans, HOST, "inner").where("_day >= _from AND (_day <= _to) IS NOT FALSE")
-    pieces = from_states(within, HOST, "_day", ["_time", ORIGIN, *fields]).withColumns(
-        {identity: F.expr(f"if(valid_to IS NULL, {HOST}, NULL)"), "valid_to": F.coalesce("valid_to", "_to")}
-    )
-    is_news = F.bool_or(F.expr("NOT data_hash <=> _host_hash")).over(Window.partitionBy(HOST))
-    pieces = pieces.withColumn("_is_news", is_news).where("_is_news")
-    inherited = hosts.drop(*fields, "valid_from", "valid_to")
-    return lookup(pieces, inherited, HOST, "inner").select(*versions.columns, HOST, ORIGIN)
+    pieces = from_states(within, HOST, "_day", ["_time", ORIGIN, *fields]).alias("new")
+
+    differs = ~new("data_hash").eqNullSafe(old("data_hash"))
+    is_whole = (new("version_no") == 1) & F.isnull(new("valid_to"))
+    pairs = pieces.join(hosts, new(HOST) == old(identity)).where(differs | ~is_whole)
+    dates = {"valid_from": new("valid_from"), "valid_to": new("valid_to")}
+    notes = {
+        identity: F.when(F.isnull(new("valid_to")), old(identity)),
+        HOST: new(HOST),
+        ORIGIN: F.when(differs, new(ORIGIN)).otherwise("stored"),
+    }
+    return rewrite(pairs, versions.drop(identity).columns, fields, differs, dates, **notes)
 
 
 def follow_pieces(facts: DataFrame, pieces: DataFrame, identity: str, id_columns: Sequence[str], day: str) -> DataFrame:

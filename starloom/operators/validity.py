@@ -21,7 +21,7 @@ from starloom.sources.scratch import materialize
 # The versions of a key travel together as one list, up to this many.
 LISTED_VERSIONS = 64
 
-_IS_DATED = "valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to >= valid_from)"
+IS_DATED = "valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to >= valid_from)"
 # Blocks of 2^level days, up to the whole range of dates.
 _LEVELS = "explode(sequence(0, 31)) AS _level"
 _NO_END = 2**31 - 1
@@ -45,7 +45,7 @@ class PointInTime:
     def __init__(self, versions: DataFrame, key: str, identity: str, attributes: Sequence[str]):
         version = F.struct("valid_from", identity, "valid_to", *attributes).alias("_version")
         keyed = versions.withColumns({"_key": F.col(key), "_id": F.col(identity)}).where("_key IS NOT NULL")
-        dated, ids = keyed.where(_IS_DATED).select("_key", version), keyed.select("_key", "_id")
+        dated, ids = keyed.where(IS_DATED).select("_key", version), keyed.select("_key", "_id")
         crowded = dated.groupBy("_key").count().where(F.col("count") > LISTED_VERSIONS).select("_key")
         self._blocks = self._crowded_ids = None
         if not crowded.isEmpty():
@@ -100,7 +100,7 @@ def daily_counts(
     """
     names = list(keys_where)
     is_within = f"valid_from <= DATE '{last}' AND (valid_to IS NULL OR valid_to >= DATE '{first}')"
-    steps = versions.where(f"{_IS_DATED} AND {is_within}").selectExpr(
+    steps = versions.where(f"{IS_DATED} AND {is_within}").selectExpr(
         "*",
         f"""stack(2, greatest(valid_from, DATE '{first}'), 1,
                      date_add(least(valid_to, DATE '{last}'), 1), -1) AS (_day, _step)""",

@@ -59,6 +59,11 @@ def columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 
+def list_of(**types: T.DataType) -> T.ArrayType:
+    """The type of an embedded history: a list of entries with these fields."""
+    return T.ArrayType(columns(**types))
+
+
 _NAMES = dict(full_name=TEXT, first_name=TEXT, last_name=TEXT, title=TEXT, photo_url=TEXT)
 _STANDING = dict(score=NUMBER, platform_id=ID, organization_id=ID)
 _PAIR = dict(person_id=ID, contact_id=ID, internal_contact=FLAG)
@@ -118,7 +123,7 @@ LAYOUTS = {
         )
     ),
     "dim_person": Layout(
-        columns(**_PERSON, history=T.ArrayType(columns(**_NAMES, **_STANDING, **_CHANGE, updated_at=TIME))),
+        columns(**_PERSON, history=list_of(**_NAMES, **_STANDING, **_CHANGE, updated_at=TIME)),
         identity="person_id",
         defaults={"viewable": "true", **_NEW_VERSION},
         closed_by="valid_to",

@@ -74,8 +74,10 @@ class Router(MartSink):
             return
         with Scratch(self.mart.spark) as scratch:
             resolved = scratch.store(self._resolve(waiting.read().select(*self._feed.schema.names)))
-            self._append(_unseen(resolved.where(F.col("route") != route), self.read(*others)), others)
-            waiting.replace(resolved.where(F.col("route") == route))
+            leaving = resolved.where(F.col("route") != route)
+            if not leaving.isEmpty():
+                self._append(_unseen(leaving, self.read(*others)), others)
+                waiting.replace(resolved.where(F.col("route") == route))
 
     def _append(self, resolved: DataFrame, routes: Sequence[str]) -> None:
         destination = F.coalesce(*(F.when(F.col("route") == route, self._names[route]) for route in routes))

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from starloom import build_session
+from starloom import Mart, build_session
 from tests.awkward import write_awkward_tables
 from tests.support import DELIVERED, write_tables
 
@@ -42,6 +42,38 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(DELIVERED, []))
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_tasks(configure):
+    """Makes Spark treat small tables as it would large ones: no broadcasts, and no merging of partitions."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture
 def mart_dir(tmp_path) -> str:
     return str(tmp_path / "mart")
+
+
+@pytest.fixture
+def data_dir(tmp_path) -> str:
+    """A folder for the test's own deliveries."""
+    return str(tmp_path / "delivered tables")
+
+
+@pytest.fixture
+def mart(spark, data_dir, mart_dir) -> Mart:
+    return Mart(spark, data_dir, mart_dir)

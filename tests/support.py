@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from starloom import SourceSpec, TargetSpec
 from starloom.jobs.catalog import Job, expected_sql
 from starloom.sources.layouts import LAYOUTS
 
@@ -47,6 +48,19 @@ def write_tables(folder: Path | str, **tables: Iterable[Mapping[str, Any]]) -> s
     return str(folder)
 
 
+def write_registry(folder: str, *loads: tuple[TargetSpec, SourceSpec]) -> None:
+    """Deliver a registry with these loads. Sources are numbered from 1."""
+    targets = list(dict.fromkeys(target for target, _ in loads))
+    write_tables(
+        folder,
+        ctrl_target=[{**target.to_request(), "target_id": number} for number, target in enumerate(targets)],
+        ctrl_source=[
+            {**source.to_request(target), "source_id": number, "target_id": targets.index(target)}
+            for number, (target, source) in enumerate(loads, start=1)
+        ],
+    )
+
+
 def read_records(folder: str, name: str) -> list[Record]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
@@ -55,6 +69,11 @@ def records(rows: DataFrame) -> list[Record]:
     return rows.toArrow().to_pylist()
 
 
+def column(rows: DataFrame, name: str) -> list[Any]:
+    """The values of one column, sorted, with nulls first."""
+    return [value for (value,) in rows.select(name).orderBy(name).collect()]
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the delivered tables in ``folder``."""
     with duckdb.connect() as connection:
@@ -64,6 +83,10 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def expected_rows(job: Job, folder: str) -> list[Record]:
+    return run_sql(folder, expected_sql(job)).to_pylist()
+
+
 def assert_matches_sql(result: DataFrame, job: Job, folder: str) -> None:
     """The result has the columns, types and rows of the SQL that is kept beside the job."""
     expected = run_sql(folder, expected_sql(job))
@@ -87,8 +110,17 @@ def without_new_ids(rows: DataFrame | list[Record], identity: str, last_id: int)
     return [{**row, identity: None} if row[identity] > last_id else row for row in rows]
 
 
+def _leaves(value: Any) -> list[Any]:
+    if isinstance(value, dict):
+        return [leaf for name in sorted(value) for leaf in _leaves(value[name])]
+    if isinstance(value, list):
+        return [len(value), *(leaf for element in value for leaf in _leaves(element))]
+    return [value]
+
+
 def _sort_key(record: Record) -> tuple[str, str]:
-    values = [value for _, value in sorted(record.items())]
+    """Fractions may differ in their last digits, so they only break ties."""
+    values = _leaves(record)
     exact = [None if isinstance(value, float) else value for value in values]
     return repr(exact), repr([f"{value + 0.0:.9g}" if isinstance(value, float) else None for value in values])
 
