@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import valid_on
 from starloom.jobs.model import CONTACT, FIRST_DAY, LAST_DAY, PERSON
-from starloom.operators.validity import PointInTime, as_of, daily_counts
+from starloom.operators.validity import as_of, attach_versions, daily_counts
 from starloom.sources.mart import Mart
 
 FIRST_QUARTER_END, SECOND_QUARTER_END = date(2022, 3, 31), date(2022, 6, 30)
@@ -51,9 +51,10 @@ def person_changes_between_dates(
 def contacts_point_in_time(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Attach to every fact the versions of both its persons that were valid on its business date."""
     mart = Mart(spark, data_dir, mart_dir)
-    versions = PointInTime(mart.read(PERSON.name), "data_key", "person_id", ["title", "organization_id"])
-    facts = versions.attach(mart.read(CONTACT.name), "person_id", "business_run_date", "person")
-    return versions.attach(facts, "contact_id", "business_run_date", "contact").selectExpr(
+    wanted = ("data_key", "person_id", "valid_from", "valid_to", "title", "organization_id")
+    versions, roles = mart.read(PERSON.name).select(*wanted), {"person": "person_id", "contact": "contact_id"}
+    facts = attach_versions(mart.read(CONTACT.name), "business_run_date", roles, versions, "data_key", "person_id")
+    return facts.selectExpr(
         "person_contact_id",
         "business_run_date",
         "person.person_id AS person_version_id",

@@ -69,15 +69,23 @@ def resume_enabled_loads(
 
 
 def scheduled_mart_runs(
-    spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    mart_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    every: str | None = None,
 ) -> DataFrame:
     """Do the two-hourly run that is due: all dimension and fact loads, on the files new to each of them.
 
-    Nothing runs while the schedule is suspended. Returns the outcomes of all its runs so far. To have
-    Spark keep the clock as well, and to suspend and resume, use ``python -m starloom schedule``.
+    With ``every="2 hours"`` it goes on by the clock, at even hours, until the schedule is suspended.
+    Nothing runs between ``python -m starloom schedule suspend`` and ``resume``. Returns the outcomes of
+    all runs so far.
     """
     schedule = RecurringRuns(Mart(spark, data_dir, mart_dir), FEEDS, LOAD_GROUPS, run_time)
-    schedule.run_now()
+    if every:
+        schedule.run_by_the_clock(every)
+    else:
+        schedule.run_now()
     return schedule.outcomes().read()
 
 

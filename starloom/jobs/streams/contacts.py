@@ -14,10 +14,10 @@ from starloom.operators.joins import lookup
 from starloom.sources.landing import stream_table
 from starloom.sources.layouts import ID, LAYOUTS, TIME, Layout, columns
 from starloom.sources.mart import Mart
-from starloom.streaming.deliveries import Router, Tally
-from starloom.streaming.loads import OverwritingLoad
+from starloom.streaming.deliveries import PARKED, Router, Tally
+from starloom.streaming.loads import stream_load
 
-ROUTES = {"ready": "staged_contacts", "parked": "parked_contacts", "rejected": "rejected_contacts"}
+ROUTES = {"ready": "staged_contacts", PARKED: "parked_contacts", "rejected": "rejected_contacts"}
 RESOLVED = (
     "route",
     "person_key",
@@ -29,15 +29,21 @@ RESOLVED = (
 
 
 def stream_contact_loads(
-    spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    mart_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the contact fact equal to one type 1 load of all that has arrived. Returns the fact."""
     mart = Mart(spark, data_dir, mart_dir)
-    OverwritingLoad(mart, CONTACT, CONTACT_FEED, run_time).catch_up(stream_table(spark, data_dir, CONTACT_FEED.name))
+    stream_load(mart, CONTACT, CONTACT_FEED, run_time).follow(stream_table(spark, data_dir, CONTACT_FEED.name), every)
     return mart.read(CONTACT.name)
 
 
-def stream_feed_volume(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+def stream_feed_volume(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Count deliveries, re-sent copies and rows without key or hash, per two-hour slot and platform.
 
     The counts are kept in ``contact_volume``. A late row counts in its own slot, however late it is.
@@ -53,19 +59,21 @@ def stream_feed_volume(spark: SparkSession, data_dir: str, mart_dir: str | None
     )
     groups = Layout(columns(window_start=TIME, platform_id=ID))
     tally = Tally(Mart(spark, data_dir, mart_dir), "contact_volume", groups, ["null_keys", "null_hashes"])
-    tally.catch_up(rows)
+    tally.follow(rows, every)
     return tally.table().read()
 
 
-def stream_contact_lookup(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+def stream_contact_lookup(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Look up both persons of each delivery, and stage it, park it until they arrive, or reject it.
 
-    Each start first releases the parked rows whose persons have arrived in the meantime.
+    Each start and each micro-batch first releases the parked rows whose persons have arrived in the meantime.
     """
     mart = Mart(spark, data_dir, mart_dir)
     router = Router(mart, "contact_lookup", LAYOUTS[CONTACT_FEED.name], partial(_resolve, mart), ROUTES)
-    router.retry("parked")
-    router.catch_up(stream_table(spark, data_dir, CONTACT_FEED.name))
+    router.release_parked()
+    router.follow(stream_table(spark, data_dir, CONTACT_FEED.name), every)
     return router.read().select("feed_id", *RESOLVED)
 
 

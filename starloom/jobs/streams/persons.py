@@ -16,40 +16,51 @@ from starloom.operators.scd import DELETED
 from starloom.sources.landing import stream_table
 from starloom.sources.layouts import ID, TEXT, TIME, Layout, columns
 from starloom.sources.mart import Mart
-from starloom.streaming.loads import ArchivingLoad, VersioningLoad
+from starloom.streaming.loads import stream_load
 from starloom.streaming.mirror import Mirror
 
 MEMBERS = Layout(columns(data_key=TEXT, feed_id=ID, fingerprint=TEXT, job_title=TEXT, changed_at=TIME))
 
 
 def stream_person_versions(
-    spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    mart_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep type 2 person versions as if a load had run in every two-hour slot. Returns the dimension."""
     mart = Mart(spark, data_dir, mart_dir)
-    VersioningLoad(mart, PERSON, PERSON_FEED, run_time).catch_up(stream_table(spark, data_dir, PERSON_FEED.name))
+    load = stream_load(mart, replace(PERSON, scd_type=2), PERSON_FEED, run_time)
+    load.follow(stream_table(spark, data_dir, PERSON_FEED.name), every)
     return mart.read(PERSON.name).select(*VERSION_OUTLINE)
 
 
 def stream_person_archive(
-    spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    mart_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the person dimension as type 4, slot by slot. Returns the stream's own archive.
 
     ``old_person_id`` is null for persons that the stream itself inserted.
     """
     mart = Mart(spark, data_dir, mart_dir)
-    load = ArchivingLoad(mart, replace(PERSON, history_table="hist_person_streamed"), PERSON_FEED, run_time)
-    load.catch_up(stream_table(spark, data_dir, PERSON_FEED.name))
+    load = stream_load(mart, replace(PERSON, scd_type=4, history_table="hist_person_streamed"), PERSON_FEED, run_time)
+    load.follow(stream_table(spark, data_dir, PERSON_FEED.name), every)
     old_id = f"if(person_id <= {load.baseline_id(mart.table(PERSON.name))}, person_id, NULL) AS old_person_id"
     archive = load.history().read()
     return archive.selectExpr(old_id, "data_key", "data_hash", "title", "load_time", "valid_from", REPLACED_BY)
 
 
-def stream_crm_digest(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+def stream_crm_digest(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Mirror the CRM's live members in ``crm_members``, from changes that may come in any order."""
     changes = stream_table(spark, data_dir, CRM_FEED.name).where(CRM_IS_CHANGE)
     changes = changes.withColumns({"data_key": clean_code("member_ref"), DELETED: F.expr(CRM_IS_DELETE)})
     mirror = Mirror(Mart(spark, data_dir, mart_dir), "crm_members", MEMBERS, "data_key", ["changed_at", "feed_id"])
-    mirror.catch_up(changes.select(*MEMBERS.schema.names, DELETED))
+    mirror.follow(changes.select(*MEMBERS.schema.names, DELETED), every)
     return mirror.table().read()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -62,9 +63,13 @@ def _fit(cells: DataFrame, features: Mapping[str, Feature], family: str) -> Gene
 
 
 def _sum_of_effects(model: GeneralizedLinearRegressionModel, features: Mapping[str, Feature]) -> Column:
-    """The model as a plain expression, so that predicting needs no vectors."""
-    total, effects = F.lit(model.intercept), iter(model.coefficients.toArray().tolist())
+    """The model as a plain expression, so that predicting needs no vectors.
+
+    Only six decimals are kept, as the last few depend on the order in which tasks finish.
+    """
+    effects = (f"{effect:.6f}D" for effect in (model.intercept, *model.coefficients.toArray()))
+    total = F.expr(next(effects))
     for feature in features.values():
-        table = ", ".join(f"{next(effects)!r}D" for _ in range(feature.levels + 1))
+        table = ", ".join(islice(effects, feature.levels + 1))
         total += F.get(F.expr(f"array({table})"), feature.level())
     return total

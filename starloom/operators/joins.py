@@ -27,7 +27,7 @@ def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per value of ``on``. Nulls match nothing."""
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(splittable(table, keys), keys, how)
+    return splittable(rows.join(splittable(table, keys), keys, how), keys)
 
 
 def flag_listed(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:

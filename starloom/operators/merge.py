@@ -46,7 +46,7 @@ class Merged:
 
     def all_rows(self, layout: Layout, run_time: datetime, last_id: int) -> DataFrame:
         """The whole target afterwards."""
-        return self.stored.unionByName(self.new_rows(layout, run_time, last_id), allowMissingColumns=True)
+        return self.new_rows(layout, run_time, last_id).unionByName(self.stored, allowMissingColumns=True)
 
 
 def old(name: str) -> Column:

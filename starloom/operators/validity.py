@@ -7,7 +7,7 @@ that began last prevails, and then the one with the greatest id.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,44 +33,51 @@ def as_of(versions: DataFrame, key: str, identity: str, day: date) -> DataFrame:
     return latest_per_key(valid, [key], ["valid_from", identity], candidates=F.count("*"))
 
 
-class PointInTime:
-    """Finds, for the id of any version and a day, the version of the same key that was valid that day.
+def attach_versions(
+    facts: DataFrame, day: str, id_columns: Mapping[str, str], versions: DataFrame, key: str, identity: str
+) -> DataFrame:
+    """For ids that name any version of a key, add that key's version on the fact's ``day``.
+
+    ``id_columns`` maps the name of each new column to the column with the id. A new column is a struct
+    of all columns of ``versions`` but the key, or null. No fact is lost or multiplied.
 
     A join on key and date range would compare every fact with every version of its key. Instead,
     each id gets its key's versions as a short list, so that a fact needs one join on equal ids. Keys
-    with more than ``LISTED_VERSIONS`` versions are answered, just as exactly, from aligned blocks of
-    1, 2, 4, ... days: a range is covered by at most two blocks of each size, and a day lies in one.
+    with more than ``LISTED_VERSIONS`` versions are answered, just as exactly, by ``_version_per_day``.
     """
-
-    def __init__(self, versions: DataFrame, key: str, identity: str, attributes: Sequence[str]):
-        version = F.struct("valid_from", identity, "valid_to", *attributes).alias("_version")
-        keyed = versions.withColumns({"_key": F.col(key), "_id": F.col(identity)}).where("_key IS NOT NULL")
-        dated, ids = keyed.where(IS_DATED).select("_key", version), keyed.select("_key", "_id")
-        crowded = dated.groupBy("_key").count().where(F.col("count") > LISTED_VERSIONS).select("_key")
-        self._blocks = self._crowded_ids = None
-        if not crowded.isEmpty():
-            crowded = materialize(crowded)
-            self._blocks = materialize(_best_per_block(lookup(dated, crowded, "_key", "left_semi")))
-            self._crowded_ids = lookup(ids, crowded, "_key", "left_semi")
-            dated = lookup(dated, crowded, "_key", "left_anti")
-        lists = dated.groupBy("_key").agg(F.collect_list("_version").alias("_versions"))
-        self._lists = lookup(ids, lists, "_key")
-
-    def attach(self, facts: DataFrame, id_column: str, day_column: str, name: str) -> DataFrame:
-        """Add the version as the struct ``name``, null if there is none. No fact is lost or multiplied."""
-        probes = facts.withColumns({"_id": F.col(id_column), "_day": F.col(day_column)})
-        found = lookup(probes, self._lists, "_id")
-        version = "array_max(filter(_versions, v -> v.valid_from <= _day AND (v.valid_to >= _day) IS NOT FALSE))"
-        if self._blocks is not None:
-            found = lookup(found, self._from_blocks(probes), ["_key", "_day"])
-            version = f"coalesce({version}, _version)"
-        return found.select(*facts.columns, F.expr(version).alias(name))
-
-    def _from_blocks(self, probes: DataFrame) -> DataFrame:
-        days = lookup(probes, self._crowded_ids, "_id", "inner").select("_key", "_day").distinct()
-        holding = days.selectExpr("*", _LEVELS).selectExpr("*", "shiftright(bigint(unix_date(_day)), _level) AS _block")
-        candidates = lookup(holding, self._blocks, ["_key", "_level", "_block"], "inner")
-        return candidates.groupBy("_key", "_day").agg(F.max("_version").alias("_version"))
+    version = F.struct("valid_from", identity, *versions.drop("valid_from", identity, key).columns).alias("_version")
+    keyed = versions.withColumnRenamed(key, "_key").where("_key IS NOT NULL")
+    dated, ids = keyed.where(IS_DATED).select("_key", version), keyed.select("_key", F.col(identity).alias("_id"))
+
+    crowded = dated.groupBy("_key").count().where(F.col("count") > LISTED_VERSIONS).select("_key")
+    answers = None
+    if not crowded.isEmpty():
+        crowded = materialize(crowded)
+        asked = facts.select(F.explode(F.array(*id_columns.values())).alias("_id"), F.col(day).alias("_day")).distinct()
+        asked = lookup(asked, lookup(ids, crowded, "_key", "left_semi"), "_id", "inner").select("_key", "_day")
+        answers = materialize(_version_per_day(asked.distinct(), lookup(dated, crowded, "_key", "left_semi")))
+        dated = lookup(dated, crowded, "_key", "left_anti")
+
+    lists = lookup(ids, dated.groupBy("_key").agg(F.collect_list("_version").alias("_list")), "_key")
+    listed = F.expr(f"array_max(filter(_list, v -> v.valid_from <= {day} AND (v.valid_to >= {day}) IS NOT FALSE))")
+    for name, column in id_columns.items():
+        facts = lookup(facts, lists.withColumnRenamed("_id", column), column).withColumn(name, listed)
+        if answers is not None:
+            facts = lookup(facts, answers.withColumnRenamed("_day", day), ["_key", day])
+            facts = facts.withColumn(name, F.coalesce(name, "_version"))
+        facts = facts.drop("_key", "_list", "_version")
+    return facts
+
+
+def _version_per_day(asked: DataFrame, dated: DataFrame) -> DataFrame:
+    """The prevailing ``_version`` for each ``_key`` and ``_day`` asked for, however many versions a key has.
+
+    Time is cut into aligned blocks of 1, 2, 4, ... days. A range is covered by at most two blocks of
+    each size and a day lies in one, so ranges and days meet in a join on equal blocks.
+    """
+    holding = asked.selectExpr("*", _LEVELS).selectExpr("*", "shiftright(bigint(unix_date(_day)), _level) AS _block")
+    candidates = lookup(holding, _best_per_block(dated), ["_key", "_level", "_block"], "inner")
+    return candidates.groupBy("_key", "_day").agg(F.max("_version").alias("_version"))
 
 
 def _best_per_block(dated: DataFrame) -> DataFrame:

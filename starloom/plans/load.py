@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -69,11 +70,11 @@ class Load:
 
     @property
     def reads(self) -> set[str]:
-        return names_in(self.source.query) if self.source.query else {self.source.name}
+        return names_in(self.source.query) if self.source.query else {self.source.name.lower()}
 
     @property
     def writes(self) -> set[str]:
-        return {self.target.name, self.target.history_table} - {None}
+        return {name.lower() for name in (self.target.name, self.target.history_table) if name}
 
     def apply(self) -> Written:
         """Load the target, unless this run has done so already."""
@@ -83,8 +84,8 @@ class Load:
         if self._progress(table).get("run") == self.run.id:
             return written
         with Scratch(self.mart.spark, table.data_folder) as scratch:
-            folder = scratch.new_folder()
-            batch, _ = concurrently(self.mart.spark, lambda: self._store_batch(table, folder), table.last_id)
+            store_batch = partial(self._store_batch, table, scratch.new_folder())
+            batch, _ = concurrently(self.mart.spark, store_batch, partial(self._settle_ids, table))
             if self.target.archives:
                 self._archive(table, batch)
             return self._merge(table, batch)
@@ -122,6 +123,11 @@ class Load:
     def log(self, status: str, message: str) -> None:
         RunLog(self.mart).add(self.run.time, status, message, self.statement)
 
+    @property
+    def _pending(self) -> str:
+        """The mark under which the history table notes the batch that it has archived last."""
+        return f"batch for {self.target.name.lower()}"
+
     def _progress(self, table: Table) -> Mapping[str, Any]:
         return table.marks.get(self.name, {})
 
@@ -149,6 +155,10 @@ class Load:
             marks[_ARCHIVED_BATCH] = folder
         return Batch(rows, marks, is_empty=summary.get["rows"] == 0)
 
+    def _settle_ids(self, table: Table) -> None:
+        """Find the target's last id. One that lives on only in the archive must not be given out again."""
+        table.last_id(*([self._history(table)] if self.target.archives else []))
+
     def _history(self, table: Table) -> Table:
         if not self.target.history_table:
             raise SpecError(f"{self.target.name} is of type {self.target.scd_type} but names no history table")
@@ -156,11 +166,11 @@ class Load:
 
     def _archive(self, table: Table, batch: Batch) -> None:
         replaced = ChangeMerge(self._part(table).rows, batch.rows, self.target.control).replaced()
-        self._history(table).append(replaced, None if batch.is_empty else {self.target.name: batch.marks})
+        self._history(table).append(replaced, None if batch.is_empty else {self._pending: batch.marks})
 
     def _unfinished_batch(self, table: Table) -> Batch | None:
         """The batch, if any, whose replaced rows are archived although the target has not taken it."""
-        marks = self._history(table).marks.get(self.target.name) if self.target.archives else None
+        marks = self._history(table).marks.get(self._pending) if self.target.archives else None
         if not marks or marks[_ARCHIVED_BATCH] == table.marks.get(_ARCHIVED_BATCH):
             return None
         return Batch(self.mart.spark.read.parquet(marks[_ARCHIVED_BATCH]), marks)
@@ -176,4 +186,5 @@ class Load:
         merged = ChangeMerge(part.rows, batch.rows, control, table.layout.identity).apply(self.target.steps)
         if batch.is_empty:
             return Written(merged.stored.limit(0))
+        self._settle_ids(table)
         return store(table, part, merged, self.run, batch.marks)

@@ -76,7 +76,10 @@ class Runner:
                 yield Load(self.mart, TargetSpec.from_row(entry), SourceSpec.from_row(entry), self.run)
 
     def execute(self, loads: Iterable[Load]) -> DataFrame:
-        """Run and log ``loads``, and return one of the ``OUTCOMES`` for each."""
+        """Run and log ``loads``, and return one of the ``OUTCOMES`` for each.
+
+        An error outside any load, such as an unreadable registry, is logged and ends the run.
+        """
         started: list[tuple[Load, Future[Outcome]]] = []
         pool = ThreadPoolExecutor(self._concurrency)
         try:
@@ -85,6 +88,9 @@ class Runner:
                 run_once = inheritable_thread_target(self.mart.spark)(self._run_once)
                 started.append((load, pool.submit(run_once, load, awaited)))
             return self._report([(load, future.result()) for load, future in started], OUTCOMES)
+        except Exception as error:
+            self.log.add(self.run.time, FAILED, describe(error), f"RUN {self.run.id}")
+            raise
         finally:
             pool.shutdown(cancel_futures=True)
 

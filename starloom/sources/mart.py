@@ -30,12 +30,12 @@ def base_name(name: str) -> str:
 
 
 def names_in(query: str) -> set[str]:
-    """Every word of a query that could be the name of a table."""
-    return {match["name"] for match in _NAME_IN_QUERY.finditer(query) if match["name"]}
+    """Every word of a query that could be the name of a table, in lower case."""
+    return {match["name"].lower() for match in _NAME_IN_QUERY.finditer(query) if match["name"]}
 
 
 class Mart:
-    """Resolves table names for the jobs.
+    """Resolves table names for the jobs. As in SQL, their case doesn't matter.
 
     A name that the mart has written stands for its stored table. Any other stands for the delivered
     table named by its last piece. So ``mart.dim_person`` and ``audit.dim_person`` both start out as
@@ -115,8 +115,11 @@ class Mart:
     def query(self, text: str) -> DataFrame:
         """Run a SELECT over the mart's tables and the session's catalog. It leaves no views behind."""
         names = sorted(filter(self.has, names_in(text)))
-        body = _NAME_IN_QUERY.sub(lambda match: quoted(match["name"]) if match["name"] in names else match[0], text)
-        select = f"SELECT * FROM (\n{body.rstrip().rstrip(';')}\n)"
+
+        def as_one_word(match: re.Match) -> str:
+            return quoted(match["name"]) if (match["name"] or "").lower() in names else match[0]
+
+        select = f"SELECT * FROM (\n{_NAME_IN_QUERY.sub(as_one_word, text).rstrip().rstrip(';')}\n)"
         if not names:
             return self.spark.sql(select)
         tables = {f"table{number}": self.read(name) for number, name in enumerate(names)}
@@ -136,7 +139,7 @@ class Mart:
 
     def _table_folder(self, name: str) -> str:
         """Names come from the registry, so anything that could leave the mart's folder is escaped."""
-        escaped = re.sub(r"[^A-Za-z0-9_.-]|^[._]", lambda match: f"~{ord(match[0]):x}~", name)
+        escaped = re.sub(r"[^a-z0-9_.-]|^[._]", lambda match: f"~{ord(match[0]):x}~", name.lower())
         return f"{self.folder}/tables/{escaped or '~'}"
 
     def _is_delivered(self, name: str) -> bool:

@@ -11,6 +11,8 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,8 @@ Marks = Mapping[str, Any]
 LARGE_TABLE_BYTES = 2**30
 # Readers broadcast the moved keys. Once these outgrow this size, the table is rewritten instead.
 MOVED_KEY_BYTES = 2**25
+# A small table, such as a log, is gathered again when appends have scattered it over this many folders.
+SCATTERED_FOLDERS = 30
 
 
 @dataclass(frozen=True)
@@ -121,11 +125,16 @@ class Table:
         rows = self._scan([*folders.active, *folders.closed])
         return rows.union(self._unmoved(folders.base, folders.moved_keys)) if folders.base else rows
 
-    def last_id(self) -> int:
-        """The greatest id that the identity column has ever held, 0 if none. It is looked up only once."""
+    def last_id(self, *archives: Table) -> int:
+        """The greatest id that the identity column has ever held, 0 if none.
+
+        It is looked up once, here and in any ``archives`` of the table, and from then on kept with the state.
+        """
         if self.state.last_id is None:
-            has_ids = self.layout.identity and not self.folders.is_empty
-            greatest = self.read().agg(F.max(quoted(self.layout.identity))).first()[0] if has_ids else None
+            identity = self.layout.identity
+            holders = [table for table in (self, *archives) if identity in table.layout.schema.names]
+            ids = [table.read().select(quoted(identity)) for table in holders if not table.folders.is_empty]
+            greatest = reduce(DataFrame.union, ids).agg(F.max(quoted(identity))).first()[0] if ids else None
             self.state = replace(self.state, last_id=greatest or 0)
         return self.state.last_id
 
@@ -138,8 +147,7 @@ class Table:
         untouched = Folders(closed=self.folders.closed) if open_only else NO_FOLDERS
         whole = (*searched.active, *searched.closed)
         base, recent = (searched.base, whole) if searched.base else (whole, ())
-        may_move = keys is not None and sum(map(self._files.size, base)) >= LARGE_TABLE_BYTES
-        moved_keys = self._store_moved_keys(keys) if may_move else None
+        moved_keys = self._store_moved_keys(keys) if keys is not None and self._is_large(base) else None
         if not moved_keys:
             return Part(self.read(searched), untouched)
         moving = self._join_keys(self._unmoved(base, searched.moved_keys), moved_keys, "left_semi")
@@ -163,14 +171,19 @@ class Table:
         return self._scan([*active, *closed], schema)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self.replace(rows, marks, keeping=self.folders)
+        """Add ``rows`` to the table."""
+        folders = self.folders
+        if len(folders.active) < SCATTERED_FOLDERS or self._is_large([*folders.base, *folders.closed, *folders.active]):
+            self.replace(rows, marks, keeping=folders)
+        else:
+            self.replace(self.read().union(rows.select(*map(quoted, self.layout.schema.names))), marks)
 
     def adopt(self, folder: str, keeping: Folders = NO_FOLDERS) -> None:
         """Like ``replace``, for rows that lie in ``folder`` already. A missing folder holds no rows."""
         self._publish(folders=keeping.plus(self._existing(folder)))
 
     def compact(self) -> None:
-        """Rewrite the table into one folder, for example after many small appends."""
+        """Rewrite the table into one folder."""
         self.replace(self.read())
 
     def recreate(self, layout: Layout, rows: DataFrame | None = None) -> None:
@@ -208,6 +221,9 @@ class Table:
         rows.withColumn("_closed", is_closed).write.partitionBy("_closed").parquet(folder)
         return self._existing(f"{folder}/_closed=false"), self._existing(f"{folder}/_closed=true")
 
+    def _is_large(self, paths: Sequence[str]) -> bool:
+        return any(size >= LARGE_TABLE_BYTES for size in accumulate(map(self._files.size, paths)))
+
     def _existing(self, path: str) -> list[str]:
         return [path] if self._files.exists(path) else []
 

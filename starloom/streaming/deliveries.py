@@ -19,6 +19,8 @@ from starloom.sources.scratch import Scratch
 from starloom.sources.tables import Table
 from starloom.streaming.sink import MartSink
 
+PARKED = "parked"
+
 
 def flag_seen(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add ``seen``: whether a row's ``feed_id`` is among the ``earlier`` rows.
@@ -41,7 +43,7 @@ class Router(MartSink):
     Args:
         feed: the layout of the stream.
         resolve: adds columns to new rows, among them ``route``.
-        tables: the table for each value of ``route``.
+        tables: the table for each value of ``route``. Rows routed to ``PARKED`` are tried again later.
     """
 
     def __init__(
@@ -59,25 +61,26 @@ class Router(MartSink):
         return reduce(DataFrame.union, (self.table(route).read() for route in routes or self._names))
 
     def write(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        self.release_parked()
         rows = rows.distinct()
         if any(self.table(route).is_stored for route in self._names):
             rows = _unseen(scratch.store(rows), self.read())
         self._append(self._resolve(rows), list(self._names))
 
-    def retry(self, route: str) -> None:
-        """Resolve the rows of one route anew, and move those that now belong elsewhere.
+    def release_parked(self) -> None:
+        """Resolve the parked rows anew, and move those that now belong elsewhere.
 
         They are added to their new tables first, so a stop loses none, and the next call tidies up.
         """
-        waiting, others = self.table(route), [other for other in self._names if other != route]
+        waiting, others = self.table(PARKED), [route for route in self._names if route != PARKED]
         if waiting.folders.is_empty:
             return
         with Scratch(self.mart.spark) as scratch:
             resolved = scratch.store(self._resolve(waiting.read().select(*self._feed.schema.names)))
-            leaving = resolved.where(F.col("route") != route)
+            leaving = resolved.where(F.col("route") != PARKED)
             if not leaving.isEmpty():
                 self._append(_unseen(leaving, self.read(*others)), others)
-                waiting.replace(resolved.where(F.col("route") == route))
+                waiting.replace(resolved.where(F.col("route") == PARKED))
 
     def _append(self, resolved: DataFrame, routes: Sequence[str]) -> None:
         destination = F.coalesce(*(F.when(F.col("route") == route, self._names[route]) for route in routes))

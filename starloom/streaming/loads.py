@@ -60,8 +60,6 @@ class StreamLoad(MartSink):
 
     def __init__(self, mart: Mart, target: TargetSpec, source: SourceSpec, run_time: datetime | None = None):
         super().__init__(mart, f"{target.name}_from_{source.name}")
-        if target.control.deleted or not mart.table(target.name).layout.identity:
-            raise SpecError(f"{target.name} must have an identity column and no deletions to be loaded from a stream")
         self.target, self.source, self.control = target, source, target.control
         self._run_time = run_time
 
@@ -188,3 +186,13 @@ class ArchivingLoad(StreamLoad):
             replaced = replay.replaced(rows.drop(self.control.history))
             replace_keys(history, increment.keys, replaced, self.mark(increment.batch_id))
         return replay.overwritten(rows)
+
+
+def stream_load(mart: Mart, target: TargetSpec, source: SourceSpec, run_time: datetime | None = None) -> StreamLoad:
+    """The sink that keeps ``target`` loaded according to its type."""
+    sinks = {1: OverwritingLoad, 2: VersioningLoad, 4: ArchivingLoad, 5: ArchivingLoad}
+    if target.scd_type not in sinks or target.control.deleted or target.incremental or target.strict:
+        raise SpecError("a stream loads only types 1, 2, 4 and 5, and is neither strict, incremental nor deleting")
+    if not mart.table(target.name).layout.identity:
+        raise SpecError(f"{target.name} needs an identity column to be loaded from a stream")
+    return sinks[target.scd_type](mart, target, source, run_time)

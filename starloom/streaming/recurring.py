@@ -62,7 +62,7 @@ class RecurringRuns(MartSink):
     def run_now(self) -> None:
         """Run on what has arrived, unless suspended. For use under an outside scheduler."""
         if not self.is_suspended:
-            self.catch_up(self._new_files())
+            self.follow(self._new_files())
 
     def run_by_the_clock(self, every: str = EVERY, poll_seconds: float = 10) -> None:
         """Run now and then at every multiple of the interval (UTC), until suspended."""

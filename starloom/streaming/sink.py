@@ -33,14 +33,14 @@ class MartSink(ABC):
             self.write(rows, batch_id, scratch)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow ``stream`` at an interval such as ``"2 hours"``, or else only until it has caught up."""
+        """Start on ``stream``, at an interval such as ``"2 hours"``, or else only until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.mart.folder}/streams/{self.name}").start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Apply all that has arrived since the last start, then stop."""
-        self.start(stream).awaitTermination()
+    def follow(self, stream: DataFrame, every: str | None = None) -> None:
+        """Apply all that has arrived since the last start. With an interval, go on until stopped."""
+        self.start(stream, every).awaitTermination()
 
     def has_taken(self, table: Table, batch_id: int) -> bool:
         return table.marks.get(self.name, {}).get("batch", -1) >= batch_id

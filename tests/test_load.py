@@ -68,6 +68,12 @@ def test_same_run_loads_once_and_a_new_run_adds_only_the_keyless_rows(mart):
     assert len(set(column(mart.read("dim_person"), "person_id"))) == 3
 
 
+def test_id_that_lives_on_only_in_the_archive_is_not_given_out_again(mart, data_dir):
+    write_tables(data_dir, hist_person=[{"person_id": 10**9}])
+    Load(mart, ARCHIVING, PERSON_FEED, Run()).apply()
+    assert mart.read("dim_person").where("data_key IS NULL").first().person_id > 10**9
+
+
 def test_row_is_not_overwritten_if_archiving_it_fails(mart):
     with killed_before_writing("hist_person"):
         Load(mart, ARCHIVING, PERSON_FEED, Run()).apply()

@@ -60,8 +60,9 @@ def batch_of(spark):
     )
 
 
-def test_lookup_in_an_aggregate_splits_the_hot_key(spark, hot_target, plan_of):
-    assert "skew=true" in plan_of(lookup(hot_target, least_per_key(batch_of(spark), "data_key", DELIVERY), "data_key"))
+def test_lookup_between_two_aggregates_on_its_key_splits_the_hot_key(spark, hot_target, plan_of):
+    joined = lookup(hot_target, least_per_key(batch_of(spark), "data_key", DELIVERY), "data_key")
+    assert "skew=true" in plan_of(least_per_key(joined, "data_key", "data_hash", DELIVERY))
 
 
 def test_every_join_with_the_stored_rows_splits_the_hot_key(spark, hot_target, plan_of):

@@ -24,6 +24,7 @@ from starloom.jobs.runs.registered import (
 from starloom.operators.scd import SCD_STEPS
 from starloom.plans.runlog import SUCCEEDED, RunLog
 from starloom.sources.layouts import LAYOUTS
+from starloom.sources.mart import MissingTable
 from tests.stepwise import StepwiseTable
 from tests.stops import killed_before_writing
 from tests.support import (
@@ -190,6 +191,12 @@ def test_preview_tries_each_load_on_the_present_tables(spark, small_mart, data_d
     assert not Path(mart_dir).exists()
 
 
+def test_missing_registry_is_logged_and_ends_the_run(mart):
+    with pytest.raises(MissingTable):
+        Runner(mart).run_group("DIM")
+    assert column(mart.read("ctrl_log"), "event_message") == ["MissingTable: table ctrl_target does not exist"]
+
+
 def test_independent_writers_share_the_log(spark, mart):
     concurrently(spark, *(partial(RunLog(mart).add, RUN_TIME, SUCCEEDED, text, "INTO things") for text in "abcd"))
     log = mart.read("ctrl_log")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import ParseException
 
 from starloom import Layout, Mart
+from starloom.sources import tables
 from starloom.sources.layouts import DAY, ID, TEXT, columns
 from starloom.sources.mart import MissingTable
 from starloom.sources.scratch import Scratch, shared_folder
@@ -78,11 +79,20 @@ def test_compacting_keeps_rows_and_marks_and_frees_the_earlier_folders(spark, ma
     assert (column(table.read(), "id"), table.marks) == ([1, 2, 3], {"done": True})
 
 
+def test_small_table_is_gathered_when_appends_have_scattered_it(spark, mart, monkeypatch):
+    monkeypatch.setattr(tables, "SCATTERED_FOLDERS", 2)
+    table, spread = mart.create("things", LAYOUT), []
+    for number in (1, 3, 5, 7):
+        table.append(rows_with(spark, number))
+        spread.append(len(table.folders.active))
+    assert (spread, column(table.read(), "id")) == ([1, 2, 1, 2], [1, 3, 5, 7])
+
+
 def test_each_qualified_name_starts_as_the_delivered_table_and_goes_its_own_way(spark, mart, data_dir):
     write_tables(data_dir, hist_person=[{"person_id": 1}, {"person_id": 2}])
     mart.table("audit.hist_person").replace(mart.read("audit.hist_person").where("person_id = 1"))
-    assert column(mart.read("audit.hist_person"), "person_id") == [1]
-    assert column(mart.read("legal.HIST_PERSON"), "person_id") == [1, 2]
+    assert column(mart.read("Audit.HIST_PERSON"), "person_id") == [1]
+    assert column(mart.read("legal.hist_person"), "person_id") == [1, 2]
     assert column(Mart(spark, data_dir).read("audit.hist_person"), "person_id") == [1, 2]
 
 
@@ -105,7 +115,7 @@ def test_query_sees_stored_and_delivered_tables_and_leaves_text_alone(spark, mar
     write_tables(data_dir, hist_person=[{"person_id": 1}, {"person_id": 2}])
     mart.create("my.things", LAYOUT, rows_with(spark, 1))
     rows = mart.query(
-        """WITH wanted AS (SELECT id FROM my.things) -- it's not my.things that this comment reads
+        """WITH wanted AS (SELECT id FROM MY.Things) -- it's not my.things that this comment reads
            SELECT hist_person.person_id, '{my.things}' FROM hist_person JOIN wanted ON id = person_id;"""
     )
     assert rows.collect() == [(1, "{my.things}")]
@@ -124,7 +134,7 @@ def test_scratch_is_removed_unless_the_block_fails(spark):
         (kept,) = scratch.store(rows_with(spark, 1)).inputFiles()
         raise KeyError
     assert [Path(urlparse(file).path).exists() for file in (removed, kept)] == [False, True]
-    assert urlparse(kept).path.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert urlparse(kept).path.startswith(urlparse(shared_folder(spark)).path)
 
 
 def test_cluster_without_a_shared_folder_is_refused():
