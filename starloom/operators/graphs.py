@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(linking)
 
 # A node with more outgoing links than this has them spread over several partitions.
 LINKS_PER_SHARE = 50_000
+# A frontier counts as thin up to this many paths per link of the graph.
+THIN_FRONTIER = 2
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -57,20 +59,25 @@ def _through(upper: DataFrame, lower: DataFrame) -> DataFrame:
 def shortest_paths(links: DataFrame) -> DataFrame:
     """Every ``src`` and ``dst`` that a chain of links joins, with the fewest ``hops``.
 
-    A node reaches itself only on a cycle. Each iteration doubles the length covered, by extending
-    just the paths of exactly the length reached so far.
+    A node reaches itself only on a cycle. Each iteration extends the *frontier*, the paths of exactly
+    the length reached so far, by known paths of up to ``stride`` links. While the frontier is thin, as
+    along a chain, that doubles the length. Where paths fan out, long strides would find each one many
+    times over, so they shrink to a single link.
     """
     with Scratch(links.sparkSession) as scratch:
-        paths, length = scratch.store(links.select("src", "dst").distinct().withColumn("hops", F.lit(1))), 1
-        while True:
-            longest = paths.where(F.col("hops") == length).selectExpr("src", "dst AS via")
-            onward = paths.selectExpr("src AS via", "dst", f"hops + {length} AS hops")
-            candidates = paths.union(longest.join(onward, "via").drop("via"))
+        direct, counted = observed(links.select("src", "dst").distinct(), links=F.count("*"))
+        paths, length = scratch.store(direct.withColumn("hops", F.lit(1))), 1
+        frontier_size = link_count = counted.get["links"]
+        while frontier_size:
+            stride = max(1, min(length, length * THIN_FRONTIER * link_count // frontier_size))
+            frontier = paths.where(F.col("hops") == length).selectExpr("src", "dst AS via")
+            onward = paths.where(F.col("hops") <= stride).selectExpr("src AS via", "dst", f"hops + {length} AS hops")
+            candidates = paths.union(frontier.join(onward, "via").drop("via"))
+            length += stride
             shortest = candidates.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-            shortest, reach = observed(shortest, hops=F.max("hops"))
-            paths, length = scratch.store(shortest), 2 * length
-            if reach.get["hops"] != length:
-                return materialize(paths)
+            shortest, reached = observed(shortest, frontier=F.count_if(F.col("hops") == length))
+            paths, frontier_size = scratch.store(shortest), reached.get["frontier"]
+        return materialize(paths)
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:

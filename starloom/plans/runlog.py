@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from threading import Lock
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from starloom.execution import local_frame
 from starloom.sources.mart import Mart
 from starloom.sources.tables import Marks, Table
 
 SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
-# Streams and other processes share the log, so an entry is offered again if one of them got in between.
-_ATTEMPTS = 10
+# Streams and other processes share the log, so an event is offered again if one of them got in between.
+_RETRIES = 10
 
 _logger = logging.getLogger(__name__)
 
@@ -49,29 +51,23 @@ class RunLog:
     def table(self) -> Table:
         return self._mart.table_or_new("ctrl_log")
 
+    def has(self, statement: str) -> bool:
+        return not self.table().read().where(F.col("event_query") == statement).isEmpty()
+
     def add(self, time: datetime, status: str, message: str, statement: str, marks: Marks | None = None) -> None:
         """Add an event, in one step with the writer's ``marks``. The statement names its table after ``INTO``."""
         _logger.log(logging.ERROR if status == FAILED else logging.INFO, "%s %s: %s", statement, status, message)
         event = {"event_time": time, "event_status": status, "event_message": message, "event_query": statement}
-        self._write(event, marks or {})
-
-    def set_marks(self, marks: Marks) -> None:
-        """Record progress without an event."""
-        self._write(None, marks)
-
-    def _write(self, event: dict[str, object] | None, marks: Marks, attempts: int = _ATTEMPTS) -> None:
-        try:
-            with self._turn:
-                log = self.table()
-                if event:
-                    row = local_frame(log.spark, [{**event, "event_id": log.last_id() + 1}], log.layout.schema)
-                    log.append(row.coalesce(1), marks)
-                else:
-                    log.set_marks(marks)
-        except FileExistsError:
-            if attempts == 1:
-                raise
-            self._write(event, marks, attempts - 1)
+        with self._turn:
+            for _ in range(_RETRIES):
+                with suppress(FileExistsError):
+                    return self._append(event, marks)
+            return self._append(event, marks)
+
+    def _append(self, event: dict[str, object], marks: Marks | None) -> None:
+        log = self.table()
+        row = local_frame(log.spark, [{**event, "event_id": log.last_id() + 1}], log.layout.schema)
+        log.append(row.coalesce(1), marks)
 
 
 def describe(error: Exception) -> str:

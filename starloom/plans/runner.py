@@ -116,18 +116,18 @@ class Runner:
         return registered_loads(targets, sources, self._numeric_priority)
 
     def _run_once(self, load: Load, awaited: Sequence[Future[Outcome]]) -> Outcome:
+        """The outcome is noted before it is logged, so only a restart need check whether the log has it."""
         for future in awaited:
             future.result()
-        recorded = self.log.table().marks.get(load.name, {})
-        if recorded.get("run") == load.run.id:
-            return recorded["outcome"]
-        outcome = _attempt(load)
-        marks = {load.name: {"run": load.run.id, "outcome": outcome}}
-        if outcome["succeeded"] and not self._log_successes:
-            self.log.set_marks(marks)
-        else:
+        outcome = self.mart.read_note(load.run.id, load.name)
+        is_restart = outcome is not None
+        if not is_restart:
+            outcome = _attempt(load)
+            outcome["for_the_log"] = self._log_successes or not outcome["succeeded"]
+            self.mart.write_note(load.run.id, load.name, outcome)
+        if outcome["for_the_log"] and not (is_restart and self.log.has(load.statement)):
             status = SUCCEEDED if outcome["succeeded"] else FAILED
-            self.log.add(load.run.time, status, outcome["message"], load.statement, marks)
+            self.log.add(load.run.time, status, outcome["message"], load.statement)
         return outcome
 
     def _report(self, outcomes: Sequence[tuple[Load, Outcome]], schema: StructType) -> DataFrame:

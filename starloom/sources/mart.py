@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from hashlib import sha256
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -34,6 +37,13 @@ def names_in(query: str) -> set[str]:
     return {match["name"].lower() for match in _NAME_IN_QUERY.finditer(query) if match["name"]}
 
 
+def _file_name(name: str) -> str:
+    """Names come from the registry, so one that is unfit for a path, or could leave its folder, is replaced."""
+    if re.fullmatch(r"[a-z0-9][a-z0-9_.-]{0,199}", name):
+        return name
+    return sha256(name.encode()).hexdigest()[:32] + re.sub(r"[^A-Za-z0-9_.]+", "-", f" {name[:100]}")
+
+
 class Mart:
     """Resolves table names for the jobs. As in SQL, their case doesn't matter.
 
@@ -126,6 +136,15 @@ class Mart:
         bindings = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{{slot}}})" for name, slot in zip(names, tables))
         return self.spark.sql(f"WITH {bindings} " + select.replace("{", "{{").replace("}", "}}"), **tables)
 
+    def read_note(self, run_id: str, subject: str) -> Any:
+        """What a run has noted on a subject, or None."""
+        path = self._note_path(run_id, subject)
+        return json.loads(self._files.read_text(path)) if self._files.exists(path) else None
+
+    def write_note(self, run_id: str, subject: str, note: Any) -> None:
+        """Keep a small JSON value for a restart of the run. It can be written only once."""
+        self._files.create_text(self._note_path(run_id, subject), json.dumps(note), drafts=f"{self.folder}/runs")
+
     def unused_folders(self) -> list[str]:
         """The data folders that no table's present state mentions, which are left from earlier states.
 
@@ -138,9 +157,10 @@ class Mart:
         return [folder for folder in written if folder.rpartition("/")[2] not in mentioned]
 
     def _table_folder(self, name: str) -> str:
-        """Names come from the registry, so anything that could leave the mart's folder is escaped."""
-        escaped = re.sub(r"[^a-z0-9_.-]|^[._]", lambda match: f"~{ord(match[0]):x}~", name.lower())
-        return f"{self.folder}/tables/{escaped or '~'}"
+        return f"{self.folder}/tables/{_file_name(name.lower())}"
+
+    def _note_path(self, run_id: str, subject: str) -> str:
+        return f"{self.folder}/runs/{_file_name(run_id)}/{_file_name(subject)}.json"
 
     def _is_delivered(self, name: str) -> bool:
         base = base_name(name)

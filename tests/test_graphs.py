@@ -18,6 +18,11 @@ def links_of(spark, pairs):
     return local_frame(spark, [{"src": src, "dst": dst} for src, dst in pairs], columns(src=TEXT, dst=TEXT))
 
 
+def hops_between(spark, pairs):
+    paths = shortest_paths(links_of(spark, [(str(src), str(dst)) for src, dst in pairs]))
+    return {(int(src), int(dst)): hops for src, dst, hops in paths.collect()}
+
+
 def test_components_of_long_chains_stars_and_tangles(spark, many_tasks, monkeypatch):
     monkeypatch.setattr(linking, "LINKS_PER_CHUNK", 100)
     random = Random(1)
@@ -34,8 +39,19 @@ def test_components_of_long_chains_stars_and_tangles(spark, many_tasks, monkeypa
     assert sorted(found.values()) == [["alone"], chain, star, tangle]
 
 
+def test_shortest_paths_through_a_tangle_with_a_long_tail_equal_a_breadth_first_search(spark):
+    random = Random(1)
+    pairs = [*((random.randrange(60), random.randrange(60)) for _ in range(180)), *pairwise(range(59, 85))]
+    expected = {}
+    for start in range(85):
+        frontier, hops = {start}, 0
+        while frontier := {dst for src, dst in pairs if src in frontier and (start, dst) not in expected}:
+            hops += 1
+            expected.update({(start, dst): hops for dst in frontier})
+    assert hops_between(spark, pairs) == expected
+
+
 @pytest.mark.parametrize("length", [1, 4, 9])
 def test_shortest_paths_around_a_cycle(spark, length):
-    ring = [(str(node), str((node + 1) % length)) for node in range(length)]
-    hops = {(int(src), int(dst)): hops for src, dst, hops in shortest_paths(links_of(spark, ring * 2)).collect()}
+    hops = hops_between(spark, [(node, (node + 1) % length) for node in range(length)] * 2)
     assert hops == {(src, dst): (dst - src - 1) % length + 1 for src in range(length) for dst in range(length)}
