@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.execution import concurrently
 from starloom.functions.documents import as_json
 from starloom.jobs.model import CONTACT, CONTACT_FEED, PERSON, PERSON_FEED
 from starloom.operators.chains import current_ids
@@ -46,7 +49,8 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str, mart_dir: str | No
         .where("delivered AND data_key IS NOT NULL")
         .selectExpr("data_key", "known_id", "known_id IS NULL AS is_new")
     )
-    numbered = with_dense_ids(keys.where("is_new"), "new_id", facts.last_id(), ["data_key"])
+    keys, last_id = concurrently(spark, partial(materialize, keys), facts.last_id)
+    numbered = with_dense_ids(keys.where("is_new"), "new_id", last_id, ["data_key"])
     return keys.where("NOT is_new").unionByName(numbered, allowMissingColumns=True)
 
 

@@ -40,7 +40,7 @@ def compact_person_versions(spark: SparkSession, data_dir: str, mart_dir: str |
 
     removed = runs.where("person_id != survivor_id").select("person_id", "survivor_id")
     earlier = lookup(id_map.read(), removed.toDF("survivor_id", "successor"), "survivor_id")
-    id_map.replace(removed.union(earlier.selectExpr("person_id", "coalesce(successor, survivor_id)")).distinct())
+    id_map.overwrite(removed.union(earlier.selectExpr("person_id", "coalesce(successor, survivor_id)")).distinct())
 
     survivors = runs.where("person_id = survivor_id").select("person_id", "valid_from")
     _thin_out(persons, persons.read().drop("valid_from").join(survivors, "person_id"))
@@ -72,7 +72,7 @@ def repair_version_chains(spark: SparkSession, data_dir: str, mart_dir: str | No
 def _thin_out(table: Table, remaining: DataFrame) -> None:
     """The last id is settled first, so that the ids of removed rows are never given out again."""
     table.last_id()
-    table.replace(remaining)
+    table.overwrite(remaining)
 
 
 def _move_facts(facts: Table, successors: DataFrame, open_only: bool) -> DataFrame:
@@ -84,7 +84,7 @@ def _move_facts(facts: Table, successors: DataFrame, open_only: bool) -> DataFra
         moved_to = F.expr(f"coalesce(if({may_move}, _successor, NULL), {role})")
         rows = lookup(rows, successors.toDF(role, "_successor"), role).withColumn(role, moved_to).drop("_successor")
     noted = rows.withColumn("_before", F.nullif("_before", F.struct(*PERSON_ROLES)))
-    written = facts.replace(noted, keeping=part.rest, notes=["_before"])
+    written = facts.overwrite(noted, keeping=part.rest, notes=["_before"])
     return written.where("_before IS NOT NULL").selectExpr(
         "person_contact_id",
         "_before.person_id AS old_person_id",

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.model import CONTACT, CONTACT_FEED, PERSON, PERSON_FEED
+from starloom.jobs.model import CONTACT, CONTACT_FEED, CONTROL_FIELDS, PERSON, PERSON_FEED
 from starloom.plans.load import Load
 from starloom.plans.runlog import Run
 from starloom.sources.mart import Mart
@@ -18,7 +20,8 @@ def preview_contact_actions(spark: SparkSession, data_dir: str, mart_dir: str |
 
     Nothing is written, so this is the way to weigh a change of type before making it.
     """
-    return Load(Mart(spark, data_dir, mart_dir), CONTACT, CONTACT_FEED, Run()).preview()
+    narrow = replace(CONTACT, data_fields=CONTROL_FIELDS, meta_fields=())
+    return Load(Mart(spark, data_dir, mart_dir), narrow, CONTACT_FEED, Run()).preview()
 
 
 def reconcile_person_feed(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:

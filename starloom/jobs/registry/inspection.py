@@ -35,8 +35,7 @@ _CONTROL_ROLES = {
 def resolve_field_plan(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """List, per source and loaded field, the expressions that its load would use in both stages."""
     targets, sources = _registry(spark, data_dir, mart_dir)
-    lists = _with_loaded_fields(targets).select("target_id", "fields")
-    loads = lookup(_with_entries(sources).select("source_id", "target_id", "entries"), lists, "target_id", "inner")
+    loads = _with_maps(sources, _with_loaded_fields(targets).select("target_id", "fields"))
     fields = loads.selectExpr("*", "inline_outer(fields)").where("field_no IS NOT NULL")
     entry = F.expr("entries[name]")
     mapped = _substituted(text_at(entry, _EXPRESSION), text_at(entry, _NAME))
@@ -88,7 +87,7 @@ def validate_registry(spark: SparkSession, data_dir: str, mart_dir: str | None =
         "repeated_field": F.size(F.array_distinct(F.transform("names", ascii_lower))) < F.size("names"),
     }
 
-    checked_sources = lookup(_with_entries(sources), targets.select("target_id", "names"), "target_id")
+    checked_sources = _with_maps(sources, targets.select("target_id", "names"))
     source_problems = {
         "unknown_target": F.isnull("names"),
         "lost_rename": F.exists(F.map_values("entries"), _lacks_expression),
@@ -146,8 +145,12 @@ def _elements(spec: str) -> Column:
     return F.coalesce(list_at(parse(spec)), F.array())
 
 
-def _with_entries(sources: DataFrame) -> DataFrame:
-    return sources.withColumn("entries", object_at(parse("field_map")))
+def _with_maps(sources: DataFrame, specs: DataFrame) -> DataFrame:
+    """Each source with the ``entries`` of its field map, beside its target's parsed ``specs``.
+
+    Those are far larger than the registry's files suggest, so the hint keeps Spark from broadcasting them.
+    """
+    return lookup(sources, specs.hint("merge"), "target_id").withColumn("entries", object_at(parse("field_map")))
 
 
 def _with_loaded_fields(targets: DataFrame) -> DataFrame:

@@ -22,9 +22,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequenc
     return rows.groupBy(*groups).agg(winner, *aggregates).select("_winner.*", *totals)
 
 
-def key_or_delivery(key: str, delivery: str) -> list[Column]:
-    """Groups rows by ``key``, except that each delivery without one is a group of its own."""
-    return [F.expr(quoted(key)), F.expr(f"CASE WHEN {quoted(key)} IS NULL THEN {quoted(delivery)} END")]
+def keyless_delivery(key: str, delivery: str) -> Column:
+    """Grouping by this beside ``key`` makes each delivery without a key a group of its own."""
+    return F.expr(f"CASE WHEN {quoted(key)} IS NULL THEN {quoted(delivery)} END")
 
 
 def latest_deliveries(rows: DataFrame, key: str, time: str, delivery: str, period: Column | None = None) -> DataFrame:
@@ -34,5 +34,5 @@ def latest_deliveries(rows: DataFrame, key: str, time: str, delivery: str, perio
         delivery: the column that breaks ties in ``time``; rows that are equal in it are copies.
         period: if given, each key keeps one row per value of this expression, such as per day.
     """
-    groups = key_or_delivery(key, delivery)
+    groups = [key, keyless_delivery(key, delivery)]
     return latest_per_key(rows, groups if period is None else [*groups, period], [time, delivery])

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_before
 from starloom.functions.text import quoted
-from starloom.operators.dedup import key_or_delivery
+from starloom.operators.dedup import keyless_delivery
 from starloom.operators.joins import lookup, splittable
 from starloom.operators.merge import Merged, fields_of, holds, new, old, rewrite
 from starloom.operators.scd import DELIVERY, ControlColumns
 
 REPLACED_BY = "replaced_by"
 
-_MARKERS = ("_is_opening", "_opens_hashed", "_is_first", "_next_time")
+_MARKERS = ("_keyless", "_is_opening", "_opens_hashed", "_is_first", "_next_time")
 
 
 def hash_changes(deliveries: DataFrame, control: ControlColumns) -> DataFrame:
@@ -30,13 +30,14 @@ def hash_changes(deliveries: DataFrame, control: ControlColumns) -> DataFrame:
     ``deliveries`` has one row per key and load, each with a time; a load's date is that of its rows.
     The rows that remain are marked for ``Replay``:
 
+    * ``_keyless``: tells apart the rows without a key.
     * ``_is_opening``: this is the key's first row. ``_opens_hashed``: that row has a hash.
     * ``_is_first``: no earlier row of the key has a hash.
     * ``_next_time``: when the key's hash changes next.
     """
     change_hash, by_time = quoted(control.hash), _by_time(control)
     earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
-    marked = deliveries.withColumns(
+    marked = deliveries.withColumn("_keyless", keyless_delivery(control.key, DELIVERY)).withColumns(
         {
             "_earlier_hash": F.last(change_hash, ignorenulls=True).over(earlier),
             "_is_opening": F.row_number().over(by_time) == 1,
@@ -150,4 +151,4 @@ class Replay:
 
 
 def _by_time(control: ControlColumns) -> WindowSpec:
-    return Window.partitionBy(*key_or_delivery(control.key, DELIVERY)).orderBy(quoted(control.time))
+    return Window.partitionBy(quoted(control.key), "_keyless").orderBy(quoted(control.time))

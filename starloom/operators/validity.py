@@ -46,17 +46,17 @@ def attach_versions(
     with more than ``LISTED_VERSIONS`` versions are answered, just as exactly, by ``_version_per_day``.
     """
     version = F.struct("valid_from", identity, *versions.drop("valid_from", identity, key).columns).alias("_version")
-    keyed = versions.withColumnRenamed(key, "_key").where("_key IS NOT NULL")
-    dated, ids = keyed.where(IS_DATED).select("_key", version), keyed.select("_key", F.col(identity).alias("_id"))
+    keyed = versions.withColumns({"_key": F.col(key), "_id": F.col(identity)}).where("_key IS NOT NULL")
+    ids, dated = keyed.select("_key", "_id"), keyed.where(IS_DATED).select("_key", "_id", version)
 
-    crowded = dated.groupBy("_key").count().where(F.col("count") > LISTED_VERSIONS).select("_key")
+    crowded_keys = dated.groupBy("_key").count().where(F.col("count") > LISTED_VERSIONS)
+    crowded = materialize(lookup(ids, crowded_keys, "_key", "left_semi"))
     answers = None
     if not crowded.isEmpty():
-        crowded = materialize(crowded)
-        asked = facts.select(F.explode(F.array(*id_columns.values())).alias("_id"), F.col(day).alias("_day")).distinct()
-        asked = lookup(asked, lookup(ids, crowded, "_key", "left_semi"), "_id", "inner").select("_key", "_day")
-        answers = materialize(_version_per_day(asked.distinct(), lookup(dated, crowded, "_key", "left_semi")))
-        dated = lookup(dated, crowded, "_key", "left_anti")
+        mentions = facts.select(F.explode(F.array(*id_columns.values())).alias("_id"), F.col(day).alias("_day"))
+        asked = lookup(mentions, crowded, "_id", "inner").select("_key", "_day").distinct()
+        answers = materialize(_version_per_day(asked, lookup(dated, crowded, "_id", "left_semi")))
+        dated = lookup(dated, crowded, "_id", "left_anti")
 
     lists = lookup(ids, dated.groupBy("_key").agg(F.collect_list("_version").alias("_list")), "_key")
     listed = F.expr(f"array_max(filter(_list, v -> v.valid_from <= {day} AND (v.valid_to >= {day}) IS NOT FALSE))")

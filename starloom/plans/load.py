@@ -123,11 +123,6 @@ class Load:
     def log(self, status: str, message: str) -> None:
         RunLog(self.mart).add(self.run.time, status, message, self.statement)
 
-    @property
-    def _pending(self) -> str:
-        """The mark under which the history table notes the batch that it has archived last."""
-        return f"batch for {self.target.name.lower()}"
-
     def _progress(self, table: Table) -> Mapping[str, Any]:
         return table.marks.get(self.name, {})
 
@@ -164,13 +159,17 @@ class Load:
             raise SpecError(f"{self.target.name} is of type {self.target.scd_type} but names no history table")
         return self.mart.table_or_new(self.target.history_table, Layout(table.layout.schema))
 
+    def _archive_mark(self, table: Table) -> str:
+        """Under this name the history table notes its last batch. A target that starts over gets a new one."""
+        return f"batch for {self.target.name.lower()} {table.state.created}"
+
     def _archive(self, table: Table, batch: Batch) -> None:
         replaced = ChangeMerge(self._part(table).rows, batch.rows, self.target.control).replaced()
-        self._history(table).append(replaced, None if batch.is_empty else {self._pending: batch.marks})
+        self._history(table).append(replaced, None if batch.is_empty else {self._archive_mark(table): batch.marks})
 
     def _unfinished_batch(self, table: Table) -> Batch | None:
         """The batch, if any, whose replaced rows are archived although the target has not taken it."""
-        marks = self._history(table).marks.get(self._pending) if self.target.archives else None
+        marks = self._history(table).marks.get(self._archive_mark(table)) if self.target.archives else None
         if not marks or marks[_ARCHIVED_BATCH] == table.marks.get(_ARCHIVED_BATCH):
             return None
         return Batch(self.mart.spark.read.parquet(marks[_ARCHIVED_BATCH]), marks)

@@ -43,7 +43,7 @@ def store(table: Table, part: Part, merged: Merged, run: Run, marks: Marks | Non
     notes = [name for name in (ACTION, DELIVERY, OLD_HASH) if name in rows.columns]
     metrics = {name: F.expr(f"count_if({ACTION} = '{action}')") for name, action in _ACTIONS.items()}
     rows, counts = observed(rows, **metrics)
-    written = table.replace(rows, marks, keeping=part.rest, notes=notes)
+    written = table.overwrite(rows, marks, keeping=part.rest, notes=notes)
     return Written(written.where(f"{ACTION} IS NOT NULL"), counts.get)
 
 

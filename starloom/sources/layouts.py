@@ -25,7 +25,7 @@ class Layout:
     """The shape of a table.
 
     Attributes:
-        schema: its columns.
+        schema: its columns. Parquet stores them all as nullable.
         identity: the column in which inserted rows get a new id.
         defaults: SQL for columns that an insert leaves out; ``:run_time`` is the time of the run.
         closed_by: the column that is filled once a row is closed. Closed rows are stored apart.
@@ -36,10 +36,14 @@ class Layout:
     defaults: Mapping[str, str] = field(default_factory=dict)
     closed_by: str | None = None
 
+    def __post_init__(self) -> None:
+        if unknown := {self.identity, self.closed_by, *self.defaults} - {None, *self.schema.names}:
+            raise ValueError(f"the schema has no column {', '.join(sorted(unknown))}")
+
     @classmethod
     def of(cls, rows: DataFrame) -> Layout:
         """The layout of a plain table that holds such rows."""
-        return cls(rows.schema.toNullable())
+        return cls(rows.schema)
 
     def with_columns(self, **types: T.DataType) -> Layout:
         """This layout with those of the given columns that it lacks added at the end."""

@@ -1,7 +1,7 @@
 """Intermediate results, kept as Parquet in the folder that the cluster shares.
 
-Unlike a cached result, a stored one has no lineage, outlives lost executors, and tells Spark its
-true size, so that Spark broadcasts it only if it really is small.
+Unlike a cached result, a stored one has no lineage, outlives lost executors, and has a measured
+size, so that Spark broadcasts it only if it really is small.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back. They stay, so a job's lazy result may build on them."""
     spark = rows.sparkSession
     folder = folder or new_folder(shared_folder(spark), "starloom-result")
-    rows.write.parquet(folder)
+    # With dictionaries, long repeated texts would take a hundredth of their size and be broadcast by mistake.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

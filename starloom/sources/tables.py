@@ -64,11 +64,18 @@ NO_FOLDERS = Folders()
 
 @dataclass(frozen=True)
 class State:
-    """What a table's document says. Number 0 is the state before the mart first writes to the table."""
+    """What a table's document says.
+
+    Attributes:
+        number: counts the documents; 0 is the state before the mart first writes to the table.
+        created: the number at which the table last started over.
+        last_id: the greatest id that it has held, once that is known.
+    """
 
     layout: Layout
     folders: Folders = NO_FOLDERS
     number: int = 0
+    created: int = 0
     last_id: int | None = None
     marks: Marks = field(default_factory=dict)
 
@@ -141,7 +148,7 @@ class Table:
     def part(self, keys: DataFrame | None = None, open_only: bool = False) -> Part:
         """The cheapest part to rewrite that holds all rows, or all open rows, of the given keys.
 
-        It may hold other rows as well, which the writer must hand back to ``replace`` unchanged.
+        It may hold other rows as well, which the writer must hand back to ``overwrite`` unchanged.
         """
         searched = replace(self.folders, closed=()) if open_only else self.folders
         untouched = Folders(closed=self.folders.closed) if open_only else NO_FOLDERS
@@ -153,14 +160,14 @@ class Table:
         moving = self._join_keys(self._unmoved(base, searched.moved_keys), moved_keys, "left_semi")
         return Part(moving.union(self._scan(recent)), replace(untouched, base=base, moved_keys=moved_keys))
 
-    def replace(
+    def overwrite(
         self, rows: DataFrame, marks: Marks | None = None, keeping: Folders = NO_FOLDERS, notes: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows``, along with the folders in ``keeping``, the table's content. Returns ``rows`` as stored.
 
         The columns ``notes`` go into the files too, for an audit of this write, but not into the table.
         """
-        schema = StructType([*self.layout.schema, *(rows.schema[name] for name in notes)])
+        schema = StructType([*self.layout.schema, *(rows.schema[name] for name in notes)]).toNullable()
         rows = rows.select(*map(quoted, schema.names)).to(schema)
         last_id = self.state.last_id
         tracks_ids = self.layout.identity and last_id is not None
@@ -174,25 +181,25 @@ class Table:
         """Add ``rows`` to the table."""
         folders = self.folders
         if len(folders.active) < SCATTERED_FOLDERS or self._is_large([*folders.base, *folders.closed, *folders.active]):
-            self.replace(rows, marks, keeping=folders)
+            self.overwrite(rows, marks, keeping=folders)
         else:
-            self.replace(self.read().union(rows.select(*map(quoted, self.layout.schema.names))), marks)
+            self.overwrite(self.read().union(rows.select(*map(quoted, self.layout.schema.names))), marks)
 
     def adopt(self, folder: str, keeping: Folders = NO_FOLDERS) -> None:
-        """Like ``replace``, for rows that lie in ``folder`` already. A missing folder holds no rows."""
+        """Like ``overwrite``, for rows that lie in ``folder`` already. A missing folder holds no rows."""
         self._publish(folders=keeping.plus(self._existing(folder)))
 
     def compact(self) -> None:
         """Rewrite the table into one folder."""
-        self.replace(self.read())
+        self.overwrite(self.read())
 
     def recreate(self, layout: Layout, rows: DataFrame | None = None) -> None:
         """Start over with a new layout: none of the earlier rows, ids or marks remain."""
-        self.state = State(layout, number=self.state.number, last_id=0)
+        self.state = State(layout, number=self.state.number, created=self.state.number + 1, last_id=0)
         if rows is None:
             self._publish()
         else:
-            self.replace(rows)
+            self.overwrite(rows)
 
     def set_marks(self, marks: Marks) -> None:
         self._publish(marks)

@@ -80,7 +80,7 @@ class Router(MartSink):
             leaving = resolved.where(F.col("route") != PARKED)
             if not leaving.isEmpty():
                 self._append(_unseen(leaving, self.read(*others)), others)
-                waiting.replace(resolved.where(F.col("route") == PARKED))
+                waiting.overwrite(resolved.where(F.col("route") == PARKED))
 
     def _append(self, resolved: DataFrame, routes: Sequence[str]) -> None:
         destination = F.coalesce(*(F.when(F.col("route") == route, self._names[route]) for route in routes))
@@ -113,7 +113,7 @@ class Tally(MartSink):
             arrived = arrived.withColumn("seen", F.lit(False))
         # The ledger is written last: until the counts have taken these rows, they must count as unseen.
         if not self.has_taken(counts, batch_id):
-            counts.replace(self._added(counts.read(), arrived), self.mark(batch_id))
+            counts.overwrite(self._added(counts.read(), arrived), self.mark(batch_id))
         self.append_once(ledger, arrived.where("NOT seen"), batch_id)
 
     def _added(self, counts: DataFrame, arrived: DataFrame) -> DataFrame:

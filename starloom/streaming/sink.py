@@ -56,8 +56,8 @@ class MartSink(ABC):
 def replace_keys(table: Table, keys: DataFrame | None, rows: DataFrame, marks: Marks) -> None:
     """Put ``rows`` in the place of the table's rows with the given keys, or of all its rows."""
     if keys is None:
-        table.replace(rows, marks)
+        table.overwrite(rows, marks)
     else:
         part = table.part(keys)
         others = lookup(part.rows, keys, keys.columns, "left_anti")
-        table.replace(others.unionByName(rows), marks, keeping=part.rest)
+        table.overwrite(others.unionByName(rows), marks, keeping=part.rest)

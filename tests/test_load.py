@@ -91,6 +91,13 @@ def test_next_run_first_finishes_a_load_that_stopped_after_archiving(mart, data_
     assert (hashes(mart), hashes(mart, "hist_person")) == (["keyless", "keyless", "newer"], ["new", "old"])
 
 
+def test_target_that_starts_over_ignores_the_batches_archived_before(mart):
+    Load(mart, ARCHIVING, PERSON_FEED, Run()).apply()
+    mart.create("dim_person", LAYOUTS["dim_person"])
+    Load(mart, ARCHIVING, PERSON_FEED, Run()).apply()
+    assert (hashes(mart), hashes(mart, "hist_person")) == (["keyless", "new"], ["old"])
+
+
 def test_high_water_mark_moves_only_with_the_target(mart, data_dir):
     def load():
         return Load(mart, replace(PERSON, incremental=True), PERSON_FEED, Run())

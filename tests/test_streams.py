@@ -75,7 +75,7 @@ def test_late_row_is_archived_in_its_own_slot(spark, mart, data_dir, mart_dir):
 def test_stream_refuses_a_target_that_someone_else_has_changed(spark, mart, data_dir, mart_dir):
     deliver(data_dir, 1, "a")
     stream_person_versions(spark, data_dir, mart_dir)
-    mart.table("dim_person").replace(mart.read("dim_person").limit(0))
+    mart.table("dim_person").overwrite(mart.read("dim_person").limit(0))
     deliver(data_dir, 5, "b")
     with pytest.raises(StreamingQueryException, match="changed outside its stream"):
         stream_person_versions(spark, data_dir, mart_dir)

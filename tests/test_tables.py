@@ -27,10 +27,15 @@ def rows_with(spark, *ids):
     return listed.selectExpr("id", "if(id % 2 = 0, DATE '2022-01-01', NULL) AS valid_to")
 
 
+def test_layout_may_name_only_its_own_columns():
+    with pytest.raises(ValueError, match="no column created, until"):
+        Layout(columns(id=ID), "id", {"created": ":run_time"}, "until")
+
+
 def test_stop_leaves_rows_and_marks_as_they_were(spark, mart):
     table = mart.create("things", LAYOUT, rows_with(spark, 1, 2))
     with killed_before_writing("things"):
-        table.replace(rows_with(spark, 3), {"done": True})
+        table.overwrite(rows_with(spark, 3), {"done": True})
     assert column(mart.read("things"), "id") == [1, 2]
     assert mart.table("things").marks == {}
 
@@ -38,7 +43,7 @@ def test_stop_leaves_rows_and_marks_as_they_were(spark, mart):
 def test_reader_is_not_disturbed_by_a_later_write(spark, mart):
     table = mart.create("things", LAYOUT, rows_with(spark, 1, 2))
     earlier = table.read()
-    table.replace(earlier.where("id = 1"))
+    table.overwrite(earlier.where("id = 1"))
     assert (column(earlier, "id"), column(mart.read("things"), "id")) == ([1, 2], [1])
 
 
@@ -52,7 +57,7 @@ def test_second_of_two_writers_fails_instead_of_undoing_the_first(spark, mart):
 
 
 def test_ids_of_removed_rows_stay_used(spark, mart):
-    mart.create("things", LAYOUT, rows_with(spark, 1, 9)).replace(rows_with(spark, 1))
+    mart.create("things", LAYOUT, rows_with(spark, 1, 9)).overwrite(rows_with(spark, 1))
     assert mart.table("things").last_id() == 9
 
 
@@ -60,7 +65,7 @@ def test_open_part_leaves_out_the_closed_rows(spark, mart):
     table = mart.create("things", LAYOUT, rows_with(spark, 1, 2, 3))
     part = table.part(open_only=True)
     assert column(part.rows, "id") == [1, 3]
-    table.replace(rows_with(spark, 5), keeping=part.rest)
+    table.overwrite(rows_with(spark, 5), keeping=part.rest)
     assert column(table.read(), "id") == [2, 5]
 
 
@@ -90,7 +95,7 @@ def test_small_table_is_gathered_when_appends_have_scattered_it(spark, mart, mon
 
 def test_each_qualified_name_starts_as_the_delivered_table_and_goes_its_own_way(spark, mart, data_dir):
     write_tables(data_dir, hist_person=[{"person_id": 1}, {"person_id": 2}])
-    mart.table("audit.hist_person").replace(mart.read("audit.hist_person").where("person_id = 1"))
+    mart.table("audit.hist_person").overwrite(mart.read("audit.hist_person").where("person_id = 1"))
     assert column(mart.read("Audit.HIST_PERSON"), "person_id") == [1]
     assert column(mart.read("legal.hist_person"), "person_id") == [1, 2]
     assert column(Mart(spark, data_dir).read("audit.hist_person"), "person_id") == [1, 2]
