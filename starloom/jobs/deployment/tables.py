@@ -34,7 +34,11 @@ def refresh_snapshot(mart: Mart, name: str) -> DataFrame:
 
 
 def setup_mart(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Deploy an empty mart, and count the rows of each of its tables as stored."""
+    """Deploy an empty mart: registry, run log, both targets and the three static dimensions.
+
+    The targets get their identity columns and defaults here. Tables of these names are replaced, so this
+    also resets a mart. Returns each table's ``row_count`` as stored.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     create_tables(mart)
     counts = [
@@ -47,7 +51,11 @@ def setup_mart(spark: SparkSession, data_dir: str, mart_dir: str | None = None)
 def build_dim_date(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, start: date = FIRST_DAY, days: int = CALENDAR_DAYS
 ) -> DataFrame:
-    """Store the date dimension, and return it with the number of facts that fall on each day."""
+    """Store the date dimension for ``days`` days from ``start``, in place of an earlier one.
+
+    Returns it with ``fact_rows``, the number of facts whose business date is that day, which shows up days
+    without data.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     dates = mart.save("dim_date", calendar(spark, start, days))
     facts = mart.read("fact_contact").where(f"business_run_date BETWEEN DATE '{start}' AND DATE '{start}' + {days - 1}")
@@ -58,10 +66,16 @@ def build_dim_date(
 
 
 def refresh_dim_platform(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Replace the platform dimension with a full snapshot of the platform list."""
+    """Replace the platform dimension with a full snapshot of the platform list, and return it.
+
+    The list has no key to merge on, so every row is copied as it is, repeats and nulls included.
+    """
     return refresh_snapshot(Mart(spark, data_dir, mart_dir), "dim_platform")
 
 
 def refresh_dim_organization(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Replace the organization dimension with a full snapshot of the organization list."""
+    """Replace the organization dimension with a full snapshot of the organization list, and return it.
+
+    The list has no key to merge on, so every row is copied as it is, repeats and nulls included.
+    """
     return refresh_snapshot(Mart(spark, data_dir, mart_dir), "dim_organization")

@@ -27,13 +27,21 @@ CRM_PERSON = replace(
 
 
 def map_crm_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every CRM row as a load would see it: under the person dimension's names and types."""
+    """Show every CRM row as a load would see it: under the person dimension's names and types.
+
+    Use it to try out a change to the field map. Names are trimmed, keys are folded to lower case, and a
+    rating that is not a plain number gives a null score instead of an error.
+    """
     mapped = map_source(read_table(spark, data_dir, CRM_FEED.name), CRM_FEED, CRM_PERSON, LAYOUTS[PERSON.name].schema)
     return mapped.selectExpr(f"{DELIVERY} AS feed_id", "full_name", *MAPPED, "updated_at")
 
 
 def extract_crm_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read typed attributes from each CRM row's JSON. Broken documents and wrong types give nulls."""
+    """Read typed attributes from the JSON column of each distinct CRM row.
+
+    ``json_state`` says whether the document is an ``object``, ``missing`` or ``invalid``. An attribute that
+    is absent or of another type gives null in its own column only, so no document stops the job.
+    """
     allow_repeated_names(spark)
     documents = read_table(spark, data_dir, CRM_FEED.name).select("feed_id", "extra_json").distinct()
     state = F.when(F.isnull("extra_json"), "missing").when(F.isnull(object_at("extra")), "invalid").otherwise("object")
@@ -51,7 +59,8 @@ def extract_crm_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_linked_members(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Join each CRM row to the open persons whose key is in its list of links.
 
-    The lists are exploded so that the join is on equal keys rather than a test of every pair.
+    Returns one row per CRM row and person, with the ``first_position`` of the key in the list. The lists
+    are exploded so that the join is on equal keys rather than a test of every pair.
     """
     mart = Mart(spark, data_dir, mart_dir)
     elements = mart.read(CRM_FEED.name).selectExpr("feed_id", "posexplode(linked_refs) AS (position, link)")

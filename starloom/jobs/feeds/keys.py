@@ -72,7 +72,11 @@ def build_person_xref(spark: SparkSession, data_dir: str, mart_dir: str | None =
 
 
 def person_rows_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack each delivered person into one JSON object without its null fields, losing nothing else."""
+    """Pack each distinct delivered person into one JSON object, for systems that keep history as documents.
+
+    Null fields are left out, and ``attribute_names`` lists the others. Reading the object back gives the
+    row's exact values.
+    """
     rows = read_table(spark, data_dir, PERSON_FEED.name).distinct()
     fields = rows.drop("feed_id").columns
     present = F.array_compact(F.array(*(F.expr(f"nvl2({name}, '{name}', NULL)") for name in sorted(fields))))

@@ -46,7 +46,11 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Estimate score quantiles per platform in the feed and in the open facts, to catch a shifted source."""
+    """Estimate score quantiles per platform in the feed and in the open facts.
+
+    If the two ``side`` rows of a platform lie far apart, its source has shifted and should be looked at
+    before loading. Scores that are null or not finite are left out.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     columns = ("platform_id", "relationship_score AS score")
     delivered = mart.read(CONTACT_FEED.name).selectExpr("'feed' AS side", *columns)
@@ -61,7 +65,11 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, mart_dir: str | N
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys and persons that hold an outsized share of the contact feed, in one pass."""
+    """Find the keys and persons that hold an outsized share of the contact feed, in one pass.
+
+    These are the values that skew merges and joins. Every value with 0.5% of the rows is returned, with its
+    estimated count, and none with less than 0.25%.
+    """
     examined = ["data_key", "person_id", "contact_id"]
     lots = _in_lots(read_table(spark, data_dir, CONTACT_FEED.name)).agg(
         F.count("*").alias("rows"),
@@ -78,7 +86,10 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_merge_size(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Estimate, for both targets, how many delivered keys match an open row and how many are new."""
+    """Estimate, for both targets, how many delivered keys match an open row and how many are new.
+
+    This sizes a load without the join that a preview needs. The row counts are exact.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     return _merge_size(mart, PERSON.name, PERSON_FEED.name).union(_merge_size(mart, CONTACT.name, CONTACT_FEED.name))
 

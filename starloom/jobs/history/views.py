@@ -12,7 +12,11 @@ from starloom.sources.mart import Mart
 
 
 def audit_version_chains(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Find the keys, in both targets, whose versions overlap, leave gaps, are misdated or are open twice."""
+    """Find the keys, in both targets, whose versions overlap, leave gaps, are misdated or are open twice.
+
+    Such keys make reports on past days ambiguous. Returns one row per table and faulty key, with a count
+    for each kind of fault.
+    """
     mart = Mart(spark, data_dir, mart_dir)
 
     def audit(name: str) -> DataFrame:
@@ -23,7 +27,10 @@ def audit_version_chains(spark: SparkSession, data_dir: str, mart_dir: str | Non
 
 
 def flatten_person_history(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """List each entry of the embedded history lists, marking where the title changed. Needs no shuffle."""
+    """List each entry of the history lists that types 3 and 6 embed, in list order.
+
+    ``title_changed`` marks the entries whose title differs from the one before. Needs no shuffle.
+    """
     entries = """transform(history, (entry, place) -> struct(
         place AS entry_no, size(history) AS entries,
         entry.data_hash, entry.title, entry.organization_id, entry.load_time,
@@ -55,7 +62,11 @@ def person_title_trail(spark: SparkSession, data_dir: str, mart_dir: str | None
 
 
 def archive_timeline(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Number each dimension row's archived and present states in time, counting repeated archiving once."""
+    """Put each dimension row's archived states and its present one in order of time.
+
+    This is how the history of types 4 and 5 is read. Returns one row per distinct state, with the time at
+    which the next one replaced it; ``archived_copies`` above 1 shows that it was archived more than once.
+    """
     mart, state = Mart(spark, data_dir, mart_dir), ("person_id", "load_time", "data_hash", "title")
     rows = mart.read(PERSON.name).selectExpr(*state, "true AS is_current")
     rows = rows.union(mart.read(PERSON.history_table).selectExpr(*state, "false")).where("load_time IS NOT NULL")

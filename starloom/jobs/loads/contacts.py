@@ -25,14 +25,21 @@ NATURAL_KEY = ["person_id", "contact_id", "platform_id"]
 def load_contact_type1(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Overwrite changed open contacts and insert unknown ones, keeping no history. Returns the fact."""
+    """Load the contact fact as type 1, keeping no history. Returns the whole fact.
+
+    Open rows whose hash has changed are overwritten, and keys without an open row are inserted.
+    """
     return _load(Mart(spark, data_dir, mart_dir), run_time, scd_type=1)
 
 
 def load_contact_type2(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Close changed versions and open new ones; young versions are overwritten. Returns the fact."""
+    """Load the contact fact as type 2, keeping a row per version. Returns the whole fact.
+
+    A changed row is closed on the day before its successor was delivered. If it would then have lasted less
+    than two days, it is overwritten instead.
+    """
     return _load(Mart(spark, data_dir, mart_dir), run_time, scd_type=2)
 
 
@@ -74,7 +81,11 @@ def load_contact_increment(
 def upsert_contacts_unconditional(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Upsert by both persons and the platform, for a source whose keys and hashes can't be trusted."""
+    """Upsert the contact fact by both persons and the platform. Returns the whole fact.
+
+    This is for a source whose keys and hashes can't be trusted: every open match takes the latest delivery,
+    nulls included. Deliveries that lack one of the three ids are left out.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     facts = mart.table(CONTACT.name)
     rows = map_source(mart.read(CONTACT_FEED.name), CONTACT_FEED, CONTACT, facts.layout.schema)
@@ -85,7 +96,10 @@ def upsert_contacts_unconditional(
 
 
 def load_daily_contact_summary(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Upsert each person's contact activity per business day into an aggregate fact, and return it."""
+    """Upsert each person's contact activity per business day into ``fact_daily_contact``, and return it.
+
+    The groups and aggregates are those of the spec ``DAILY_CONTACTS``. A re-sent row counts once.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     deliveries = mart.read(CONTACT_FEED.name).drop("data_key", "data_hash", "platform_id").distinct()
     return load_summary(mart, DAILY_CONTACTS, deliveries, Run())

@@ -47,7 +47,11 @@ def load_person_two_sources(
 def load_person_with_deletes(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Apply each member's latest insert, update or delete. A delete closes the open rows; none is removed."""
+    """Apply each CRM member's latest insert, update or delete to the person dimension, and return it.
+
+    A delete closes the member's open rows on the day before; no row is removed. Inserts and updates act
+    alike, as a type 1 load of the title. Rows without a key, a time or a known action are left out.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     fields = (*TITLES.data_fields, Field("is_deleted"))
     target = replace(TITLES, data_fields=fields, control=replace(CONTROL, deleted="is_deleted"))

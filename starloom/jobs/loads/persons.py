@@ -31,28 +31,43 @@ PERSONS_IN_SERVICE = SourceSpec(
 def load_person_type1(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Overwrite changed open persons and insert unknown ones, keeping no history. Returns the dimension."""
+    """Load the person dimension as type 1, keeping no history. Returns the whole dimension.
+
+    Open rows whose hash has changed are overwritten, and keys without an open row are inserted.
+    """
     return _load(Mart(spark, data_dir, mart_dir), run_time, scd_type=1).drop("history")
 
 
 def load_person_type2(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Close changed versions and open new ones; young versions are overwritten. Returns the dimension."""
+    """Load the person dimension as type 2, keeping a row per version. Returns the whole dimension.
+
+    A changed row is closed on the day before its successor was delivered, and the successor begins on the
+    day of the run. If the row would then have lasted less than two days, it is overwritten instead.
+    """
     return _load(Mart(spark, data_dir, mart_dir), run_time, scd_type=2).drop("history")
 
 
 def load_person_type3(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Overwrite changed rows and add the source row to their history lists. Returns the dimension."""
+    """Load the person dimension as type 3, keeping history within the row.
+
+    Changed rows, open or closed, are overwritten and add the source row to their list. Returns the whole
+    dimension, with each list reduced to its hashes.
+    """
     return _with_history_hashes(_load(Mart(spark, data_dir, mart_dir), run_time, scd_type=3))
 
 
 def load_person_type4(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Archive changed, aged persons before overwriting them. Returns the dimension and its archive."""
+    """Load the person dimension as type 4, keeping history in ``hist_person``.
+
+    Changed rows that are old enough are archived before they are overwritten. Returns the rows of both
+    tables; ``stored_in`` says which.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     _load(mart, run_time, scd_type=4)
     current, archived = (
@@ -76,7 +91,11 @@ def load_person_type6(
 def load_person_type6_versioned(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Load as type 2, with each version carrying on its predecessor's history list. Returns the dimension."""
+    """Load the person dimension with both versions and embedded history.
+
+    Rows are closed as in type 2, and each new version carries on its predecessor's list, so the open row
+    alone tells a person's whole story. Returns the dimension, with each list reduced to its hashes.
+    """
     return _with_history_hashes(_load(Mart(spark, data_dir, mart_dir), run_time, scd_type=6, keeps_versions=True))
 
 
@@ -104,7 +123,11 @@ def resume_archive_load(
 def load_person_query_source(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Load as type 1 from a query that keeps to platforms in service. Returns the rows written."""
+    """Load the person dimension as type 1 from a source that is a query instead of a table.
+
+    The query, which the source's spec holds, keeps to the platforms in service. Returns the rows written,
+    with the id and hash that an overwritten row had.
+    """
     written = Load(Mart(spark, data_dir, mart_dir), PERSON, PERSONS_IN_SERVICE, Run(run_time)).apply_and_log()
     return written.changes.selectExpr(
         f"{ACTION} AS change_kind",

@@ -22,7 +22,11 @@ ACCEPTED, QUARANTINED = "accepted_contacts", "quarantined_contacts"
 
 
 def check_mart_constraints(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """List every row that breaks a key, not-null or foreign-key rule of the mart."""
+    """List every row of the mart that breaks a key, not-null or foreign-key rule.
+
+    The tables enforce none of these, so this belongs after the loads. Returns one row per table, ``rule``
+    and ``row_id``; a sound mart gives none.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     persons, platforms, organizations = map(mart.read, (PERSON.name, "ref_platform", "ref_organization"))
     known_platform = ForeignKey("platform_id", platforms.select("platform_id"))
@@ -53,7 +57,11 @@ def check_mart_constraints(spark: SparkSession, data_dir: str, mart_dir: str | N
 
 
 def check_registry_constraints(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """List every row that breaks a key, not-null or foreign-key rule of the registry or the run log."""
+    """List every row of the registry or the run log that breaks a key, not-null or foreign-key rule.
+
+    Returns one row per table, ``rule`` and ``row_id``. For faults in the specs themselves, see
+    ``validate_registry``.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     targets, sources, log = map(mart.read, ("ctrl_target", "ctrl_source", "ctrl_log"))
     violations = [

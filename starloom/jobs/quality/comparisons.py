@@ -27,7 +27,9 @@ def preview_contact_actions(spark: SparkSession, data_dir: str, mart_dir: str |
 def reconcile_person_feed(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Compare each person's latest delivery with their current row, column by column.
 
-    ``hidden_drift`` marks differences under an equal hash, which no load would ever pick up.
+    Returns each key's ``status`` and the columns that are ``differing``. The next load would settle
+    ``not_loaded`` and ``pending``, and would put older data in place for ``stale_source``. No load ever
+    picks up ``unhashed`` or ``hidden_drift``, a difference under an equal hash.
     """
     sides = _side_by_side(Mart(spark, data_dir, mart_dir), PERSON_FEED.name, PERSON.name, "load_time", *RECONCILED)
     names = [F.expr(f"if(source.{name} <=> stored.{name}, NULL, '{name}')") for name in RECONCILED]
@@ -44,7 +46,10 @@ def reconcile_person_feed(spark: SparkSession, data_dir: str, mart_dir: str | No
 
 
 def derive_contact_digest(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Take the contact feed as a full snapshot, and list the inserts, updates and deletes that it implies."""
+    """Take the contact feed as a full snapshot, and list the inserts, updates and deletes that it implies.
+
+    A load alone never notices that a key has left its source. Keys that need no action give no row.
+    """
     digest = """CASE WHEN stored IS NULL THEN 'INSERT'
                      WHEN source IS NULL THEN 'DELETE'
                      WHEN source.data_hash != stored.data_hash THEN 'UPDATE' END AS digest"""

@@ -33,7 +33,11 @@ _CONTROL_ROLES = {
 
 
 def resolve_field_plan(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """List, per source and loaded field, the expressions that its load would use in both stages."""
+    """List, per source and loaded field, the expressions that its load would use.
+
+    ``source_expr`` reads a data field from the source, and ``target_expr`` makes the stored value from the
+    mapped fields. This answers where a column comes from without reading any JSON.
+    """
     targets, sources = _registry(spark, data_dir, mart_dir)
     loads = _with_maps(sources, _with_loaded_fields(targets).select("target_id", "fields"))
     fields = loads.selectExpr("*", "inline_outer(fields)").where("field_no IS NOT NULL")
@@ -51,7 +55,11 @@ def resolve_field_plan(spark: SparkSession, data_dir: str, mart_dir: str | None
 
 
 def target_field_lists(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Summarise each target: its control columns, and its loaded, key and hash fields in list order."""
+    """Summarise each registered target's JSON specs in one readable row.
+
+    Returns its control columns, with the usual names where it gives none, and its loaded, key and hash
+    fields in list order.
+    """
     targets, _ = _registry(spark, data_dir, mart_dir)
     control = [_control_column(role).alias(name) for name, role in _CONTROL_ROLES.items()]
     return (
@@ -69,7 +77,11 @@ def target_field_lists(spark: SparkSession, data_dir: str, mart_dir: str | None
 
 
 def validate_registry(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Find the entries whose loads would fail, never run, or silently ignore part of their field map."""
+    """Find the registry entries whose loads would fail, never run, or silently ignore part of their field map.
+
+    Returns one row per entry and ``problem``. The least obvious is ``lost_rename``: a map entry without an
+    expression has no effect, so a plain rename needs the expression ``?``.
+    """
     targets, sources = _registry(spark, data_dir, mart_dir)
     names = F.array_compact(F.transform(_elements("data_field"), lambda element: text_at(element, _NAME)))
     targets = targets.withColumn("names", names)
@@ -115,7 +127,12 @@ def compare_priority_orders(spark: SparkSession, data_dir: str, mart_dir: str |
 
 
 def load_lineage(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Trace every table that feeds each target, through any number of loads, and mark the cycles."""
+    """Trace every table that feeds each target, through any number of loads.
+
+    This shows what a late or broken table affects. Returns each target and ``upstream`` table with the
+    fewest ``hops`` between them, whether the upstream is loaded by nothing, and whether the two feed each
+    other.
+    """
     targets, sources = _registry(spark, data_dir, mart_dir)
     loads = lookup(sources, targets, "target_id", "inner").selectExpr("source_data AS src", "target_data AS dst")
     paths = shortest_paths(loads)

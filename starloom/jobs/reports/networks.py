@@ -13,7 +13,11 @@ from starloom.sources.mart import Mart
 
 
 def resolve_person_identities(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Group the keys that the CRM links to one human, and name each group after its least key."""
+    """Group the keys that the CRM links, through chains of any length, to one human.
+
+    Returns each key with its group's least key as ``master_key``, the group's size, and the least id among
+    the group's open persons.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     members = mart.read(CRM_FEED.name).withColumn("src", clean_code("member_ref")).where("src IS NOT NULL")
     # A member without usable links is linked to itself, so that it still gets a group.
@@ -34,7 +38,11 @@ def resolve_person_identities(spark: SparkSession, data_dir: str, mart_dir: str
 def contact_influence(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, iterations: int = 10
 ) -> DataFrame:
-    """Rank persons by the contact that flows to them through the open facts, weighted by score."""
+    """Rank persons by the contact that flows to them through the open facts.
+
+    ``influence`` is PageRank over links weighted by each pair's best score, and adds up to 1. ``incoming``
+    counts the persons who link to one.
+    """
     facts = Mart(spark, data_dir, mart_dir).read(CONTACT.name).where("valid_to IS NULL AND person_id != contact_id")
     rated = facts.where("relationship_score > 0 AND relationship_score <= 1")
     links = rated.groupBy("person_id", "contact_id").max("relationship_score").toDF("src", "dst", "weight")

@@ -12,7 +12,11 @@ from starloom.sources.mart import Mart
 
 
 def current_persons(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """List each person's newest open row, if it is viewable, with platform and organization names."""
+    """List each person's newest open row, if it is viewable, with platform and organization names.
+
+    This is the dimension as applications should show it. ``open_rows`` above 1 marks a key in need of
+    repair.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     shown = ("data_key", "person_id", "full_name", "title", "score", "valid_from")
     open_rows = mart.read(PERSON.name).where("valid_to IS NULL AND data_key IS NOT NULL")

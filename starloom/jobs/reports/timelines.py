@@ -18,7 +18,11 @@ FIRST_QUARTER_END, SECOND_QUARTER_END = date(2022, 3, 31), date(2022, 6, 30)
 def persons_as_of(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, day: date = FIRST_QUARTER_END
 ) -> DataFrame:
-    """List each person's version on a past day, and how many versions claimed that day."""
+    """Read the person dimension as it stood on a past day.
+
+    Returns one row per key that had a version then; ``candidates`` counts the versions that claimed the
+    day.
+    """
     persons = Mart(spark, data_dir, mart_dir).read(PERSON.name)
     shown = ("data_key", "person_id", "full_name", "title", "platform_id", "organization_id", "valid_from", "valid_to")
     return as_of(persons.select(*shown), "data_key", "person_id", day)
@@ -31,7 +35,10 @@ def person_changes_between_dates(
     old_day: date = FIRST_QUARTER_END,
     new_day: date = SECOND_QUARTER_END,
 ) -> DataFrame:
-    """List who joined, left, moved to another organization or changed title between two days."""
+    """List who joined, left, moved to another organization or changed title between two days.
+
+    Returns one row per such key, with the first ``change_kind`` that applies and its old and new state.
+    """
     persons = Mart(spark, data_dir, mart_dir).read(PERSON.name)
     compared, rank = ("person_id", "title", "organization_id"), F.struct("valid_from", "person_id")
     sides = {"old": valid_on(old_day), "new": valid_on(new_day)}
@@ -49,7 +56,11 @@ def person_changes_between_dates(
 
 
 def contacts_point_in_time(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Attach to every fact the versions of both its persons that were valid on its business date."""
+    """Attach to every fact the versions of both its persons that were valid on its business date.
+
+    A fact may name any version of a person, so a plain join would show titles and employers of another
+    time. The columns are null where no version was valid.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     wanted = ("data_key", "person_id", "valid_from", "valid_to", "title", "organization_id")
     versions, roles = mart.read(PERSON.name).select(*wanted), {"person": "person_id", "contact": "contact_id"}
@@ -69,7 +80,10 @@ def contacts_point_in_time(spark: SparkSession, data_dir: str, mart_dir: str | N
 def daily_headcount(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
-    """Count, for each day and platform, the valid versions, their persons, and the viewable ones."""
+    """Take a snapshot of the person dimension for each day from ``first`` to ``last``, per platform.
+
+    Counts the valid ``versions``, their distinct ``persons``, and those of them who are viewable.
+    """
     persons = Mart(spark, data_dir, mart_dir).read(PERSON.name).dropna(subset=["data_key", "platform_id"])
     counted = {"persons": F.lit(True), "viewable_persons": F.col("viewable")}
     return daily_counts(persons, "data_key", "platform_id", first, last, counted)

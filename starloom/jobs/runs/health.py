@@ -15,7 +15,10 @@ _WRITTEN_TABLE = r"(?i)(?<![^ \t\r\n])into[ \t\r\n]+([^ \t\r\n]*)"
 
 
 def load_log_daily_health(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Count steps and failures per written table and day, and show the day's last error message."""
+    """Summarise the run log per written table and day.
+
+    Counts the steps and failures, and shows the day's ``last_error``. ``silent_failures`` left no message.
+    """
     events = _events(Mart(spark, data_dir, mart_dir)).withColumn("explained", F.expr("(event_message != '') IS TRUE"))
     return events.groupBy("target_table", F.to_date("event_time").alias("log_date")).agg(
         F.expr("count(*) AS steps_run"),

@@ -20,7 +20,10 @@ from starloom.streaming.recurring import RecurringRuns
 
 
 def preview_load_schedule(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """List the steps of every registered load, numbered within its load group, without running any."""
+    """List the steps of every registered load without running any: the ``DEBUG`` mode, for all groups.
+
+    Returns each step with what it reads and writes, and its load's place in the order of its group.
+    """
     return Runner(Mart(spark, data_dir, mart_dir)).run_group(None, DEBUG)
 
 

@@ -35,7 +35,11 @@ def stream_contact_loads(
     run_time: datetime = RUN_TIME,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the contact fact equal to one type 1 load of all that has arrived. Returns the fact."""
+    """Keep the contact fact loaded as type 1 from a stream of deliveries. Returns the whole fact.
+
+    At any time the fact equals one load of all that has arrived, so a late row never overwrites a newer
+    one.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     stream_load(mart, CONTACT, CONTACT_FEED, run_time).follow(stream_table(spark, data_dir, CONTACT_FEED.name), every)
     return mart.read(CONTACT.name)

@@ -29,7 +29,11 @@ def stream_person_versions(
     run_time: datetime = RUN_TIME,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep type 2 person versions as if a load had run in every two-hour slot. Returns the dimension."""
+    """Keep type 2 person versions from a stream of deliveries. Returns the whole dimension.
+
+    The dimension is as if a load had run in every two-hour slot, with late rows acting in their own slot. A
+    new version begins on its slot's date. Rows without a key or a time are left out.
+    """
     mart = Mart(spark, data_dir, mart_dir)
     load = stream_load(mart, replace(PERSON, scd_type=2), PERSON_FEED, run_time)
     load.follow(stream_table(spark, data_dir, PERSON_FEED.name), every)
@@ -58,7 +62,11 @@ def stream_person_archive(
 def stream_crm_digest(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Mirror the CRM's live members in ``crm_members``, from changes that may come in any order."""
+    """Mirror the CRM's live members in ``crm_members``, and return them.
+
+    Each member's latest change decides, in whatever order changes arrive: a late update doesn't revive a
+    deleted member.
+    """
     changes = stream_table(spark, data_dir, CRM_FEED.name).where(CRM_IS_CHANGE)
     changes = changes.withColumns({"data_key": clean_code("member_ref"), DELETED: F.expr(CRM_IS_DELETE)})
     mirror = Mirror(Mart(spark, data_dir, mart_dir), "crm_members", MEMBERS, "data_key", ["changed_at", "feed_id"])
