@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.sources.layouts import LAYOUTS
 
 BATCH_BYTES = 2**40
+# By default Spark skips files whose timestamp is a week behind the newest, such as restored ones.
+_ANY_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,10 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """A feed as a stream of its files, with its declared schema.
+    """A feed as a stream of its files, with its declared schema if it has one.
 
     ``batch_bytes`` bounds one micro-batch; a larger backlog is worked off in several.
     """
-    reader = spark.readStream.schema(LAYOUTS[name].schema).option("maxBytesPerTrigger", batch_bytes)
+    schema = LAYOUTS[name].schema if name in LAYOUTS else read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
     # The file source takes a single file only through a pattern; the braces make the name one.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -82,6 +84,17 @@ def test_stream_refuses_a_target_that_someone_else_has_changed(spark, mart, data
     assert column(mart.read("ctrl_log"), "event_status") == ["FAILED", "SUCCEEDED"]
 
 
+def test_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, data_dir, mart_dir):
+    row = {"load_time": datetime(2022, 7, 1)}
+    write_tables(data_dir, contact_feed=[{**row, "feed_id": 1}])
+    stream_feed_volume(spark, data_dir, mart_dir)
+    earlier = set(Path(data_dir).glob("*/*"))
+    write_tables(data_dir, contact_feed=[{**row, "feed_id": 2}])
+    (restored,) = set(Path(data_dir).glob("*/*")) - earlier
+    os.utime(restored, (10**9, 10**9))
+    assert column(stream_feed_volume(spark, data_dir, mart_dir), "deliveries") == [2]
+
+
 def test_parked_contact_is_released_once_when_its_person_arrives(spark, mart, data_dir, mart_dir):
     contacts = [dict(feed_id=number, person_id=1, contact_id=number) for number in (1, 2, 3)]
     write_tables(data_dir, dim_person=[{"person_id": 1}], contact_feed=contacts)
