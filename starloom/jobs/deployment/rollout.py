@@ -45,7 +45,8 @@ def deploy_register_and_load(
     """Apply all pending registrations, run this mart's load groups, and return all their targets' rows.
 
     ``target_data`` names each row's table; columns that its table lacks are null. Embedded history
-    is given as JSON. Loads that fail are in the run log, and leave their target as it was.
+    is given as JSON. Loads that fail are in the run log, and leave their target as it was. The
+    registry's other load groups belong to other marts, whose tables aren't here.
     """
     mart = Mart(spark, data_dir, mart_dir)
     apply_target_requests(mart, mart.read("ctrl_request"))

@@ -21,7 +21,7 @@ from starloom.plans.runlog import FAILED, SUCCEEDED, Run, RunLog, describe
 from starloom.plans.specs import SourceSpec, SpecError, TargetSpec
 from starloom.plans.writes import Written, store
 from starloom.sources.layouts import Layout
-from starloom.sources.mart import Mart, names_in
+from starloom.sources.mart import Mart, base_name, names_in
 from starloom.sources.scratch import Scratch, materialize, new_folder
 from starloom.sources.tables import Marks, Part, Table
 
@@ -155,9 +155,13 @@ class Load:
         table.last_id(*([self._history(table)] if self.target.archives else []))
 
     def _history(self, table: Table) -> Table:
-        if not self.target.history_table:
-            raise SpecError(f"{self.target.name} is of type {self.target.scd_type} but names no history table")
-        return self.mart.table_or_new(self.target.history_table, Layout(table.layout.schema))
+        """The history table, which starts empty unless one is delivered. The delivered target is no such table."""
+        name, layout = self.target.history_table, Layout(table.layout.schema)
+        if not name or name.lower() == self.target.name.lower():
+            raise SpecError(f"{self.target.name} is of type {self.target.scd_type} and needs a separate history table")
+        if base_name(name) == base_name(self.target.name):
+            return self.mart.own_table(name, layout)
+        return self.mart.table_or_new(name, layout)
 
     def _archive_mark(self, table: Table) -> str:
         """Under this name the history table notes its last batch. A target that starts over gets a new one."""

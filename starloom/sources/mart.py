@@ -33,8 +33,12 @@ def base_name(name: str) -> str:
 
 
 def names_in(query: str) -> set[str]:
-    """Every word of a query that could be the name of a table, in lower case."""
-    return {match["name"].lower() for match in _NAME_IN_QUERY.finditer(query) if match["name"]}
+    """Every word of a query that could be the name of a table, in lower case.
+
+    ``a.b`` is taken for a column if ``a`` also stands alone, as an alias does.
+    """
+    words = {match["name"].lower() for match in _NAME_IN_QUERY.finditer(query) if match["name"]}
+    return {word for word in words if "." not in word or word.partition(".")[0] not in words}
 
 
 def _file_name(name: str) -> str:

@@ -8,10 +8,11 @@ from pathlib import Path
 
 import pytest
 
-from starloom import Load, Mart, Run, SourceColumn, SourceSpec
+from starloom import ControlColumns, Field, Load, Mart, Run, SourceColumn, SourceSpec, TargetSpec
 from starloom.jobs.model import PERSON, PERSON_FEED, RUN_TIME
 from starloom.operators.duplicates import ConflictingRows
 from starloom.operators.scd import SCD_STEPS
+from starloom.plans.specs import SpecError
 from starloom.sources import tables
 from starloom.sources.layouts import LAYOUTS
 from tests.stepwise import StepwiseTable
@@ -68,6 +69,24 @@ def test_same_run_loads_once_and_a_new_run_adds_only_the_keyless_rows(mart):
     assert len(set(column(mart.read("dim_person"), "person_id"))) == 3
 
 
+def test_upper_case_spec_with_a_history_table_named_like_its_target(mart):
+    fields = [Field(name.upper()) for name in ("data_key", "data_hash", "load_time")]
+    control, stamp = ControlColumns(time="LOAD_TIME"), Field("UPDATED_AT", "LOAD_TIME")
+    for scd_type in SCD_STEPS:
+        target = TargetSpec(f"TYPE{scd_type}.DIM_PERSON", scd_type, fields, [stamp], control, "ARCHIVE.DIM_PERSON")
+        Load(mart, target, PERSON_FEED, Run()).apply()
+        current = mart.read(target.name).where("data_key = 'k' AND valid_to IS NULL")
+        assert current.select("data_hash", "updated_at").collect() == [("new", datetime(2022, 7, 5))]
+    assert hashes(mart, "archive.dim_person") == ["old", "old"]
+
+
+@pytest.mark.parametrize("history_table", [None, "DIM_PERSON"])
+def test_archiving_type_needs_a_history_table(mart, history_table):
+    with pytest.raises(SpecError, match="history table"):
+        Load(mart, replace(ARCHIVING, history_table=history_table), PERSON_FEED, Run()).apply()
+    assert hashes(mart) == ["old"]
+
+
 def test_id_that_lives_on_only_in_the_archive_is_not_given_out_again(mart, data_dir):
     write_tables(data_dir, hist_person=[{"person_id": 10**9}])
     Load(mart, ARCHIVING, PERSON_FEED, Run()).apply()

@@ -127,6 +127,12 @@ def test_query_sees_stored_and_delivered_tables_and_leaves_text_alone(spark, mar
     assert spark.catalog.listTables() == []
 
 
+def test_column_may_be_named_like_a_table(mart, data_dir):
+    write_tables(data_dir, hist_person=[{"person_id": 1}])
+    rows = mart.query("SELECT h.hist_person FROM (SELECT person_id AS hist_person FROM landing.hist_person) h")
+    assert rows.collect() == [(1,)]
+
+
 def test_query_cannot_be_a_command(mart):
     with pytest.raises(ParseException):
         mart.query("DROP TABLE things")
