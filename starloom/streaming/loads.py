@@ -30,6 +30,9 @@ from starloom.sources.scratch import Scratch
 from starloom.sources.tables import Folders, Table
 from starloom.streaming.sink import MartSink, replace_keys
 
+# After this many micro-batches the journal sheds the rows that newer ones have displaced.
+BATCHES_PER_TRIM = 12
+
 _BATCH = "_batch"
 
 
@@ -123,6 +126,8 @@ class StreamLoad(MartSink):
             batch_id, baseline=vars(baseline_folders), baseline_id=self.baseline_id(table), state=table.state.number + 1
         )
         replace_keys(table, keys, self.rebuild(Increment(batch_id, table, keys, baseline, deliveries, scratch)), marks)
+        if (batch_id + 1) % BATCHES_PER_TRIM == 0:
+            journal.overwrite(self._counting(journal.read()))
 
     def _touched(self, journal: DataFrame, batch_id: int) -> DataFrame:
         """The deliveries of the keys that a micro-batch touches, and those without a key that it brings first."""

@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
-from functools import partial
+import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from starloom.execution import concurrently
 from starloom.jobs.catalog import all_jobs, expected_sql
 from tests.support import assert_matches_sql
 
 STATED = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
-    def check(folder):
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """One small job leaves most cores idle, so all selected cases are started here, side by side."""
+
+    def compare(name, folder):
         assert_matches_sql(STATED[name](spark, folder), STATED[name], folder)
 
-    concurrently(spark, *(partial(check, folder) for folder in (sample_dir, awkward_dir, empty_dir)))
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(os.cpu_count())
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.jobs.model import PERSON, PERSON_FEED
 from starloom.jobs.streams.contacts import stream_contact_loads, stream_contact_lookup, stream_feed_volume
 from starloom.jobs.streams.persons import stream_crm_digest, stream_person_archive, stream_person_versions
+from starloom.plans.specs import SpecError
 from starloom.sources import tables
+from starloom.streaming import loads
 from tests.stops import killed_before_writing, with_a_stop_after_every_write
 from tests.support import assert_same_rows, column, expected_rows, read_records, without_new_ids, write_tables
 
@@ -47,6 +51,22 @@ def test_stream_in_pieces_and_with_stops_equals_the_whole(spark, awkward_dir, da
     assert_same_rows(result, expected)
 
 
+def test_trimmed_journal_still_outranks_late_rows_and_knows_copies(spark, mart, data_dir, mart_dir, monkeypatch):
+    monkeypatch.setattr(loads, "BATCHES_PER_TRIM", 1)
+    for day in (2, 3, 1):
+        keyed = dict(feed_id=day, data_key="k", data_hash=str(day), load_time=datetime(2022, 7, day))
+        write_tables(data_dir, fact_contact=[], contact_feed=[keyed, {"feed_id": 0, "data_hash": "keyless"}])
+        facts = stream_contact_loads(spark, data_dir, mart_dir)
+    journal = mart.read("fact_contact_from_contact_feed_journal")
+    assert column(facts, "data_hash") == column(journal, "data_hash") == ["3", "keyless"]
+
+
+@pytest.mark.parametrize("options", [{"scd_type": 3}, {"strict": True}])
+def test_target_that_no_stream_can_keep_is_refused(mart, options):
+    with pytest.raises(SpecError, match="a stream loads only"):
+        loads.stream_load(mart, replace(PERSON, **options), PERSON_FEED)
+
+
 def deliver(data_dir, day, data_hash):
     row = dict(feed_id=day, data_key="k", data_hash=data_hash, load_time=datetime(2022, 7, day))
     write_tables(data_dir, dim_person=[], person_feed=[row])
@@ -74,6 +94,14 @@ def test_late_row_is_archived_in_its_own_slot(spark, mart, data_dir, mart_dir):
     assert column(mart.read("hist_person_streamed"), "person_id") == [person.person_id] * 2
 
 
+def test_baseline_of_a_stream_never_counts_as_unused(spark, mart, data_dir, mart_dir):
+    write_tables(data_dir, dim_person=[{"person_id": 1}])
+    mart.table("dim_person").compact()
+    deliver(data_dir, 1, "a")
+    stream_person_versions(spark, data_dir, mart_dir)
+    assert mart.unused_folders() == []
+
+
 def test_stream_refuses_a_target_that_someone_else_has_changed(spark, mart, data_dir, mart_dir):
     deliver(data_dir, 1, "a")
     stream_person_versions(spark, data_dir, mart_dir)
