@@ -5,5 +5,5 @@ WITH keys AS (
     GROUP BY data_key
 )
 SELECT *, if(is_new, (SELECT coalesce(max(person_contact_id), 0) FROM fact_contact)
-                     + row_number() OVER (PARTITION BY is_new ORDER BY md5(data_key)[:4], data_key), NULL) AS new_id
+                     + row_number() OVER (PARTITION BY is_new ORDER BY md5(data_key)[2:4], data_key), NULL) AS new_id
 FROM keys

@@ -17,20 +17,21 @@ from starloom.functions.dates import time_sql
 from starloom.functions.text import quoted
 from starloom.sources.layouts import RUN_TIME, Layout
 
-_LANE_DIGITS = 4
-LANES = 16**_LANE_DIGITS
+LANES = 2**16
+# Dense ids need the sizes of all lanes in one place, so they make do with fewer.
+DENSE_LANES = 2**12
 
 
 def with_ids(rows: DataFrame, name: str, after: int, unique_by: Sequence[str]) -> DataFrame:
     """Add unique ids above ``after`` in one pass. The lanes take turns, which leaves small gaps."""
-    ranked = _ranked(_in_lanes(rows, unique_by), unique_by)
+    ranked = _ranked(_in_lanes(rows, unique_by, LANES), unique_by)
     return ranked.withColumn(name, F.expr(f"{after} + (_rank - 1) * {LANES} + _lane + 1")).drop("_lane", "_rank")
 
 
 def with_dense_ids(rows: DataFrame, name: str, after: int, unique_by: Sequence[str]) -> DataFrame:
     """Add the ids ``after + 1``, ``after + 2`` and so on without gaps, at the price of counting first."""
-    laned = _in_lanes(rows, unique_by)
-    # One row per lane, so at most LANES rows are summed in one task and broadcast.
+    laned = _in_lanes(rows, unique_by, DENSE_LANES)
+    # One row per lane, so at most DENSE_LANES rows are summed in one task and broadcast.
     earlier = F.sum("count").over(Window.orderBy("_lane")) - F.col("count")
     offsets = laned.groupBy("_lane").count().select("_lane", earlier.alias("_offset"))
     ranked = _ranked(laned, unique_by).join(F.broadcast(offsets), "_lane")
@@ -50,10 +51,10 @@ def with_defaults(rows: DataFrame, layout: Layout, run_time: datetime) -> DataFr
     )
 
 
-def _in_lanes(rows: DataFrame, unique_by: Sequence[str]) -> DataFrame:
+def _in_lanes(rows: DataFrame, unique_by: Sequence[str], lanes: int) -> DataFrame:
     texts = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in unique_by)
-    digits = f"left(md5(concat_ws('|', {texts})), {_LANE_DIGITS})"
-    return rows.withColumn("_lane", F.expr(f"CAST(conv({digits}, 16, 10) AS INT)"))
+    digits = f"left(md5(concat_ws('|', {texts})), 4)"
+    return rows.withColumn("_lane", F.expr(f"CAST(conv({digits}, 16, 10) AS INT) % {lanes}"))
 
 
 def _ranked(laned: DataFrame, unique_by: Sequence[str]) -> DataFrame:
