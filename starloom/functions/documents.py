@@ -17,7 +17,8 @@ def parse(text: str) -> Column:
     """The column ``text`` as a variant, or null unless all of it is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. No trailing text can continue both a
-    list and an object, so the value is parsed inside each of the two.
+    list and an object, so the value is parsed inside each of the two. The parser's limits apply: a
+    number of over 1000 digits, or nesting of about that depth, counts as broken.
     """
     return F.expr(
         f"""CASE WHEN try_parse_json(concat('[', {text}, ']')) IS NOT NULL

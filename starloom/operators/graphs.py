@@ -116,7 +116,7 @@ def _nodes(links: DataFrame) -> DataFrame:
 def _flows(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The ``part`` of its rank that each link carries to a ``node``, partitioned by sender and share."""
     weighted = lookup(links, nodes.withColumnRenamed("node", "src"), "src", "inner").selectExpr(
-        "src", "int(pmod(xxhash64(dst), shares)) AS share", "dst AS node", f"{damping}D * weight / outgoing AS part"
+        "src", "int(pmod(xxhash64(dst), shares)) AS share", "dst AS node", f"weight / outgoing * {damping}D AS part"
     )
     flows = lookup(weighted, nodes.select("node", "shares"), "node", "inner")
     return flows.repartition("src", "share").sortWithinPartitions("src", "share")
