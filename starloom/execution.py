@@ -35,8 +35,8 @@ def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+def concurrently(spark: SparkSession, first: Callable[[], Any], *others: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, the first in this thread, and return their results in order."""
+    with ThreadPoolExecutor(len(others) or 1) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *(future.result() for future in futures)]

@@ -89,8 +89,9 @@ def replay_person_days(
         )
         if last_day:
             part = persons.part(changes.select(CONTROL.key), open_only=True)
-            caught_up = Replay(changes, CONTROL).as_versions(part.rows).all_rows(persons.layout, run_time, last_id)
-            persons.overwrite(caught_up, {_REPLAYED_THROUGH: last_day}, keeping=part.rest)
+            merged = Replay(changes, CONTROL).as_versions(part.rows)
+            inserted = merged.new_rows(persons.layout, run_time, last_id)
+            persons.overwrite(merged.stored, inserted, marks={_REPLAYED_THROUGH: last_day}, keeping=part.rest)
     return persons.read().select(*VERSION_OUTLINE)
 
 
@@ -110,7 +111,7 @@ def splice_late_person_changes(
         _split_persons(mart, persons, run_time)
     pieces = spark.read.parquet(persons.marks[_SPLICED])
     moved = splice.follow_pieces(facts.read(), pieces, "person_id", PERSON_ROLES, "business_run_date")
-    moved = facts.overwrite(moved, {_SPLICED: persons.marks[_SPLICED]})
+    moved = facts.overwrite(moved, marks={_SPLICED: persons.marks[_SPLICED]})
 
     mentions = moved.select(F.explode(F.array(*PERSON_ROLES)).alias("person_id")).groupBy("person_id").count()
     counted = lookup(pieces, mentions, "person_id").withColumn("fact_mentions", F.zeroifnull("count"))
@@ -135,4 +136,4 @@ def _split_persons(mart: Mart, persons: Table, run_time: datetime) -> None:
         added = added.withColumns({"created_at": F.expr(time_sql(run_time)), "history": F.lit(None)})
         pieces = materialize(pieces.where("person_id IS NOT NULL").unionByName(added), folder)
     whole = lookup(versions, pieces.select("person_id"), "person_id", "left_anti")
-    persons.overwrite(whole.unionByName(pieces.select(*versions.columns)), {_SPLICED: folder})
+    persons.overwrite(whole, pieces, marks={_SPLICED: folder})

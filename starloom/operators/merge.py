@@ -39,14 +39,14 @@ class Merged:
 
     def new_rows(self, layout: Layout, run_time: datetime, last_id: int) -> DataFrame:
         """The inserted rows with their defaults, and with ids above ``last_id`` unless they bring their own."""
-        rows = self.inserted.withColumn(ACTION, F.lit("insert"))
+        rows = self.inserted.withColumns({ACTION: F.lit("insert"), OLD_HASH: F.lit(None)})
         if layout.identity and not has_column(rows, layout.identity):
             rows = with_ids(rows, layout.identity, last_id, self.unique_by)
         return with_defaults(rows, layout, run_time)
 
     def all_rows(self, layout: Layout, run_time: datetime, last_id: int) -> DataFrame:
-        """The whole target afterwards."""
-        return self.new_rows(layout, run_time, last_id).unionByName(self.stored, allowMissingColumns=True)
+        """The whole target afterwards, for callers that store it themselves."""
+        return self.stored.unionByName(self.new_rows(layout, run_time, last_id), allowMissingColumns=True)
 
 
 def old(name: str) -> Column:

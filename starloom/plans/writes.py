@@ -15,10 +15,9 @@ from starloom.plans.runlog import Run
 from starloom.plans.specs import SummarySpec
 from starloom.sources.layouts import Layout
 from starloom.sources.mart import Mart
+from starloom.sources.scratch import Scratch
 from starloom.sources.tables import Marks, Part, Table
 
-_ACTIONS = {"inserted": "insert", "overwritten": "update", "closed": "close"}
-
 
 @dataclass(frozen=True)
 class Written:
@@ -39,16 +38,22 @@ class Written:
 
 def store(table: Table, part: Part, merged: Merged, run: Run, marks: Marks | None = None) -> Written:
     """Put the result of a merge in the place of the ``part`` of ``table`` that it was made from."""
-    rows = merged.all_rows(table.layout, run.time, table.last_id())
-    notes = [name for name in (ACTION, DELIVERY, OLD_HASH) if name in rows.columns]
-    metrics = {name: F.expr(f"count_if({ACTION} = '{action}')") for name, action in _ACTIONS.items()}
-    rows, counts = observed(rows, **metrics)
-    written = table.overwrite(rows, marks, keeping=part.rest, notes=notes)
-    return Written(written.where(f"{ACTION} IS NOT NULL"), counts.get)
+    stored, changed = observed(
+        merged.stored,
+        overwritten=F.expr(f"count_if({ACTION} = 'update')"),
+        closed=F.expr(f"count_if({ACTION} = 'close')"),
+    )
+    inserted, added = observed(merged.new_rows(table.layout, run.time, table.last_id()), inserted=F.count("*"))
+    notes = [name for name in (ACTION, DELIVERY, OLD_HASH) if name in stored.columns]
+    written = table.overwrite(stored, inserted, marks=marks, keeping=part.rest, notes=notes)
+    return Written(written.where(f"{ACTION} IS NOT NULL"), {**added.get, **changed.get})
 
 
 def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str], run: Run) -> Written:
-    """Overwrite the open rows that have a batch row's ``keys``, without comparing hashes, and insert the rest."""
+    """Overwrite the open rows that have a batch row's ``keys``, without comparing hashes, and insert the rest.
+
+    Unless the table is empty the batch is read more than once, so a costly one should be stored.
+    """
     part = table.part(batch.select(*keys), open_only=True)
     return store(table, part, upsert(part.rows, batch, keys, table.layout.closed_by), run)
 
@@ -58,5 +63,6 @@ def load_summary(mart: Mart, spec: SummarySpec, rows: DataFrame, run: Run) -> Da
     aggregates = [F.expr(sql).alias(name) for name, sql in spec.aggregates.items()]
     groups = rows.dropna(subset=list(spec.group_by)).groupBy(*spec.group_by).agg(*aggregates)
     table = mart.own_table(spec.name, Layout.of(groups))
-    upsert_into(table, groups, spec.group_by, run)
+    with Scratch(mart.spark) as scratch:
+        upsert_into(table, groups if table.folders.is_empty else scratch.store(groups), spec.group_by, run)
     return table.read()

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 from typing import Any
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from starloom.execution import local_frame, observed
+from starloom.execution import concurrently, local_frame, observed
 from starloom.functions.text import quoted
 from starloom.sources.files import Files
 from starloom.sources.layouts import Layout
@@ -55,8 +55,8 @@ class Folders:
     def is_empty(self) -> bool:
         return not (self.active or self.closed or self.base)
 
-    def plus(self, active: Sequence[str], closed: Sequence[str] = ()) -> Folders:
-        return replace(self, active=(*self.active, *active), closed=(*self.closed, *closed))
+    def plus(self, added: Folders) -> Folders:
+        return replace(self, active=(*self.active, *added.active), closed=(*self.closed, *added.closed))
 
 
 NO_FOLDERS = Folders()
@@ -161,33 +161,31 @@ class Table:
         return Part(moving.union(self._scan(recent)), replace(untouched, base=base, moved_keys=moved_keys))
 
     def overwrite(
-        self, rows: DataFrame, marks: Marks | None = None, keeping: Folders = NO_FOLDERS, notes: Sequence[str] = ()
+        self, *pieces: DataFrame, marks: Marks | None = None, keeping: Folders = NO_FOLDERS, notes: Sequence[str] = ()
     ) -> DataFrame:
-        """Make ``rows``, along with the folders in ``keeping``, the table's content. Returns ``rows`` as stored.
+        """Make ``pieces``, along with the folders in ``keeping``, the table's content. Returns the pieces as stored.
 
+        They are written side by side, so that one which needs no shuffle doesn't wait for one that does.
         The columns ``notes`` go into the files too, for an audit of this write, but not into the table.
         """
-        schema = StructType([*self.layout.schema, *(rows.schema[name] for name in notes)]).toNullable()
-        rows = rows.select(*map(quoted, schema.names)).to(schema)
-        last_id = self.state.last_id
-        tracks_ids = self.layout.identity and last_id is not None
-        if tracks_ids:
-            rows, ids = observed(rows, last=F.greatest(F.max(quoted(self.layout.identity)), F.lit(last_id)))
-        active, closed = self._write(rows)
-        self._publish(marks, folders=keeping.plus(active, closed), last_id=ids.get["last"] if tracks_ids else last_id)
-        return self._scan([*active, *closed], schema)
+        schema = StructType([*self.layout.schema, *(pieces[0].schema[name] for name in notes)]).toNullable()
+        written = concurrently(self.spark, *(partial(self._write, piece, schema) for piece in pieces))
+        folders = reduce(Folders.plus, (folders for folders, _ in written))
+        last_id = None if self.state.last_id is None else max(last_id for _, last_id in written)
+        self._publish(marks, folders=keeping.plus(folders), last_id=last_id)
+        return self._scan([*folders.active, *folders.closed], schema)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add ``rows`` to the table."""
         folders = self.folders
         if len(folders.active) < SCATTERED_FOLDERS or self._is_large([*folders.base, *folders.closed, *folders.active]):
-            self.overwrite(rows, marks, keeping=folders)
+            self.overwrite(rows, marks=marks, keeping=folders)
         else:
-            self.overwrite(self.read().union(rows.select(*map(quoted, self.layout.schema.names))), marks)
+            self.overwrite(self.read().union(rows.select(*map(quoted, self.layout.schema.names))), marks=marks)
 
     def adopt(self, folder: str, keeping: Folders = NO_FOLDERS) -> None:
         """Like ``overwrite``, for rows that lie in ``folder`` already. A missing folder holds no rows."""
-        self._publish(folders=keeping.plus(self._existing(folder)))
+        self._publish(folders=keeping.plus(Folders(self._existing(folder))))
 
     def compact(self) -> None:
         """Rewrite the table into one folder."""
@@ -218,15 +216,23 @@ class Table:
         self._files.create_text(self._document(state.number), state.to_json(), drafts=self.data_folder)
         self.state = state
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], list[str]]:
-        """Write the rows, and return where the active and the closed ones went."""
+    def _write(self, rows: DataFrame, schema: StructType) -> tuple[Folders, int | None]:
+        """Write the rows to a new folder. Returns where they went, and the table's last id with them."""
+        rows = rows.select(*map(quoted, schema.names)).to(schema)
+        identity, last_id = self.layout.identity, self.state.last_id
+        if not identity or last_id is None:
+            return self._write_files(rows), last_id
+        rows, ids = observed(rows, last=F.greatest(F.max(quoted(identity)), F.lit(last_id)))
+        return self._write_files(rows), ids.get["last"]
+
+    def _write_files(self, rows: DataFrame) -> Folders:
         folder = new_folder(self.data_folder, "rows")
         if not self.layout.closed_by:
             rows.write.parquet(folder)
-            return [folder], []
+            return Folders([folder])
         is_closed = F.isnotnull(quoted(self.layout.closed_by))
         rows.withColumn("_closed", is_closed).write.partitionBy("_closed").parquet(folder)
-        return self._existing(f"{folder}/_closed=false"), self._existing(f"{folder}/_closed=true")
+        return Folders(self._existing(f"{folder}/_closed=false"), self._existing(f"{folder}/_closed=true"))
 
     def _is_large(self, paths: Sequence[str]) -> bool:
         return any(size >= LARGE_TABLE_BYTES for size in accumulate(map(self._files.size, paths)))

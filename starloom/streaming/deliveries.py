@@ -113,7 +113,7 @@ class Tally(MartSink):
             arrived = arrived.withColumn("seen", F.lit(False))
         # The ledger is written last: until the counts have taken these rows, they must count as unseen.
         if not self.has_taken(counts, batch_id):
-            counts.overwrite(self._added(counts.read(), arrived), self.mark(batch_id))
+            counts.overwrite(self._added(counts.read(), arrived), marks=self.mark(batch_id))
         self.append_once(ledger, arrived.where("NOT seen"), batch_id)
 
     def _added(self, counts: DataFrame, arrived: DataFrame) -> DataFrame:

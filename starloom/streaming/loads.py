@@ -71,7 +71,7 @@ class StreamLoad(MartSink):
         return slot_start(self.control.time)
 
     @abstractmethod
-    def rebuild(self, increment: Increment) -> DataFrame:
+    def rebuild(self, increment: Increment) -> list[DataFrame]:
         """The rows that take the place of the increment's keys."""
 
     def write(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
@@ -125,7 +125,8 @@ class StreamLoad(MartSink):
         marks = self.mark(
             batch_id, baseline=vars(baseline_folders), baseline_id=self.baseline_id(table), state=table.state.number + 1
         )
-        replace_keys(table, keys, self.rebuild(Increment(batch_id, table, keys, baseline, deliveries, scratch)), marks)
+        rebuilt = self.rebuild(Increment(batch_id, table, keys, baseline, deliveries, scratch))
+        replace_keys(table, keys, *rebuilt, marks=marks)
         if (batch_id + 1) % BATCHES_PER_TRIM == 0:
             journal.overwrite(self._counting(journal.read()))
 
@@ -159,17 +160,17 @@ class OverwritingLoad(StreamLoad):
     def period(self) -> None:
         return None
 
-    def rebuild(self, increment: Increment) -> DataFrame:
+    def rebuild(self, increment: Increment) -> list[DataFrame]:
         merged = ChangeMerge(increment.baseline, increment.deliveries, self.control).apply(SCD_STEPS[1])
-        return merged.stored.select(*increment.baseline.columns).unionByName(self.inserted_rows(increment, merged))
+        return [merged.stored, self.inserted_rows(increment, merged)]
 
 
 class VersioningLoad(StreamLoad):
     """Type 2: the target equals one load per two-hour slot, with late rows acting in their own slot."""
 
-    def rebuild(self, increment: Increment) -> DataFrame:
+    def rebuild(self, increment: Increment) -> list[DataFrame]:
         merged = self.replay(increment).as_versions(increment.baseline)
-        return merged.stored.unionByName(self.inserted_rows(increment, merged))
+        return [merged.stored, self.inserted_rows(increment, merged)]
 
 
 class ArchivingLoad(StreamLoad):
@@ -183,14 +184,14 @@ class ArchivingLoad(StreamLoad):
         archived = self.mart.read(self.target.name).drop(self.control.history)
         return self.mart.own_table(self.target.history_table, Layout.of(archived).with_columns(**{REPLACED_BY: ID}))
 
-    def rebuild(self, increment: Increment) -> DataFrame:
+    def rebuild(self, increment: Increment) -> list[DataFrame]:
         replay, history = self.replay(increment), self.history()
         inserted = increment.scratch.store(self.inserted_rows(increment, replay.first_rows(increment.baseline)))
         rows = increment.baseline.unionByName(inserted)
         if not self.has_taken(history, increment.batch_id):
             replaced = replay.replaced(rows.drop(self.control.history))
-            replace_keys(history, increment.keys, replaced, self.mark(increment.batch_id))
-        return replay.overwritten(rows)
+            replace_keys(history, increment.keys, replaced, marks=self.mark(increment.batch_id))
+        return [replay.overwritten(rows)]
 
 
 def stream_load(mart: Mart, target: TargetSpec, source: SourceSpec, run_time: datetime | None = None) -> StreamLoad:

@@ -42,7 +42,7 @@ class Mirror(MartSink):
             known = live.read().withColumn(DELETED, F.lit(False))
             known = known.union(deletions.read().withColumn(DELETED, F.lit(True)))
             deciding = self._latest(deciding.unionByName(lookup(known, keys, self._key, "left_semi")))
-        replace_keys(live, keys, deciding.where(f"NOT {DELETED}").drop(DELETED), self.mark(batch_id))
+        replace_keys(live, keys, deciding.where(f"NOT {DELETED}"), marks=self.mark(batch_id))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, [self._key], self._order)

@@ -53,11 +53,11 @@ class MartSink(ABC):
             table.append(rows, self.mark(batch_id))
 
 
-def replace_keys(table: Table, keys: DataFrame | None, rows: DataFrame, marks: Marks) -> None:
-    """Put ``rows`` in the place of the table's rows with the given keys, or of all its rows."""
+def replace_keys(table: Table, keys: DataFrame | None, *pieces: DataFrame, marks: Marks) -> None:
+    """Put ``pieces`` in the place of the table's rows with the given keys, or of all its rows."""
     if keys is None:
-        table.overwrite(rows, marks)
+        table.overwrite(*pieces, marks=marks)
     else:
         part = table.part(keys)
         others = lookup(part.rows, keys, keys.columns, "left_anti")
-        table.overwrite(others.unionByName(rows), marks, keeping=part.rest)
+        table.overwrite(others, *pieces, marks=marks, keeping=part.rest)

@@ -35,11 +35,18 @@ def test_layout_may_name_only_its_own_columns():
 def test_stop_leaves_rows_and_marks_as_they_were(spark, mart):
     table = mart.create("things", LAYOUT, rows_with(spark, 1, 2))
     with killed_before_writing("things"):
-        table.overwrite(rows_with(spark, 3), {"done": True})
+        table.overwrite(rows_with(spark, 3), marks={"done": True})
     assert column(mart.read("things"), "id") == [1, 2]
     assert mart.table("things").marks == {}
 
 
+def test_no_piece_shows_if_another_fails(spark, mart):
+    table = mart.create("things", LAYOUT, rows_with(spark, 1))
+    with pytest.raises(Exception, match="bad piece"):
+        table.overwrite(rows_with(spark, 3), rows_with(spark, "bigint(raise_error('bad piece'))"))
+    assert column(mart.read("things"), "id") == [1]
+
+
 def test_reader_is_not_disturbed_by_a_later_write(spark, mart):
     table = mart.create("things", LAYOUT, rows_with(spark, 1, 2))
     earlier = table.read()
