@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The hours between scheduled runs. A load *slot* is one such stretch.
 SLOT_HOURS = 2
 
 

@@ -11,6 +11,7 @@ from starloom.plans.specs import SELF, Field, SourceColumn, SourceSpec, SummaryS
 # Jobs that are given no run time use this one, so that their results can be reproduced.
 RUN_TIME = datetime(2022, 7, 12, 6)
 
+# The days of the date dimension.
 FIRST_DAY, CALENDAR_DAYS = date(2022, 1, 1), 365
 LAST_DAY = FIRST_DAY + timedelta(days=CALENDAR_DAYS - 1)
 

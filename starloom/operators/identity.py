@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import time_sql
 from starloom.functions.text import quoted
-from starloom.sources.layouts import RUN_TIME, Layout
+from starloom.sources.layouts import RUN_TIME_MARKER, Layout
 
 LANES = 2**16
 # Dense ids need the sizes of all lanes in one place, so they make do with fewer.
@@ -41,7 +41,7 @@ def with_dense_ids(rows: DataFrame, name: str, after: int, unique_by: Sequence[s
 def with_defaults(rows: DataFrame, layout: Layout, run_time: datetime) -> DataFrame:
     """Add the layout's columns that ``rows`` lacks, holding their default or else null."""
     present = {name.lower() for name in rows.columns}
-    defaults = {name: sql.replace(RUN_TIME, time_sql(run_time)) for name, sql in layout.defaults.items()}
+    defaults = {name: sql.replace(RUN_TIME_MARKER, time_sql(run_time)) for name, sql in layout.defaults.items()}
     return rows.withColumns(
         {
             column.name: F.expr(defaults.get(column.name, "NULL")).cast(column.dataType)

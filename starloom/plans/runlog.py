@@ -16,6 +16,7 @@ from starloom.execution import local_frame
 from starloom.sources.mart import Mart
 from starloom.sources.tables import Marks, Table
 
+# The statuses of an event.
 SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
 # Streams and other processes share the log, so an event is offered again if one of them got in between.
 _RETRIES = 10

@@ -21,6 +21,7 @@ from starloom.plans.specs import SourceSpec, TargetSpec
 from starloom.sources.layouts import FLAG, ID, TEXT, columns
 from starloom.sources.mart import Mart
 
+# The modes of a run.
 WORK, DEBUG = "WORK", "DEBUG"
 
 Outcome = dict[str, Any]

@@ -17,7 +17,7 @@ FLAG = T.BooleanType()
 DAY = T.DateType()
 TIME = T.TimestampNTZType()
 
-RUN_TIME = ":run_time"
+RUN_TIME_MARKER = ":run_time"
 
 
 @dataclass(frozen=True)
@@ -87,9 +87,10 @@ _TARGET = dict(
     meta_field=TEXT,
 )
 _SOURCE = dict(source_label=TEXT, source_data=TEXT, source_enabled=FLAG, field_map=TEXT, transformation=TEXT)
-_NEW_VERSION = {"created_at": RUN_TIME, "valid_from": f"CAST({RUN_TIME} AS DATE)"}
+_NEW_VERSION = {"created_at": RUN_TIME_MARKER, "valid_from": f"CAST({RUN_TIME_MARKER} AS DATE)"}
 
 LAYOUTS = {
+    # Feeds: raw deliveries, in which a re-sent row repeats its feed_id.
     "person_feed": Layout(columns(feed_id=ID, **_NAMES, **_STANDING, **_CHANGE)),
     "contact_feed": Layout(columns(feed_id=ID, **_PAIR, **_ACTIVITY, **_CHANGE)),
     "crm_feed": Layout(
@@ -110,6 +111,7 @@ LAYOUTS = {
             changed_at=TIME,
         )
     ),
+    # Lists without a key, and the static dimensions.
     "ref_platform": Layout(columns(platform_id=ID, platform_name=TEXT, platform_type=TEXT, in_service=FLAG)),
     "ref_organization": Layout(columns(organization_id=ID, organization_name=TEXT, short_name=TEXT, seat_town=TEXT)),
     "dim_platform": Layout(columns(platform_id=ID, platform_name=TEXT, platform_type=TEXT)),
@@ -126,6 +128,7 @@ LAYOUTS = {
             day_of_year=SMALL,
         )
     ),
+    # Targets, with a row per version of a data_key, and the tables that go with them.
     "dim_person": Layout(
         columns(**_PERSON, history=list_of(**_NAMES, **_STANDING, **_CHANGE, updated_at=TIME)),
         identity="person_id",
@@ -140,12 +143,13 @@ LAYOUTS = {
         defaults={"viewable_contact": "true", **_NEW_VERSION},
         closed_by="valid_to",
     ),
+    # The registry, the requests that wait for it, and the run log.
     "ctrl_target": Layout(columns(target_id=ID, **_TARGET), identity="target_id"),
     "ctrl_source": Layout(columns(source_id=ID, target_id=ID, **_SOURCE), identity="source_id"),
     "ctrl_request": Layout(columns(request_id=ID, request_kind=TEXT, **_TARGET, **_SOURCE)),
     "ctrl_log": Layout(
         columns(event_id=ID, event_time=TIME, event_status=TEXT, event_message=TEXT, event_query=TEXT),
         identity="event_id",
-        defaults={"event_time": RUN_TIME},
+        defaults={"event_time": RUN_TIME_MARKER},
     ),
 }

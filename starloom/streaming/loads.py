@@ -55,12 +55,15 @@ class Increment:
 
 
 class StreamLoad(MartSink):
-    """Keeps one target loaded from one feed. The stream must be the target's only writer.
+    """Keeps one target loaded from one feed.
 
     Args:
         run_time: stamps inserted rows and log events; by default the time of each micro-batch.
     """
 
+    # Whether other jobs may write the target between micro-batches. What they leave is then the new baseline.
+    shares_target = False
+
     def __init__(self, mart: Mart, target: TargetSpec, source: SourceSpec, run_time: datetime | None = None):
         super().__init__(mart, f"{target.name}_from_{source.name}")
         self.target, self.source, self.control = target, source, target.control
@@ -88,7 +91,7 @@ class StreamLoad(MartSink):
 
     def baseline_id(self, table: Table) -> int:
         """Ids above this one belong to rows that the stream has inserted."""
-        return table.marks[self.name]["baseline_id"] if self.name in table.marks else table.last_id()
+        return self._baseline(table)[1]
 
     def inserted_rows(self, increment: Increment, merged: Merged) -> DataFrame:
         """The inserted rows with ids and defaults. A key's n-th inserted row keeps those it had before."""
@@ -108,25 +111,29 @@ class StreamLoad(MartSink):
     def replay(self, increment: Increment) -> Replay:
         return Replay(increment.scratch.store(hash_changes(increment.deliveries, self.control)), self.control)
 
-    def _load(self, table: Table, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def _baseline(self, table: Table) -> tuple[Folders, int]:
+        """Where the baseline's rows lie, and its last id."""
         progress = table.marks.get(self.name)
-        if progress and progress["state"] != table.state.number:
+        if progress and progress["state"] == table.state.number:
+            return Folders(**progress["baseline"]), progress["baseline_id"]
+        if progress and not self.shares_target:
             raise RuntimeError(f"{self.target.name} was changed outside its stream, and a rebuild would undo that")
+        return table.folders, table.last_id()
+
+    def _load(self, table: Table, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        baseline_folders, baseline_id = self._baseline(table)
         arrived = self._counting(map_source(rows, self.source, self.target, table.layout.schema))
         journal = self.mart.own_table(f"{self.name}_journal", Layout.of(arrived).with_columns(**{_BATCH: ID}))
         self.append_once(journal, arrived.withColumn(_BATCH, F.lit(batch_id)), batch_id)
 
-        baseline_folders = Folders(**progress["baseline"]) if progress else table.folders
         keys, baseline, deliveries = None, table.read(baseline_folders), journal.read().drop(_BATCH)
-        if progress:
+        if self.name in table.marks:
             deliveries = scratch.store(self._touched(journal.read(), batch_id))
             keys = scratch.store(deliveries.select(self.control.key).dropna().distinct())
             baseline = lookup(baseline, keys, self.control.key, "left_semi").select(*baseline.columns)
-        marks = self.mark(
-            batch_id, baseline=vars(baseline_folders), baseline_id=self.baseline_id(table), state=table.state.number + 1
-        )
         rebuilt = self.rebuild(Increment(batch_id, table, keys, baseline, deliveries, scratch))
-        replace_keys(table, keys, *rebuilt, marks=marks)
+        progress = {"baseline": vars(baseline_folders), "baseline_id": baseline_id, "state": table.state.number + 1}
+        replace_keys(table, keys, *rebuilt, marks=self.mark(batch_id, **progress))
         if (batch_id + 1) % BATCHES_PER_TRIM == 0:
             journal.overwrite(self._counting(journal.read()))
 
@@ -157,6 +164,8 @@ class StreamLoad(MartSink):
 class OverwritingLoad(StreamLoad):
     """Type 1: the target always equals a single load of all that has arrived."""
 
+    shares_target = True
+
     def period(self) -> None:
         return None
 

@@ -102,7 +102,7 @@ def test_baseline_of_a_stream_never_counts_as_unused(spark, mart, data_dir, mart
     assert mart.unused_folders() == []
 
 
-def test_stream_refuses_a_target_that_someone_else_has_changed(spark, mart, data_dir, mart_dir):
+def test_versioning_stream_refuses_a_target_that_someone_else_has_changed(spark, mart, data_dir, mart_dir):
     deliver(data_dir, 1, "a")
     stream_person_versions(spark, data_dir, mart_dir)
     mart.table("dim_person").overwrite(mart.read("dim_person").limit(0))
@@ -112,6 +112,16 @@ def test_stream_refuses_a_target_that_someone_else_has_changed(spark, mart, data
     assert column(mart.read("ctrl_log"), "event_status") == ["FAILED", "SUCCEEDED"]
 
 
+def test_overwriting_stream_goes_on_from_what_another_job_has_written(spark, mart, data_dir, mart_dir):
+    row = dict(feed_id=1, data_key="k", data_hash="a", person_id=1, load_time=datetime(2022, 7, 1))
+    write_tables(data_dir, fact_contact=[], contact_feed=[row, {"feed_id": 2}])
+    stream_contact_loads(spark, data_dir, mart_dir)
+    mart.table("fact_contact").overwrite(mart.read("fact_contact").replace(1, 7, "person_id"))
+    write_tables(data_dir, contact_feed=[row, {"feed_id": 2}, {**row, "feed_id": 3, "data_key": "new"}])
+    facts = stream_contact_loads(spark, data_dir, mart_dir).orderBy("data_key")
+    assert facts.select("data_key", "person_id").collect() == [(None, None), ("k", 7), ("new", 1)]
+
+
 def test_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, data_dir, mart_dir):
     row = {"load_time": datetime(2022, 7, 1)}
     write_tables(data_dir, contact_feed=[{**row, "feed_id": 1}])
