@@ -74,7 +74,7 @@ def load_person_type4(
         mart.read(name).drop("history").selectExpr(f"'{name}' AS stored_in", "*")
         for name in (PERSON.name, PERSON.history_table)
     )
-    return current.unionByName(archived)
+    return current.unionByName(archived, allowMissingColumns=True)
 
 
 def load_person_type6(

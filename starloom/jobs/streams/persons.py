@@ -54,7 +54,7 @@ def stream_person_archive(
     mart = Mart(spark, data_dir, mart_dir)
     load = stream_load(mart, replace(PERSON, scd_type=4, history_table="hist_person_streamed"), PERSON_FEED, run_time)
     load.follow(stream_table(spark, data_dir, PERSON_FEED.name), every)
-    old_id = f"if(person_id <= {load.baseline_id(mart.table(PERSON.name))}, person_id, NULL) AS old_person_id"
+    old_id = f"if(person_id <= {load.baseline_id()}, person_id, NULL) AS old_person_id"
     archive = load.history().read()
     return archive.selectExpr(old_id, "data_key", "data_hash", "title", "load_time", "valid_from", REPLACED_BY)
 

@@ -43,6 +43,7 @@ class Increment:
     Attributes:
         keys: the keys to rebuild. The first micro-batch has none: it builds on the whole target.
         baseline: their rows before the stream began.
+        baseline_id: the last id given out before then.
         deliveries: all of their deliveries that count, and the new ones without a key.
     """
 
@@ -50,6 +51,7 @@ class Increment:
     table: Table
     keys: DataFrame | None
     baseline: DataFrame
+    baseline_id: int
     deliveries: DataFrame
     scratch: Scratch
 
@@ -65,7 +67,7 @@ class StreamLoad(MartSink):
     shares_target = False
 
     def __init__(self, mart: Mart, target: TargetSpec, source: SourceSpec, run_time: datetime | None = None):
-        super().__init__(mart, f"{target.name}_from_{source.name}")
+        super().__init__(mart, f"{target.name}_type{target.scd_type}_from_{source.name}")
         self.target, self.source, self.control = target, source, target.control
         self._run_time = run_time
 
@@ -89,9 +91,10 @@ class StreamLoad(MartSink):
         if not self.has_taken(log.table(), batch_id):
             log.add(self._time(), SUCCEEDED, f"increment {batch_id} applied", statement, self.mark(batch_id))
 
-    def baseline_id(self, table: Table) -> int:
+    def baseline_id(self) -> int:
         """Ids above this one belong to rows that the stream has inserted."""
-        return self._baseline(table)[1]
+        table = self.mart.table(self.target.name)
+        return table.marks[self.name]["baseline_id"] if self.name in table.marks else table.last_id()
 
     def inserted_rows(self, increment: Increment, merged: Merged) -> DataFrame:
         """The inserted rows with ids and defaults. A key's n-th inserted row keeps those it had before."""
@@ -101,7 +104,7 @@ class StreamLoad(MartSink):
         if increment.keys is None:
             return rows
         generated = [name for name in (layout.identity, *layout.defaults) if not has_column(merged.inserted, name)]
-        streamed = table.read().where(F.col(layout.identity) > self.baseline_id(table))
+        streamed = table.read().where(F.col(layout.identity) > increment.baseline_id)
         earlier = self._numbered(lookup(streamed, increment.keys, key, "left_semi"))
         earlier = earlier.select(key, "_number", F.struct(*generated).alias("_earlier"))
         keyed = lookup(self._numbered(rows.where(F.isnotnull(key))), earlier, [key, "_number"])
@@ -131,7 +134,7 @@ class StreamLoad(MartSink):
             deliveries = scratch.store(self._touched(journal.read(), batch_id))
             keys = scratch.store(deliveries.select(self.control.key).dropna().distinct())
             baseline = lookup(baseline, keys, self.control.key, "left_semi").select(*baseline.columns)
-        rebuilt = self.rebuild(Increment(batch_id, table, keys, baseline, deliveries, scratch))
+        rebuilt = self.rebuild(Increment(batch_id, table, keys, baseline, baseline_id, deliveries, scratch))
         progress = {"baseline": vars(baseline_folders), "baseline_id": baseline_id, "state": table.state.number + 1}
         replace_keys(table, keys, *rebuilt, marks=self.mark(batch_id, **progress))
         if (batch_id + 1) % BATCHES_PER_TRIM == 0:

@@ -159,6 +159,11 @@ def test_one_source_can_be_registered_for_several_targets(mart, data_dir):
     assert column(feeding, "target_id") == column(mart.read("ctrl_target"), "target_id")
 
 
+def test_column_that_one_load_adds_survives_the_next(awkward_mart):
+    signed = run(awkward_mart, "load_person_two_sources").where("last_source IS NOT NULL").count()
+    assert run(awkward_mart, "load_person_type4").where("last_source IS NOT NULL").count() == signed > 0
+
+
 def test_delivered_tables_are_never_changed(awkward_mart, awkward_dir):
     before = read_records(awkward_dir, "hist_person")
     run(awkward_mart, "load_person_type4")

@@ -57,7 +57,7 @@ def test_trimmed_journal_still_outranks_late_rows_and_knows_copies(spark, mart,
         keyed = dict(feed_id=day, data_key="k", data_hash=str(day), load_time=datetime(2022, 7, day))
         write_tables(data_dir, fact_contact=[], contact_feed=[keyed, {"feed_id": 0, "data_hash": "keyless"}])
         facts = stream_contact_loads(spark, data_dir, mart_dir)
-    journal = mart.read("fact_contact_from_contact_feed_journal")
+    journal = mart.read("fact_contact_type1_from_contact_feed_journal")
     assert column(facts, "data_hash") == column(journal, "data_hash") == ["3", "keyless"]
 
 
