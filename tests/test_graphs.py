@@ -10,7 +10,7 @@ import pytest
 
 from starloom.execution import local_frame
 from starloom.operators import linking
-from starloom.operators.graphs import connected_components, shortest_paths
+from starloom.operators.graphs import connected_components, page_rank, shortest_paths
 from starloom.sources.layouts import TEXT, columns
 
 
@@ -39,6 +39,14 @@ def test_components_of_long_chains_stars_and_tangles(spark, many_tasks, monkeypa
     assert sorted(found.values()) == [["alone"], chain, star, tangle]
 
 
+def test_rank_depends_only_on_the_proportions_of_the_weights(spark):
+    def ranks(weight):
+        links = links_of(spark, [("a", "b"), ("a", "c"), ("b", "c")]).selectExpr("*", f"double('{weight}') AS weight")
+        return {node: rank for node, rank, _ in page_rank(links, iterations=2).collect()}
+
+    assert ranks(5e-324) == pytest.approx(ranks(1))
+
+
 def test_shortest_paths_through_a_tangle_with_a_long_tail_equal_a_breadth_first_search(spark):
     random = Random(1)
     pairs = [*((random.randrange(60), random.randrange(60)) for _ in range(180)), *pairwise(range(59, 85))]
