@@ -32,7 +32,7 @@ _BEGIN, _END, _BREAK = b"\xfd", b"\xfe", b"\xff"
 _NO_PIECE = -1
 _ID_BITS = 24
 _CHUNK_BYTES = 18 * 2**20
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 2**15
 _REMEMBERED_PAIRS = 2**19
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 # Models that normalise texts or don't merge encode this differently.
@@ -110,22 +110,21 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class _Compatibility(dict):
-    """Whether two ids may be neighbours, keyed by left id times vocabulary size plus right id.
-
-    Answers are worked out when first asked for, and forgotten when there are too many.
-    """
+    """Whether two pieces may be neighbours. Answers are worked out on demand, and forgotten when there are too many."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._scores = vocabulary.scores
-        self._spellings = [""] * len(vocabulary.surfaces)
-        for piece, number in vocabulary.ids.items():
-            self._spellings[number] = piece
+        self._spellings = {number: piece for piece, number in vocabulary.ids.items()}
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = pa.array(left.astype(np.int64) << _ID_BITS | right).dictionary_encode()
+        answers = np.fromiter(map(self.__getitem__, pairs.dictionary.to_numpy().tolist()), bool)
+        return answers.take(pairs.indices.to_numpy())
 
     def __missing__(self, pair: int) -> bool:
         if len(self) >= _REMEMBERED_PAIRS:
             self.clear()
-        left, right = divmod(pair, len(self._spellings))
-        pieces = [piece for piece in (self._spellings[left], self._spellings[right]) if piece]
+        pieces = [self._spellings[number] for number in divmod(pair, 2**_ID_BITS) if number in self._spellings]
         answer = self[pair] = self._merged("".join(pieces)) == pieces
         return answer
 
@@ -148,58 +147,68 @@ class Encoder:
     """Encodes the texts of one task. It works on UTF-8, where a character that the model lacks stays as its bytes."""
 
     def __init__(self, vocabulary: Vocabulary):
+        ids, self._none = vocabulary.ids, len(vocabulary.surfaces)
         self._compatible = _Compatibility(vocabulary)
-        self._sizes = [max(len(surface), 1) for surface in vocabulary.surfaces]
-        self._shorter = [_NO_PIECE] * len(vocabulary.surfaces)
-        self._byte_pieces = np.array(vocabulary.byte_ids, np.int32)
-        self._byte_pieces[list(_BEGIN + _END)] = vocabulary.begin_id, vocabulary.end_id
+        self._sizes = np.array([*(max(len(surface), 1) for surface in vocabulary.surfaces), 0], np.int32)
+        self._shorter = np.full(self._none + 1, self._none, np.int32)
+        self._by_byte = np.array(vocabulary.byte_ids)
+        self._by_byte[list(_BEGIN + _END)] = vocabulary.begin_id, vocabulary.end_id
+        self._by_two_bytes = np.zeros((256, 256), np.int64)
         self._matcher = ahocorasick.Automaton()
-        for piece, number in vocabulary.ids.items():
+        for piece, number in ids.items():
             prefixes = (piece[:size] for size in range(len(piece) - 1, 0, -1))
-            self._shorter[number] = next((vocabulary.ids[one] for one in prefixes if one in vocabulary.ids), _NO_PIECE)
-            if len(surface := vocabulary.surfaces[number]) == 1:
-                self._byte_pieces[surface[0]] = number
-            else:
-                self._matcher.add_word(surface.decode("latin-1"), len(surface) << _ID_BITS | number)
+            self._shorter[number] = next((ids[prefix] for prefix in prefixes if prefix in ids), self._none)
+            # Short pieces match nearly everywhere, so tables find them faster than the automaton could report them.
+            match tuple(surface := vocabulary.surfaces[number]):
+                case (only,):
+                    self._by_byte[only] = number
+                case (first, second):
+                    self._by_two_bytes[first, second] = 2 << _ID_BITS | number
+                case _:
+                    self._matcher.add_word(surface.decode("latin-1"), len(surface) << _ID_BITS | number)
         self._matcher.make_automaton()
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each text. A word that occurs several times is encoded once."""
         space = SPACE.encode()
         words = _words(b"".join(_BEGIN + (text and b" " + text.replace(space, b" ")) + _END for text in texts))
-        distinct = (words.dictionary[at : at + _WORDS_AT_ONCE] for at in range(0, len(words.dictionary), _WORDS_AT_ONCE))
-        ids = np.concatenate([self._backtrack(_BREAK.join([*some.to_pylist(), b""])) for some in distinct])
-        breaks = np.flatnonzero(ids == self._byte_pieces[_BREAK[0]])
+        some = (words.dictionary[at : at + _WORDS_AT_ONCE] for at in range(0, len(words.dictionary), _WORDS_AT_ONCE))
+        ids = np.concatenate([self._backtrack(_BREAK.join([*np.asarray(distinct), b""])) for distinct in some])
+        breaks = np.flatnonzero(ids == self._by_byte[_BREAK[0]])
         encoded = pa.ListArray.from_arrays(np.append(0, breaks - np.arange(len(breaks))), np.delete(ids, breaks))
-        ids = encoded.take(words.indices).values.to_numpy()
-        return np.split(ids, np.flatnonzero(ids == self._byte_pieces[_BEGIN[0]])[1:])
+        ids = encoded.take(words.indices).values.to_numpy().astype("<i4", copy=False)
+        return np.split(ids, np.flatnonzero(ids == self._by_byte[_BEGIN[0]])[1:])
 
-    def _longest_matches(self, data: bytes) -> list[int]:
-        """The longest piece that begins at each byte."""
+    def _longest_matches(self, data: bytes) -> np.ndarray:
+        """The longest piece that begins at each byte, and none at the end. A match is its size and then its id."""
         found = np.fromiter(chain.from_iterable(self._matcher.iter(data.decode("latin-1"))), np.int64)
-        last_bytes, matches = found[0::2], found[1::2]
-        longest = self._byte_pieces[np.frombuffer(data, np.uint8)].astype(np.int64)
+        last_bytes, matches, values = found[0::2], found[1::2], np.frombuffer(data + _BREAK, np.uint8)
+        longest = np.maximum(self._by_byte[values[:-1]], self._by_two_bytes[values[:-1], values[1:]])
         np.maximum.at(longest, last_bytes + 1 - (matches >> _ID_BITS), matches)
-        return (longest & (2**_ID_BITS - 1)).tolist()
+        return np.append(longest & (2**_ID_BITS - 1), self._none).astype(np.int32)
 
     def _backtrack(self, data: bytes) -> np.ndarray:
-        """The one chain of compatible pieces that spells ``data``."""
-        sizes, shorter, compatible, count = self._sizes, self._shorter, self._compatible, len(self._sizes)
-        longest, failed = [*self._longest_matches(data), None], bytearray(len(data) // 8 + 1)
-        taken, position, piece = [int(self._byte_pieces[_BREAK[0]])], 0, longest[0]
-        while piece is not None:
-            if piece == _NO_PIECE:
-                failed[position >> 3] |= 1 << (position & 7)
-                position -= sizes[taken[-1]]
-                piece = shorter[taken.pop()]
-                continue
-            end = position + sizes[piece]
-            if not failed[end >> 3] >> (end & 7) & 1 and compatible[taken[-1] * count + piece]:
-                taken.append(piece)
-                position, piece = end, longest[end]
-            else:
-                piece = shorter[piece]
-        return np.array(taken[1:], "<i4")
+        """The one chain of compatible pieces that spells ``data``.
+
+        Where no piece reaches across, the chain falls into independent stretches. All of them take each step together.
+        """
+        longest, places = self._longest_matches(data), np.arange(len(data) + 1, dtype=np.int32)
+        stop = places[1:][np.maximum.accumulate(places + self._sizes[longest])[:-1] == places[1:]]
+        start = position = np.append(np.int32(0), stop[:-1])
+        piece, ending_at = longest[position], np.full(len(places), self._none, np.int32)
+        failed = np.zeros(len(places) // 8 + 1, np.uint8)
+        while len(position):
+            end, is_stuck = position + self._sizes[piece], piece == self._none
+            previous = np.where(position > start, ending_at[position], self._none)
+            fits = ~is_stuck & (failed[end >> 3] >> (end & 7) & 1 == 0) & self._compatible.of(previous, piece)
+            dead_ends = position[is_stuck]
+            np.bitwise_or.at(failed, dead_ends >> 3, (1 << (dead_ends & 7)).astype(np.uint8))
+            ending_at[dead_ends], ending_at[end[fits]] = self._none, piece[fits]
+            position = np.where(fits, end, position - self._sizes[previous] * is_stuck)
+            piece = np.where(fits, longest[end], self._shorter[np.where(is_stuck, previous, piece)])
+            going = np.flatnonzero(position < stop)
+            start, stop, position, piece = start[going], stop[going], position[going], piece[going]
+        return ending_at[ending_at != self._none]
 
 
 class Decoder:
