@@ -1,6 +1,6 @@
 """Operators that turn raw documents into training data for language models.
 
-Documents are rows with a ``doc_id`` and a ``text``, and for some operators a ``lang`` or a ``source``.
+Documents are rows with an integer ``doc_id`` and a ``text``, and for some operators a ``lang`` or a ``source``.
 Nothing else in the library depends on this subpackage.
 """
 

@@ -25,7 +25,8 @@ def text_bytes() -> Column:
 def row_key(*content: str) -> Column:
     """A join key that tells documents apart even if ids are null or repeat. It sorts by id, nulls last."""
     digest = F.xxhash64(*(part for name in content for part in (F.isnull(name), F.col(name))))
-    return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("doc_id"), digest.alias("digest"))
+    # This is also the type that it has once stored. A join of two different types would shuffle once more.
+    return F.struct(F.isnull("doc_id"), "doc_id", digest).cast("struct<unnamed: boolean, doc_id: long, digest: long>")
 
 
 def spare_name() -> str:
