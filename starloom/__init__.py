@@ -1,9 +1,9 @@
 """Starloom loads and maintains dimensional marts on Spark, from declared targets and sources."""
 
 from starloom.operators.scd import ControlColumns
-from starloom.plans.load import Load
+from starloom.plans.load import Load, load_once
 from starloom.plans.registry import register
-from starloom.plans.runlog import Run
+from starloom.plans.runlog import Run, open_run
 from starloom.plans.runner import Runner
 from starloom.plans.specs import Field, SourceColumn, SourceSpec, SummarySpec, TargetSpec
 from starloom.session import build_session
@@ -23,5 +23,7 @@ __all__ = [
     "SummarySpec",
     "TargetSpec",
     "build_session",
+    "load_once",
+    "open_run",
     "register",
 ]

@@ -6,15 +6,16 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
 from starloom.jobs.catalog import Job, all_jobs
 from starloom.jobs.model import FEEDS, LOAD_GROUPS
-from starloom.plans.runlog import Run, now
+from starloom.plans.runlog import Run, now, open_run
 from starloom.plans.runner import DEBUG, WORK, Runner
 from starloom.session import build_session
 from starloom.sources.mart import Mart
@@ -53,22 +54,27 @@ def _run_job(options: Namespace) -> int:
 
 
 def _load(options: Namespace) -> int:
-    """Run the registered loads of some load groups."""
-    runner = Runner(
-        _mart(options),
-        Run(options.run_time, options.run_id) if options.run_id else Run(options.run_time),
+    """Run the registered loads of some load groups, or finish the run of them that was stopped."""
+    mart = _mart(options)
+    runner_for = partial(
+        Runner,
+        mart,
         only_enabled=options.only_enabled,
         log_successes=not options.errors_only,
         numeric_priority=options.numeric_priority,
     )
     if options.mode == DEBUG:
-        _deliver(reduce(DataFrame.union, (runner.run_group(group, DEBUG) for group in options.groups)), options)
+        _deliver(reduce(DataFrame.union, (runner_for().run_group(group, DEBUG) for group in options.groups)), options)
         return 0
     if options.mode == PREVIEW:
+        runner = runner_for(Run(options.run_time))
         report, failed = runner.preview(runner.loads(*options.groups)), "error IS NOT NULL"
     else:
-        print(f"run {runner.run.id}", flush=True)
-        report, failed = runner.execute(runner.loads(*options.groups)), "NOT succeeded"
+        named = options.run_id and nullcontext(Run(options.run_time, options.run_id))
+        with named or open_run(mart, f"load {' '.join(options.groups)}", options.run_time) as run:
+            print(f"run {run.id}", flush=True)
+            runner = runner_for(run)
+            report, failed = runner.execute(runner.loads(*options.groups)), "NOT succeeded"
     _deliver(report, options)
     return 0 if report.where(failed).isEmpty() else 1
 
@@ -93,8 +99,15 @@ def _query(options: Namespace) -> int:
 
 
 def _compact(options: Namespace) -> int:
-    """Rewrite a table into one folder."""
-    _mart(options).table(options.table).compact()
+    """Gather a table's rows into few files. No row changes."""
+    _mart(options).table(options.table).compact(options.buckets)
+    return 0
+
+
+def _publish(options: Namespace) -> int:
+    """Show tables as views of the session's catalog, which every later load keeps up to date."""
+    for table in options.tables:
+        print(_mart(options).publish(table, options.database))
     return 0
 
 
@@ -130,7 +143,7 @@ def _parser() -> ArgumentParser:
     load.add_argument(
         "--mode", choices=(WORK, DEBUG, PREVIEW), default=WORK, help="DEBUG only lists steps, PREVIEW only counts rows"
     )
-    load.add_argument("--run-id", help="the id of a stopped run, to resume it")
+    load.add_argument("--run-id", help="your own id for the run; no load is done twice under one id")
     load.add_argument("--run-time", type=datetime.fromisoformat, default=now(), help="stamps inserted rows")
     load.add_argument("--only-enabled", action="store_true", help="skip sources that aren't enabled")
     load.add_argument("--errors-only", action="store_true", help="log only failures")
@@ -143,7 +156,12 @@ def _parser() -> ArgumentParser:
     schedule.add_argument("--groups", nargs="+", default=LOAD_GROUPS, help="the load groups, in order")
 
     add("query", _query, has_result=True).add_argument("sql")
-    add("compact", _compact).add_argument("table")
+    compact = add("compact", _compact)
+    compact.add_argument("table")
+    compact.add_argument("--buckets", type=int, help="from now on, spread its keys over this many partitions")
+    publish = add("publish", _publish)
+    publish.add_argument("tables", nargs="+", metavar="TABLE")
+    publish.add_argument("--database", help="instead of the current one")
     add("unused", _list_unused)
     return parser
 

@@ -14,8 +14,13 @@ def digest(columns: Sequence[str]) -> Column:
     """SHA-256 of the columns, as 64 hex digits.
 
     Each value is prefixed with its length and null has a sign of its own, so rows share a digest
-    only if they agree column by column, whatever separators their texts contain.
+    only if they agree column by column, whatever separators their texts contain. Both zeros agree.
     """
-    texts = [f"CAST({quoted(column)} AS STRING)" for column in columns]
+    texts = [_text_sql(quoted(column)) for column in columns]
     framed = [F.expr(f"coalesce(concat(octet_length({text}), ':', {text}), '-')") for text in texts]
     return F.sha2(F.concat(*framed), 256)
+
+
+def _text_sql(column: str) -> str:
+    text = f"CAST({column} AS STRING)"
+    return f"if(typeof({column}) IN ('double', 'float') AND {text} = '-0.0', '0.0', {text})"

@@ -2,15 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import wraps
+from threading import RLock
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.sources.scratch import materialize
+
 MICROSECOND_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+# Without it, one thread could put the setting back while another still counts on it.
+_SETTING_IN_USE = RLock()
+
+
+@contextmanager
+def repeated_names_allowed(spark: SparkSession) -> Iterator[None]:
+    """Within the block, accept objects that name an attribute twice, as JSON does. The last value counts."""
+    with _SETTING_IN_USE:
+        before = spark.conf.get(REPEATED_NAMES)
+        spark.conf.set(REPEATED_NAMES, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(REPEATED_NAMES, before)
+
+
+def parses_json(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Compute and store a job's result with repeated names allowed, and leave the caller's session as it was."""
 
+    @wraps(job)
+    def stored(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with repeated_names_allowed(spark):
+            return materialize(job(spark, *arguments, **options))
 
-def allow_repeated_names(spark: SparkSession) -> None:
-    """Accept objects that name an attribute twice, as JSON does. The last value counts."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return stored
 
 
 def parse(text: str) -> Column:

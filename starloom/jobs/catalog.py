@@ -28,5 +28,5 @@ def all_jobs() -> dict[str, Job]:
 
 def expected_sql(job: Job) -> str | None:
     """DuckDB SQL, kept beside the job, that states its result for the default parameters."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

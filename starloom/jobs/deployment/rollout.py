@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.execution import local_frame
+from starloom.execution import concurrently, local_frame
 from starloom.functions.documents import as_json
-from starloom.jobs.deployment.tables import create_tables
-from starloom.jobs.model import CONTACT, CONTACT_FEED, LOAD_GROUPS, PERSON, PERSON_FEED, RUN_TIME
+from starloom.jobs.deployment.tables import SNAPSHOTS, create_tables, refresh_calendar, refresh_snapshot
+from starloom.jobs.model import (
+    CONTACT,
+    CONTACT_FEED,
+    CONTROL_FIELDS,
+    CRM_FEED,
+    LOAD_GROUPS,
+    PERSON,
+    PERSON_FEED,
+    RUN_TIME,
+)
+from starloom.plans.evolution import add_field
+from starloom.plans.load import load_once
 from starloom.plans.registry import apply_source_requests, apply_target_requests, register
 from starloom.plans.runlog import Run
 from starloom.plans.runner import DEBUG, WORK, Runner
@@ -59,6 +71,69 @@ def deploy_register_and_load(
     return rows.withColumn("history", as_json("history")) if "history" in rows.columns else rows
 
 
+def publish_mart_tables(
+    spark: SparkSession,
+    data_dir: str,
+    mart_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    database: str | None = None,
+) -> DataFrame:
+    """Publish the star's five tables to the session's catalog, then load both targets as type 1.
+
+    They become views in ``database``, by default the current one, which plain SQL can read and which each load
+    switches to its result in one step. Returns what such a reader sees of each table ``before`` and ``after``.
+    """
+    mart, loads = Mart(spark, data_dir, mart_dir), ((PERSON, PERSON_FEED), (CONTACT, CONTACT_FEED))
+    targets = [mart.table(target.name) for target, _ in loads]
+    concurrently(
+        spark,
+        partial(refresh_calendar, mart),
+        *(partial(refresh_snapshot, mart, name) for name in SNAPSHOTS),
+        *(table.compact for table in targets if not table.is_stored),
+    )
+    views = {name: mart.publish(name, database) for name in (PERSON.name, CONTACT.name, *SNAPSHOTS, "dim_date")}
+    before = [_as_seen(spark.table(view), "before", name) for name, view in views.items()]
+    for target, source in loads:
+        load_once(mart, target, source, run_time=run_time)
+    after = [_as_seen(spark.table(view), "after", name) for name, view in views.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), before + after)
+
+
+def add_target_field(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Give the live person dimension, a type 4 target of the CRM, the field ``employer_name``, and fill it.
+
+    Returns the rows of the dimension and its archive; ``stored_in`` says which, and ``old_id`` is null for rows
+    that this call inserted.
+    """
+    mart = Mart(spark, data_dir, mart_dir)
+    target = replace(PERSON, scd_type=4, data_fields=CONTROL_FIELDS, meta_fields=())
+    members = replace(CRM_FEED, query="SELECT * FROM crm_feed WHERE trim(member_ref) != ''")
+    last_id = mart.table(target.name).last_id(mart.table_or_new(target.history_table))
+    register(mart, (target, members))
+    add_field(mart, target, members, "employer_name", TEXT, run_time)
+    content = ("data_key", "data_hash", "title", "employer_name", "load_time", "valid_from", "valid_to")
+    old_id = f"if(person_id <= {last_id}, person_id, NULL) AS old_id"
+    current, archived = (
+        mart.read(name).selectExpr(f"'{name}' AS stored_in", "person_id", old_id, *content)
+        for name in (target.name, target.history_table)
+    )
+    return current.union(archived)
+
+
+def _as_seen(rows: DataFrame, stage: str, name: str) -> DataFrame:
+    figures = [f"'{stage}' AS stage", f"'{name}' AS table_name", "count(*) AS row_count"]
+    if name in (PERSON.name, CONTACT.name):
+        figures += [
+            "count_if(valid_to IS NULL) AS open_rows",
+            "count(DISTINCT data_hash) AS hashes",
+            "max(load_time) AS last_load_time",
+            f"'{','.join(sorted(rows.columns))}' AS column_names",
+        ]
+    return rows.selectExpr(*figures)
+
+
 def _totals(mart: Mart, name: str, score: str) -> DataFrame:
     table = mart.table(name)
     per_platform = table.read().groupBy(F.lit(name).alias("table_name"), "platform_id")

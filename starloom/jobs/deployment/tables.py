@@ -24,10 +24,15 @@ def create_tables(mart: Mart) -> None:
         mart.spark,
         *(partial(mart.create, name, LAYOUTS[name]) for name in EMPTY_TABLES),
         *(partial(refresh_snapshot, mart, name) for name in SNAPSHOTS),
-        partial(mart.save, "dim_date", calendar(mart.spark, FIRST_DAY, CALENDAR_DAYS)),
+        partial(refresh_calendar, mart),
     )
 
 
+def refresh_calendar(mart: Mart) -> DataFrame:
+    """Replace the date dimension with the mart's usual days."""
+    return mart.save("dim_date", calendar(mart.spark, FIRST_DAY, CALENDAR_DAYS))
+
+
 def refresh_snapshot(mart: Mart, name: str) -> DataFrame:
     """Replace a dimension with its declared columns of every row of its list."""
     return mart.save(name, mart.read(SNAPSHOTS[name]))

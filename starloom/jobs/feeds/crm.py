@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.documents import allow_repeated_names, flag_at, integer_at, list_at, object_at, parse, text_at
+from starloom.functions.documents import flag_at, integer_at, list_at, object_at, parse, parses_json, text_at
 from starloom.functions.text import clean_code
 from starloom.jobs.model import CRM_FEED, PERSON, UPDATED_AT
 from starloom.operators.joins import splittable
@@ -36,13 +36,13 @@ def map_crm_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapped.selectExpr(f"{DELIVERY} AS feed_id", "full_name", *MAPPED, "updated_at")
 
 
+@parses_json
 def extract_crm_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read typed attributes from the JSON column of each distinct CRM row.
 
     ``json_state`` says whether the document is an ``object``, ``missing`` or ``invalid``. An attribute that
     is absent or of another type gives null in its own column only, so no document stops the job.
     """
-    allow_repeated_names(spark)
     documents = read_table(spark, data_dir, CRM_FEED.name).select("feed_id", "extra_json").distinct()
     state = F.when(F.isnull("extra_json"), "missing").when(F.isnull(object_at("extra")), "invalid").otherwise("object")
     return documents.withColumn("extra", parse("extra_json")).select(

@@ -33,6 +33,26 @@ def derive_person_key_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*digests.columns, "key_group", "hash_group")
 
 
+def preview_contact_rekey(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Show what deriving the fact's key and hash from its flagged fields would do to the delivered keys.
+
+    Returns each fact's two digests. Of the facts with its derived key, ``key_group`` is the first, ``merged_keys``
+    counts their delivered keys and ``open_rows`` the open ones. ``split_into`` counts the derived keys of its own
+    delivered key. No table is written.
+    """
+    digested = with_digests(Mart(spark, data_dir, mart_dir).read(CONTACT.name), CONTACT, "derived_key", "derived_hash")
+    shown = ("person_contact_id", "data_key", "derived_key", "derived_hash")
+    facts = materialize(digested.selectExpr(*shown, "valid_to IS NULL AS is_open"))
+    merged = facts.groupBy("derived_key").agg(
+        F.min("person_contact_id").alias("key_group"),
+        F.count_distinct("data_key").alias("merged_keys"),
+        F.count_if("is_open").alias("open_rows"),
+    )
+    split = facts.groupBy("data_key").agg(F.count_distinct("derived_key").alias("split_into"))
+    rows = lookup(lookup(facts, merged, "derived_key"), split, "data_key")
+    return rows.select(*shown, "key_group", "merged_keys", "open_rows", "split_into")
+
+
 def assign_surrogate_keys(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Give each key of the contact feed its known id, or else the next one of the fact's sequence.
 

@@ -17,7 +17,9 @@ from starloom.operators.joins import lookup
 from starloom.operators.replay import Replay, hash_changes
 from starloom.operators.scd import DELIVERY
 from starloom.plans.mapping import map_source
-from starloom.sources.layouts import ID, LAYOUTS
+from starloom.plans.writes import update_rows
+from starloom.sources.arrivals import Arrivals
+from starloom.sources.layouts import ID, LAYOUTS, TEXT
 from starloom.sources.mart import Mart
 from starloom.sources.scratch import Scratch, materialize, new_folder
 from starloom.sources.tables import Table
@@ -35,7 +37,7 @@ VERSION_OUTLINE = (
     "valid_to",
 )
 
-_REPLAYED_THROUGH, _SPLICED = "replayed through", "spliced pieces"
+_REPLAYED_THROUGH, _CHECKED_ARRIVAL, _SPLICED = "replayed through", "checked arrival", "spliced pieces"
 
 
 def backfill_contact_versions(
@@ -70,10 +72,13 @@ def replay_person_days(
     """Catch up on missed runs, with the effect of one type 2 load per delivery day. Returns the dimension.
 
     The last day applied is stored with the dimension, and a later call goes on from there. ``through``
-    stops after that day, so that a long backlog can be worked off in stretches.
+    stops after that day, so that a long backlog can be worked off in stretches. No day is applied twice, so
+    rows that arrive for a day already replayed go to ``unreplayed_persons``; ``splice_late_person_changes``
+    or an ordinary load can place them.
     """
     mart = Mart(spark, data_dir, mart_dir)
     persons, day = mart.table(PERSON.name), F.to_date("load_time")
+    _set_aside_stragglers(mart, persons.marks.get(_REPLAYED_THROUGH))
     rows = map_source(mart.read(PERSON_FEED.name), PERSON_FEED, PERSON, persons.layout.schema).where(day.isNotNull())
     if _REPLAYED_THROUGH in persons.marks:
         rows = rows.where(day > persons.marks[_REPLAYED_THROUGH])
@@ -88,7 +93,7 @@ def replay_person_days(
             persons.last_id,
         )
         if last_day:
-            part = persons.part(changes.select(CONTROL.key), open_only=True)
+            part = persons.part(persons.partitions_of(changes.select(CONTROL.key), open_only=True))
             merged = Replay(changes, CONTROL).as_versions(part.rows)
             inserted = merged.new_rows(persons.layout, run_time, last_id)
             persons.overwrite(merged.stored, inserted, marks={_REPLAYED_THROUGH: last_day}, keeping=part.rest)
@@ -100,24 +105,42 @@ def splice_late_person_changes(
 ) -> DataFrame:
     """Split the person versions into which late deliveries fall, and move facts to the piece of their day.
 
-    Returns every piece, with the version that it was ``split_from``, the ``origin`` of its content and
-    the number of fact mentions that now point to it. Late deliveries that cannot be placed are listed,
-    with the reason, in ``unspliced_persons``. A second run finds nothing. If a run stops after writing
-    the dimension, the next one moves the facts and does no more.
+    A late delivery on a day that no version covers becomes a version of its own. Only one on a day that several
+    versions cover cannot be placed; it is listed in ``unspliced_persons`` until ``repair_version_chains`` has run.
+
+    Returns every piece, with the version that it was ``split_from`` (null in a gap), the ``origin`` of its content
+    and the number of fact mentions that now point to it. A second run finds nothing. If a run stops after
+    writing the dimension, the next one moves the facts and does no more.
     """
     mart = Mart(spark, data_dir, mart_dir)
     persons, facts = mart.table(PERSON.name), mart.table(CONTACT.name)
     if persons.marks.get(_SPLICED) in (None, facts.marks.get(_SPLICED)):
         _split_persons(mart, persons, run_time)
     pieces = spark.read.parquet(persons.marks[_SPLICED])
-    moved = splice.follow_pieces(facts.read(), pieces, "person_id", PERSON_ROLES, "business_run_date")
-    moved = facts.overwrite(moved, marks={_SPLICED: persons.marks[_SPLICED]})
+    narrow = facts.read().select("person_contact_id", *PERSON_ROLES, "business_run_date", "data_key", "valid_to")
+    moved = splice.follow_pieces(narrow, pieces, "person_id", PERSON_ROLES, "business_run_date")
+    update_rows(facts, moved, PERSON_ROLES, {_SPLICED: persons.marks[_SPLICED]})
 
-    mentions = moved.select(F.explode(F.array(*PERSON_ROLES)).alias("person_id")).groupBy("person_id").count()
+    mentions = facts.read().select(F.explode(F.array(*PERSON_ROLES)).alias("person_id")).groupBy("person_id").count()
     counted = lookup(pieces, mentions, "person_id").withColumn("fact_mentions", F.zeroifnull("count"))
     return counted.select(*VERSION_OUTLINE, splice.HOST, splice.ORIGIN, "fact_mentions")
 
 
+def _set_aside_stragglers(mart: Mart, replayed_through: str | None) -> None:
+    """Store the rows of new files that belong to replayed days, unless they are copies of earlier ones."""
+    feed, arrivals = PERSON_FEED.name, Arrivals(mart)
+    stragglers = mart.own_table("unreplayed_persons", LAYOUTS[feed].with_columns(reason=TEXT))
+    checked, latest = stragglers.marks.get(_CHECKED_ARRIVAL, 0), arrivals.look([feed])
+    if not replayed_through:
+        stragglers.set_marks({_CHECKED_ARRIVAL: latest})
+    elif checked < latest:
+        with Scratch(mart.spark) as scratch:
+            late = arrivals.rows(feed, checked, latest, scratch).where(F.to_date("load_time") <= replayed_through)
+            earlier = arrivals.rows(feed, 0, checked, scratch).select("feed_id").distinct()
+            unseen = lookup(late.distinct(), earlier, "feed_id", "left_anti")
+            stragglers.append(unseen.withColumn("reason", F.lit("day_already_replayed")), {_CHECKED_ARRIVAL: latest})
+
+
 def _split_persons(mart: Mart, persons: Table, run_time: datetime) -> None:
     """Put the pieces in the place of their versions, and note where the pieces lie for the facts to follow."""
     versions, archive = persons.read(), mart.table_or_new(PERSON.history_table).read()
@@ -125,15 +148,21 @@ def _split_persons(mart: Mart, persons: Table, run_time: datetime) -> None:
     folder = new_folder(persons.data_folder, "pieces")
     with Scratch(mart.spark) as scratch:
         late = scratch.store(splice.late_deliveries(deliveries, versions, archive, "person_id"))
-        can_place = F.isnull(splice.OBSTACLE)
+        blocked = late.where(F.isnotnull(splice.OBSTACLE)).drop(splice.HOST, splice.GAP_END)
         pieces, last_id, _ = concurrently(
             mart.spark,
-            lambda: scratch.store(splice.split_versions(late.where(can_place), versions, archive, "person_id")),
+            lambda: scratch.store(splice.split_versions(late, versions, archive, "person_id")),
             persons.last_id,
-            lambda: mart.save("unspliced_persons", late.where(~can_place).withColumnRenamed(DELIVERY, "feed_id")),
+            lambda: mart.save("unspliced_persons", blocked.withColumnRenamed(DELIVERY, "feed_id")),
         )
-        added = with_ids(pieces.where("person_id IS NULL"), "person_id", last_id, [splice.HOST, "valid_from"])
+        fillers = with_defaults(splice.fill_gaps(late), persons.layout, run_time)
+        added = pieces.where("person_id IS NULL").unionByName(fillers)
+        added = with_ids(added, "person_id", last_id, ["data_key", splice.HOST, "valid_from"])
         added = added.withColumns({"created_at": F.expr(time_sql(run_time)), "history": F.lit(None)})
         pieces = materialize(pieces.where("person_id IS NOT NULL").unionByName(added), folder)
-    whole = lookup(versions, pieces.select("person_id"), "person_id", "left_anti")
-    persons.overwrite(whole, pieces, marks={_SPLICED: folder})
+    if partitions := persons.partitions_of(pieces.select("data_key")):
+        part = persons.part(partitions)
+        whole = lookup(part.rows, pieces.select("person_id"), "person_id", "left_anti")
+        persons.overwrite(whole, pieces, marks={_SPLICED: folder}, keeping=part.rest)
+    else:
+        persons.set_marks({_SPLICED: folder})

@@ -35,13 +35,9 @@ def compact_person_versions(spark: SparkSession, data_dir: str, mart_dir: str |
     follow their survivor if that is removed in turn.
     """
     mart = Mart(spark, data_dir, mart_dir)
-    persons, id_map = mart.table(PERSON.name), mart.own_table(ID_MAP)
+    persons = mart.table(PERSON.name)
     runs = materialize(chains.runs_of_equal_hash(persons.read(), "person_id"))
-
-    removed = runs.where("person_id != survivor_id").select("person_id", "survivor_id")
-    earlier = lookup(id_map.read(), removed.toDF("survivor_id", "successor"), "survivor_id")
-    id_map.overwrite(removed.union(earlier.selectExpr("person_id", "coalesce(successor, survivor_id)")).distinct())
-
+    _map_removed(mart, runs.where("person_id != survivor_id").select("person_id", "survivor_id"))
     survivors = runs.where("person_id = survivor_id").select("person_id", "valid_from")
     _thin_out(persons, persons.read().drop("valid_from").join(survivors, "person_id"))
     return runs
@@ -50,7 +46,7 @@ def compact_person_versions(spark: SparkSession, data_dir: str, mart_dir: str |
 def remap_compacted_contacts(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Compact the person versions, then point all facts at the survivors of removed ones. Returns the moves.
 
-    Compacting alone leaves facts that only ``person_id_map`` can resolve.
+    Compacting or repairing alone leaves facts that only ``person_id_map`` can resolve.
     """
     mart = Mart(spark, data_dir, mart_dir)
     compact_person_versions(spark, data_dir, mart.folder)
@@ -60,15 +56,25 @@ def remap_compacted_contacts(spark: SparkSession, data_dir: str, mart_dir: str |
 def repair_version_chains(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Re-date each person's versions so that they follow one another seamlessly. Returns what became of each.
 
-    Of several versions that begin on the same day, only the one with the greatest id stays.
+    Of several versions that begin on the same day, only the one with the greatest id stays. The others
+    enter ``person_id_map`` first, so that ``remap_compacted_contacts`` can move their facts to it.
     """
-    persons = Mart(spark, data_dir, mart_dir).table(PERSON.name)
+    mart = Mart(spark, data_dir, mart_dir)
+    persons = mart.table(PERSON.name)
     judged = chains.repair(persons.read(), "person_id")
+    _map_removed(mart, judged.where("outcome = 'dropped'").select("person_id", "survivor_id"))
     _thin_out(persons, judged.where("outcome != 'dropped'").withColumn("valid_to", F.col("new_valid_to")))
     dates = ("valid_from", "valid_to AS old_valid_to", "new_valid_to")
     return judged.selectExpr("person_id", "data_key", *dates, "outcome")
 
 
+def _map_removed(mart: Mart, removed: DataFrame) -> None:
+    """Enter ids with their ``survivor_id``, and let earlier entries follow a survivor that is removed in turn."""
+    id_map = mart.own_table(ID_MAP)
+    earlier = lookup(id_map.read(), removed.toDF("survivor_id", "successor"), "survivor_id")
+    id_map.overwrite(removed.union(earlier.selectExpr("person_id", "coalesce(successor, survivor_id)")).distinct())
+
+
 def _thin_out(table: Table, remaining: DataFrame) -> None:
     """The last id is settled first, so that the ids of removed rows are never given out again."""
     table.last_id()
@@ -77,7 +83,7 @@ def _thin_out(table: Table, remaining: DataFrame) -> None:
 
 def _move_facts(facts: Table, successors: DataFrame, open_only: bool) -> DataFrame:
     """Replace person ids as ``successors``, which has an old and a new id, says. Returns the facts that moved."""
-    part = facts.part(open_only=open_only)
+    part = facts.part(facts.layout.partitions(open_only=open_only))
     may_move = "valid_to IS NULL" if open_only else "true"
     rows = part.rows.withColumn("_before", F.struct(*PERSON_ROLES))
     for role in PERSON_ROLES:

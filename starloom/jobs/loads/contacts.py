@@ -12,7 +12,7 @@ from starloom.jobs.model import CONTACT, CONTACT_FEED, DAILY_CONTACTS, RUN_TIME
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.joins import lookup
 from starloom.operators.scd import ACTION, DELIVERY
-from starloom.plans.load import Load
+from starloom.plans.load import Load, load_once
 from starloom.plans.mapping import map_source
 from starloom.plans.runlog import Run
 from starloom.plans.writes import load_summary, upsert_into
@@ -61,7 +61,8 @@ def load_contact_increment(
 ) -> DataFrame:
     """Load as type 1 only the rows past the high-water mark. Returns the rows written and the next mark.
 
-    The mark starts as the fact's latest ``load_time``, and moves in the same step as the fact itself.
+    The mark starts as the fact's latest ``load_time``, and moves in the same step as the fact itself. Files
+    that an earlier increment has taken aren't read again.
     """
     load = Load(Mart(spark, data_dir, mart_dir), replace(CONTACT, incremental=True), CONTACT_FEED, Run(run_time))
     changes = load.apply_and_log().changes.selectExpr(
@@ -106,5 +107,5 @@ def load_daily_contact_summary(spark: SparkSession, data_dir: str, mart_dir: str
 
 
 def _load(mart: Mart, run_time: datetime, scd_type: int) -> DataFrame:
-    Load(mart, replace(CONTACT, scd_type=scd_type), CONTACT_FEED, Run(run_time)).apply_and_log()
+    load_once(mart, replace(CONTACT, scd_type=scd_type), CONTACT_FEED, run_time=run_time)
     return mart.read(CONTACT.name)

@@ -13,7 +13,7 @@ from starloom.functions.text import clean_code, folded_sql
 from starloom.jobs.model import CONTROL, CONTROL_FIELDS, CRM_FEED, CRM_IS_CHANGE, PERSON, PERSON_FEED, RUN_TIME
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.joins import least_per_key, lookup
-from starloom.plans.load import Load
+from starloom.plans.load import load_once
 from starloom.plans.runlog import Run
 from starloom.plans.specs import SELF, Field, SourceColumn
 from starloom.plans.writes import upsert_into
@@ -31,14 +31,16 @@ def load_person_two_sources(
 
     The dimension gains the column ``last_source``, which names the source that wrote a row last.
     """
-    mart, run = Mart(spark, data_dir, mart_dir), Run(run_time)
+    mart = Mart(spark, data_dir, mart_dir)
     target = replace(TITLES, data_fields=(*TITLES.data_fields, Field("last_source")))
     mart.table(target.name).add_columns(last_source=TEXT)
     # A blank key stays a key here, as it is one in the person feed.
     crm = replace(CRM_FEED, field_map={**CRM_FEED.field_map, "data_key": SourceColumn("member_ref", folded_sql(SELF))})
-    for source in (PERSON_FEED, crm):
-        signed = {**source.field_map, "last_source": SourceColumn(source.name, f"'{SELF}'")}
-        Load(mart, target, replace(source, field_map=signed), run).apply_and_log()
+    signed = (
+        replace(source, field_map={**source.field_map, "last_source": SourceColumn(source.name, f"'{SELF}'")})
+        for source in (PERSON_FEED, crm)
+    )
+    load_once(mart, target, *signed, run_time=run_time)
     return mart.read(target.name).select(
         "person_id", "data_key", "data_hash", "title", "load_time", "full_name", "valid_from", "valid_to", "last_source"
     )
@@ -56,7 +58,7 @@ def load_person_with_deletes(
     fields = (*TITLES.data_fields, Field("is_deleted"))
     target = replace(TITLES, data_fields=fields, control=replace(CONTROL, deleted="is_deleted"))
     changes = replace(CRM_FEED, query=f"SELECT * FROM crm_feed WHERE {CRM_IS_CHANGE}")
-    Load(mart, target, changes, Run(run_time)).apply_and_log()
+    load_once(mart, target, changes, run_time=run_time)
     persons = mart.read(target.name)
     return persons.select("person_id", "data_key", "data_hash", "title", "load_time", "valid_from", "valid_to")
 

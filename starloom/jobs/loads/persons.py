@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from starloom.jobs.model import PERSON, PERSON_FEED, RUN_TIME
 from starloom.operators.joins import lookup
 from starloom.operators.scd import ACTION, DELIVERY, OLD_HASH
-from starloom.plans.load import Load
-from starloom.plans.runlog import Run
+from starloom.plans.load import Load, load_once
+from starloom.plans.runlog import Run, open_run
 from starloom.plans.specs import SourceSpec
 from starloom.sources.layouts import LAYOUTS
 from starloom.sources.mart import Mart
@@ -104,14 +104,19 @@ def resume_archive_load(
 ) -> DataFrame:
     """Recovery drill: stop a type 4 load between archive and target, and finish it from what is stored.
 
+    The open run is stored in the mart, so a real stop at any point is made up for by calling this again.
     Returns each archived person's number of archive rows before and after, and their hash now.
     """
-    mart, target, run = Mart(spark, data_dir, mart_dir), replace(PERSON, scd_type=4), Run(run_time)
-    before = mart.read(target.history_table)
-    Load(mart, target, PERSON_FEED, run).archive()
-
-    restarted = Mart(spark, data_dir, mart.folder)
-    Load(restarted, target, PERSON_FEED, run).apply_and_log()
+    mart, target = Mart(spark, data_dir, mart_dir), replace(PERSON, scd_type=4)
+    with open_run(mart, "resume_archive_load", run_time) as run:
+        archive = mart.table_or_new(target.history_table)
+        if mart.read_note(run.id, "archive") is None:
+            mart.write_note(run.id, "archive", archive.folders)
+        Load(mart, target, PERSON_FEED, run).archive()
+
+        restarted = Mart(spark, data_dir, mart.folder)
+        Load(restarted, target, PERSON_FEED, run).apply_and_log()
+    before = archive.read(restarted.read_note(run.id, "archive"))
     after = restarted.read(target.history_table)
     both = before.selectExpr("person_id", "true AS earlier").union(after.selectExpr("person_id", "false"))
     counts = both.groupBy("person_id").agg(
@@ -155,13 +160,13 @@ def load_person_derived_keys(
     target = replace(PERSON, name="dim_person_derived", derives_digests=True)
     if not mart.has(target.name):
         mart.create(target.name, LAYOUTS[PERSON.name])
-    Load(mart, target, PERSON_FEED, Run(run_time)).apply_and_log()
+    load_once(mart, target, PERSON_FEED, run_time=run_time)
     return mart.read(target.name).drop("history")
 
 
 def _load(mart: Mart, run_time: datetime, scd_type: int, keeps_versions: bool = False) -> DataFrame:
     target = replace(PERSON, scd_type=scd_type, keeps_versions=keeps_versions)
-    Load(mart, target, PERSON_FEED, Run(run_time)).apply_and_log()
+    load_once(mart, target, PERSON_FEED, run_time=run_time)
     return mart.read(target.name)
 
 

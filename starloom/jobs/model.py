@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from starloom.functions.text import folded_sql
@@ -52,11 +53,11 @@ CONTACT = TargetSpec(
         Field("person_contact_id", "IDENTITY"),
         Field("person_id"),
         Field("contact_id"),
-        Field("internal_contact"),
-        Field("relationship_score"),
-        Field("last_activity_time"),
+        Field("internal_contact", for_key=True, for_hash=True),
+        Field("relationship_score", for_key=True, for_hash=True),
+        Field("last_activity_time", for_key=True, for_hash=True),
         Field("business_run_date"),
-        Field("platform_id"),
+        Field("platform_id", for_key=True, for_hash=True),
         *CONTROL_FIELDS,
     ),
     meta_fields=(UPDATED_AT,),
@@ -83,6 +84,33 @@ DAILY_CONTACTS = SummarySpec(
     },
 )
 
+CONTACT_DAY = TargetSpec(
+    "contact_day",
+    scd_type=1,
+    data_fields=(
+        Field("period_start"),
+        Field("platform_id"),
+        *(Field(name, "sum(?)") for name in ("contacts", "scored", "score_sum")),
+        Field("last_activity_time", "max(?)"),
+    ),
+    group_by=("period_start", "platform_id"),
+    group="FACT",
+    priority="2",
+)
+OPEN_CONTACTS = SourceSpec(
+    "open_contacts",
+    field_map={
+        "period_start": SourceColumn("business_run_date"),
+        "contacts": SourceColumn("person_contact_id", "1"),
+        "scored": SourceColumn("relationship_score", f"if({HAS_SCORE}, 1, 0)"),
+        "score_sum": SourceColumn("relationship_score", f"if({HAS_SCORE}, ?, NULL)"),
+    },
+    query="SELECT * FROM fact_contact WHERE valid_to IS NULL AND business_run_date IS NOT NULL",
+)
+CONTACT_MONTH = replace(CONTACT_DAY, name="contact_month", priority="3")
+DAYS_BY_MONTH = SourceSpec(CONTACT_DAY.name, {"period_start": SourceColumn("period_start", "trunc(?, 'MONTH')")})
+CONTACT_ROLLUPS = ((CONTACT_DAY, OPEN_CONTACTS), (CONTACT_MONTH, DAYS_BY_MONTH))
+
 PERSON_FEED = SourceSpec("person_feed")
 CONTACT_FEED = SourceSpec("contact_feed")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.documents import allow_repeated_names, flag_at, list_at, object_at, parse, text_at
+from starloom.functions.documents import flag_at, list_at, object_at, parse, parses_json, text_at
 from starloom.functions.text import ascii_lower
 from starloom.operators.constraints import labels_where
 from starloom.operators.graphs import shortest_paths
@@ -32,6 +32,7 @@ _CONTROL_ROLES = {
 }
 
 
+@parses_json
 def resolve_field_plan(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """List, per source and loaded field, the expressions that its load would use.
 
@@ -54,6 +55,7 @@ def resolve_field_plan(spark: SparkSession, data_dir: str, mart_dir: str | None
     )
 
 
+@parses_json
 def target_field_lists(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Summarise each registered target's JSON specs in one readable row.
 
@@ -76,6 +78,7 @@ def target_field_lists(spark: SparkSession, data_dir: str, mart_dir: str | None
     )
 
 
+@parses_json
 def validate_registry(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Find the registry entries whose loads would fail, never run, or silently ignore part of their field map.
 
@@ -144,7 +147,6 @@ def load_lineage(spark: SparkSession, data_dir: str, mart_dir: str | None = None
 
 
 def _registry(spark: SparkSession, data_dir: str, mart_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    allow_repeated_names(spark)
     mart = Mart(spark, data_dir, mart_dir)
     return mart.read("ctrl_target"), mart.read("ctrl_source")
 

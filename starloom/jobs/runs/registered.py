@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.execution import local_frame
-from starloom.jobs.model import FEEDS, LOAD_GROUPS, RUN_TIME
+from starloom.functions.dates import time_sql
+from starloom.jobs.model import CONTACT, CONTACT_FEED, CONTACT_ROLLUPS, FEEDS, LOAD_GROUPS, RUN_TIME
 from starloom.operators.joins import lookup
 from starloom.operators.scd import SCD_STEPS
-from starloom.plans.runlog import Run
+from starloom.plans.registry import register
+from starloom.plans.runlog import now, open_run
 from starloom.plans.runner import DEBUG, WORK, Runner
-from starloom.sources.layouts import ID, TEXT, columns
+from starloom.sources.layouts import ID, LAYOUTS, TEXT, columns
 from starloom.sources.mart import Mart
 from starloom.streaming.recurring import RecurringRuns
 
@@ -28,9 +30,9 @@ def preview_load_schedule(spark: SparkSession, data_dir: str, mart_dir: str | No
 
 
 def preview_registered_loads(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Try this mart's registered loads on the data without writing: what each would change, or why it would fail.
+    """Try this mart's registered loads on the data: what each would change, or why it would fail.
 
-    Each load is measured against its target as that stands now, not as earlier loads would leave it.
+    Each load is measured against the tables that earlier loads would leave. The mart itself isn't written.
     """
     runner = Runner(Mart(spark, data_dir, mart_dir))
     return runner.preview(runner.loads(*LOAD_GROUPS))
@@ -61,14 +63,59 @@ def resume_enabled_loads(
 ) -> DataFrame:
     """Recovery drill: run the enabled loads, stop after the first, and resume from what is stored.
 
-    Only failures are logged. Returns, per target, how its sources fared and how many rows it has.
+    Only failures are logged. The open run is stored in the mart, so a real stop at any point is made up for
+    by calling this again. Returns, per target, how its sources fared and how many rows it has.
     """
-    mart, run = Mart(spark, data_dir, mart_dir), Run(run_time)
-    options = {"only_enabled": True, "log_successes": False}
-    Runner(mart, run, **options).run_group(LOAD_GROUPS[0], stop_after=1)
+    mart, options = Mart(spark, data_dir, mart_dir), {"only_enabled": True, "log_successes": False}
+    with open_run(mart, "resume_enabled_loads", run_time) as run:
+        Runner(mart, run, **options).run_group(LOAD_GROUPS[0], stop_after=1)
 
-    restarted = Runner(Mart(spark, data_dir, mart.folder), run, **options)
-    return _per_target(restarted, restarted.execute(restarted.loads(*LOAD_GROUPS)))
+        restarted = Runner(Mart(spark, data_dir, mart.folder), run, **options)
+        return _per_target(restarted, restarted.execute(restarted.loads(*LOAD_GROUPS)))
+
+
+def log_load_times(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Run all dimension and then all fact loads, and read the run's timeline back from the stored log.
+
+    Returns each load's event, whose time is the real one (UTC) at which the load ended, beside those at
+    which the run started and ended. ``run_time`` stamps only the loaded rows.
+    """
+    mart = Mart(spark, data_dir, mart_dir)
+    with open_run(mart, "log_load_times", run_time) as run:
+        if mart.read_note(run.id, "started") is None:
+            mart.write_note(run.id, "started", time_sql(now()))
+        runner = Runner(mart, run)
+        targets = runner.execute(runner.loads(*LOAD_GROUPS)).select("source_id", "target_data")
+    source_id = F.regexp_extract("event_query", rf"run {run.id}, target -?\d+, source (-?\d+) \*/$", 1)
+    events = lookup(runner.log.table().read().withColumn("source_id", source_id.try_cast("long")), targets, "source_id")
+    return events.where("source_id IS NOT NULL").selectExpr(
+        *targets.columns,
+        *(f"event_{name}" for name in ("id", "status", "message", "time")),
+        f"{mart.read_note(run.id, 'started')} AS run_started_at",
+        f"{time_sql(now())} AS run_ended_at",
+    )
+
+
+def run_aggregate_loads(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Register the contact fact with its daily and monthly rollups, and run the group ``FACT``.
+
+    Priorities put each rollup after the table that it summarises. The mart gets an empty registry of its own
+    unless it has stored one. Returns the rows of both rollups; ``target_data`` says which.
+    """
+    mart = Mart(spark, data_dir, mart_dir)
+    for name in ("ctrl_target", "ctrl_source"):
+        if not mart.own_table(name).is_stored:
+            mart.create(name, LAYOUTS[name])
+    register(mart, (CONTACT, CONTACT_FEED), *CONTACT_ROLLUPS)
+    names = [target.name for target, _ in CONTACT_ROLLUPS]
+    failures = _run(mart, CONTACT.group, WORK, run_time).where("NOT succeeded")
+    if failure := failures.where(F.col("target_data").isin(CONTACT.name, *names)).first():
+        raise RuntimeError(f"{failure.target_data} could not be loaded: {failure.message}")
+    return reduce(DataFrame.union, (mart.read(name).select(F.lit(name).alias("target_data"), "*") for name in names))
 
 
 def scheduled_mart_runs(
@@ -80,9 +127,9 @@ def scheduled_mart_runs(
 ) -> DataFrame:
     """Do the two-hourly run that is due: all dimension and fact loads, on the files new to each of them.
 
-    With ``every="2 hours"`` it goes on by the clock, at even hours, until the schedule is suspended.
-    Nothing runs between ``python -m starloom schedule suspend`` and ``resume``. Returns the outcomes of
-    all runs so far.
+    With ``every="2 hours"`` it goes on by the clock, at even hours, until the schedule is suspended; each run
+    then has the clock's time rather than ``run_time``. Nothing runs between ``python -m starloom schedule suspend``
+    and ``resume``. Returns the outcomes of all runs so far.
     """
     schedule = RecurringRuns(Mart(spark, data_dir, mart_dir), FEEDS, LOAD_GROUPS, run_time)
     if every:
@@ -93,8 +140,10 @@ def scheduled_mart_runs(
 
 
 def _run(mart: Mart, group: str, mode: str, run_time: datetime) -> DataFrame:
-    result = Runner(mart, Run(run_time)).run_group(group, mode)
-    return result.drop("target_id") if mode == WORK else result
+    if mode != WORK:
+        return Runner(mart).run_group(group, mode)
+    with open_run(mart, f"load {group}", run_time) as run:
+        return Runner(mart, run).run_group(group).drop("target_id")
 
 
 def _per_target(runner: Runner, outcomes: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that read a feed as a stream.
 
 Each works off what has arrived and stops. Called again on the same ``mart_dir``, it goes on with the
-files that are new. With ``every``, such as ``"2 hours"``, it keeps running at that interval instead.
+files that are new. With ``every``, such as ``"2 hours"``, it keeps running at that interval instead,
+and each micro-batch takes its time from the clock rather than from ``run_time``.
 The results depend neither on the order of arrival nor on where the stream is cut.
 """

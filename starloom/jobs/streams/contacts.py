@@ -41,7 +41,8 @@ def stream_contact_loads(
     one.
     """
     mart = Mart(spark, data_dir, mart_dir)
-    stream_load(mart, CONTACT, CONTACT_FEED, run_time).follow(stream_table(spark, data_dir, CONTACT_FEED.name), every)
+    load = stream_load(mart, CONTACT, CONTACT_FEED, None if every else run_time)
+    load.follow(stream_table(spark, data_dir, CONTACT_FEED.name), every)
     return mart.read(CONTACT.name)
 
 

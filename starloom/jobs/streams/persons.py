@@ -35,7 +35,7 @@ def stream_person_versions(
     new version begins on its slot's date. Rows without a key or a time are left out.
     """
     mart = Mart(spark, data_dir, mart_dir)
-    load = stream_load(mart, replace(PERSON, scd_type=2), PERSON_FEED, run_time)
+    load = stream_load(mart, replace(PERSON, scd_type=2), PERSON_FEED, None if every else run_time)
     load.follow(stream_table(spark, data_dir, PERSON_FEED.name), every)
     return mart.read(PERSON.name).select(*VERSION_OUTLINE)
 
@@ -52,7 +52,8 @@ def stream_person_archive(
     ``old_person_id`` is null for persons that the stream itself inserted.
     """
     mart = Mart(spark, data_dir, mart_dir)
-    load = stream_load(mart, replace(PERSON, scd_type=4, history_table="hist_person_streamed"), PERSON_FEED, run_time)
+    target = replace(PERSON, scd_type=4, history_table="hist_person_streamed")
+    load = stream_load(mart, target, PERSON_FEED, None if every else run_time)
     load.follow(stream_table(spark, data_dir, PERSON_FEED.name), every)
     old_id = f"if(person_id <= {load.baseline_id()}, person_id, NULL) AS old_person_id"
     archive = load.history().read()

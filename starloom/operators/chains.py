@@ -54,7 +54,7 @@ def repair(versions: DataFrame, identity: str) -> DataFrame:
     """Add the ``new_valid_to`` with which each key's versions follow one another seamlessly.
 
     ``outcome`` is ``skipped`` without key or start, ``dropped`` if a row with a greater id begins on
-    the same day, and otherwise ``kept`` or ``repaired``.
+    the same day, which is its ``survivor_id``, and otherwise ``kept`` or ``repaired``.
     """
     days = versions.where(_IS_CHAINED).groupBy("data_key", "valid_from").agg(F.max(identity).alias("_kept"))
     days = days.withColumn("_next", F.lead("valid_from").over(Window.partitionBy("data_key").orderBy("valid_from")))
@@ -70,7 +70,7 @@ def repair(versions: DataFrame, identity: str) -> DataFrame:
     return (
         lookup(versions, days, ["data_key", "valid_from"])
         .withColumn("new_valid_to", F.expr(new_valid_to))
-        .select(*versions.columns, "new_valid_to", F.expr(outcome).alias("outcome"))
+        .select(*versions.columns, "new_valid_to", F.expr(outcome).alias("outcome"), F.expr("_kept AS survivor_id"))
     )
 
 

@@ -24,6 +24,8 @@ cloudpickle.register_pickle_by_value(linking)
 LINKS_PER_SHARE = 50_000
 # A frontier counts as thin up to this many paths per link of the graph.
 THIN_FRONTIER = 2
+# The paths that go on from one node are joined in shares of this many, so that a hub fills several tasks.
+PATHS_PER_SHARE = 1000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -62,24 +64,36 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     A node reaches itself only on a cycle. Each iteration extends the *frontier*, the paths of exactly
     the length reached so far, by known paths of up to ``stride`` links. While the frontier is thin, as
     along a chain, that doubles the length. Where paths fan out, long strides would find each one many
-    times over, so they shrink to a single link.
+    times over, so they shrink to a single link. An iteration writes only the paths that it is first to find.
     """
-    with Scratch(links.sparkSession) as scratch:
+    spark = links.sparkSession
+    with Scratch(spark) as scratch:
         direct, counted = observed(links.select("src", "dst").distinct(), links=F.count("*"))
-        paths, length = scratch.store(direct.withColumn("hops", F.lit(1))), 1
+        folders = [scratch.new_folder()]
+        paths, length = materialize(direct.withColumn("hops", F.lit(1)), folders[0]), 1
         frontier_size = link_count = counted.get["links"]
         while frontier_size:
             stride = max(1, min(length, length * THIN_FRONTIER * link_count // frontier_size))
             frontier = paths.where(F.col("hops") == length).selectExpr("src", "dst AS via")
             onward = paths.where(F.col("hops") <= stride).selectExpr("src AS via", "dst", f"hops + {length} AS hops")
-            candidates = paths.union(frontier.join(onward, "via").drop("via"))
             length += stride
-            shortest = candidates.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-            shortest, reached = observed(shortest, frontier=F.count_if(F.col("hops") == length))
-            paths, frontier_size = scratch.store(shortest), reached.get["frontier"]
+            shortest = _extended(frontier, onward).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+            unknown = shortest.join(paths, ["src", "dst"], "left_anti")
+            unknown, reached = observed(unknown, frontier=F.count_if(F.col("hops") == length))
+            folders.append(scratch.new_folder())
+            materialize(unknown, folders[-1])
+            paths, frontier_size = spark.read.schema(paths.schema).parquet(*folders), reached.get["frontier"]
         return materialize(paths)
 
 
+def _extended(frontier: DataFrame, onward: DataFrame) -> DataFrame:
+    """Join on ``via``. A hub's onward paths are salted, and each path into it is offered to every share."""
+    hubs = onward.groupBy("via").agg(F.expr(f"int(ceil(count(*) / {PATHS_PER_SHARE})) AS shares")).where("shares > 1")
+    salted = lookup(onward, hubs, "via").withColumn("share", F.expr("int(pmod(xxhash64(dst), coalesce(shares, 1)))"))
+    offered = lookup(frontier, hubs, "via").withColumn("share", F.expr("explode(sequence(0, coalesce(shares, 1) - 1))"))
+    return offered.join(salted, ["via", "share"]).select("src", "dst", "hops")
+
+
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank (Page et al., 1999) of each ``node``, and its number of ``incoming`` links.
 

@@ -1,9 +1,10 @@
 """Merge a batch into a target: the slowly-changing-dimension types, and the plain upsert.
 
 The steps of a type (see ``starloom.operators.scd``) aren't run one by one. Their joint effect on a
-stored row follows from that row and the batch row of its key. So the target's full rows go through
-a single left join, which Spark can broadcast for a small batch and split for a hot key; a full outer
-join would allow neither. The rows to insert are found apart, from the target's control columns only.
+stored row follows from that row and the batch row of its key. So the batch is *classified* once, against
+the target's control columns only, which settles what each of its rows inserts and changes. The target's
+full rows then go through a single left join, which Spark can broadcast for a small batch and split for a
+hot key; a full outer join would allow neither.
 """
 
 from __future__ import annotations
@@ -19,7 +20,17 @@ from starloom.functions.dates import day_before
 from starloom.functions.text import quoted
 from starloom.operators.identity import with_defaults, with_ids
 from starloom.operators.joins import lookup, splittable
-from starloom.operators.scd import ACTION, DELETED, DELIVERY, OLD_HASH, SCD_STEPS, VERSIONED_STEPS, ControlColumns
+from starloom.operators.scd import (
+    ACTION,
+    DELETED,
+    DELIVERY,
+    EFFECTS,
+    MATCHES,
+    OLD_HASH,
+    SCD_STEPS,
+    VERSIONED_STEPS,
+    ControlColumns,
+)
 from starloom.sources.layouts import Layout
 
 
@@ -70,7 +81,7 @@ def has_column(rows: DataFrame, name: str) -> bool:
 
 def fields_of(batch: DataFrame) -> list[str]:
     """The columns of a batch that are loaded."""
-    return [name for name in batch.columns if name not in (DELIVERY, DELETED)]
+    return [name for name in batch.columns if name not in (DELIVERY, DELETED, MATCHES)]
 
 
 def rewrite(
@@ -117,6 +128,7 @@ class ChangeMerge:
 
     The batch has at most one row per non-null key, and a ``DELIVERY`` column. A row whose optional
     ``DELETED`` column is true closes its key's open rows, whatever their hash or age, and no more.
+    A batch that is ``classified`` already needs as its target only the rows that it changes.
 
     Args:
         identity: the target's id column, which decides between several open rows of a key.
@@ -127,103 +139,88 @@ class ChangeMerge:
         self._control, self._identity = control, identity
         self._same_key = old(control.key) == new(control.key)
 
-        has_deletes = DELETED in batch.columns
-        self._upserts = batch.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if has_deletes else batch
-        is_delete = holds(new(DELETED)) if has_deletes else F.lit(False)
-
+        self._is_delete = holds(F.col(DELETED)) if DELETED in batch.columns else F.lit(False)
         self._last_day = day_before(new(control.time))
         self._open = F.isnull(old(control.valid_to))
-        self._deleted = is_delete & self._open
-        self._changed = holds(old(control.hash) != new(control.hash)) & ~is_delete
+        self._deleted = self._is_delete & self._open
+        self._changed = holds(old(control.hash) != new(control.hash)) & ~self._is_delete
         self._aged = self._changed & self._open & holds(old(control.valid_from) < self._last_day)
 
+    def classified(self, steps: Sequence[str] = (), partition: Column | None = None) -> DataFrame:
+        """The batch with its ``MATCHES``: how many stored rows of each key are open, changed, aged and so on.
+
+        Given the ``partition`` of a stored row, they also list the ``partitions`` in which ``steps`` change one.
+        """
+        if MATCHES in self._batch.columns:
+            return self._batch
+        control, flags = self._control, {"open": self._open, "changed": self._changed, "aged": self._aged}
+        flags["changed_open"] = self._changed & self._open
+        summaries = {name: F.count_if(flag) for name, flag in flags.items()}
+        if tuple(steps) == VERSIONED_STEPS:
+            rank = F.when(self._aged, old(self._identity or control.valid_from))
+            summaries["history"] = F.max_by(F.when(self._aged, old(control.history)), rank)
+        if partition is not None:
+            touched = self._deleted | self._changed & (self._open | F.lit(steps[0] == "embed"))
+            summaries["partitions"] = F.sort_array(F.collect_set(F.when(touched, partition)))
+        # Grouping by the key itself would tie the join to this shuffle, and then a hot key couldn't be split.
+        key = F.greatest(old(control.key), new(control.key)).alias(control.key)
+        summary = F.struct(*(value.alias(name) for name, value in summaries.items())).alias(MATCHES)
+        per_key = self._target.join(self._batch, self._same_key).groupBy(key).agg(summary)
+        return lookup(self._batch, per_key, control.key)
+
+    def effects(self, steps: Sequence[str]) -> dict[str, Column]:
+        """For a ``classified`` row, the number of rows on which ``steps`` have each of the ``EFFECTS``."""
+        aged, none = _matched("aged"), F.lit(0).cast("long")
+        ended = aged if steps[0] == "close" else none
+        inserted = sum(inserts.cast("long") for inserts in self._inserts(steps).values())
+        overwritten = _matched("changed") if steps[0] == "embed" else _matched("changed_open") - ended
+        closed = F.when(self._is_delete, _matched("open")).otherwise(ended)
+        return dict(zip(EFFECTS, (inserted, overwritten, closed, aged if "archive" in steps else none)))
+
     def apply(self, steps: Sequence[str]) -> Merged:
         """The target after ``steps``: one of the lists in ``SCD_STEPS``, or ``VERSIONED_STEPS``."""
-        merges = {
-            SCD_STEPS[1]: self._overwrite,
-            SCD_STEPS[2]: self._version,
-            SCD_STEPS[3]: self._embed,
-            SCD_STEPS[4]: self._overwrite,
-            SCD_STEPS[6]: self._embed_then_upsert,
-            VERSIONED_STEPS: self._version_with_history,
-        }
-        return merges[tuple(steps)]()
+        closes, embeds = steps[0] == "close", "embed" in steps or "extend" in steps
+        updates = self._changed if steps[0] == "embed" else self._changed & self._open
+        stored = self._stored(updates & ~self._aged if closes else updates, closes, embeds)
+
+        inserting = F.array(*(F.when(inserts, step) for step, inserts in self._inserts(steps).items()))
+        rows = self.classified(steps).withColumn("_step", F.explode(inserting)).where("_step IS NOT NULL").alias("new")
+        if embeds:
+            carried = F.col(f"{MATCHES}.history") if closes else None
+            rows = rows.withColumn(self._control.history, F.when(F.expr("_step != 'upsert'"), self._extended(carried)))
+        # Only type 6 can insert a batch row twice.
+        apart = ["_step"] if tuple(steps) == SCD_STEPS[6] else []
+        inserted = rows.drop(*{MATCHES, DELETED, "_step"}.difference(apart))
+        return Merged(stored, inserted, [self._control.key, DELIVERY, *apart])
 
     def replaced(self) -> DataFrame:
         """The rows that the ``archive`` step copies."""
-        return self._matched_where(self._aged)
+        return splittable(self._target.join(self._batch, self._same_key & self._aged, "left_semi"), [self._control.key])
 
     def preview(self) -> DataFrame:
         """Per type, how many rows it would insert, overwrite, close and archive. One pass serves all six."""
-        flags = {
-            "_open": self._open,
-            "_changed": self._changed,
-            "_changed_open": self._changed & self._open,
-            "_aged": self._aged,
-            "_ended": self._deleted,
-        }
-        counted = self._with_summary(self._batch, flags, *(F.count_if(flag).alias(flag) for flag in flags))
-        inserts = f"{DELETED} IS NOT TRUE" if DELETED in self._batch.columns else "true"
-        totals = counted.selectExpr(
-            f"count_if({inserts} AND {quoted(self._control.key)} IS NULL) AS keyless",
-            f"count_if({inserts} AND _open IS NULL) AS unknown",
-            f"count_if({inserts} AND zeroifnull(_open) = 0) AS not_open",
-            f"count_if({inserts} AND zeroifnull(_open - _aged) = 0) AS not_left_open",
-            "zeroifnull(sum(_changed)) AS changed",
-            "zeroifnull(sum(_changed_open)) AS changed_open",
-            "zeroifnull(sum(_aged)) AS aged",
-            "zeroifnull(sum(_ended)) AS ended",
-        )
-        return totals.selectExpr(
-            """stack(6,
-                1, not_open,           changed_open,        ended,        0L,
-                2, not_left_open,      changed_open - aged, ended + aged, 0L,
-                3, unknown,            changed,             ended,        0L,
-                4, not_open,           changed_open,        ended,        aged,
-                5, not_open,           changed_open,        ended,        aged,
-                6, not_open + keyless, changed,             ended,        0L
-            ) AS (scd_type, inserted, overwritten, closed, archived)"""
-        )
-
-    def _overwrite(self) -> Merged:
-        stored = self._stored(updates=self._changed & self._open)
-        return self._merged(stored, self._not_in(self._target.where(self._open)))
-
-    def _version(self) -> Merged:
-        stays_open = self._open & ~self._aged
-        stored = self._stored(updates=self._changed & stays_open, closes=True)
-        return self._merged(stored, self._not_in(self._matched_where(stays_open)))
-
-    def _embed(self) -> Merged:
-        stored = self._stored(updates=self._changed, embeds=True)
-        inserted = self._not_in(self._target).alias("new").withColumn(self._control.history, self._extended())
-        return self._merged(stored, inserted)
-
-    def _embed_then_upsert(self) -> Merged:
-        """Embedding leaves no row changed, so all that remains is to insert for keys without an open row."""
-        control = self._control
-        key, is_open = quoted(control.key), f"{quoted(control.valid_to)} IS NULL"
-        stored = self._stored(updates=self._changed, embeds=True)
-        per_key = splittable(stored, [control.key]).groupBy(key).agg(F.expr(f"bool_or({is_open}) AS _has_open"))
-        enters_open = f"{key} IS NOT NULL AND {is_open if has_column(self._batch, control.valid_to) else 'true'}"
-        inserting_steps = f"""array_compact(array(
-            if(_has_open IS NULL, 'embed', NULL), if(coalesce(_has_open, {enters_open}), NULL, 'upsert')))"""
-        rows = lookup(self._upserts, per_key, control.key).selectExpr("*", f"explode({inserting_steps}) AS _step")
-        inserted = rows.alias("new").withColumn(control.history, F.when(F.expr("_step = 'embed'"), self._extended()))
-        return Merged(stored, inserted.drop("_has_open"), [control.key, DELIVERY, "_step"])
-
-    def _version_with_history(self) -> Merged:
-        control, stays_open = self._control, self._open & ~self._aged
-        stored = self._stored(updates=self._changed & stays_open, closes=True, embeds=True)
-        values = {
-            "_stays": stays_open,
-            "_rank": F.when(self._aged, old(self._identity or control.valid_from)),
-            "_list": F.when(self._aged, old(control.history)),
-        }
-        summaries = F.expr("bool_or(_stays) AS _stays"), F.expr("max_by(_list, _rank) AS _list")
-        starting = self._with_summary(self._upserts, values, *summaries).where("_stays IS NOT TRUE")
-        inserted = starting.alias("new").withColumn(control.history, self._extended(F.col("_list")))
-        return self._merged(stored, inserted.drop("_stays", "_list"))
+
+        def totals(scd_type: int) -> Column:
+            sums = (F.zeroifnull(F.sum(rows)).alias(name) for name, rows in self.effects(SCD_STEPS[scd_type]).items())
+            return F.struct(F.lit(scd_type).alias("scd_type"), *sums)
+
+        return self.classified().agg(F.array(*map(totals, SCD_STEPS)).alias("types")).select(F.inline("types"))
+
+    def _inserts(self, steps: Sequence[str]) -> dict[str, Column]:
+        """For each step that can insert a ``classified`` row, whether it does."""
+        if steps[0] != "embed":
+            left_open = _matched("open") - _matched("aged") if steps[0] == "close" else _matched("open")
+            return {steps[-1]: ~self._is_delete & (left_open == 0)}
+        # Embedding leaves no row changed, so a later upsert only inserts for keys that are then without an open row.
+        control, is_unknown = self._control, F.isnull(MATCHES)
+        is_entered = is_unknown & F.isnotnull(quoted(control.key))
+        if has_column(self._batch, control.valid_to):
+            opens_one = (is_entered | (_matched("changed") > 0)) & F.isnull(quoted(control.valid_to))
+            has_open = opens_one | (_matched("open") > _matched("changed_open"))
+        else:
+            has_open = is_entered | (_matched("open") > 0)
+        conditions = {"embed": is_unknown, "upsert": ~has_open}
+        return {step: ~self._is_delete & condition for step, condition in conditions.items() if step in steps}
 
     def _stored(self, updates: Column, closes: bool = False, embeds: bool = False) -> DataFrame:
         """All stored rows: overwritten where ``updates`` holds, and closed if deleted or, on request, aged."""
@@ -240,20 +237,6 @@ class ChangeMerge:
         pairs = self._target.join(self._batch, self._same_key, "left")
         return rewrite(pairs, self._target.columns, fields_of(self._batch), updates, special, **notes)
 
-    def _matched_where(self, condition: Column) -> DataFrame:
-        """The stored rows that have a batch row and meet ``condition``."""
-        return splittable(self._target.join(self._batch, self._same_key & condition, "left_semi"), [self._control.key])
-
-    def _with_summary(self, rows: DataFrame, values: Mapping[str, Column], *summaries: Column) -> DataFrame:
-        """Add to batch ``rows`` some ``summaries`` of the ``values`` that their keys' stored rows have."""
-        key = self._control.key
-        matches = self._target.join(self._batch, self._same_key)
-        narrow = matches.select(old(key), *(value.alias(name) for name, value in values.items()))
-        return lookup(rows, splittable(narrow, [key]).groupBy(quoted(key)).agg(*summaries), key)
-
-    def _not_in(self, holders: DataFrame) -> DataFrame:
-        return _without(self._upserts, holders, [self._control.key])
-
     def _extended(self, history: Column | None = None) -> Column:
         """A history list with the batch row as its last entry, typed like the stored entries."""
         entry_type = self._target.select(quoted(self._control.history)).schema[0].dataType.elementType
@@ -261,8 +244,10 @@ class ChangeMerge:
         entry = F.array(F.struct(*values).cast(entry_type))
         return entry if history is None else F.coalesce(F.concat(history, entry), entry)
 
-    def _merged(self, stored: DataFrame, inserted: DataFrame) -> Merged:
-        return Merged(stored, inserted, [self._control.key, DELIVERY])
+
+def _matched(kind: str) -> Column:
+    """How many stored rows of that kind a classified batch row has."""
+    return F.expr(f"zeroifnull({MATCHES}.{kind})")
 
 
 def _without(batch: DataFrame, holders: DataFrame, keys: Sequence[str]) -> DataFrame:

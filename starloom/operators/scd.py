@@ -35,6 +35,10 @@ VERSIONED_STEPS = ("close", "extend")
 DELIVERY, DELETED = "_delivery", "_deleted"
 # A merged row says what was done to it ('insert', 'update', 'close' or null), and what its hash was.
 ACTION, OLD_HASH = "_action", "_old_hash"
+# A classified batch row has a summary of its key's stored rows, which is null if there are none.
+MATCHES = "_matches"
+# What a load can do to a row of its target.
+EFFECTS = ("inserted", "overwritten", "closed", "archived")
 
 
 @dataclass(frozen=True)

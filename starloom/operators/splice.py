@@ -18,7 +18,7 @@ from starloom.operators.merge import fields_of, new, old, rewrite
 from starloom.operators.scd import DELIVERY
 from starloom.operators.validity import IS_DATED
 
-HOST, ORIGIN, OBSTACLE = "split_from", "origin", "obstacle"
+HOST, ORIGIN, GAP_END, OBSTACLE = "split_from", "origin", "gap_end", "obstacle"
 
 _STATE = ["data_key", "data_hash", "load_time"]
 _LOAD_DAY = "to_date(load_time) AS _day"
@@ -28,45 +28,64 @@ def late_deliveries(deliveries: DataFrame, versions: DataFrame, archive: DataFra
     """The deliveries that an ordinary load would misplace, each with the version that covers its day as ``HOST``.
 
     A key's last delivery of a day is late if it is newer than all that was applied on that day, but
-    older than something applied since. It has an ``OBSTACLE`` if it cannot be placed: the key has
-    ``overlapping_versions``, which must be repaired first, or there is ``no_version`` on that day.
+    older than something applied since. If no version covers its day it has no host, and ``GAP_END`` is the
+    day before the next version begins or the next state was applied. If several do, it has the ``OBSTACLE``
+    ``overlapping_versions``: nothing says which of them it belongs to until they are repaired.
     """
-    key = Window.partitionBy("data_key")
-    so_far = key.orderBy("_day")
-    previous = F.last("_begins", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
-    is_running = "_previous IS NOT NULL AND (_previous.valid_to >= _day) IS NOT FALSE"
-    placed = (
-        _days(deliveries, versions, archive, identity)
-        .withColumn("_previous", previous)
-        .withColumn("_running", F.expr(f"if({is_running}, _previous, NULL)"))
-        .withColumn("_overlaps", F.max(F.expr("_begun + int(_running IS NOT NULL) > 1")).over(key))
-        .withColumn("_known_until", F.max("_applied").over(key))
+    by_day = Window.partitionBy("data_key").orderBy("_day")
+    later = Window.partitionBy("data_key").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    known = F.expr("if(_begun OR _applied IS NOT NULL, _day, NULL)")
+    placed = _days(deliveries, versions, archive, identity).withColumns(
+        {
+            "_covering": F.zeroifnull(F.sum("_change").over(by_day)),
+            # Each id is toggled where its version begins and after it ends, so a single covering one remains.
+            "_id": F.bit_xor("_ids").over(by_day),
+            "_known_until": F.max("_applied").over(later),
+            "_next_known": F.min(known).over(later),
+        }
     )
     return placed.where("_row.load_time < _known_until AND (_row.load_time > _applied) IS NOT FALSE").selectExpr(
         "_row.*",
-        f"coalesce(_begins, _running).{identity} AS {HOST}",
-        f"CASE WHEN _overlaps THEN 'overlapping_versions' WHEN {HOST} IS NULL THEN 'no_version' END AS {OBSTACLE}",
+        f"if(_covering = 1, _id, NULL) AS {HOST}",
+        f"if(_covering = 0, date_sub(_next_known, 1), NULL) AS {GAP_END}",
+        f"if(_covering > 1, 'overlapping_versions', NULL) AS {OBSTACLE}",
     )
 
 
 def _days(deliveries: DataFrame, versions: DataFrame, archive: DataFrame, identity: str) -> DataFrame:
-    """Per key and day: its last delivery, the versions that begin, and the latest time that was applied."""
+    """Per key and day: its last delivery, the versions that begin or have just ended, and the latest time applied."""
+    dated = versions.where(IS_DATED)
     events = [
         deliveries.dropna(subset=_STATE).selectExpr(
             "data_key", _LOAD_DAY, "struct(*) AS _row", f"struct(load_time, {DELIVERY}) AS _order"
         ),
-        versions.where(IS_DATED).selectExpr("data_key", "valid_from AS _day", f"({identity}, valid_to) AS _begins"),
+        dated.selectExpr("data_key", "valid_from AS _day", f"{identity} AS _id", "1 AS _change"),
+        dated.selectExpr("data_key", "date_add(valid_to, 1) AS _day", f"{identity} AS _id", "-1 AS _change"),
         *(applied.selectExpr("data_key", _LOAD_DAY, "load_time AS _applied") for applied in (versions, archive)),
     ]
-    dated = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), events).dropna(subset=["data_key", "_day"])
-    return dated.groupBy("data_key", "_day").agg(
+    events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), events)
+    days = events.dropna(subset=["data_key", "_day"]).groupBy("data_key", "_day")
+    return days.agg(
         F.max_by("_row", "_order").alias("_row"),
-        F.max("_begins").alias("_begins"),
-        F.count("_begins").alias("_begun"),
+        F.sum("_change").alias("_change"),
+        F.bit_xor("_id").alias("_ids"),
+        F.expr("bool_or(_change = 1) AS _begun"),
         F.max("_applied").alias("_applied"),
     )
 
 
+def fill_gaps(late: DataFrame) -> DataFrame:
+    """A new version, still without an id, for each change of hash among the ``late`` deliveries in a gap."""
+    in_gaps = late.where(F.isnotnull(GAP_END)).selectExpr("*", _LOAD_DAY, f"(data_key, {GAP_END}) AS _gap")
+    return from_states(in_gaps, "_gap", "_day", ["load_time"]).selectExpr(
+        *_loaded_fields(late), "valid_from", f"coalesce(valid_to, {GAP_END}) AS valid_to", HOST, f"'late' AS {ORIGIN}"
+    )
+
+
+def _loaded_fields(late: DataFrame) -> list[str]:
+    return fields_of(late.drop(HOST, GAP_END, OBSTACLE))
+
+
 def split_versions(late: DataFrame, versions: DataFrame, archive: DataFrame, identity: str) -> DataFrame:
     """Cut the hosts of the ``late`` deliveries into pieces that together cover exactly the host's days.
 
@@ -76,7 +95,7 @@ def split_versions(late: DataFrame, versions: DataFrame, archive: DataFrame, ide
     ``archived`` or ``stored``. The last piece keeps the host's id, so that open rows keep theirs; the
     others have none yet. Hosts that would come out as they went in give no rows.
     """
-    fields = fields_of(late.drop(HOST, OBSTACLE))
+    late, fields = late.where(F.isnotnull(HOST)), _loaded_fields(late)
     hosts = lookup(versions, late.select(F.col(HOST).alias(identity)).distinct(), identity, "left_semi").alias("old")
     is_earlier = F.expr("(new.load_time < old.load_time) IS NOT FALSE")
     same_row = [old(identity) == new(identity), old("data_key") == new("data_key"), is_earlier]
@@ -109,15 +128,15 @@ def split_versions(late: DataFrame, versions: DataFrame, archive: DataFrame, ide
 
 
 def follow_pieces(facts: DataFrame, pieces: DataFrame, identity: str, id_columns: Sequence[str], day: str) -> DataFrame:
-    """Point the ``id_columns`` at the piece of their version that covers the fact's ``day``, if that has a new id.
+    """The facts whose ``day`` lies in a piece with a new id of a version in ``id_columns``, pointed at that piece.
 
     A version has at most one piece per day, which bounds its list of pieces.
     """
     dated = F.struct(identity, "valid_from", "valid_to")
     lists = pieces.where(f"{identity} != {HOST}").groupBy(HOST).agg(F.collect_list(dated))
     piece = f"get(filter(_pieces, piece -> {day} >= piece.valid_from AND {day} <= piece.valid_to), 0)"
-    rows = facts
+    rows = facts.withColumn("_before", F.struct(*id_columns))
     for column in id_columns:
         repointed = F.expr(f"coalesce({piece}.{identity}, {column})")
         rows = lookup(rows, lists.toDF(column, "_pieces"), column).withColumn(column, repointed).drop("_pieces")
-    return rows.select(*facts.columns)
+    return rows.where(F.col("_before") != F.struct(*id_columns)).select(*facts.columns)

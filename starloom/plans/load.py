@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from datetime import datetime
+from functools import cached_property, partial
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +17,16 @@ from starloom.functions.text import quoted
 from starloom.operators.dedup import latest_deliveries
 from starloom.operators.duplicates import refuse_conflicts, repeated_keys
 from starloom.operators.merge import ChangeMerge
-from starloom.operators.scd import DELIVERY
-from starloom.plans.mapping import map_source
-from starloom.plans.runlog import FAILED, SUCCEEDED, Run, RunLog, describe
+from starloom.operators.scd import DELIVERY, EFFECTS, MATCHES
+from starloom.plans.mapping import aggregate_source, map_source
+from starloom.plans.runlog import FAILED, SUCCEEDED, Run, RunLog, describe, open_run
 from starloom.plans.specs import SourceSpec, SpecError, TargetSpec
 from starloom.plans.writes import Written, store
+from starloom.sources.arrivals import Arrivals
 from starloom.sources.layouts import Layout
-from starloom.sources.mart import Mart, base_name, names_in
+from starloom.sources.mart import Mart, base_name
 from starloom.sources.scratch import Scratch, materialize, new_folder
+from starloom.sources.statements import tables_in
 from starloom.sources.tables import Marks, Part, Table
 
 _ARCHIVED_BATCH = "last archived batch"
@@ -30,24 +34,28 @@ _ARCHIVED_BATCH = "last archived batch"
 
 @dataclass(frozen=True)
 class Batch:
-    """The source rows that a load takes, stored so that all its steps and any restart see the same.
+    """The source rows that change the target, each with its ``MATCHES``, stored so that all steps see the same.
 
     Attributes:
-        marks: the progress to record with the target once the batch is merged.
+        counts: the ``EFFECTS`` that they have.
+        part: the partitions of the target in which they change a row.
+        marks: the progress to record with the target once the batch is merged; none if the source had no row.
     """
 
     rows: DataFrame
+    counts: Mapping[str, int]
+    part: Part
     marks: Marks
-    is_empty: bool = False
 
 
 @dataclass(frozen=True)
 class Load:
     """The load of one target from one source in one run.
 
-    The batch is stored first, so a source that fails does so before any table has changed. Replaced
-    rows are archived next, and the target is written last. A load that stopped in between is
-    finished, from its stored batch, by whichever load comes to that target next.
+    The source is first compared with the target's control columns, and the rows that change anything are
+    stored as the batch. So a source that fails does so before any table has changed. Replaced rows are
+    archived next, and the target is written last. A load that stopped in between is finished, from its
+    stored batch, by whichever load comes to that target next.
     """
 
     mart: Mart
@@ -68,9 +76,13 @@ class Load:
         comment = ", ".join(f"{name} {value}" for name, value in details.items() if value is not None)
         return f"MERGE INTO {self.target.name} USING {origin} /* {comment} */"
 
-    @property
+    @cached_property
     def reads(self) -> set[str]:
-        return names_in(self.source.query) if self.source.query else {self.source.name.lower()}
+        """The tables that the source names. A query that Spark can't parse reads none, and fails when it is run."""
+        try:
+            return tables_in(self.mart.spark, self.source.query) if self.source.query else {self.source.name.lower()}
+        except ParseException:
+            return set()
 
     @property
     def writes(self) -> set[str]:
@@ -78,42 +90,74 @@ class Load:
 
     def apply(self) -> Written:
         """Load the target, unless this run has done so already."""
-        table = self.mart.table(self.target.name)
-        unfinished = self._unfinished_batch(table)
-        written = self._merge(table, unfinished) if unfinished else Written()
-        if self._progress(table).get("run") == self.run.id:
-            return written
+        if self.target.group_by:
+            return self._aggregate()
+        table, changes = self.mart.table(self.target.name), None
         with Scratch(self.mart.spark, table.data_folder) as scratch:
-            store_batch = partial(self._store_batch, table, scratch.new_folder())
+            if unfinished := self._unfinished(table):
+                rows = self.mart.spark.read.parquet(unfinished[_ARCHIVED_BATCH]).drop(MATCHES)
+                batch, _ = self._classify(table, rows, scratch.new_folder())
+                changes = self._merge(table, Batch(batch.rows, batch.counts, batch.part, unfinished))
+            if self._progress(table).get("run") == self.run.id:
+                return Written(self._progress(table)["counts"], changes)
+            store_batch = partial(self._store_batch, table, scratch, scratch.new_folder())
             batch, _ = concurrently(self.mart.spark, store_batch, partial(self._settle_ids, table))
             if self.target.archives:
                 self._archive(table, batch)
-            return self._merge(table, batch)
+            return Written(batch.counts, self._merge(table, batch))
 
     def apply_and_log(self) -> Written:
-        """``apply``, with the outcome added to the mart's run log. A failure is logged and raised."""
+        """``apply``, with the outcome added to the mart's run log once. A failure is logged and raised."""
         try:
             written = self.apply()
         except Exception as error:
             self.log(FAILED, describe(error))
             raise
-        self.log(SUCCEEDED, written.message)
+        log = RunLog(self.mart)
+        if log.table().marks.get(self.name) != self.run.id:
+            log.add(SUCCEEDED, written.message, self.statement, marks={self.name: self.run.id})
         return written
 
     def archive(self) -> None:
-        """Carry out only the first half of a load of type 4 or 5; ``apply`` finishes it."""
+        """Carry out only the first half of a load of type 4 or 5, unless that is done; ``apply`` finishes it."""
+        if not self.has_begun():
+            table = self.mart.table(self.target.name)
+            with Scratch(self.mart.spark) as scratch:
+                self._archive(table, self._store_batch(table, scratch, new_folder(table.data_folder, "batch")))
+
+    def tables(self) -> list[Table]:
+        """The target and, if its type archives, its history table."""
+        table = self.mart.table(self.target.name)
+        return [table, self._history(table)] if self.target.archives else [table]
+
+    def has_begun(self) -> bool:
+        """Whether this run has loaded the target, or an archived batch is waiting for it."""
+        table = self.mart.table_or_new(self.target.name)
+        has_history = (self.target.history_table or self.target.name).lower() != self.target.name.lower()
+        return self._progress(table).get("run") == self.run.id or bool(has_history and self._unfinished(table))
+
+    def count_effects(self) -> Mapping[str, int]:
+        """What ``apply`` would count, or the error that it would raise. Its writes are planned, but not made."""
+        if self.target.group_by:
+            return {**dict.fromkeys(EFFECTS, 0), "inserted": self._groups().count()}
         table = self.mart.table(self.target.name)
-        if not self._unfinished_batch(table):
-            self._archive(table, self._store_batch(table, new_folder(table.data_folder, "batch")))
+        with Scratch(self.mart.spark) as scratch:
+            batch = self._store_batch(table, scratch, scratch.new_folder())
+            merge = self._merging(table, batch.part.rows, batch.rows)
+            merge.apply(self.target.steps).new_rows(table.layout, self.run.time, last_id=0)
+            if self.target.archives:
+                merge.replaced().select(*map(quoted, self._history(table).layout.schema.names))
+            return batch.counts
 
     def preview(self) -> DataFrame:
         """What each of the six types would do with this source. Writes nothing."""
         table = self.mart.table(self.target.name)
-        return ChangeMerge(table.read(), self._select_batch(table), self.target.control).preview()
+        return self._merging(table, table.read(), self._select_batch(table, self._source(self.mart))).preview()
 
     def source_rows(self) -> DataFrame:
         """All rows of the source, in the target's shape."""
-        return self._source_rows(self.mart.table(self.target.name))
+        schema = self.mart.table(self.target.name).layout.schema
+        return map_source(self._source(self.mart), self.source, self.target, schema)
 
     def high_water_mark(self) -> str | None:
         """The time, as text, up to which the source of an incremental target counts as loaded."""
@@ -121,7 +165,7 @@ class Load:
         return self._progress(table).get("time") or table.read().agg(self._latest_time()).first()[0]
 
     def log(self, status: str, message: str) -> None:
-        RunLog(self.mart).add(self.run.time, status, message, self.statement)
+        RunLog(self.mart).add(status, message, self.statement)
 
     def _progress(self, table: Table) -> Mapping[str, Any]:
         return table.marks.get(self.name, {})
@@ -129,12 +173,22 @@ class Load:
     def _latest_time(self) -> Column:
         return F.expr(f"CAST(max({quoted(self.target.control.time)}) AS STRING)")
 
-    def _source_rows(self, table: Table) -> DataFrame:
-        rows = self.mart.query(self.source.query) if self.source.query else self.mart.read(self.source.name)
-        return map_source(rows, self.source, self.target, table.layout.schema)
+    def _source(self, mart: Mart) -> DataFrame:
+        return mart.query(self.source.query) if self.source.query else mart.read(self.source.name)
+
+    def _groups(self) -> DataFrame:
+        """Aggregates are of the whole source, even where other loads see only its new files."""
+        return aggregate_source(self._source(self.mart.with_feeds({})), self.source, self.target)
+
+    def _aggregate(self) -> Written:
+        table = self.mart.own_table(self.target.name)
+        if self._progress(table).get("run") != self.run.id:
+            groups = self._groups()
+            table.recreate(Layout.of(groups), groups, {self.name: {"run": self.run.id}})
+        return Written({**dict.fromkeys(EFFECTS, 0), "inserted": table.read().count()})
 
-    def _select_batch(self, table: Table) -> DataFrame:
-        control, rows = self.target.control, self._source_rows(table)
+    def _select_batch(self, table: Table, source_rows: DataFrame) -> DataFrame:
+        control, rows = self.target.control, map_source(source_rows, self.source, self.target, table.layout.schema)
         if self.target.incremental:
             time, mark = F.col(quoted(control.time)), self.high_water_mark()
             rows = rows.where(time.isNotNull() if mark is None else time > mark)
@@ -142,13 +196,40 @@ class Load:
             refuse_conflicts(repeated_keys(rows, table.read(), control))
         return latest_deliveries(rows, control.key, control.time, DELIVERY)
 
-    def _store_batch(self, table: Table, folder: str) -> Batch:
-        rows, summary = observed(self._select_batch(table), rows=F.count("*"), time=self._latest_time())
-        rows = materialize(rows, folder)
-        marks = {self.name: {"run": self.run.id, "time": summary.get["time"] if self.target.incremental else None}}
-        if self.target.archives:
-            marks[_ARCHIVED_BATCH] = folder
-        return Batch(rows, marks, is_empty=summary.get["rows"] == 0)
+    def _store_batch(self, table: Table, scratch: Scratch, folder: str) -> Batch:
+        source_rows, progress = self._source(self.mart), {"run": self.run.id}
+        if self.target.incremental and not self.source.query and self.mart.is_whole_feed(self.source.name):
+            # Files that an earlier increment took hold nothing past the mark, so they aren't opened again.
+            arrivals, feed = Arrivals(self.mart), base_name(self.source.name)
+            progress["arrival"] = arrivals.look([feed])
+            if taken := self._progress(table).get("arrival"):
+                source_rows = arrivals.rows(feed, taken, progress["arrival"], scratch)
+        batch, seen = self._classify(table, self._select_batch(table, source_rows), folder)
+        progress |= {"counts": batch.counts, "time": seen["time"] if self.target.incremental else None}
+        marks = {self.name: progress} | ({_ARCHIVED_BATCH: folder} if self.target.archives else {})
+        return Batch(batch.rows, batch.counts, batch.part, marks if seen["rows"] else {})
+
+    def _classify(self, table: Table, rows: DataFrame, folder: str) -> tuple[Batch, Mapping[str, Any]]:
+        """Store the rows that change the target. Also tells the number of all ``rows`` and their latest ``time``."""
+        layout, steps = table.layout, self.target.steps
+        closes_alike = (layout.closed_by or "").lower() == self.target.control.valid_to.lower()
+        candidates = table.part(layout.partitions(open_only=closes_alike and steps[0] != "embed"))
+        merge = self._merging(table, candidates.rows, rows)
+        effects = merge.effects(steps)
+        classified, summary = observed(
+            merge.classified(steps, layout.partition("old")),
+            rows=F.count("*"),
+            time=self._latest_time(),
+            partitions=F.concat_ws(" ", F.flatten(F.collect_set(f"{MATCHES}.partitions"))),
+            **{name: F.zeroifnull(F.sum(effect)) for name, effect in effects.items()},
+        )
+        stored = materialize(classified.where(sum(effects.values()) > 0), folder)
+        seen = summary.get
+        part = table.part(seen["partitions"].split())
+        return Batch(stored, {name: seen[name] for name in effects}, part, {}), seen
+
+    def _merging(self, table: Table, stored: DataFrame, batch: DataFrame) -> ChangeMerge:
+        return ChangeMerge(stored, batch, self.target.control, table.layout.identity)
 
     def _settle_ids(self, table: Table) -> None:
         """Find the target's last id. One that lives on only in the archive must not be given out again."""
@@ -168,26 +249,38 @@ class Load:
         return f"batch for {self.target.name.lower()} {table.state.created}"
 
     def _archive(self, table: Table, batch: Batch) -> None:
-        replaced = ChangeMerge(self._part(table).rows, batch.rows, self.target.control).replaced()
-        self._history(table).append(replaced, None if batch.is_empty else {self._archive_mark(table): batch.marks})
+        replaced = self._merging(table, batch.part.rows, batch.rows).replaced()
+        self._history(table).append(replaced, batch.marks and {self._archive_mark(table): batch.marks})
 
-    def _unfinished_batch(self, table: Table) -> Batch | None:
-        """The batch, if any, whose replaced rows are archived although the target has not taken it."""
+    def _unfinished(self, table: Table) -> Marks | None:
+        """The marks of the batch, if any, whose replaced rows are archived although the target has not taken it."""
         marks = self._history(table).marks.get(self._archive_mark(table)) if self.target.archives else None
-        if not marks or marks[_ARCHIVED_BATCH] == table.marks.get(_ARCHIVED_BATCH):
-            return None
-        return Batch(self.mart.spark.read.parquet(marks[_ARCHIVED_BATCH]), marks)
-
-    def _part(self, table: Table, keys: DataFrame | None = None) -> Part:
-        changes_closed_rows = self.target.steps[0] == "embed"
-        closes_alike = (table.layout.closed_by or "").lower() == self.target.control.valid_to.lower()
-        return table.part(keys, open_only=closes_alike and not changes_closed_rows)
-
-    def _merge(self, table: Table, batch: Batch) -> Written:
-        control = self.target.control
-        part = self._part(table, None if batch.is_empty else batch.rows.select(quoted(control.key)))
-        merged = ChangeMerge(part.rows, batch.rows, control, table.layout.identity).apply(self.target.steps)
-        if batch.is_empty:
-            return Written(merged.stored.limit(0))
-        self._settle_ids(table)
-        return store(table, part, merged, self.run, batch.marks)
+        return marks if marks and marks[_ARCHIVED_BATCH] != table.marks.get(_ARCHIVED_BATCH) else None
+
+    def _merge(self, table: Table, batch: Batch) -> DataFrame:
+        """Write the target, and return the rows that changed."""
+        merged = self._merging(table, batch.part.rows, batch.rows).apply(self.target.steps)
+        if any(batch.counts.values()):
+            self._settle_ids(table)
+            return store(table, batch.part, merged, self.run, batch.marks)
+        if batch.marks:
+            table.set_marks(batch.marks)
+        return merged.stored.limit(0)
+
+
+def load_once(mart: Mart, target: TargetSpec, *sources: SourceSpec, run_time: datetime | None = None) -> None:
+    """Load and log a target from its sources in turn. After a stop, the same call finishes that run instead.
+
+    A run that fails before it has changed anything is over, so that the next call starts at its own time.
+    """
+    with open_run(mart, f"{target.name} type {target.scd_type} from {sources[0].name}", run_time) as run:
+        loads = [Load(mart, target, source, run) for source in sources]
+        try:
+            for load in loads:
+                load.apply_and_log()
+            return
+        except Exception as error:
+            if loads[0].has_begun():
+                raise
+            failure = error
+    raise failure

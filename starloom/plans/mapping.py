@@ -43,6 +43,21 @@ def map_source(rows: DataFrame, source: SourceSpec, target: TargetSpec, schema:
     return rows if is_stamped else rows.withColumn(DELIVERY, digest(rows.columns))
 
 
+def aggregate_source(rows: DataFrame, source: SourceSpec, target: TargetSpec) -> DataFrame:
+    """The rows of an aggregate ``target``. The stages are those of ``map_source``, but the second one groups."""
+    fields, keys = target.loaded_fields, {name.lower() for name in target.group_by}
+    if unknown := sorted(keys - {field.name.lower() for field in fields}):
+        raise SpecError(f"{target.name} is grouped by {', '.join(unknown)}, which it doesn't load")
+    data_fields = [field for field in fields if field in target.data_fields]
+    data = {field.name: _value(source.field_map.get(field.name), field) for field in data_fields}
+    groups = [field for field in fields if field.name.lower() in keys]
+    totals = [field for field in fields if field not in groups]
+    if not totals:
+        raise SpecError(f"{target.name} has no aggregate field")
+    grouped = _project(rows, data).groupBy(*(_value(field, field) for field in groups))
+    return grouped.agg(*(_value(field, field) for field in totals)).toDF(*(field.name for field in groups + totals))
+
+
 def with_digests(rows: DataFrame, target: TargetSpec, key_column: str, hash_column: str) -> DataFrame:
     """Add a business key and a change hash, digested from the fields that ``target`` flags for them."""
     key_fields = [field.name for field in target.loaded_fields if field.for_key]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.execution import concurrently, local_frame
-from starloom.functions.documents import allow_repeated_names, is_broken
+from starloom.functions.documents import is_broken, repeated_names_allowed
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.joins import least_per_key, lookup
 from starloom.plans.runlog import Run
@@ -62,9 +62,9 @@ def _source_requests(mart: Mart, requests: DataFrame) -> DataFrame:
 
 def _apply(mart: Mart, kind: str, requests: DataFrame, reason: Column, keys: Sequence[str]) -> DataFrame:
     """Set aside the requests that have a ``reason`` against them, upsert the rest, and return the registry."""
-    allow_repeated_names(mart.spark)
     with Scratch(mart.spark) as scratch:
-        judged = scratch.store(requests.withColumn("reason", reason))
+        with repeated_names_allowed(mart.spark):
+            judged = scratch.store(requests.withColumn("reason", reason))
         concurrently(
             mart.spark,
             lambda: mart.save(f"rejected_{kind}_requests", judged.where("reason IS NOT NULL")),

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from threading import Lock
@@ -20,6 +21,9 @@ from starloom.sources.tables import Marks, Table
 SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
 # Streams and other processes share the log, so an event is offered again if one of them got in between.
 _RETRIES = 10
+# Each event adds a folder to the log, so it is compacted at intervals.
+EVENTS_PER_COMPACTION = 200
+_OPEN = "open run"
 
 _logger = logging.getLogger(__name__)
 
@@ -34,7 +38,7 @@ class Run:
     """One execution of some loads.
 
     Attributes:
-        time: stamps inserted rows and log events.
+        time: stamps inserted rows. Log events have the real time at which they happen.
         id: to resume a stopped run, start it again with the same id.
     """
 
@@ -42,6 +46,28 @@ class Run:
     id: str = field(default_factory=lambda: uuid4().hex)
 
 
+@contextmanager
+def open_run(mart: Mart, job: str, time: datetime | None = None) -> Iterator[Run]:
+    """The job's run that a stop has left open, or else a new one. It is over when the block ends without an error.
+
+    Its id and time are stored in the mart before the block begins, so a restart needs nothing but the mart.
+    """
+    register = _register(mart, job)
+    if not has_open_run(mart, job):
+        run = Run(time or now())
+        register.set_marks({_OPEN: {"time": run.time.isoformat(), "id": run.id}})
+    yield Run(datetime.fromisoformat(register.marks[_OPEN]["time"]), register.marks[_OPEN]["id"])
+    register.set_marks({_OPEN: None})
+
+
+def has_open_run(mart: Mart, job: str) -> bool:
+    return bool(_register(mart, job).marks.get(_OPEN))
+
+
+def _register(mart: Mart, job: str) -> Table:
+    return mart.own_table(f"ctrl_open_run {job}")
+
+
 class RunLog:
     """The table ``ctrl_log``, which goes on from a delivered one if there is any."""
 
@@ -55,10 +81,12 @@ class RunLog:
     def has(self, statement: str) -> bool:
         return not self.table().read().where(F.col("event_query") == statement).isEmpty()
 
-    def add(self, time: datetime, status: str, message: str, statement: str, marks: Marks | None = None) -> None:
+    def add(
+        self, status: str, message: str, statement: str, *, time: datetime | None = None, marks: Marks | None = None
+    ) -> None:
         """Add an event, in one step with the writer's ``marks``. The statement names its table after ``INTO``."""
         _logger.log(logging.ERROR if status == FAILED else logging.INFO, "%s %s: %s", statement, status, message)
-        event = {"event_time": time, "event_status": status, "event_message": message, "event_query": statement}
+        event = dict(event_time=time or now(), event_status=status, event_message=message, event_query=statement)
         with self._turn:
             for _ in range(_RETRIES):
                 with suppress(FileExistsError):
@@ -69,6 +97,9 @@ class RunLog:
         log = self.table()
         row = local_frame(log.spark, [{**event, "event_id": log.last_id() + 1}], log.layout.schema)
         log.append(row.coalesce(1), marks)
+        if log.state.number % EVENTS_PER_COMPACTION == 0:
+            with suppress(FileExistsError):
+                log.compact()
 
 
 def describe(error: Exception) -> str:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
+from datetime import datetime
 from itertools import islice
 from typing import Any
 
@@ -15,11 +18,12 @@ from pyspark.sql.types import StructType
 from starloom.execution import local_frame
 from starloom.functions.text import quoted
 from starloom.plans.load import Load
-from starloom.plans.runlog import FAILED, SUCCEEDED, Run, RunLog, describe
+from starloom.plans.runlog import FAILED, SUCCEEDED, Run, RunLog, describe, now
 from starloom.plans.schedule import LOAD_ORDER, load_steps, registered_loads
 from starloom.plans.specs import SourceSpec, TargetSpec
 from starloom.sources.layouts import FLAG, ID, TEXT, columns
 from starloom.sources.mart import Mart
+from starloom.sources.scratch import Scratch
 
 # The modes of a run.
 WORK, DEBUG = "WORK", "DEBUG"
@@ -35,8 +39,8 @@ class Runner:
     """Runs loads in priority order, logs them, and goes on after a failure.
 
     Loads start in order. One that shares a written table with an earlier load waits for it, so the
-    result is always that of running them one by one. Started again with the same ``run``, the
-    runner repeats neither a finished load nor a log entry.
+    result is always that of running them one by one. Started again with the same ``run``, such as
+    the one from ``open_run``, the runner repeats neither a finished load nor a log entry.
 
     Args:
         only_enabled: skip sources whose ``source_enabled`` is not true.
@@ -81,26 +85,30 @@ class Runner:
 
         An error outside any load, such as an unreadable registry, is logged and ends the run.
         """
-        started: list[tuple[Load, Future[Outcome]]] = []
-        pool = ThreadPoolExecutor(self._concurrency)
         try:
-            for load in loads:
-                awaited = [future for earlier, future in started if _collide(earlier, load)]
-                run_once = inheritable_thread_target(self.mart.spark)(self._run_once)
-                started.append((load, pool.submit(run_once, load, awaited)))
-            return self._report([(load, future.result()) for load, future in started], OUTCOMES)
+            return self._report(self._in_order(loads, self._run_once), OUTCOMES)
         except Exception as error:
-            self.log.add(self.run.time, FAILED, describe(error), f"RUN {self.run.id}")
+            self.log.add(FAILED, describe(error), f"RUN {self.run.id}")
             raise
-        finally:
-            pool.shutdown(cancel_futures=True)
 
     def preview(self, loads: Iterable[Load]) -> DataFrame:
-        """A dry run on the data: what each load would do to its target as that stands now, or why it cannot."""
-        loads = list(loads)
-        with ThreadPoolExecutor(self._concurrency) as pool:
-            futures = [pool.submit(inheritable_thread_target(self.mart.spark)(_preview), load) for load in loads]
-            return self._report([(load, future.result()) for load, future in zip(loads, futures)], PREVIEWS)
+        """A dry run on the data: what each load would do after those before it, or why it would fail.
+
+        The mart isn't written. A load whose result a later one needs is carried out in scratch space.
+        """
+        with Scratch(self.mart.spark) as scratch:
+            sandbox = self.mart.sandbox(scratch.new_folder())
+            loads = [replace(load, mart=sandbox) for load in loads]
+            last_user = {table: load for load in loads for table in load.reads | load.writes}
+
+            def try_out(load: Load) -> Outcome:
+                is_needed = any(last_user[table] is not load for table in load.writes)
+                try:
+                    return dict(load.apply().counts if is_needed or load.has_begun() else load.count_effects())
+                except Exception as error:
+                    return {"error": describe(error)}
+
+            return self._report(self._in_order(loads, try_out), PREVIEWS)
 
     def target_tables(self, groups: Sequence[str]) -> list[str]:
         """The names of the groups' registered targets, as far as their tables exist."""
@@ -116,19 +124,44 @@ class Runner:
             sources = sources.where("source_enabled")
         return registered_loads(targets, sources, self._numeric_priority)
 
-    def _run_once(self, load: Load, awaited: Sequence[Future[Outcome]]) -> Outcome:
+    def _in_order(self, loads: Iterable[Load], act: Callable[[Load], Outcome]) -> list[tuple[Load, Outcome]]:
+        """Act on loads side by side. Each waits for the last writers of its tables, and for readers of its own."""
+
+        def act_after(awaited: Sequence[Future], load: Load) -> Outcome:
+            for earlier in awaited:
+                earlier.result()
+            return act(load)
+
+        started: list[tuple[Load, Future[Outcome]]] = []
+        writers, readers, pool = {}, defaultdict(list), ThreadPoolExecutor(self._concurrency)
+        try:
+            for load in loads:
+                # Facts may refer to any dimension, so groups never overlap.
+                if started and started[-1][0].target.group != load.target.group:
+                    for _, future in started:
+                        future.result()
+                awaited = [writers[table] for table in load.reads | load.writes if table in writers]
+                awaited += [reader for table in load.writes for reader in readers.pop(table, [])]
+                future = pool.submit(inheritable_thread_target(self.mart.spark)(act_after), awaited, load)
+                writers |= dict.fromkeys(load.writes, future)
+                for table in load.reads:
+                    readers[table].append(future)
+                started.append((load, future))
+            return [(load, future.result()) for load, future in started]
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+    def _run_once(self, load: Load) -> Outcome:
         """The outcome is noted before it is logged, so only a restart need check whether the log has it."""
-        for future in awaited:
-            future.result()
         outcome = self.mart.read_note(load.run.id, load.name)
         is_restart = outcome is not None
         if not is_restart:
-            outcome = _attempt(load)
+            outcome = {**_attempt(load), "ended": now().isoformat()}
             outcome["for_the_log"] = self._log_successes or not outcome["succeeded"]
             self.mart.write_note(load.run.id, load.name, outcome)
         if outcome["for_the_log"] and not (is_restart and self.log.has(load.statement)):
             status = SUCCEEDED if outcome["succeeded"] else FAILED
-            self.log.add(load.run.time, status, outcome["message"], load.statement)
+            self.log.add(status, outcome["message"], load.statement, time=datetime.fromisoformat(outcome["ended"]))
         return outcome
 
     def _report(self, outcomes: Sequence[tuple[Load, Outcome]], schema: StructType) -> DataFrame:
@@ -146,24 +179,11 @@ class Runner:
         return local_frame(self.mart.spark, records, schema)
 
 
-def _collide(earlier: Load, later: Load) -> bool:
-    """Whether the order of two loads matters. Facts may refer to any dimension, so groups never overlap."""
-    shares_table = earlier.writes & (later.reads | later.writes) or earlier.reads & later.writes
-    return bool(shares_table) or earlier.target.group != later.target.group
-
-
 def _attempt(load: Load) -> Outcome:
     try:
         written = load.apply()
     except Exception as error:
         return {"succeeded": False, "message": describe(error)}
-    is_open = f"{quoted(load.target.control.valid_to)} IS NULL"
+    is_open = "true" if load.target.group_by else f"{quoted(load.target.control.valid_to)} IS NULL"
     sizes = load.mart.read(load.target.name).selectExpr("count(*) AS target_rows", f"count_if({is_open}) AS open_rows")
     return {"succeeded": True, "message": written.message, **sizes.first().asDict()}
-
-
-def _preview(load: Load) -> Outcome:
-    try:
-        return load.preview().where(F.col("scd_type") == load.target.scd_type).first().asDict()
-    except Exception as error:
-        return {"error": describe(error)}

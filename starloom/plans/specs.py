@@ -31,6 +31,7 @@ OPTION_ATTRIBUTES = {
 }
 FLAG_ATTRIBUTES = {"for_key": "FIELD_FOR_KEY", "for_hash": "FIELD_FOR_HASH", "for_xref": "FIELD_FOR_XREF"}
 NAME_ATTRIBUTE, EXPRESSION_ATTRIBUTE = "FIELD_NAME", "FIELD_TRANS"
+GROUPS_ATTRIBUTE = "GROUP_BY_FIELDS"
 # Expressions that mark a field as generated by the table, and so not loaded.
 GENERATED = ("IDENTITY", "AUTOINCREMENT")
 # In an expression, this stands for the field or column that the expression belongs to.
@@ -82,6 +83,8 @@ class TargetSpec:
         incremental: take only source rows that are newer than the high-water mark.
         strict: refuse a load in which several rows would change one stored row, instead of taking the latest.
         derives_digests: compute key and hash from the flagged fields instead of reading them.
+        group_by: makes the target an aggregate with one row per value of these fields, nulls included. Its other
+            fields are SQL aggregates. It keeps no history: each load puts its source's groups in its place.
     """
 
     name: str
@@ -96,6 +99,7 @@ class TargetSpec:
     incremental: bool = False
     strict: bool = False
     derives_digests: bool = False
+    group_by: Sequence[str] = ()
     id: int | None = None
 
     @property
@@ -117,6 +121,7 @@ class TargetSpec:
         """Read a ``ctrl_target`` row. JSON that is missing, broken or of another shape counts as empty."""
         named = _json(row["ctrl_field"], dict)
         control = {role: named[name] for role, name in CONTROL_ATTRIBUTES.items() if isinstance(named.get(name), str)}
+        groups = named.get(GROUPS_ATTRIBUTE)
         return cls(
             name=row["target_data"],
             scd_type=row["scd_type"],
@@ -126,6 +131,7 @@ class TargetSpec:
             history_table=row["history_data"],
             group=row["target_type"],
             priority=row["process_priority"],
+            group_by=tuple(map(str, groups)) if isinstance(groups, list) else (),
             id=row.get("target_id"),
             **{option: named.get(name) is True for option, name in OPTION_ATTRIBUTES.items()},
         )
@@ -142,7 +148,7 @@ class TargetSpec:
             "history_data": self.history_table,
             "process_priority": self.priority,
             "scd_type": self.scd_type,
-            "ctrl_field": json.dumps({**control, **options}),
+            "ctrl_field": json.dumps({**control, **options, GROUPS_ATTRIBUTE: list(self.group_by)}),
             "data_field": json.dumps([_field_object(each) for each in self.data_fields]),
             "meta_field": json.dumps([_field_object(each) for each in self.meta_fields]),
         }
@@ -192,7 +198,7 @@ class SourceSpec:
 
 @dataclass(frozen=True)
 class SummarySpec:
-    """An aggregate fact: one row per value of ``group_by``, with a column for each SQL aggregate."""
+    """An aggregate of deliveries, upserted by ``group_by`` so that it outlasts them, with a column per aggregate."""
 
     name: str
     group_by: Sequence[str]

@@ -1,4 +1,4 @@
-"""Store the result of a merge."""
+"""Store changes to a table, rewriting only the partitions in which a row changes."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.execution import observed
-from starloom.operators.merge import Merged, upsert
+from starloom.functions.text import quoted
+from starloom.operators.merge import Merged, new, old, rewrite, upsert
 from starloom.operators.scd import ACTION, DELIVERY, OLD_HASH
 from starloom.plans.runlog import Run
 from starloom.plans.specs import SummarySpec
@@ -21,41 +22,59 @@ from starloom.sources.tables import Marks, Part, Table
 
 @dataclass(frozen=True)
 class Written:
-    """What a merge did to a table.
+    """What a load did to a table.
 
     Attributes:
-        changes: the rows that it changed or added, as stored, each with its ``ACTION``.
-        counts: the numbers of rows inserted, overwritten and closed.
+        counts: the numbers of rows inserted, overwritten, closed and archived.
+        changes: the rows that it changed or added, as stored, each with its ``ACTION``. None after a restart.
     """
 
-    changes: DataFrame | None = None
     counts: Mapping[str, int] = field(default_factory=dict)
+    changes: DataFrame | None = None
 
     @property
     def message(self) -> str:
-        return ", ".join(f"{count} {action}" for action, count in self.counts.items()) or "nothing left to load"
+        return ", ".join(f"{self.counts[action]} {action}" for action in ("inserted", "overwritten", "closed"))
 
 
-def store(table: Table, part: Part, merged: Merged, run: Run, marks: Marks | None = None) -> Written:
-    """Put the result of a merge in the place of the ``part`` of ``table`` that it was made from."""
-    stored, changed = observed(
-        merged.stored,
-        overwritten=F.expr(f"count_if({ACTION} = 'update')"),
-        closed=F.expr(f"count_if({ACTION} = 'close')"),
-    )
-    inserted, added = observed(merged.new_rows(table.layout, run.time, table.last_id()), inserted=F.count("*"))
-    notes = [name for name in (ACTION, DELIVERY, OLD_HASH) if name in stored.columns]
-    written = table.overwrite(stored, inserted, marks=marks, keeping=part.rest, notes=notes)
-    return Written(written.where(f"{ACTION} IS NOT NULL"), {**added.get, **changed.get})
+def store(table: Table, part: Part, merged: Merged, run: Run, marks: Marks | None = None) -> DataFrame:
+    """Put the result of a merge in the place of the ``part`` that it was made from. Returns the rows that changed.
+
+    If the part is empty, this only appends.
+    """
+    notes = [name for name in (ACTION, DELIVERY, OLD_HASH) if name in merged.stored.columns]
+    inserted = merged.new_rows(table.layout, run.time, table.last_id())
+    inserted = inserted.withColumns({name: F.col(name).cast(merged.stored.schema[name].dataType) for name in notes})
+    pieces = [merged.stored, inserted] if part.folders else [inserted]
+    return table.overwrite(*pieces, marks=marks, keeping=part.rest, notes=notes).where(f"{ACTION} IS NOT NULL")
 
 
-def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str], run: Run) -> Written:
+def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str], run: Run) -> None:
     """Overwrite the open rows that have a batch row's ``keys``, without comparing hashes, and insert the rest.
 
     Unless the table is empty the batch is read more than once, so a costly one should be stored.
     """
-    part = table.part(batch.select(*keys), open_only=True)
-    return store(table, part, upsert(part.rows, batch, keys, table.layout.closed_by), run)
+    part = table.part(table.partitions_of(batch.select(*keys), open_only=True))
+    store(table, part, upsert(part.rows, batch, keys, table.layout.closed_by), run)
+
+
+def update_rows(table: Table, changed: DataFrame, fields: Sequence[str], marks: Marks | None = None) -> None:
+    """Store ``fields`` of the ``changed`` rows, which are rows of the table with new values there.
+
+    Only the narrow changes are joined to the table's rows, and without any no file is written.
+    """
+    identity = table.layout.identity
+    with Scratch(table.spark) as scratch:
+        changed = changed.select(*map(quoted, (identity, *fields)), table.layout.partition().alias("_partition"))
+        changed, touched = observed(changed, partitions=F.concat_ws(" ", F.collect_set("_partition")))
+        changed = scratch.store(changed).alias("new")
+        part = table.part(touched.get["partitions"].split())
+        if part.folders:
+            pairs = part.rows.alias("old").join(changed, old(identity) == new(identity), "left")
+            updated = rewrite(pairs, part.rows.columns, fields, F.isnotnull(new(identity)))
+            table.overwrite(updated, marks=marks, keeping=part.rest)
+        elif marks:
+            table.set_marks(marks)
 
 
 def load_summary(mart: Mart, spec: SummarySpec, rows: DataFrame, run: Run) -> DataFrame:
@@ -64,5 +83,5 @@ def load_summary(mart: Mart, spec: SummarySpec, rows: DataFrame, run: Run) -> Da
     groups = rows.dropna(subset=list(spec.group_by)).groupBy(*spec.group_by).agg(*aggregates)
     table = mart.own_table(spec.name, Layout.of(groups))
     with Scratch(mart.spark) as scratch:
-        upsert_into(table, groups if table.folders.is_empty else scratch.store(groups), spec.group_by, run)
+        upsert_into(table, scratch.store(groups) if table.folders else groups, spec.group_by, run)
     return table.read()

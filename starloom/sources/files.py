@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from threading import Lock
 from uuid import uuid4
 
@@ -33,21 +34,21 @@ class Files:
         system, location = self.locate(path)
         return system.exists(location)
 
-    def count(self, folder: str) -> int:
-        """The number of entries in a folder, 0 if there is no such folder."""
+    def names(self, folder: str) -> list[str]:
+        """The names of the entries in a folder, none if there is no such folder."""
         system, location = self.locate(folder)
-        return len(system.listStatus(location)) if system.exists(location) else 0
+        found = system.listStatus(location) if system.exists(location) else []
+        return sorted(entry.getPath().getName() for entry in found)
+
+    def greatest(self, folder: str, pattern: str) -> str | None:
+        """The greatest of the names in a folder that match a glob pattern. Only that one is fetched from the JVM."""
+        system, location = self.locate(re.sub(r"([][{}*?\\])", r"\\\1", folder) + f"/{pattern}")
+        in_order = system.globStatus(location)
+        return in_order[-1].getPath().getName() if in_order else None
 
     def entries(self, folder: str) -> list[str]:
         """The paths of the entries in a folder, none if there is no such folder."""
-        system, location = self.locate(folder)
-        found = system.listStatus(location) if system.exists(location) else []
-        return sorted(f"{folder}/{entry.getPath().getName()}" for entry in found)
-
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        system, location = self.locate(path)
-        return system.getContentSummary(location).getLength()
+        return [f"{folder}/{name}" for name in self.names(folder)]
 
     def read_text(self, path: str) -> str:
         system, location = self.locate(path)

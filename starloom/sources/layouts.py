@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.functions.text import quoted
+
 ID = T.LongType()
 SMALL = T.ShortType()
 NUMBER = T.DoubleType()
@@ -29,27 +32,44 @@ class Layout:
         identity: the column in which inserted rows get a new id.
         defaults: SQL for columns that an insert leaves out; ``:run_time`` is the time of the run.
         closed_by: the column that is filled once a row is closed. Closed rows are stored apart.
+        spread_by: a key, by whose hash rows are stored in ``buckets`` partitions. Each may have any number of files.
     """
 
     schema: T.StructType
     identity: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
     closed_by: str | None = None
+    spread_by: str | None = None
+    buckets: int = 8
 
     def __post_init__(self) -> None:
-        if unknown := {self.identity, self.closed_by, *self.defaults} - {None, *self.schema.names}:
+        if unknown := {self.identity, self.closed_by, self.spread_by, *self.defaults} - {None, *self.schema.names}:
             raise ValueError(f"the schema has no column {', '.join(sorted(unknown))}")
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Layout:
+    def of(cls, rows: DataFrame, spread_by: str | None = None) -> Layout:
         """The layout of a plain table that holds such rows."""
-        return cls(rows.schema)
+        return cls(rows.schema, spread_by={name.lower(): name for name in rows.columns}.get((spread_by or "").lower()))
 
     def with_columns(self, **types: T.DataType) -> Layout:
         """This layout with those of the given columns that it lacks added at the end."""
-        added = [column for column in columns(**types) if column.name not in self.schema.names]
+        added = [column for column in columns(**types) if column.name.lower() not in map(str.lower, self.schema.names)]
         return replace(self, schema=T.StructType([*self.schema, *added]))
 
+    def bucket(self, alias: str | None = None) -> Column:
+        """A row's bucket. Spark shuffles by the same hash, so a task that has joined on the key holds few buckets."""
+        return F.expr(f"pmod(hash({_within(alias, self.spread_by)}), {self.buckets})" if self.spread_by else "0")
+
+    def partition(self, alias: str | None = None) -> Column:
+        """The name of a row's partition. ``alias`` names its side of a join."""
+        is_closed = F.expr(f"{_within(alias, self.closed_by)} IS NOT NULL" if self.closed_by else "false")
+        return F.concat_ws("-", F.when(is_closed, "closed").otherwise("open"), self.bucket(alias))
+
+    def partitions(self, buckets: Iterable[int] | None = None, open_only: bool = False) -> set[str]:
+        """The names of the partitions of some buckets, or of all."""
+        buckets = range(self.buckets if self.spread_by else 1) if buckets is None else buckets
+        return {f"{kind}-{bucket}" for bucket in buckets for kind in (["open"] if open_only else ["open", "closed"])}
+
     def to_document(self) -> dict[str, Any]:
         return {**vars(self), "schema": self.schema.jsonValue()}
 
@@ -58,6 +78,10 @@ class Layout:
         return cls(**{**document, "schema": T.StructType.fromJson(document["schema"])})
 
 
+def _within(alias: str | None, column: str) -> str:
+    return f"{alias}.{quoted(column)}" if alias else quoted(column)
+
+
 def columns(**types: T.DataType) -> T.StructType:
     """A schema of nullable columns."""
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
@@ -134,6 +158,7 @@ LAYOUTS = {
         identity="person_id",
         defaults={"viewable": "true", **_NEW_VERSION},
         closed_by="valid_to",
+        spread_by="data_key",
     ),
     "hist_person": Layout(columns(**_PERSON)),
     "person_id_map": Layout(columns(person_id=ID, survivor_id=ID)),
@@ -142,6 +167,7 @@ LAYOUTS = {
         identity="person_contact_id",
         defaults={"viewable_contact": "true", **_NEW_VERSION},
         closed_by="valid_to",
+        spread_by="data_key",
     ),
     # The registry, the requests that wait for it, and the run log.
     "ctrl_target": Layout(columns(target_id=ID, **_TARGET), identity="target_id"),

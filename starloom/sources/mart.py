@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
+from copy import copy
+from dataclasses import replace
 from hashlib import sha256
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -15,12 +18,8 @@ from starloom.sources.files import Files
 from starloom.sources.landing import read_table, table_path
 from starloom.sources.layouts import LAYOUTS, Layout, columns
 from starloom.sources.scratch import new_folder, shared_folder
-from starloom.sources.tables import NO_FOLDERS, Folders, State, Table
-
-# A string literal or comment, which is skipped, or a name with any number of dots.
-_NAME_IN_QUERY = re.compile(
-    r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/|(`?)(?P<name>[A-Za-z_]\w*(?:\.\w+)*)\1""", re.DOTALL
-)
+from starloom.sources.statements import select_from, tables_in
+from starloom.sources.tables import State, Table
 
 
 class MissingTable(LookupError):
@@ -32,15 +31,6 @@ def base_name(name: str) -> str:
     return name.rpartition(".")[2].lower()
 
 
-def names_in(query: str) -> set[str]:
-    """Every word of a query that could be the name of a table, in lower case.
-
-    ``a.b`` is taken for a column if ``a`` also stands alone, as an alias does.
-    """
-    words = {match["name"].lower() for match in _NAME_IN_QUERY.finditer(query) if match["name"]}
-    return {word for word in words if "." not in word or word.partition(".")[0] not in words}
-
-
 def _file_name(name: str) -> str:
     """Names come from the registry, so one that is unfit for a path, or could leave its folder, is replaced."""
     if re.fullmatch(r"[a-z0-9][a-z0-9_.-]{0,199}", name):
@@ -58,25 +48,42 @@ class Mart:
     Args:
         data_dir: the folder of delivered tables.
         folder: where the mart is stored; by default a new place in the cluster's shared folder.
-        arrivals: for some delivered tables, the only files to be read, such as those new since the last run.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        folder: str | None = None,
-        arrivals: Mapping[str, Sequence[str]] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None):
         self.spark = spark
         self._files = Files(spark)
         self.data_dir = self._files.absolute(str(data_dir))
-        self.folder = self._files.absolute(str(folder or new_folder(shared_folder(spark), "starloom-mart")))
-        self._arrivals = arrivals or {}
+        self._folder = folder and self._files.absolute(str(folder))
+        self._spare_name = f"starloom-mart-{uuid4().hex}"
+        self._feeds: Mapping[str, DataFrame] = {}
+        self._beneath: Mart | None = None
+
+    @property
+    def folder(self) -> str:
+        """A new mart gets its folder on first use, so one that is only read needs no shared folder."""
+        self._folder = self._folder or self._files.absolute(f"{shared_folder(self.spark)}/{self._spare_name}")
+        return self._folder
+
+    def with_feeds(self, feeds: Mapping[str, DataFrame]) -> Mart:
+        """The same mart, in which the named delivered tables read as the given rows, such as the new ones."""
+        narrowed = copy(self)
+        narrowed._folder, narrowed._feeds = self.folder, feeds
+        return narrowed
+
+    def sandbox(self, folder: str) -> Mart:
+        """A mart that starts with this one's tables, without a row being copied, and writes only to ``folder``."""
+        sandbox = Mart(self.spark, self.data_dir, folder)
+        sandbox._beneath = self
+        return sandbox
 
     def has(self, name: str) -> bool:
         """Whether the name stands for a stored or a delivered table."""
-        return self._is_delivered(name) or self.own_table(name).is_stored
+        return self._is_delivered(name) or self._is_stored(name)
+
+    def is_whole_feed(self, name: str) -> bool:
+        """Whether the name stands for exactly the files of a delivered table."""
+        return self._is_delivered(name) and not self._is_stored(name) and base_name(name) not in self._feeds
 
     def table(self, name: str) -> Table:
         """A table that goes on from the delivered one if the mart has not written it yet."""
@@ -91,13 +98,11 @@ class Mart:
             return self.own_table(name, layout)
         base = base_name(name)
         layout = LAYOUTS.get(base) or Layout(read_table(self.spark, self.data_dir, base).schema)
-        files = self._arrivals.get(base, [table_path(self.data_dir, base)])
-        return Table(self.spark, self._files, self._table_folder(name), State(layout, Folders(active=files)))
+        return self._open(name, State(layout, [table_path(self.data_dir, base)]))
 
     def own_table(self, name: str, layout: Layout | None = None) -> Table:
         """A table that is empty, with the given or declared layout, if the mart has not written it yet."""
-        layout = layout or LAYOUTS.get(base_name(name)) or Layout(columns())
-        return Table(self.spark, self._files, self._table_folder(name), State(layout))
+        return self._open(name, State(layout or LAYOUTS.get(base_name(name)) or Layout(columns())))
 
     def create(self, name: str, layout: Layout, rows: DataFrame | None = None) -> Table:
         """Create a table, empty or with ``rows``, in place of any earlier one."""
@@ -115,30 +120,37 @@ class Mart:
         folder = new_folder(tables[min(tables)].data_folder, "rows")
         rows.withColumn("_table", destination).write.partitionBy("_table").parquet(folder)
         for name, table in tables.items():
-            table.adopt(f"{folder}/_table={name}", keeping=table.folders if append else NO_FOLDERS)
+            table.adopt(f"{folder}/_table={name}", keeping=table.folders if append else ())
+
+    def publish(self, name: str, database: str | None = None) -> str:
+        """Show a table to plain SQL, as a view in ``database`` or the current one. Returns the view's full name.
+
+        The view is named by the table's last piece. Every later write to the table updates it.
+        """
+        catalog = self.spark.catalog
+        home = f"{quoted(catalog.currentCatalog())}.{quoted(database or catalog.currentDatabase())}"
+        if database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {home}")
+        view = f"{home}.{quoted(base_name(name))}"
+        self.table(name).publish(view)
+        return view
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table of the mart, or else of the session's catalog."""
-        try:
-            return self.table(name).read()
-        except MissingTable:
-            if not self.spark.catalog.tableExists(name):
-                raise
-            return self.spark.table(name)
+        if self._folder and (table := self.own_table(name)).is_stored:
+            return table.read()
+        if base_name(name) in self._feeds:
+            return self._feeds[base_name(name)]
+        if self._is_delivered(name):
+            return read_table(self.spark, self.data_dir, base_name(name))
+        if not self.spark.catalog.tableExists(name):
+            raise MissingTable(f"table {name} does not exist")
+        return self.spark.table(name)
 
     def query(self, text: str) -> DataFrame:
         """Run a SELECT over the mart's tables and the session's catalog. It leaves no views behind."""
-        names = sorted(filter(self.has, names_in(text)))
-
-        def as_one_word(match: re.Match) -> str:
-            return quoted(match["name"]) if (match["name"] or "").lower() in names else match[0]
-
-        select = f"SELECT * FROM (\n{_NAME_IN_QUERY.sub(as_one_word, text).rstrip().rstrip(';')}\n)"
-        if not names:
-            return self.spark.sql(select)
-        tables = {f"table{number}": self.read(name) for number, name in enumerate(names)}
-        bindings = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{{slot}}})" for name, slot in zip(names, tables))
-        return self.spark.sql(f"WITH {bindings} " + select.replace("{", "{{").replace("}", "}}"), **tables)
+        names = sorted(filter(self.has, tables_in(self.spark, text)))
+        return select_from(self.spark, text, {name: self.read(name) for name in names})
 
     def read_note(self, run_id: str, subject: str) -> Any:
         """What a run has noted on a subject, or None."""
@@ -160,12 +172,17 @@ class Mart:
         written = (folder for table in tables for folder in self._files.entries(table.data_folder))
         return [folder for folder in written if folder.rpartition("/")[2] not in mentioned]
 
-    def _table_folder(self, name: str) -> str:
-        return f"{self.folder}/tables/{_file_name(name.lower())}"
+    def _open(self, name: str, origin: State) -> Table:
+        if self._beneath:
+            origin = replace(self._beneath._open(name, origin).state, view=None)
+        return Table(self.spark, self._files, f"{self.folder}/tables/{_file_name(name.lower())}", origin)
 
     def _note_path(self, run_id: str, subject: str) -> str:
         return f"{self.folder}/runs/{_file_name(run_id)}/{_file_name(subject)}.json"
 
+    def _is_stored(self, name: str) -> bool:
+        return bool(self._folder) and self.own_table(name).is_stored
+
     def _is_delivered(self, name: str) -> bool:
         base = base_name(name)
         return bool(re.fullmatch(r"[\w-]+", base)) and self._files.exists(table_path(self.data_dir, base))

@@ -1,18 +1,20 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a Parquet folder isn't safe: a stop half way loses the old rows. So every write goes to
-a new folder, and then one small numbered JSON document names the folders that now make up the
-table. The document also carries the writers' progress *marks*. Rows and progress are thus saved in
-one step, and a restarted job knows exactly what has been applied.
+a new folder, and then one small JSON document names the folders that now make up the table. The
+document also carries the writers' progress *marks*. Rows and progress are thus saved in one step,
+and a restarted job knows exactly what has been applied.
+
+Spark's ``partitionBy`` splits each write as the table's layout says. A writer can therefore replace
+just the partitions in which it changes a row, and keep the folders of all others.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
-from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,42 +26,12 @@ from starloom.functions.text import quoted
 from starloom.sources.files import Files
 from starloom.sources.layouts import Layout
 from starloom.sources.scratch import new_folder
+from starloom.sources.views import point_view
 
 Marks = Mapping[str, Any]
+Folders = Sequence[str]
 
-# From this size on, a small change moves only the rows of its keys and leaves the other files alone.
-LARGE_TABLE_BYTES = 2**30
-# Readers broadcast the moved keys. Once these outgrow this size, the table is rewritten instead.
-MOVED_KEY_BYTES = 2**25
-# A small table, such as a log, is gathered again when appends have scattered it over this many folders.
-SCATTERED_FOLDERS = 30
-
-
-@dataclass(frozen=True)
-class Folders:
-    """Where a table's rows lie.
-
-    Attributes:
-        active: rows that the next load may change.
-        closed: closed rows only, which most loads neither read nor rewrite.
-        base: the bulk of a large table. Its rows count unless their key is in ``moved_keys``.
-        moved_keys: the keys whose rows have been taken out of ``base`` and written anew.
-    """
-
-    active: Sequence[str] = ()
-    closed: Sequence[str] = ()
-    base: Sequence[str] = ()
-    moved_keys: str | None = None
-
-    @property
-    def is_empty(self) -> bool:
-        return not (self.active or self.closed or self.base)
-
-    def plus(self, added: Folders) -> Folders:
-        return replace(self, active=(*self.active, *added.active), closed=(*self.closed, *added.closed))
-
-
-NO_FOLDERS = Folders()
+_PARTITION = "_partition"
 
 
 @dataclass(frozen=True)
@@ -68,31 +40,38 @@ class State:
 
     Attributes:
         number: counts the documents; 0 is the state before the mart first writes to the table.
+        changed: the number at which its rows last changed. Compacting and marking change none.
         created: the number at which the table last started over.
         last_id: the greatest id that it has held, once that is known.
+        view: the name under which the session's catalog shows the table, if it is published.
     """
 
     layout: Layout
-    folders: Folders = NO_FOLDERS
+    folders: Folders = ()
     number: int = 0
+    changed: int = 0
     created: int = 0
     last_id: int | None = None
     marks: Marks = field(default_factory=dict)
+    view: str | None = None
 
     def to_json(self) -> str:
-        return json.dumps({**vars(self), "layout": self.layout.to_document(), "folders": vars(self.folders)})
+        return json.dumps({**vars(self), "layout": self.layout.to_document()})
 
     @classmethod
     def from_json(cls, text: str) -> State:
         document = json.loads(text)
-        return cls(Layout.from_document(document.pop("layout")), Folders(**document.pop("folders")), **document)
+        if not isinstance(document["folders"], list):
+            raise ValueError("this table was stored by Starloom 0.1; export it with that version and deliver it anew")
+        return cls(Layout.from_document(document.pop("layout")), **document)
 
 
 @dataclass(frozen=True)
 class Part:
-    """Rows taken out of a table to be rewritten, and the folders that hold the rest."""
+    """The ``rows`` in some ``folders`` of a table, and the folders that hold the ``rest``."""
 
     rows: DataFrame
+    folders: Folders
     rest: Folders
 
 
@@ -107,8 +86,8 @@ class Table:
         self.data_folder = f"{folder}/data"
         self._documents = f"{folder}/states"
         self._files = files
-        number = files.count(self._documents)
-        self.state = State.from_json(files.read_text(self._document(number))) if number else origin
+        latest = files.greatest(self._documents, "[0-9]" * 10 + ".json")
+        self.state = State.from_json(files.read_text(f"{self._documents}/{latest}")) if latest else origin
 
     @property
     def layout(self) -> Layout:
@@ -128,9 +107,7 @@ class Table:
 
     def read(self, folders: Folders | None = None) -> DataFrame:
         """The table's rows, or those in the given ``folders`` of it. Later writes don't affect the result."""
-        folders = folders or self.folders
-        rows = self._scan([*folders.active, *folders.closed])
-        return rows.union(self._unmoved(folders.base, folders.moved_keys)) if folders.base else rows
+        return self._scan(self.folders if folders is None else folders, self.layout.schema)
 
     def last_id(self, *archives: Table) -> int:
         """The greatest id that the identity column has ever held, 0 if none.
@@ -140,28 +117,30 @@ class Table:
         if self.state.last_id is None:
             identity = self.layout.identity
             holders = [table for table in (self, *archives) if identity in table.layout.schema.names]
-            ids = [table.read().select(quoted(identity)) for table in holders if not table.folders.is_empty]
+            ids = [table.read().select(quoted(identity)) for table in holders if table.folders]
             greatest = reduce(DataFrame.union, ids).agg(F.max(quoted(identity))).first()[0] if ids else None
             self.state = replace(self.state, last_id=greatest or 0)
         return self.state.last_id
 
-    def part(self, keys: DataFrame | None = None, open_only: bool = False) -> Part:
-        """The cheapest part to rewrite that holds all rows, or all open rows, of the given keys.
+    def part(self, partitions: Collection[str], folders: Folders | None = None) -> Part:
+        """The rows of the named partitions, of the table or of some earlier ``folders`` of it.
 
-        It may hold other rows as well, which the writer must hand back to ``overwrite`` unchanged.
+        A folder that isn't partitioned, such as a delivered one, belongs to them all. So the part may hold
+        other rows as well, which a writer must hand back to ``overwrite`` unchanged.
         """
-        searched = replace(self.folders, closed=()) if open_only else self.folders
-        untouched = Folders(closed=self.folders.closed) if open_only else NO_FOLDERS
-        whole = (*searched.active, *searched.closed)
-        base, recent = (searched.base, whole) if searched.base else (whole, ())
-        moved_keys = self._store_moved_keys(keys) if keys is not None and self._is_large(base) else None
-        if not moved_keys:
-            return Part(self.read(searched), untouched)
-        moving = self._join_keys(self._unmoved(base, searched.moved_keys), moved_keys, "left_semi")
-        return Part(moving.union(self._scan(recent)), replace(untouched, base=base, moved_keys=moved_keys))
+        folders, wanted = self.folders if folders is None else folders, {None, *partitions} if partitions else ()
+        inside = [folder for folder in folders if partition_of(folder) in wanted]
+        return Part(self.read(inside), inside, [folder for folder in folders if partition_of(folder) not in wanted])
+
+    def partitions_of(self, keys: DataFrame, open_only: bool = False) -> set[str]:
+        """The partitions in which rows lie that equal one of ``keys`` in all its columns."""
+        layout = self.layout
+        if (layout.spread_by or "").lower() not in map(str.lower, keys.columns):
+            return layout.partitions(open_only=open_only)
+        return layout.partitions(keys.agg(F.collect_set(layout.bucket())).first()[0], open_only)
 
     def overwrite(
-        self, *pieces: DataFrame, marks: Marks | None = None, keeping: Folders = NO_FOLDERS, notes: Sequence[str] = ()
+        self, *pieces: DataFrame, marks: Marks | None = None, keeping: Folders = (), notes: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``pieces``, along with the folders in ``keeping``, the table's content. Returns the pieces as stored.
 
@@ -170,51 +149,59 @@ class Table:
         """
         schema = StructType([*self.layout.schema, *(pieces[0].schema[name] for name in notes)]).toNullable()
         written = concurrently(self.spark, *(partial(self._write, piece, schema) for piece in pieces))
-        folders = reduce(Folders.plus, (folders for folders, _ in written))
+        added = [folder for folders, _ in written for folder in folders]
         last_id = None if self.state.last_id is None else max(last_id for _, last_id in written)
-        self._publish(marks, folders=keeping.plus(folders), last_id=last_id)
-        return self._scan([*folders.active, *folders.closed], schema)
+        self._swap(marks, folders=[*keeping, *added], last_id=last_id, changed=self.state.number + 1)
+        return self._scan(added, schema)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add ``rows`` to the table."""
-        folders = self.folders
-        if len(folders.active) < SCATTERED_FOLDERS or self._is_large([*folders.base, *folders.closed, *folders.active]):
-            self.overwrite(rows, marks=marks, keeping=folders)
-        else:
-            self.overwrite(self.read().union(rows.select(*map(quoted, self.layout.schema.names))), marks=marks)
+        self.overwrite(rows, marks=marks, keeping=self.folders)
 
-    def adopt(self, folder: str, keeping: Folders = NO_FOLDERS) -> None:
+    def adopt(self, folder: str, keeping: Folders = ()) -> None:
         """Like ``overwrite``, for rows that lie in ``folder`` already. A missing folder holds no rows."""
-        self._publish(folders=keeping.plus(Folders(self._existing(folder))))
+        self._swap(folders=[*keeping, *filter(self._files.exists, [folder])], changed=self.state.number + 1)
 
-    def compact(self) -> None:
-        """Rewrite the table into one folder."""
-        self.overwrite(self.read())
+    def compact(self, buckets: int | None = None) -> None:
+        """Gather the same rows into few files, and on request spread them over another number of ``buckets``."""
+        self.state = replace(self.state, layout=replace(self.layout, buckets=buckets or self.layout.buckets))
+        self._swap(folders=self.copy(self.folders))
 
-    def recreate(self, layout: Layout, rows: DataFrame | None = None) -> None:
+    def copy(self, folders: Folders) -> Folders:
+        """Write the rows of some folders anew, partitioned and in files of a good size. The table stays as it is."""
+        rows = self.read(folders).withColumn(_PARTITION, self.layout.partition())
+        return self._write_files(rows.hint("rebalance", _PARTITION).drop(_PARTITION))
+
+    def recreate(self, layout: Layout, rows: DataFrame | None = None, marks: Marks | None = None) -> None:
         """Start over with a new layout: none of the earlier rows, ids or marks remain."""
-        self.state = State(layout, number=self.state.number, created=self.state.number + 1, last_id=0)
+        number = self.state.number
+        self.state = State(layout, (), number, number + 1, number + 1, last_id=0, view=self.state.view)
         if rows is None:
-            self._publish()
+            self._swap(marks)
         else:
-            self.overwrite(rows)
+            self.overwrite(rows, marks=marks)
 
     def set_marks(self, marks: Marks) -> None:
-        self._publish(marks)
+        self._swap(marks)
 
     def add_columns(self, **types: DataType) -> None:
-        """Add those of the columns that the table lacks. They are null in the stored rows."""
+        """Add those of the columns that the table lacks. They are null in the stored rows, which aren't rewritten."""
         layout = self.layout.with_columns(**types)
         if layout != self.layout:
-            self._publish(layout=layout)
+            self._swap(layout=layout)
 
-    def _document(self, number: int) -> str:
-        return f"{self._documents}/{number:010d}.json"
+    def publish(self, view: str) -> None:
+        """Show the table as a view of the session's catalog, to which every later write brings its result."""
+        point_view(self.spark, view, self.layout.schema, self.folders)
+        if view != self.state.view:
+            self._swap(view=view)
 
-    def _publish(self, marks: Marks | None = None, **changes: Any) -> None:
+    def _swap(self, marks: Marks | None = None, **changes: Any) -> None:
         state = replace(self.state, number=self.state.number + 1, marks={**self.marks, **(marks or {})}, **changes)
-        self._files.create_text(self._document(state.number), state.to_json(), drafts=self.data_folder)
+        self._files.create_text(f"{self._documents}/{state.number:010d}.json", state.to_json(), self.data_folder)
         self.state = state
+        if state.view:
+            point_view(self.spark, state.view, state.layout.schema, state.folders)
 
     def _write(self, rows: DataFrame, schema: StructType) -> tuple[Folders, int | None]:
         """Write the rows to a new folder. Returns where they went, and the table's last id with them."""
@@ -227,40 +214,19 @@ class Table:
 
     def _write_files(self, rows: DataFrame) -> Folders:
         folder = new_folder(self.data_folder, "rows")
-        if not self.layout.closed_by:
+        if not (self.layout.closed_by or self.layout.spread_by):
             rows.write.parquet(folder)
-            return Folders([folder])
-        is_closed = F.isnotnull(quoted(self.layout.closed_by))
-        rows.withColumn("_closed", is_closed).write.partitionBy("_closed").parquet(folder)
-        return Folders(self._existing(f"{folder}/_closed=false"), self._existing(f"{folder}/_closed=true"))
-
-    def _is_large(self, paths: Sequence[str]) -> bool:
-        return any(size >= LARGE_TABLE_BYTES for size in accumulate(map(self._files.size, paths)))
-
-    def _existing(self, path: str) -> list[str]:
-        return [path] if self._files.exists(path) else []
-
-    def _scan(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        schema = schema or self.layout.schema
-        return self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
-
-    def _unmoved(self, base: Sequence[str], moved_keys: str | None) -> DataFrame:
-        return self._join_keys(self._scan(base), moved_keys, "left_anti") if moved_keys else self._scan(base)
-
-    def _join_keys(self, rows: DataFrame, moved_keys: str, how: str) -> DataFrame:
-        keys = self.spark.read.parquet(moved_keys)
-        return rows.join(F.broadcast(keys), keys.columns, how).select(*map(quoted, rows.columns))
-
-    def _store_moved_keys(self, keys: DataFrame) -> str | None:
-        """Store the keys moved so far together with ``keys``, unless they are too many to broadcast."""
-        if self.folders.moved_keys:
-            earlier = self.spark.read.parquet(self.folders.moved_keys)
-            if earlier.columns != keys.columns:
-                return None
-            keys = keys.union(earlier)
-        key_bytes = keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        if key_bytes > MOVED_KEY_BYTES:
-            return None
-        folder = new_folder(self.data_folder, "keys")
-        keys.distinct().write.parquet(folder)
-        return folder
+            return [folder]
+        rows.withColumn(_PARTITION, self.layout.partition()).write.partitionBy(_PARTITION).parquet(folder)
+        return list(filter(partition_of, self._files.entries(folder)))
+
+    def _scan(self, folders: Folders, schema: StructType) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+
+def partition_of(folder: str) -> str | None:
+    """The partition that a folder holds, or None if it may hold rows of any."""
+    column, _, value = folder.rpartition("/")[2].partition("=")
+    return value if column == _PARTITION else None

@@ -73,7 +73,7 @@ class Router(MartSink):
         They are added to their new tables first, so a stop loses none, and the next call tidies up.
         """
         waiting, others = self.table(PARKED), [route for route in self._names if route != PARKED]
-        if waiting.folders.is_empty:
+        if not waiting.folders:
             return
         with Scratch(self.mart.spark) as scratch:
             resolved = scratch.store(self._resolve(waiting.read().select(*self._feed.schema.names)))

@@ -3,13 +3,13 @@
 A late row can undo what later rows did, so a micro-batch can't simply be merged on top. Deliveries
 are added to a journal instead, and the keys that a micro-batch touches are rebuilt from their
 journal rows and from the *baseline*, the target as it was when the stream began. Other keys are
-left alone.
+left alone, and of journal, baseline and target only the partitions of the touched keys are read.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +27,7 @@ from starloom.plans.specs import SourceSpec, SpecError, TargetSpec
 from starloom.sources.layouts import ID, Layout
 from starloom.sources.mart import Mart
 from starloom.sources.scratch import Scratch
-from starloom.sources.tables import Folders, Table
+from starloom.sources.tables import Folders, Table, partition_of
 from starloom.streaming.sink import MartSink, replace_keys
 
 # After this many micro-batches the journal sheds the rows that newer ones have displaced.
@@ -60,7 +60,7 @@ class StreamLoad(MartSink):
     """Keeps one target loaded from one feed.
 
     Args:
-        run_time: stamps inserted rows and log events; by default the time of each micro-batch.
+        run_time: stamps inserted rows; by default the time of each micro-batch.
     """
 
     # Whether other jobs may write the target between micro-batches. What they leave is then the new baseline.
@@ -86,10 +86,10 @@ class StreamLoad(MartSink):
             if not self.has_taken(table, batch_id):
                 self._load(table, rows, batch_id, scratch)
         except Exception as error:
-            log.add(self._time(), FAILED, describe(error), statement)
+            log.add(FAILED, describe(error), statement)
             raise
         if not self.has_taken(log.table(), batch_id):
-            log.add(self._time(), SUCCEEDED, f"increment {batch_id} applied", statement, self.mark(batch_id))
+            log.add(SUCCEEDED, f"increment {batch_id} applied", statement, marks=self.mark(batch_id))
 
     def baseline_id(self) -> int:
         """Ids above this one belong to rows that the stream has inserted."""
@@ -104,7 +104,8 @@ class StreamLoad(MartSink):
         if increment.keys is None:
             return rows
         generated = [name for name in (layout.identity, *layout.defaults) if not has_column(merged.inserted, name)]
-        streamed = table.read().where(F.col(layout.identity) > increment.baseline_id)
+        present = table.part(table.partitions_of(increment.keys)).rows
+        streamed = present.where(F.col(layout.identity) > increment.baseline_id)
         earlier = self._numbered(lookup(streamed, increment.keys, key, "left_semi"))
         earlier = earlier.select(key, "_number", F.struct(*generated).alias("_earlier"))
         keyed = lookup(self._numbered(rows.where(F.isnotnull(key))), earlier, [key, "_number"])
@@ -114,29 +115,39 @@ class StreamLoad(MartSink):
     def replay(self, increment: Increment) -> Replay:
         return Replay(increment.scratch.store(hash_changes(increment.deliveries, self.control)), self.control)
 
+    def spread_like_target(self, rows: DataFrame) -> Layout:
+        """The layout of a table of the stream's own that holds such rows."""
+        return replace(Layout.of(rows, self.control.key), buckets=self.mart.table(self.target.name).layout.buckets)
+
     def _baseline(self, table: Table) -> tuple[Folders, int]:
-        """Where the baseline's rows lie, and its last id."""
+        """Where the baseline's rows lie, and its last id. It is copied if it isn't partitioned as the target is."""
         progress = table.marks.get(self.name)
-        if progress and progress["state"] == table.state.number:
-            return Folders(**progress["baseline"]), progress["baseline_id"]
+        if progress and progress["changed"] == table.state.changed:
+            folders = progress["baseline"]
+            is_alike = progress["buckets"] == table.layout.buckets and all(map(partition_of, folders))
+            return folders if is_alike or not table.layout.spread_by else table.copy(folders), progress["baseline_id"]
         if progress and not self.shares_target:
             raise RuntimeError(f"{self.target.name} was changed outside its stream, and a rebuild would undo that")
         return table.folders, table.last_id()
 
     def _load(self, table: Table, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        baseline_folders, baseline_id = self._baseline(table)
+        key, (baseline_folders, baseline_id) = self.control.key, self._baseline(table)
         arrived = self._counting(map_source(rows, self.source, self.target, table.layout.schema))
-        journal = self.mart.own_table(f"{self.name}_journal", Layout.of(arrived).with_columns(**{_BATCH: ID}))
-        self.append_once(journal, arrived.withColumn(_BATCH, F.lit(batch_id)), batch_id)
+        arrived = arrived.withColumn(_BATCH, F.lit(batch_id).cast(ID))
+        journal = self.mart.own_table(f"{self.name}_journal", self.spread_like_target(arrived))
+        self.append_once(journal, arrived, batch_id)
 
-        keys, baseline, deliveries = None, table.read(baseline_folders), journal.read().drop(_BATCH)
         if self.name in table.marks:
-            deliveries = scratch.store(self._touched(journal.read(), batch_id))
-            keys = scratch.store(deliveries.select(self.control.key).dropna().distinct())
-            baseline = lookup(baseline, keys, self.control.key, "left_semi").select(*baseline.columns)
+            nearby = journal.part(journal.partitions_of(arrived.select(key))).rows
+            deliveries = scratch.store(self._touched(nearby, batch_id))
+            keys = scratch.store(deliveries.select(key).dropna().distinct())
+            baseline = table.part(table.partitions_of(keys), baseline_folders).rows
+            baseline = lookup(baseline, keys, key, "left_semi").select(*baseline.columns)
+        else:
+            keys, baseline, deliveries = None, table.read(baseline_folders), journal.read().drop(_BATCH)
         rebuilt = self.rebuild(Increment(batch_id, table, keys, baseline, baseline_id, deliveries, scratch))
-        progress = {"baseline": vars(baseline_folders), "baseline_id": baseline_id, "state": table.state.number + 1}
-        replace_keys(table, keys, *rebuilt, marks=self.mark(batch_id, **progress))
+        progress = {"baseline": baseline_folders, "baseline_id": baseline_id, "buckets": table.layout.buckets}
+        replace_keys(table, keys, *rebuilt, marks=self.mark(batch_id, **progress, changed=table.state.number + 1))
         if (batch_id + 1) % BATCHES_PER_TRIM == 0:
             journal.overwrite(self._counting(journal.read()))
 
@@ -193,8 +204,8 @@ class ArchivingLoad(StreamLoad):
     """
 
     def history(self) -> Table:
-        archived = self.mart.read(self.target.name).drop(self.control.history)
-        return self.mart.own_table(self.target.history_table, Layout.of(archived).with_columns(**{REPLACED_BY: ID}))
+        archived = self.spread_like_target(self.mart.read(self.target.name).drop(self.control.history))
+        return self.mart.own_table(self.target.history_table, archived.with_columns(**{REPLACED_BY: ID}))
 
     def rebuild(self, increment: Increment) -> list[DataFrame]:
         replay, history = self.replay(increment), self.history()

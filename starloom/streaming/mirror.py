@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,13 @@ class Mirror(MartSink):
     """A table with each key's latest row, unless that row is a deletion.
 
     The stream has the layout's columns and the boolean ``DELETED``. Deletions are remembered in a
-    second table, so that an older row that arrives late cannot bring a deleted key back.
+    second table, so that an older row that arrives late cannot bring a deleted key back. Both are
+    partitioned by the key's hash, and a micro-batch reads only the partitions of its own keys.
     """
 
     def __init__(self, mart: Mart, name: str, layout: Layout, key: str, order: Sequence[str]):
         super().__init__(mart, name)
-        self._layout, self._key, self._order = layout, key, order
+        self._layout, self._key, self._order = replace(layout, spread_by=key), key, order
 
     def table(self) -> Table:
         return self.mart.own_table(self.name, self._layout)
@@ -39,8 +41,8 @@ class Mirror(MartSink):
         self.append_once(deletions, deciding.where(DELETED), batch_id)
         if live.is_stored:
             keys = deciding.select(self._key)
-            known = live.read().withColumn(DELETED, F.lit(False))
-            known = known.union(deletions.read().withColumn(DELETED, F.lit(True)))
+            present, deleted = (table.part(table.partitions_of(keys)).rows for table in (live, deletions))
+            known = present.withColumn(DELETED, F.lit(False)).union(deleted.withColumn(DELETED, F.lit(True)))
             deciding = self._latest(deciding.unionByName(lookup(known, keys, self._key, "left_semi")))
         replace_keys(live, keys, deciding.where(f"NOT {DELETED}"), marks=self.mark(batch_id))
 

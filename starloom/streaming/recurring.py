@@ -5,47 +5,48 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import cache, reduce
-from urllib.parse import unquote
+from functools import cache
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import SLOT_HOURS, time_sql
-from starloom.plans.runlog import Run, now
+from starloom.plans.load import Load
+from starloom.plans.runlog import Run, has_open_run, open_run
 from starloom.plans.runner import OUTCOMES, Runner
-from starloom.sources.landing import stream_table
-from starloom.sources.layouts import ID, TEXT, TIME, Layout, columns
+from starloom.sources.arrivals import Arrivals
+from starloom.sources.layouts import ID, TIME, Layout
 from starloom.sources.mart import Mart
 from starloom.sources.scratch import Scratch
 from starloom.sources.tables import Table
-from starloom.streaming.sink import MartSink
 
 EVERY = f"{SLOT_HOURS} hours"
 
-_SUSPENDED = "suspended"
-_RUNS = Layout(OUTCOMES).with_columns(run_no=ID, run_time=TIME)
-_ARRIVALS = Layout(columns(feed=TEXT, path=TEXT, run_no=ID))
+_NAME, _SUSPENDED = "recurring runs", "suspended"
+_RUNS = Layout(OUTCOMES).with_columns(run_no=ID, run_time=TIME, arrival_no=ID)
 
 
-class RecurringRuns(MartSink):
-    """One stream over the names of all feeds' files, in which each micro-batch is a run of the load groups.
+class RecurringRuns:
+    """At each tick, runs the loads that have not yet succeeded on all files that have arrived.
 
-    Spark does the timekeeping and remembers which files are new. They are listed in ``ctrl_arrival``,
-    and the outcome of every load is added to ``ctrl_run``. A load reads the files that have arrived
-    since it last succeeded, so one that failed, or is newly registered, catches up by itself. A run
-    that was stopped is offered again under the same id, and its finished loads are skipped.
+    A load takes all its waiting files as one batch, however many there are. So one that failed is tried
+    again at every tick, and it catches up by itself, as does one that is newly registered. Files are listed
+    in ``ctrl_arrival``, and the outcome of every load is added to ``ctrl_run``. A run that was stopped is
+    finished first, on its own files and with its own time.
 
     Args:
-        run_time: stamps all runs; by default each has the time at which it starts.
+        run_time: stamps the rows that ``run_now`` inserts. By default, and by the clock, each run has its own.
     """
 
     def __init__(self, mart: Mart, feeds: Sequence[str], groups: Sequence[str], run_time: datetime | None = None):
-        super().__init__(mart, "recurring_runs")
+        self._mart, self._arrivals = mart, Arrivals(mart)
         self._feeds, self._groups, self._run_time = feeds, groups, run_time
 
     def outcomes(self) -> Table:
-        return self.mart.own_table("ctrl_run", _RUNS)
+        return self._mart.own_table("ctrl_run", _RUNS)
+
+    @property
+    def finished_runs(self) -> int:
+        return self.outcomes().marks.get(_NAME, {}).get("count", 0)
 
     @property
     def is_suspended(self) -> bool:
@@ -60,53 +61,62 @@ class RecurringRuns(MartSink):
         self._switch().set_marks({_SUSPENDED: False})
 
     def run_now(self) -> None:
-        """Run on what has arrived, unless suspended. For use under an outside scheduler."""
-        if not self.is_suspended:
-            self.follow(self._new_files())
+        """Do one tick, unless suspended. For use under an outside scheduler."""
+        self._tick(self._run_time)
 
     def run_by_the_clock(self, every: str = EVERY, poll_seconds: float = 10) -> None:
-        """Run now and then at every multiple of the interval (UTC), until suspended."""
+        """Tick now and then at every multiple of the interval (UTC), until suspended. Spark keeps the time."""
+        ticks = self._mart.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        clock = ticks.writeStream.foreachBatch(lambda *_: self._tick(None)).trigger(processingTime=every)
+        with Scratch(self._mart.spark) as scratch:
+            query = clock.option("checkpointLocation", scratch.new_folder()).start()
+            try:
+                while not query.awaitTermination(poll_seconds):
+                    if self.is_suspended and not query.status["isTriggerActive"]:
+                        break
+            finally:
+                query.stop()
+
+    def _tick(self, run_time: datetime | None) -> None:
         if self.is_suspended:
             return
-        query = self.start(self._new_files(), every)
-        try:
-            while not query.awaitTermination(poll_seconds):
-                if self.is_suspended and not query.status["isTriggerActive"]:
-                    break
-        finally:
-            query.stop()
-
-    def write(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        outcomes = self.outcomes()
-        if self.has_taken(outcomes, batch_id):
+        latest = self._arrivals.look(self._feeds)
+        if has_open_run(self._mart, _NAME) and self._run(latest, run_time) == latest:
             return
-        self.append_once(self._arrivals(), rows.distinct().withColumn("run_no", F.lit(batch_id)), batch_id)
+        if self._pending(Runner(self._mart), latest):
+            self._run(latest, run_time)
+
+    def _run(self, latest: int, run_time: datetime | None) -> int:
+        """Start a run, or finish the open one. Returns the last arrival that it takes."""
+        with open_run(self._mart, _NAME, run_time) as run:
+            if self._mart.read_note(run.id, "arrival") is None:
+                self._mart.write_note(run.id, "arrival", latest)
+            through = self._mart.read_note(run.id, "arrival")
+            if self.outcomes().marks.get(_NAME, {}).get("id") != run.id:
+                self._load(run, through)
+        return through
+
+    def _load(self, run: Run, through: int) -> None:
+        runner = Runner(self._mart, run)
+        with Scratch(self._mart.spark) as scratch:
+
+            @cache
+            def mart_after(taken: int) -> Mart:
+                waiting = {feed: self._arrivals.rows(feed, taken, through, scratch) for feed in self._feeds}
+                return self._mart.with_feeds(waiting)
+
+            pending = self._pending(runner, through)
+            results = runner.execute(replace(load, mart=mart_after(taken)) for load, taken in pending)
+        number = self.finished_runs
+        stamps = {"run_no": F.lit(number), "run_time": F.expr(time_sql(run.time)), "arrival_no": F.lit(through)}
+        self.outcomes().append(results.withColumns(stamps).coalesce(1), {_NAME: {"id": run.id, "count": number + 1}})
+
+    def _pending(self, runner: Runner, through: int) -> list[tuple[Load, int]]:
+        """The loads that files are waiting for, each with the last arrival that it has taken."""
         # One row per load of this mart.
-        last_success = dict(outcomes.read().where("succeeded").groupBy("source_id").max("run_no").collect())
-        mart_after = cache(self._mart_after)
-        runner = Runner(self.mart, Run(self._run_time or now(), f"{self.name}-{batch_id}"))
-        results = runner.execute(
-            replace(load, mart=mart_after(last_success.get(load.source.id, -1))) for load in runner.loads(*self._groups)
-        )
-        stamps = {"run_no": F.lit(batch_id), "run_time": F.expr(time_sql(runner.run.time))}
-        self.append_once(outcomes, results.withColumns(stamps).coalesce(1), batch_id)
-
-    def _new_files(self) -> DataFrame:
-        spark, data_dir = self.mart.spark, self.mart.data_dir
-        streams = [
-            stream_table(spark, data_dir, feed).selectExpr(f"'{feed}' AS feed", "_metadata.file_path AS path")
-            for feed in self._feeds
-        ]
-        return reduce(DataFrame.union, streams)
-
-    def _mart_after(self, run_no: int) -> Mart:
-        """The mart, with feeds that hold only the files that arrived after the given run."""
-        files = self._arrivals().read().where(F.col("run_no") > run_no).collect()
-        arrivals = {feed: [unquote(file.path) for file in files if file.feed == feed] for feed in self._feeds}
-        return Mart(self.mart.spark, self.mart.data_dir, self.mart.folder, arrivals)
-
-    def _arrivals(self) -> Table:
-        return self.mart.own_table("ctrl_arrival", _ARRIVALS)
+        taken = dict(self.outcomes().read().where("succeeded").groupBy("source_id").max("arrival_no").collect())
+        loads = ((load, taken.get(load.source.id, 0)) for load in runner.loads(*self._groups))
+        return [(load, last) for load, last in loads if last < through]
 
     def _switch(self) -> Table:
-        return self.mart.own_table("ctrl_schedule")
+        return self._mart.own_table("ctrl_schedule")

@@ -58,6 +58,6 @@ def replace_keys(table: Table, keys: DataFrame | None, *pieces: DataFrame, marks
     if keys is None:
         table.overwrite(*pieces, marks=marks)
     else:
-        part = table.part(keys)
+        part = table.part(table.partitions_of(keys))
         others = lookup(part.rows, keys, keys.columns, "left_anti")
         table.overwrite(others, *pieces, marks=marks, keeping=part.rest)

@@ -39,6 +39,15 @@ def killed_before_writing(table: str) -> Iterator[None]:
         yield
 
 
+def killed_before_every_write(job: Callable[[], DataFrame]) -> DataFrame:
+    """Start a job again and again until it ends, letting it change the mart only once each time."""
+    for _ in range(100):
+        attempts = count()
+        with refusing(lambda path, attempts=attempts: next(attempts) > 0, Killed), suppress(Killed):
+            return job()
+    raise AssertionError("the job starts over instead of going on")
+
+
 def with_a_stop_after_every_write(stream_job: Callable[[], DataFrame]) -> DataFrame:
     """Start a streaming job again and again, letting it change one more table each time, until it ends."""
     written: list[str] = []

@@ -74,10 +74,10 @@ def column(rows: DataFrame, name: str) -> list[Any]:
     return [value for (value,) in rows.select(name).orderBy(name).collect()]
 
 
-def run_sql(folder: str, sql: str) -> pa.Table:
+def run_sql(folder: str, sql: str, tables: Iterable[str] = DELIVERED) -> pa.Table:
     """Run DuckDB SQL over the delivered tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in DELIVERED:
+        for name in tables:
             if Path(f"{folder}/{name}.parquet").exists():
                 connection.from_arrow(pq.read_table(f"{folder}/{name}.parquet")).create(name)
         return connection.sql(sql).to_arrow_table()

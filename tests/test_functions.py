@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.execution import local_frame
 from starloom.functions.dates import slot_start
 from starloom.functions.digests import digest
-from starloom.functions.documents import allow_repeated_names, flag_at, integer_at, is_broken, parse, text_at
+from starloom.functions.documents import flag_at, integer_at, is_broken, parse, repeated_names_allowed, text_at
 from starloom.functions.text import clean_code
 from starloom.jobs.feeds.keys import person_rows_as_json
 from starloom.sources.layouts import TEXT, TIME, columns
@@ -21,9 +21,9 @@ from tests.support import read_records
 
 def assert_gives(spark, expression, expected, data_type=TEXT):
     """``expected`` maps each ``value`` to what the expression should make of it."""
-    allow_repeated_names(spark)
     rows = local_frame(spark, [{"value": value} for value in expected], columns(value=data_type))
-    assert dict(rows.select("value", expression).collect()) == expected
+    with repeated_names_allowed(spark):
+        assert dict(rows.select("value", expression).collect()) == expected
 
 
 def test_only_exactly_one_json_value_is_valid(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -13,6 +13,7 @@ from starloom.jobs.catalog import all_jobs, expected_sql
 from starloom.jobs.model import CONTACT, PERSON, PERSON_FEED
 from starloom.plans.registry import apply_source_requests
 from starloom.sources.layouts import LAYOUTS
+from tests.stops import killed_before_writing
 from tests.support import assert_same_rows, column, read_records, records, write_tables
 
 JOBS = all_jobs()
@@ -58,8 +59,9 @@ def test_second_run_finds_nothing(awkward_mart, name, finding):
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not expected_sql(job)])
 def test_job_without_sql_copes_with_empty_tables(spark, empty_dir, name):
-    totals = {"approx_feed_profile": 1, "approx_merge_size": 2}
-    assert JOBS[name](spark, empty_dir).count() == totals.get(name, 0)
+    totals = {"approx_feed_profile": 1, "approx_merge_size": 2, "publish_mart_tables": 10}
+    options = {"database": "empty_mart"} if name == "publish_mart_tables" else {}
+    assert JOBS[name](spark, empty_dir, **options).count() == totals.get(name, 0)
 
 
 def test_setup_replaces_a_populated_mart(awkward_mart):
@@ -133,6 +135,91 @@ def test_removed_id_maps_to_its_survivor_through_several_compactions(mart, data_
     assert compacted.collect() == [(3, date(2022, 7, 1), date(2022, 7, 3))]
 
 
+def test_facts_follow_a_version_that_a_repair_drops(mart, data_dir):
+    twins = [dict(person_id=number, data_key="k", valid_from=date(2022, 7, 1)) for number in (1, 2)]
+    write_tables(data_dir, dim_person=twins, fact_contact=[dict(person_contact_id=1, person_id=1, contact_id=2)])
+    run(mart, "repair_version_chains")
+    run(mart, "remap_compacted_contacts")
+    assert mart.read("fact_contact").select("person_id", "contact_id").collect() == [(2, 2)]
+
+
+def test_published_tables_show_plain_sql_the_rows_before_and_after_their_loads(spark, mart, data_dir):
+    time = datetime(2022, 7, 5)
+    write_tables(
+        data_dir,
+        dim_person=[dict(person_id=1, data_key="k", data_hash="a"), dict(person_id=2, valid_to=time.date())],
+        person_feed=[dict(feed_id=1, data_key="k", data_hash="b", load_time=time), dict(feed_id=2, data_hash="c")],
+        fact_contact=[],
+        contact_feed=[{"feed_id": 1}],
+        ref_platform=[{"platform_id": 1}] * 2,
+        ref_organization=[],
+    )
+    seen = {row[:2]: row[2:] for row in run(mart, "publish_mart_tables", database="star").collect()}
+    persons, facts = (",".join(sorted(LAYOUTS[name].schema.names)) for name in ("dim_person", "fact_contact"))
+    static = {"dim_platform": 2, "dim_organization": 0, "dim_date": 365}
+    assert seen == {
+        ("before", "dim_person"): (2, 1, 1, None, persons),
+        ("after", "dim_person"): (3, 2, 2, time, persons),
+        ("before", "fact_contact"): (0, 0, 0, None, facts),
+        ("after", "fact_contact"): (1, 1, 0, None, facts),
+        **{(stage, name): (rows, *[None] * 4) for stage in ("before", "after") for name, rows in static.items()},
+    }
+    assert_same_rows(spark.sql("SELECT * FROM star.dim_person"), mart.read("dim_person"))
+
+
+def test_added_field_is_loaded_with_changes_and_filled_in_without_them(mart, data_dir):
+    def person(person_id, key, **values):
+        return dict(person_id=person_id, data_key=key, data_hash="h", valid_from=date(2022, 1, 1), **values)
+
+    changed = datetime(2022, 7, 5)
+    members = [(" SAME ", "h"), ("changed", "new"), ("unknown", "h"), ("  ", "h"), (None, "h")]
+    write_tables(
+        data_dir,
+        dim_person=[person(1, "same"), person(2, "same", valid_to=date(2022, 2, 1)), person(3, "changed")],
+        hist_person=[person(1, "same")],
+        crm_feed=[
+            dict(feed_id=n, member_ref=key, fingerprint=mark, employer_name=f"firm {n}", changed_at=changed)
+            for n, (key, mark) in enumerate(members)
+        ],
+    )
+    rows = run(mart, "add_target_field").selectExpr("stored_in", "old_id", "employer_name", "day(load_time)")
+    assert rows.orderBy("stored_in", "old_id").collect() == [
+        ("dim_person", None, "firm 2", 5),
+        ("dim_person", 1, "firm 0", None),
+        ("dim_person", 2, None, None),
+        ("dim_person", 3, "firm 1", 5),
+        ("hist_person", 1, None, None),
+        ("hist_person", 3, None, None),
+    ]
+    (entry,) = mart.read("ctrl_target").collect()
+    assert "employer_name" in entry.data_field
+    assert column(mart.read("ctrl_log"), "event_status") == ["SUCCEEDED"]
+
+
+def test_rollback_restores_rows_and_mends_facts_despite_stops(mart, data_dir):
+    early, late = datetime(2022, 3, 9), datetime(2022, 3, 10)
+    write_tables(
+        data_dir,
+        dim_person=[
+            dict(person_id=1, data_key="a", title="closed", load_time=early, valid_to=early.date()),
+            dict(person_id=2, data_key="a", created_at=late),
+            dict(person_id=3, data_key="b", created_at=late),
+            dict(person_id=4, title="new", load_time=late, history=[dict(title="embedded", load_time=early)]),
+            dict(person_id=5, title="new", load_time=late),
+        ],
+        hist_person=[dict(person_id=4, title="archived", load_time=datetime(2022, 1, 1))],
+        fact_contact=[dict(person_contact_id=n, person_id=2, contact_id=n) for n in (2, 3, 4)],
+    )
+    with killed_before_writing("fact_contact"):
+        run(mart, "roll_back_person_loads", cut=late)
+    outcomes = sorted(run(mart, "roll_back_person_loads", cut=late).select("person_id", "outcome").collect())
+    assert [outcome for _, outcome in outcomes] == ["kept", "removed", "removed", "restored", "unrecoverable"]
+    persons = mart.read("dim_person").select("person_id", "title", "valid_to")
+    assert sorted(persons.collect()) == [(1, "closed", None), (4, "embedded", None), (5, "new", None)]
+    assert sorted(mart.read("fact_contact").select("person_id", "contact_id").collect()) == [(1, 1), (1, 4)]
+    assert mart.read("orphaned_contacts").select("person_id", "contact_id").collect() == [(2, 3)]
+
+
 def test_rejected_requests_are_stored_with_their_reason(mart, data_dir):
     # The cut-off JSON is made up for the test.
     requests = [

@@ -20,6 +20,7 @@ def low_limits(monkeypatch, many_tasks):
     monkeypatch.setattr(ordering, "GROUP_ROWS_PER_TASK", 1)
     monkeypatch.setattr(validity, "LISTED_VERSIONS", 1)
     monkeypatch.setattr(graphs, "LINKS_PER_SHARE", 2)
+    monkeypatch.setattr(graphs, "PATHS_PER_SHARE", 1)
 
 
 @pytest.mark.parametrize(
@@ -29,6 +30,7 @@ def low_limits(monkeypatch, many_tasks):
         "compact_person_versions",
         "contact_influence",
         "contacts_point_in_time",
+        "load_lineage",
         "load_outages",
         "preview_load_schedule",
     ],

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from starloom import ControlColumns, Field, Load, Mart, Run, SourceColumn, SourceSpec, TargetSpec
+from starloom import ControlColumns, Field, Load, Mart, Run, SourceColumn, SourceSpec, TargetSpec, load_once
+from starloom.jobs.loads.persons import load_person_type4, resume_archive_load
 from starloom.jobs.model import PERSON, PERSON_FEED, RUN_TIME
 from starloom.operators.duplicates import ConflictingRows
 from starloom.operators.scd import SCD_STEPS
+from starloom.plans.runlog import now
 from starloom.plans.specs import SpecError
-from starloom.sources import tables
 from starloom.sources.layouts import LAYOUTS
+from starloom.sources.tables import partition_of
 from tests.stepwise import StepwiseTable
-from tests.stops import killed_before_writing
+from tests.stops import killed_before_every_write, killed_before_writing
 from tests.support import assert_same_rows, column, read_records, without_new_ids, write_tables
 
 ARCHIVING = replace(PERSON, scd_type=4)
@@ -42,9 +45,11 @@ def hashes(mart, name="dim_person"):
 
 
 def test_outcome_is_logged_and_the_batch_is_not_left_behind(mart):
+    started = now()
     Load(mart, ARCHIVING, PERSON_FEED, Run(RUN_TIME)).apply_and_log()
     (event,) = mart.read("ctrl_log").collect()
-    assert event[:4] == (1, RUN_TIME, "SUCCEEDED", "1 inserted, 1 overwritten, 0 closed")
+    assert (event.event_id, *event[2:4]) == (1, "SUCCEEDED", "1 inserted, 1 overwritten, 0 closed")
+    assert started < event.event_time < now()
     assert event.event_query.startswith("MERGE INTO dim_person USING person_feed")
     assert mart.unused_folders() == []
 
@@ -110,6 +115,23 @@ def test_next_run_first_finishes_a_load_that_stopped_after_archiving(mart, data_
     assert (hashes(mart), hashes(mart, "hist_person")) == (["keyless", "keyless", "newer"], ["new", "old"])
 
 
+@pytest.mark.parametrize("job", [resume_archive_load, load_person_type4])
+def test_job_killed_before_every_write_ends_like_an_undisturbed_one(spark, mart, data_dir, mart_dir, job):
+    undisturbed = Mart(spark, data_dir)
+    expected = job(spark, data_dir, undisturbed.folder)
+    assert_same_rows(killed_before_every_write(lambda: job(spark, data_dir, mart_dir)), expected)
+    for name in ("dim_person", "hist_person", "ctrl_log"):
+        assert_same_rows(*(one.read(name).drop("event_time", "event_query") for one in (mart, undisturbed)))
+    assert hashes(mart) == ["keyless", "new"]
+
+
+def test_run_that_failed_without_a_change_does_not_lend_its_time_to_the_next(mart):
+    with pytest.raises(SpecError):
+        load_once(mart, replace(ARCHIVING, history_table=None), PERSON_FEED, run_time=datetime(2022, 7, 6))
+    load_once(mart, ARCHIVING, PERSON_FEED, run_time=RUN_TIME)
+    assert column(mart.read("dim_person"), "created_at") == [None, RUN_TIME]
+
+
 def test_target_that_starts_over_ignores_the_batches_archived_before(mart):
     Load(mart, ARCHIVING, PERSON_FEED, Run()).apply()
     mart.create("dim_person", LAYOUTS["dim_person"])
@@ -129,6 +151,11 @@ def test_high_water_mark_moves_only_with_the_target(mart, data_dir):
     assert load().apply().changes.isEmpty()
     assert mart.table("dim_person").state == state
 
+    # The file already taken is corrupted for the test, so that reading it again would fail.
+    (taken,) = Path(data_dir, "person_feed.parquet").iterdir()
+    stamps = taken.stat()
+    taken.write_bytes(bytes(stamps.st_size))
+    os.utime(taken, ns=(stamps.st_atime_ns, stamps.st_mtime_ns))
     write_tables(data_dir, person_feed=[delivery(3, "late", "late", day=5), delivery(4, "next", "next", day=6)])
     load().apply()
     assert (hashes(mart), load().high_water_mark()) == (["keyless", "new", "next"], "2022-07-06 00:00:00")
@@ -151,10 +178,25 @@ def test_preview_writes_nothing(mart, mart_dir):
     assert not Path(mart_dir).exists()
 
 
-def test_small_loads_leave_the_files_of_a_large_table_alone(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 1)
+def test_load_rewrites_only_the_partitions_in_which_a_row_changes(mart, data_dir):
+    def load(first, last):
+        source = SourceSpec("some", query=f"SELECT * FROM person_feed WHERE feed_id BETWEEN {first} AND {last}")
+        Load(mart, PERSON, source, Run(RUN_TIME)).apply()
+        return set(mart.table("dim_person").folders)
+
+    known = [delivery(number, str(number), "a") for number in range(10, 90)]
+    write_tables(data_dir, person_feed=[*known, delivery(90, "unknown", "a"), delivery(91, "10", "b", day=6)])
+    filled = load(1, 89)
+    assert load(10, 89) == filled
+    appended = load(10, 90)
+    assert (len(filled - appended), len(appended - filled)) == (0, 1)
+    assert len({partition_of(folder) for folder in appended ^ load(10, 91)}) == 1
+    assert hashes(mart) == [*["a"] * 80, "b", "keyless", "new"]
+
+
+def test_loads_of_several_types_in_turn_equal_their_steps(spark, awkward_dir):
     mart, feed = Mart(spark, awkward_dir), read_records(awkward_dir, "person_feed")
-    delivered, last_id = mart.table("dim_person").folders.active, mart.table("dim_person").last_id()
+    last_id = mart.table("dim_person").last_id()
     expected = StepwiseTable(read_records(awkward_dir, "dim_person"), LAYOUTS["dim_person"].schema.names)
 
     def load_and_compare(scd_type, first):
@@ -164,10 +206,5 @@ def test_small_loads_leave_the_files_of_a_large_table_alone(spark, awkward_dir,
         expected.load(SCD_STEPS[scd_type], rows, DEFAULTS)
         assert_same_rows(without_new_ids(mart.read("dim_person"), "person_id", last_id), expected.rows)
 
-    for number, scd_type in enumerate([2, 2, 3]):
+    for number, scd_type in enumerate([2, 2, 3, 1]):
         load_and_compare(scd_type, first=40 * number)
-        assert mart.table("dim_person").folders.base == delivered
-
-    monkeypatch.setattr(tables, "MOVED_KEY_BYTES", 100)
-    load_and_compare(scd_type=1, first=120)
-    assert not mart.table("dim_person").folders.base

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from inspect import unwrap
 
 import pytest
 
 from starloom import Mart
 from starloom.jobs.catalog import all_jobs
-from starloom.jobs.model import CONTROL
+from starloom.jobs.model import CONTROL, RUN_TIME
 from starloom.operators.dedup import latest_deliveries
 from starloom.operators.joins import least_per_key, lookup
 from starloom.operators.merge import ChangeMerge
@@ -87,6 +88,22 @@ def test_small_batch_is_merged_without_shuffling_the_stored_rows(spark, sample_d
     assert read == ["data_key:string,data_hash:string,valid_from:date,valid_to:date"]
 
 
+@pytest.mark.parametrize(("scd_type", "most_shuffles", "target_scans"), [(2, 8, 2), (5, 10, 3)])
+def test_batch_is_classified_once(spark, sample_dir, many_tasks, plan_of, scd_type, most_shuffles, target_scans):
+    mart, steps = Mart(spark, sample_dir), SCD_STEPS[scd_type]
+    facts, feed = mart.table("fact_contact"), mart.read("contact_feed").withColumnRenamed("feed_id", DELIVERY)
+    batch = materialize(latest_deliveries(feed, "data_key", "load_time", DELIVERY))
+    classified = ChangeMerge(facts.read(), batch, CONTROL).classified(steps)
+    merge = ChangeMerge(facts.read(), materialize(classified), CONTROL)
+    merged = merge.apply(steps)
+    inserting = plan_of(merged.new_rows(facts.layout, RUN_TIME, 0))
+    assert (inserting.count("Exchange"), inserting.count("Join")) == (1, 0)
+    others = [classified, merged.stored, *([merge.replaced()] if "archive" in steps else [])]
+    plans = inserting + "".join(map(plan_of, others))
+    assert plans.count("- Exchange") <= most_shuffles
+    assert plans.count("fact_contact.parquet") == target_scans
+
+
 def test_feed_is_reduced_before_it_is_shuffled(spark, sample_dir, plan_of):
     plan = plan_of(latest_deliveries(Mart(spark, sample_dir).read("person_feed"), "data_key", "load_time", "feed_id"))
     _, below_shuffle = plan.split("Exchange")
@@ -111,7 +128,7 @@ def test_date_filter_and_column_list_reach_the_scan(spark, sample_dir, plan_of):
     ],
 )
 def test_number_of_shuffles(spark, sample_dir, plan_of, name, shuffles):
-    assert plan_of(JOBS[name](spark, sample_dir)).count("Exchange") == shuffles
+    assert plan_of(unwrap(JOBS[name])(spark, sample_dir)).count("Exchange") == shuffles
 
 
 @pytest.mark.parametrize("name", ["contacts_point_in_time", "daily_headcount", "match_linked_members"])

@@ -5,11 +5,13 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 
 from starloom.jobs.model import FEEDS, LOAD_GROUPS, PERSON, PERSON_FEED
 from starloom.jobs.runs.registered import scheduled_mart_runs
+from starloom.plans import runlog
 from starloom.sources.layouts import LAYOUTS
 from starloom.streaming.recurring import RecurringRuns
 from tests.stops import refusing
@@ -53,27 +55,47 @@ def test_stopped_run_is_finished_without_repeating_a_load(schedule, mart, data_d
     assert mart.read("ctrl_log").count() == schedule.outcomes().read().count() == 2
 
 
-def test_clock_runs_until_suspended_and_arrivals_wait_until_resumed(schedule, mart, data_dir):
-    def wait_for_run(number):
+def test_mended_load_is_retried_without_a_new_file_and_takes_its_backlog_as_one_batch(schedule, mart, data_dir):
+    for day in (9, 8):
+        keyed = dict(feed_id=day, data_key="k", data_hash=str(day), load_time=datetime(2022, 7, day))
+        write_tables(data_dir, person_feed=[keyed, {"feed_id": 1}])
+    schedule.run_now()
+    mart.create("dim_later", LAYOUTS["dim_person"])
+    schedule.run_now()
+    assert column(mart.read("dim_person"), "data_hash") == column(mart.read("dim_later"), "data_hash") == [None, "9"]
+
+
+def test_each_tick_has_its_own_time_until_suspended_and_arrivals_wait_until_resumed(mart, data_dir, monkeypatch):
+    def deliver_on(day):
+        monkeypatch.setattr(runlog, "now", lambda: datetime(2022, 7, day, 8))
+        row = dict(feed_id=day, data_key="k", data_hash=str(day), platform_id=day, load_time=datetime(2022, 7, day))
+        write_tables(data_dir, person_feed=[row])
+
+    def wait_for_runs(count):
         deadline = time.monotonic() + 120
-        while not schedule.has_taken(schedule.outcomes(), number):
-            assert time.monotonic() < deadline
+        while schedule.finished_runs < count:
+            assert time.monotonic() < deadline and not clock.done()
             time.sleep(0.1)
 
-    deliver(data_dir, 1)
+    write_registry(data_dir, (replace(PERSON, scd_type=2), PERSON_FEED))
+    write_tables(data_dir, dim_person=[])
+    schedule = RecurringRuns(mart, [PERSON_FEED.name], LOAD_GROUPS, datetime(2022, 7, 28))
+    deliver_on(12)
     with ThreadPoolExecutor() as pool:
         clock = pool.submit(schedule.run_by_the_clock, every="1 second", poll_seconds=0.1)
         try:
-            wait_for_run(0)
-            deliver(data_dir, 2)
-            wait_for_run(1)
+            wait_for_runs(1)
+            deliver_on(20)
+            wait_for_runs(2)
         finally:
             schedule.suspend()
-        clock.result(timeout=120)
+            clock.result(timeout=120)
+    versions = sorted(mart.read("dim_person").select("valid_from", "valid_to").collect())
+    assert versions == [(date(2022, 7, 12), date(2022, 7, 19)), (date(2022, 7, 20), None)]
 
-    deliver(data_dir, 3)
+    deliver_on(28)
     schedule.run_now()
-    assert loaded(mart) == [1, 2]
+    assert loaded(mart) == [12, 20]
     schedule.resume()
     schedule.run_now()
-    assert loaded(mart) == [1, 2, 3]
+    assert loaded(mart) == [12, 20, 28]

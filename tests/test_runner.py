@@ -3,30 +3,33 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
 import duckdb
 import pytest
 
-from starloom import Mart, Run, Runner, SourceColumn, SourceSpec
+from starloom import Mart, Runner, SourceColumn, SourceSpec
 from starloom.execution import concurrently
 from starloom.jobs.deployment.rollout import deploy_register_and_load
-from starloom.jobs.model import PERSON, PERSON_FEED, RUN_TIME
+from starloom.jobs.model import CONTACT, CONTACT_FEED, PERSON, PERSON_FEED, RUN_TIME
 from starloom.jobs.runs.registered import (
+    log_load_times,
     preview_registered_loads,
     resume_enabled_loads,
+    run_aggregate_loads,
     run_dimension_loads,
     run_fact_loads,
 )
 from starloom.operators.scd import SCD_STEPS
-from starloom.plans.runlog import SUCCEEDED, RunLog
+from starloom.plans.runlog import SUCCEEDED, RunLog, now
 from starloom.sources.layouts import LAYOUTS
 from starloom.sources.mart import MissingTable
 from tests.stepwise import StepwiseTable
-from tests.stops import killed_before_writing
+from tests.stops import killed_before_every_write
 from tests.support import (
     assert_same_rows,
     column,
@@ -46,7 +49,7 @@ class StepwiseRun:
 
     def __init__(self, folder, registry_folder=None):
         self.folder, self.registry_folder = folder, registry_folder or folder
-        self.tables = {}
+        self.tables, self.archived = {}, defaultdict(list)
 
     def run(self, group, condition="true"):
         """Per load: source id, place in the order, whether it succeeded, and the target's rows and open rows."""
@@ -63,6 +66,13 @@ class StepwiseRun:
             identity = mart.table(name).layout.identity
             last_id = max(row[identity] for row in read_records(self.folder, name.rpartition(".")[2]))
             assert_same_rows(without_new_ids(mart.read(name), identity, last_id), expected.rows, name)
+        for name, archived in self.archived.items():
+            stored, delivered = mart.read(name), name.rpartition(".")[2]
+            earlier = read_records(self.folder, delivered) if delivered == "hist_person" else []
+            # The model gives inserted rows no id.
+            columns = stored.columns[1:]
+            expected = [{column: row[column] for column in columns} for row in earlier + archived]
+            assert_same_rows(stored.select(columns), expected, name)
 
     def _load(self, load):
         try:
@@ -74,7 +84,10 @@ class StepwiseRun:
             columns, time = LAYOUTS[delivered].schema.names, json.loads(load["ctrl_field"])["DATA_TIME_FIELD"]
             self.tables[name] = StepwiseTable(read_records(self.folder, delivered), columns, time)
         table = self.tables[name]
+        table.archived.clear()
         table.load(SCD_STEPS[load["scd_type"]], feed, DEFAULTS)
+        if table.archived:
+            self.archived[load["history_data"]] += table.archived
         return True, len(table.rows), sum(row["valid_to"] is None for row in table.rows)
 
     def _mapping(self, load):
@@ -105,6 +118,26 @@ def test_group_equals_its_loads_run_step_by_step(spark, sample_dir, mart_dir, jo
     events = mart.read("ctrl_log").where(f"event_id > {max(earlier)}")
     assert column(events, "event_message") == column(outcomes, "message")
     assert len(set(column(mart.read("ctrl_log"), "event_id"))) == len(earlier) + outcomes.count()
+    assert expected.archived or group == "FACT"
+
+
+def test_preview_foretells_the_run_and_the_log_tells_when_each_load_ended(spark, sample_dir, mart_dir):
+    previews = preview_registered_loads(spark, sample_dir, mart_dir).collect()
+    before = now()
+    events = {event.source_id: event for event in log_load_times(spark, sample_dir, mart_dir).collect()}
+    assert events.keys() == {preview.source_id for preview in previews}
+    groups = {row["target_id"]: row["target_type"] for row in read_records(sample_dir, "ctrl_target")}
+    ended = defaultdict(lambda: before)
+    for preview in previews:
+        event = events[preview.source_id]
+        counts = f"{preview.inserted} inserted, {preview.overwritten} overwritten, {preview.closed} closed"
+        assert event.event_status == ("FAILED" if preview.error else "SUCCEEDED")
+        assert preview.error or event.event_message == counts
+        assert before < event.run_started_at < event.event_time <= event.run_ended_at < now()
+        assert event.event_time > ended[event.target_data]
+        ended[event.target_data] = event.event_time
+    by_time = sorted(previews, key=lambda preview: events[preview.source_id].event_time)
+    assert [groups[preview.target_id] for preview in by_time] == [groups[preview.target_id] for preview in previews]
 
 
 def test_resumed_run_equals_an_undisturbed_one(spark, sample_dir, mart_dir):
@@ -161,17 +194,45 @@ def test_load_sees_the_results_of_all_earlier_ones_even_after_a_failure(small_ma
     assert_ran_once(small_mart)
 
 
-def test_run_survives_stops_before_a_target_and_before_the_log(small_mart):
-    run = Run()
-    with killed_before_writing("a.dim_person"):
-        Runner(small_mart, run).run_group("DIM")
-    with killed_before_writing("ctrl_log"):
-        Runner(small_mart, run).run_group("DIM")
-    outcomes = Runner(small_mart, run).run_group("DIM").collect()
+@pytest.mark.parametrize("query", ["SELECT dim_person.* FROM `a`.`dim_person`", "FROM (FROM a.dim_person) a"])
+def test_query_source_waits_for_the_load_of_its_table_and_a_broken_one_fails_alone(mart, data_dir, query):
+    first, second = replace(PERSON, name="a.dim_person"), replace(PERSON, name="b.dim_person", priority="2")
+    queries = [(second, SourceSpec("view", query=text)) for text in (query, "SELECT FROM WHERE (")]
+    write_registry(data_dir, (first, PERSON_FEED), *queries)
+    write_tables(data_dir, dim_person=[], person_feed=[{"feed_id": 1}])
+    assert [row.target_rows for row in Runner(mart).run_group("DIM").collect()] == [1, 1, None]
+
+
+def test_run_killed_before_every_write_is_finished_by_the_same_call(spark, small_mart, data_dir, mart_dir):
+    outcomes = killed_before_every_write(lambda: run_dimension_loads(spark, data_dir, mart_dir)).collect()
     assert [row.target_rows for row in outcomes] == [None, 2, 3, 3]
     assert_ran_once(small_mart)
 
 
+def test_drill_killed_before_every_write_loads_and_logs_nothing_twice(spark, small_mart, data_dir, mart_dir):
+    report = killed_before_every_write(lambda: resume_enabled_loads(spark, data_dir, mart_dir))
+    assert sorted(report.collect()) == [(0, "a.dim_person", 2, 1, 0, 1, 3), (1, "b.dim_person", 1, 0, 0, 0, 3)]
+    assert column(small_mart.read("b.dim_person"), "title") == [None, "second", "second"]
+    assert column(small_mart.read("ctrl_log"), "event_status") == ["FAILED"]
+
+
+def test_aggregates_keep_null_groups_once_and_lose_emptied_ones(spark, data_dir, mart_dir):
+    def deliver(feed_id, key, day, score):
+        row = dict(feed_id=feed_id, data_key=key, data_hash=str(feed_id), relationship_score=score)
+        write_tables(data_dir, fact_contact=[], contact_feed=[{**row, "business_run_date": date(2022, 7, day)}])
+
+    def rollups():
+        rows = run_aggregate_loads(spark, data_dir, mart_dir).collect()
+        return sorted((row.target_data, row.period_start.day, *row[2:6]) for row in rows)
+
+    deliver(1, "a", 2, 0.5)
+    deliver(2, "b", 3, float("nan"))
+    month = ("contact_month", 1, None, 2, 1, 0.5)
+    assert rollups() == [("contact_day", 2, None, 1, 1, 0.5), ("contact_day", 3, None, 1, 0, None), month]
+    deliver(3, "b", 2, 1.5)
+    assert rollups() == [("contact_day", 2, None, 2, 1, 0.5), month]
+
+
 def test_priorities_are_text_unless_numbers_are_asked_for(small_mart):
     as_text, as_numbers = (Runner(small_mart, numeric_priority=numeric).loads("DIM") for numeric in (False, True))
     assert [load.source.id for load in as_text] == [1, 2, 3, 4]
@@ -184,13 +245,20 @@ def test_any_mode_but_work_writes_nothing(spark, small_mart, data_dir, mart_dir,
     assert not Path(mart_dir).exists()
 
 
-def test_preview_tries_each_load_on_the_present_tables(spark, small_mart, data_dir, mart_dir):
+def test_preview_tries_each_load_on_what_the_earlier_ones_would_leave(spark, small_mart, data_dir, mart_dir):
     previews = preview_registered_loads(spark, data_dir, mart_dir).collect()
-    assert [row.inserted for row in previews] == [None, 2, 2, 0]
+    assert [(row.inserted, row.overwritten) for row in previews] == [(None, None), (2, 0), (1, 1), (3, 0)]
     assert [row.error for row in previews] == ["MissingTable: table no_feed does not exist", None, None, None]
     assert not Path(mart_dir).exists()
 
 
+def test_preview_fails_targets_that_have_nowhere_to_keep_their_history(spark, data_dir):
+    no_table, no_column = replace(PERSON, scd_type=4, history_table=None), replace(CONTACT, scd_type=3)
+    write_registry(data_dir, (no_table, PERSON_FEED), (no_column, CONTACT_FEED))
+    write_tables(data_dir, **dict.fromkeys(("dim_person", "fact_contact", "person_feed", "contact_feed"), []))
+    assert ["history" in row.error for row in preview_registered_loads(spark, data_dir).collect()] == [True, True]
+
+
 def test_missing_registry_is_logged_and_ends_the_run(mart):
     with pytest.raises(MissingTable):
         Runner(mart).run_group("DIM")
@@ -198,6 +266,6 @@ def test_missing_registry_is_logged_and_ends_the_run(mart):
 
 
 def test_independent_writers_share_the_log(spark, mart):
-    concurrently(spark, *(partial(RunLog(mart).add, RUN_TIME, SUCCEEDED, text, "INTO things") for text in "abcd"))
+    concurrently(spark, *(partial(RunLog(mart).add, SUCCEEDED, text, "INTO things") for text in "abcd"))
     log = mart.read("ctrl_log")
     assert (column(log, "event_id"), column(log, "event_message")) == ([1, 2, 3, 4], list("abcd"))

@@ -73,20 +73,26 @@ def test_stop_between_dimension_and_facts_is_made_up_for(spark, late_delivery, m
     assert_spliced(mart)
 
 
-def test_deliveries_that_cannot_be_placed_are_set_aside(spark, mart, data_dir, mart_dir):
-    starts = [("gap", 5), ("twice", 1), ("twice", 6)]
+def test_gaps_are_filled_and_an_overlap_blocks_only_its_own_days(spark, mart, data_dir, mart_dir):
+    starts = [("gap", 8), ("twice", 1), ("twice", 6)]
+    late = [("gap", "x", 2), ("gap", "x", 3), ("gap", "y", 5), ("twice", "early", 3), ("twice", "blocked", 7)]
     write_tables(
         data_dir,
         dim_person=[
-            {**state("b", 7, person_id=number, valid_from=july(day)), "data_key": key}
+            {**state("b", 9, person_id=number, valid_from=july(day)), "data_key": key}
             for number, (key, day) in enumerate(starts)
         ],
-        person_feed=[{**state("late", 4, feed_id=len(key)), "data_key": key} for key in ("gap", "twice")],
+        person_feed=[{**state(*row, feed_id=number), "data_key": key} for number, (key, *row) in enumerate(late)],
         fact_contact=[],
     )
-    assert splice_late_person_changes(spark, data_dir, mart_dir).isEmpty()
-    obstacles = mart.read("unspliced_persons").select("data_key", "obstacle").collect()
-    assert dict(obstacles) == {"gap": "no_version", "twice": "overlapping_versions"}
+    pieces = splice_late_person_changes(spark, data_dir, mart_dir).where("origin = 'late'")
+    assert sorted(pieces.select("data_hash", "valid_from", "valid_to", "split_from").collect()) == [
+        ("early", july(3), july(8), 1),
+        ("x", july(2), july(4), None),
+        ("y", july(5), july(7), None),
+    ]
+    blocked = mart.read("unspliced_persons").select("data_hash", "obstacle")
+    assert blocked.collect() == [("blocked", "overlapping_versions")]
 
 
 def days_covered(versions):
@@ -110,7 +116,8 @@ def test_no_day_id_or_fact_is_lost_and_a_second_run_finds_nothing(spark, request
     by_id = {row["person_id"]: row for row in after}
     assert len(by_id) == len(after)
     assert all(by_id[row["person_id"]]["valid_to"] == row["valid_to"] for row in before)
-    assert days_covered(after) == days_covered(before)
+    covered = days_covered(before)
+    assert days_covered(after) == dict.fromkeys(days_covered(after), 1) | dict(covered)
 
     facts = {row["person_contact_id"]: row for row in read_records(folder, "fact_contact")}
     for fact in records(mart.read("fact_contact")):
@@ -121,4 +128,8 @@ def test_no_day_id_or_fact_is_lost_and_a_second_run_finds_nothing(spark, request
                 assert piece["data_key"] == by_id[earlier[role]]["data_key"]
                 assert piece["valid_from"] <= fact["business_run_date"] <= piece["valid_to"]
     assert not facts
+    for row in records(mart.read("unspliced_persons")):
+        assert covered[row["data_key"], row["load_time"].date()] > 1
+    stored = [mart.table(name).folders for name in ("dim_person", "fact_contact")]
     assert splice_late_person_changes(spark, folder, mart_dir).isEmpty()
+    assert [mart.table(name).folders for name in ("dim_person", "fact_contact")] == stored

@@ -14,7 +14,7 @@ from starloom.jobs.model import PERSON, PERSON_FEED
 from starloom.jobs.streams.contacts import stream_contact_loads, stream_contact_lookup, stream_feed_volume
 from starloom.jobs.streams.persons import stream_crm_digest, stream_person_archive, stream_person_versions
 from starloom.plans.specs import SpecError
-from starloom.sources import tables
+from starloom.sources.tables import Table, partition_of
 from starloom.streaming import loads
 from tests.stops import killed_before_writing, with_a_stop_after_every_write
 from tests.support import assert_same_rows, column, expected_rows, read_records, without_new_ids, write_tables
@@ -31,7 +31,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_stream_in_pieces_and_with_stops_equals_the_whole(spark, awkward_dir, data_dir, mart_dir, monkeypatch, job):
+def test_stream_in_pieces_and_with_stops_equals_the_whole(spark, awkward_dir, mart, data_dir, mart_dir, job):
     feed, target = STREAMS[job]
     write_tables(data_dir, **{name: read_records(awkward_dir, name) for name in ("dim_person", "fact_contact")})
     rows = read_records(awkward_dir, feed)
@@ -40,7 +40,8 @@ def test_stream_in_pieces_and_with_stops_equals_the_whole(spark, awkward_dir, da
     job(spark, data_dir, mart_dir)
     write_tables(data_dir, **{feed: rows[1::3] + rows[0::6]})
     with_a_stop_after_every_write(lambda: job(spark, data_dir, mart_dir))
-    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 1)
+    for name in ("dim_person", "fact_contact"):
+        mart.table(name).compact(buckets=3)
     write_tables(data_dir, **{feed: rows[2::3]})
     result, expected = job(spark, data_dir, mart_dir), expected_rows(job, data_dir)
 
@@ -51,6 +52,35 @@ def test_stream_in_pieces_and_with_stops_equals_the_whole(spark, awkward_dir, da
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("job", [stream_person_archive, stream_crm_digest])
+def test_small_micro_batch_reads_only_the_partitions_of_its_keys(spark, data_dir, mart_dir, monkeypatch, job):
+    def deliver_keys(day, count):
+        time = datetime(2022, 7, day)
+        rows = [dict(feed_id=100 * day + key, data_hash=str(day), digest="UPDATE") for key in range(count)]
+        for key, row in enumerate(rows):
+            row.update(data_key=str(key), member_ref=str(key), load_time=time, changed_at=time)
+        write_tables(data_dir, person_feed=rows, crm_feed=rows)
+
+    write_tables(data_dir, dim_person=[dict(person_id=key, data_key=str(key), data_hash="0") for key in range(50)])
+    deliver_keys(1, 50)
+    job(spark, data_dir, mart_dir)
+    parts, part = [], Table.part
+    monkeypatch.setattr(Table, "part", lambda *given: parts.append(part(*given)) or parts[-1])
+    deliver_keys(5, 1)
+    job(spark, data_dir, mart_dir)
+    assert len({partition_of(folder) for one in parts for folder in one.folders}) == 1
+    assert sum(len(one.rest) >= 7 for one in parts) >= 2
+
+
+def test_late_row_still_loses_after_the_target_is_compacted(spark, mart, data_dir, mart_dir):
+    for day, data_hash in ((1, "a"), (5, "a"), (3, "b")):
+        row = dict(feed_id=day, data_key="k", data_hash=data_hash, load_time=datetime(2022, 7, day))
+        write_tables(data_dir, fact_contact=[], contact_feed=[row])
+        facts = stream_contact_loads(spark, data_dir, mart_dir)
+        mart.table("fact_contact").compact()
+    assert column(facts, "load_time") == [datetime(2022, 7, 5)]
+
+
 def test_trimmed_journal_still_outranks_late_rows_and_knows_copies(spark, mart, data_dir, mart_dir, monkeypatch):
     monkeypatch.setattr(loads, "BATCHES_PER_TRIM", 1)
     for day in (2, 3, 1):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ import pytest
 from pyspark.errors import ParseException
 
 from starloom import Layout, Mart
-from starloom.sources import tables
+from starloom.sources import mart as marts
 from starloom.sources.layouts import DAY, ID, TEXT, columns
 from starloom.sources.mart import MissingTable
 from starloom.sources.scratch import Scratch, shared_folder
@@ -19,6 +20,7 @@ from tests.stops import killed_before_writing
 from tests.support import column, write_tables
 
 LAYOUT = Layout(columns(id=ID, valid_to=DAY), identity="id", closed_by="valid_to")
+SPREAD = replace(LAYOUT, spread_by="id", buckets=4)
 
 
 def rows_with(spark, *ids):
@@ -70,7 +72,7 @@ def test_ids_of_removed_rows_stay_used(spark, mart):
 
 def test_open_part_leaves_out_the_closed_rows(spark, mart):
     table = mart.create("things", LAYOUT, rows_with(spark, 1, 2, 3))
-    part = table.part(open_only=True)
+    part = table.part(LAYOUT.partitions(open_only=True))
     assert column(part.rows, "id") == [1, 3]
     table.overwrite(rows_with(spark, 5), keeping=part.rest)
     assert column(table.read(), "id") == [2, 5]
@@ -85,19 +87,50 @@ def test_compacting_keeps_rows_and_marks_and_frees_the_earlier_folders(spark, ma
     table = mart.create("things", LAYOUT, rows_with(spark, 1, 2))
     table.append(rows_with(spark, 3), {"done": True})
     assert mart.unused_folders() == []
-    earlier = {folder.rpartition("/")[0] for folder in table.folders.active}
+    earlier = {folder.rpartition("/")[0] for folder in table.folders}
     table.compact()
     assert set(mart.unused_folders()) == earlier
     assert (column(table.read(), "id"), table.marks) == ([1, 2, 3], {"done": True})
 
 
-def test_small_table_is_gathered_when_appends_have_scattered_it(spark, mart, monkeypatch):
-    monkeypatch.setattr(tables, "SCATTERED_FOLDERS", 2)
-    table, spread = mart.create("things", LAYOUT), []
-    for number in (1, 3, 5, 7):
-        table.append(rows_with(spark, number))
-        spread.append(len(table.folders.active))
-    assert (spread, column(table.read(), "id")) == ([1, 2, 1, 2], [1, 3, 5, 7])
+def test_part_of_some_keys_holds_their_rows_with_any_number_of_buckets(spark, mart):
+    table = mart.create("things", SPREAD, rows_with(spark, *range(40)))
+    for buckets in (None, 16):
+        table.compact(buckets)
+        part = table.part(table.partitions_of(table.read().where("id = 7").select("id")))
+        assert 7 in column(part.rows, "id")
+        assert part.rows.count() < 20
+        assert column(part.rows.union(table.read(part.rest)), "id") == list(range(40))
+
+
+def test_present_state_is_the_greatest_well_formed_document(spark, mart, mart_dir):
+    mart.create("things", LAYOUT, rows_with(spark, 1)).append(rows_with(spark, 3))
+    documents = Path(mart_dir, "tables", "things", "states")
+    (documents / "0000000001.json").unlink()
+    assert column(mart.read("things"), "id") == [1, 3]
+    for stray in ("notes.txt", "9999999999.json.bak", "copy of 0000000002.json"):
+        (documents / stray).touch()
+    mart.table("things").append(rows_with(spark, 5))
+    assert column(mart.read("things"), "id") == [1, 3, 5]
+
+
+def test_published_table_follows_every_write(spark, mart, data_dir, mart_dir):
+    mart.create("things", SPREAD)
+    mart.publish("things", "shown")
+    assert spark.table("shown.things").collect() == []
+    table = Mart(spark, data_dir, mart_dir).table("things")
+    table.append(rows_with(spark, 1, 3))
+    earlier = spark.sql("SELECT * FROM shown.things")
+    table.add_columns(note=TEXT)
+    table.append(rows_with(spark, 5).selectExpr("*", "'new' AS note"))
+    assert sorted(earlier.collect()) == [(1, None), (3, None)]
+    assert sorted(spark.table("shown.things").collect()) == [(1, None, None), (3, None, None), (5, None, "new")]
+
+
+def test_mart_that_is_only_read_needs_no_shared_folder(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(marts, "shared_folder", lambda spark: pytest.fail("asked for the shared folder"))
+    write_tables(data_dir, hist_person=[{"person_id": 1}])
+    assert Mart(spark, data_dir).query("WITH own AS (FROM hist_person) SELECT * FROM own").count() == 1
 
 
 def test_each_qualified_name_starts_as_the_delivered_table_and_goes_its_own_way(spark, mart, data_dir):
@@ -140,6 +173,24 @@ def test_column_may_be_named_like_a_table(mart, data_dir):
     assert rows.collect() == [(1,)]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT feed_id FROM landing.person_feed WHERE person_feed.platform_id > 0",
+        "SELECT person_feed.* FROM landing.person_feed",
+        "SELECT crm.* FROM crm.crm_feed crm",
+        "SELECT * FROM `landing`.`person_feed`",
+        "SELECT landing.person_feed.*, '🙂' FROM Landing . person_feed WHERE landing.person_feed.platform_id > 0",
+        "SELECT one.* FROM a.person_feed one JOIN b.person_feed ON one.feed_id = b.person_feed.feed_id",
+        "WITH person_feed AS (SELECT 9 AS feed_id) FROM landing.person_feed p ANTI JOIN person_feed USING (feed_id)",
+        "SELECT * FROM crm_feed WHERE feed_id IN (SELECT person_feed.feed_id FROM x.y.person_feed)",
+    ],
+)
+def test_names_in_a_query_mean_what_they_mean_to_spark(mart, data_dir, query):
+    write_tables(data_dir, person_feed=[{"feed_id": 1, "platform_id": 2}], crm_feed=[{"feed_id": 1}])
+    assert column(mart.query(query), "feed_id") == [1]
+
+
 def test_query_cannot_be_a_command(mart):
     with pytest.raises(ParseException):
         mart.query("DROP TABLE things")
