@@ -56,7 +56,7 @@ class RandomnessModel:
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Fit both models to strings (``sample``) labelled by ``is_random``. Rows with a null in either are left out.
 
-    The counts that reach the Spark driver are bounded by the square of the alphabet.
+    The counts that are collected are bounded by the square of the alphabet.
     """
     steps = samples.dropna(subset=["sample", "is_random"]).select("is_random", F.explode(_steps(F.col("sample"))))
     counts = steps.groupBy(steps.columns).count().collect()

@@ -44,7 +44,7 @@ def top_inner_products(
 
     Both inputs have a ``vec_id`` and a ``vector`` of integers. Returns ``query_id``, ``rank`` (from 1, ties to
     the smaller id), ``vec_id`` and ``score``; fewer than ``k`` rows if there are no more, and none if either input
-    is empty. The other parameters change no result. The Spark driver holds ``pivots`` squared numbers.
+    is empty. The other parameters change no result. Planning holds up to ``pivots`` squared numbers.
 
     Rows with a null id, vector or component take no part. Of rows with one id, that with the least vector counts.
     Shorter vectors are padded with zeros, and scores stop at the ends of a long. Other columns are ignored.

@@ -84,7 +84,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Each row is encoded by itself and keeps its other columns; one named ``ids`` is replaced.
     """
-    return docs.withColumn("ids", per_chunk(text_bytes(), "array<int>", lambda: Encoder(vocabulary).encode, _CHUNK_BYTES))
+    ids = per_chunk(text_bytes(), "array<int>", lambda: Encoder(vocabulary).encode, _CHUNK_BYTES)
+    return docs.withColumn("ids", ids)
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

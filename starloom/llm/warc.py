@@ -151,12 +151,19 @@ def _record_id(*fields: str) -> Column:
     return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _located(folder: str) -> tuple[fs.FileSystem, str]:
+    """A Hadoop path as Arrow takes it. Hadoop doesn't escape local paths, and has a scheme of its own for S3."""
+    scheme, _, rest = folder.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else folder)
+
+
 def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:
         return
-    is_mounted = folder.startswith("file:")
-    system, path = (fs.LocalFileSystem(), folder[len("file:") :]) if is_mounted else fs.FileSystem.from_uri(folder)
+    system, path = _located(folder)
     system.create_dir(path)
     draft, count = f"{path}/_draft-{uuid4().hex}", 0
     with system.open_output_stream(draft, compression=None) as archive:

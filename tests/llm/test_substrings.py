@@ -60,7 +60,8 @@ def test_matches_brute_force_on_odd_rows(spark, sizes):
         *ODD_TEXTS,
         *(f"{prose(seed, 9)} {passage} {prose(-seed * 77, 9)}" for seed in range(10, 25)),
         *(edited(passage, seed, 2) for seed in range(15)),
-        *[long, edited(long, 1, 40), "x" * 70_000, "y" + "x" * 50, "x" * 49, "é漢🙂" * 9, "ü漢🙂" + "é漢🙂" * 9],
+        *[long, edited(long, 1, 40), "x" * 70_000, "y" + "x" * 50, "x" * 49],
+        *["é漢🙂" * 9, "ü漢🙂" + "é漢🙂" * 9],
         *[passage[:30], passage[30:60], prose(3, 20) * 3],
         *[{"doc_id": 900, "text": prose(4, 30)}] * 2,
         *[{"doc_id": None, "text": prose(4, 40)}] * 2,
