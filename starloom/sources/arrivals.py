@@ -25,7 +25,7 @@ _ENTERING = Lock()
 class Arrivals:
     """The table ``ctrl_arrival``. The files that one look at the feeds finds share an ``arrival_no``.
 
-    File names stay in tables: none is brought to the Spark driver, however long a backlog is.
+    File names stay in tables: none is collected, however long a backlog is.
     """
 
     def __init__(self, mart: Mart):
