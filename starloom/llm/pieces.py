@@ -31,7 +31,7 @@ SPACE = "▁"
 _BEGIN, _END, _BREAK = b"\xfd", b"\xfe", b"\xff"
 _NO_PIECE = -1
 _ID_BITS = 24
-_CHUNK_BYTES = 18 * 2**20
+_CHUNK_BYTES = 2**23
 _WORDS_AT_ONCE = 2**15
 _REMEMBERED_PAIRS = 2**19
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
