@@ -50,7 +50,14 @@ class RandomnessModel:
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood ratio of a whole string, in bits. It is positive where the string looks random."""
         table = F.split(F.lit(",".join(f"{ratio:.3f}" for ratio in self.ratios)), ",").cast("array<double>")
-        return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table[step])
+
+        def step(walk: Column, state: Column) -> Column:
+            return F.struct((walk["bits"] + table[walk["state"] * _STATES + state]).alias("bits"), state.alias("state"))
+
+        # A token may be megabytes of encoded data, so only a stretch of it is taken apart at a time.
+        stretches = F.regexp_extract_all(token, F.lit("(?s).{1,1024}"), 0)
+        start = F.struct(F.lit(0.0).alias("bits"), F.lit(0).alias("state"))
+        return F.aggregate(stretches, start, lambda walk, stretch: F.aggregate(_states(stretch), walk, step))["bits"]
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
@@ -84,10 +91,17 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 500, random_keys:
     return ordinary.withColumn("is_random", F.lit(False)).union(_keys(spark, random_keys).select("*", F.lit(True)))
 
 
+def _states(token: Column) -> Column:
+    return F.transform(F.regexp_extract_all(token, F.lit("(?s)."), 0), lambda one: F.instr(F.lit(ALPHABET), one))
+
+
 def _steps(token: Column) -> Column:
     """The number of each step of a string, from the start to its first character and so on to its last."""
-    states = F.transform(F.regexp_extract_all(token, F.lit("(?s)."), 0), lambda one: F.instr(F.lit(ALPHABET), one))
-    return let(states, lambda path: F.transform(path, lambda to, at: F.zeroifnull(F.get(path, at - 1)) * _STATES + to))
+
+    def numbered(path: Column) -> Column:
+        return F.transform(path, lambda state, place: F.zeroifnull(F.get(path, place - 1)) * _STATES + state)
+
+    return let(_states(token), numbered)
 
 
 def _probabilities(counts: Mapping[int, int]) -> list[float]:

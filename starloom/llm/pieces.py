@@ -33,6 +33,7 @@ _NO_PIECE = -1
 _ID_BITS = 24
 _CHUNK_BYTES = 2**23
 _WORDS_AT_ONCE = 2**15
+_FEW_STRETCHES = 32
 _REMEMBERED_PAIRS = 2**19
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 # Models that normalise texts or don't merge encode this differently.
@@ -191,14 +192,15 @@ class Encoder:
     def _backtrack(self, data: bytes) -> np.ndarray:
         """The one chain of compatible pieces that spells ``data``.
 
-        Where no piece reaches across, the chain falls into independent stretches. All of them take each step together.
+        Where no piece reaches across, the chain falls into independent stretches. They take each step together,
+        as long as there are enough of them for that to pay.
         """
         longest, places = self._longest_matches(data), np.arange(len(data) + 1, dtype=np.int32)
         stop = places[1:][np.maximum.accumulate(places + self._sizes[longest])[:-1] == places[1:]]
         start = position = np.append(np.int32(0), stop[:-1])
         piece, ending_at = longest[position], np.full(len(places), self._none, np.int32)
         failed = np.zeros(len(places) // 8 + 1, np.uint8)
-        while len(position):
+        while len(position) > _FEW_STRETCHES:
             end, is_stuck = position + self._sizes[piece], piece == self._none
             previous = np.where(position > start, ending_at[position], self._none)
             fits = ~is_stuck & (failed[end >> 3] >> (end & 7) & 1 == 0) & self._compatible.of(previous, piece)
@@ -209,8 +211,26 @@ class Encoder:
             piece = np.where(fits, longest[end], self._shorter[np.where(is_stuck, previous, piece)])
             going = np.flatnonzero(position < stop)
             start, stop, position, piece = start[going], stop[going], position[going], piece[going]
+        for stretch in zip(start.tolist(), stop.tolist(), position.tolist(), piece.tolist()):
+            self._finish(*stretch, longest.data, ending_at.data, failed.data)
         return ending_at[ending_at != self._none]
 
+    def _finish(self, start: int, stop: int, position: int, piece: int, *tables: memoryview) -> None:
+        """The same steps for a single long stretch, such as a run of one character."""
+        longest, ending_at, failed = tables
+        sizes, shorter, compatible, none = self._sizes.data, self._shorter.data, self._compatible, self._none
+        while position < stop:
+            end, previous = position + sizes[piece], ending_at[position] if position > start else none
+            if piece == none:
+                failed[position >> 3] |= 1 << (position & 7)
+                ending_at[position] = none
+                position, piece = position - sizes[previous], shorter[previous]
+            elif not failed[end >> 3] >> (end & 7) & 1 and compatible[previous << _ID_BITS | piece]:
+                ending_at[end] = piece
+                position, piece = end, longest[end]
+            else:
+                piece = shorter[piece]
+
 
 class Decoder:
     """Decodes the ids of one task."""

@@ -21,6 +21,7 @@ from pyspark.sql.types import DataType
 
 from starloom.llm.columns import let
 from starloom.llm.warc_format import HEADERS, packed_record, parsed_records
+from starloom.operators.joins import lookup
 from starloom.sources.files import Files
 from starloom.sources.scratch import materialize
 
@@ -102,10 +103,10 @@ def resolve_revisits(records: DataFrame, restore: tuple[str, ...] = ("payload",)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     content = F.max_by(F.struct("page_id", *restore), F.struct("page_id", "record_id")).alias("original")
     responses = records.where(~is_revisit)
-    originals = responses.groupBy(F.col("payload_digest").alias("shared")).agg(content)
     revisits = records.where(is_revisit).select(F.struct("*").alias("revisit"))
-    wanted = revisits.select(F.col("revisit.payload_digest").alias("shared")).distinct()
-    originals = materialize(originals.join(wanted, "shared", "left_semi"))
+    wanted = revisits.select("revisit.payload_digest").distinct()
+    referred = lookup(responses, wanted, "payload_digest", "left_semi")
+    originals = materialize(referred.groupBy(F.col("payload_digest").alias("shared")).agg(content))
     joined = revisits.join(originals, F.col("revisit.payload_digest") == F.col("shared"), "left")
     resolved = F.col("revisit").withField("refers_to", F.col("original.page_id"))
     for name in restore:

@@ -14,7 +14,7 @@ from starloom.llm.queries import piece_round_trip
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, read_records, records
 
-TEXTS = [*ODD_TEXTS, "<s> </s><unk><0x41>", "▁a ▁ ▁▁b", " " * 37, "a  \n  b   ", "a" * 5001, prose(1, 60_000)]
+TEXTS = [*ODD_TEXTS, "<s> </s><unk><0x41>", "▁a ▁ ▁▁b", " " * 37, "a  \n  b   ", "a" * 200_001, prose(1, 60_000)]
 
 
 @pytest.fixture(scope="module")
