@@ -99,6 +99,8 @@ class Load:
                 batch, _ = self._classify(table, rows, scratch.new_folder())
                 changes = self._merge(table, Batch(batch.rows, batch.counts, batch.part, unfinished))
             if self._progress(table).get("run") == self.run.id:
+                # The stop may have come between the table and its view.
+                table.refresh_view()
                 return Written(self._progress(table)["counts"], changes)
             store_batch = partial(self._store_batch, table, scratch, scratch.new_folder())
             batch, _ = concurrently(self.mart.spark, store_batch, partial(self._settle_ids, table))

@@ -16,7 +16,7 @@ from starloom.sources.mart import Mart
 from starloom.sources.scratch import Scratch
 from starloom.sources.tables import Table
 
-_LEDGER = Layout(columns(feed=TEXT, name=TEXT, modified=ID, arrival_no=ID))
+_LEDGER = Layout(columns(feed=TEXT, path=TEXT, modified=ID, arrival_no=ID))
 _LATEST = "latest arrival"
 # Loads of one run that share a feed would otherwise race to enter the same files.
 _ENTERING = Lock()
@@ -34,12 +34,13 @@ class Arrivals:
     def look(self, feeds: Sequence[str]) -> int:
         """Enter the feeds' new files, without reading them. Returns the latest number, 0 if there is no file."""
         reader = self._mart.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = ("_metadata.file_name AS name", "unix_micros(modificationTime) AS modified")
+        files = ("_metadata.file_path AS path", "unix_micros(modificationTime) AS modified")
         listings = (
             reader.load(table_path(self._mart.data_dir, feed)).selectExpr(*files).withColumn("feed", F.lit(feed))
-            for feed in feeds
+            for feed in filter(self._mart.is_whole_feed, feeds)
         )
-        listed = reduce(DataFrame.union, listings)
+        nothing = local_frame(self._mart.spark, [], _LEDGER.schema).drop("arrival_no")
+        listed = reduce(DataFrame.unionByName, listings, nothing)
         with _ENTERING:
             ledger = self._ledger()
             number = ledger.marks.get(_LATEST, 0) + 1
@@ -53,13 +54,13 @@ class Arrivals:
         everything = read_table(self._mart.spark, self._mart.data_dir, feed)
         wanted = self._ledger().read().where((F.col("feed") == feed) & F.col("arrival_no").between(after + 1, through))
         wanted, times = observed(wanted, oldest=F.min("modified"))
-        wanted = scratch.store(wanted.selectExpr("name AS _name", "modified AS _modified"))
+        wanted = scratch.store(wanted.selectExpr("path AS _path", "modified AS _modified"))
         if times.get["oldest"] is None:
             return local_frame(self._mart.spark, [], everything.schema)
         modified = F.col("_metadata.file_modification_time")
         # Spark applies this filter to its list of files, so it opens none that is older than all wanted ones.
         recent = everything.where(modified >= F.timestamp_micros(F.lit(times.get["oldest"])))
-        named = recent.withColumns({"_name": F.col("_metadata.file_name"), "_modified": F.unix_micros(modified)})
+        named = recent.withColumns({"_path": F.col("_metadata.file_path"), "_modified": F.unix_micros(modified)})
         return named.join(wanted, wanted.columns, "left_semi").drop(*wanted.columns)
 
     def _ledger(self) -> Table:

@@ -129,8 +129,6 @@ class Mart:
         """
         catalog = self.spark.catalog
         home = f"{quoted(catalog.currentCatalog())}.{quoted(database or catalog.currentDatabase())}"
-        if database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {home}")
         view = f"{home}.{quoted(base_name(name))}"
         self.table(name).publish(view)
         return view

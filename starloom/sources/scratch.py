@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import re
 import tempfile
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.files import Files
 
+# Threads that ask at the same time must not each make a temporary folder of their own.
+_CHOOSING = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the one named in ``spark.checkpoint.dir``.
@@ -21,13 +25,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
-    return context.getCheckpointDir()
+    with _CHOOSING:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if folder:
+            return folder.rstrip("/")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+        return context.getCheckpointDir()
 
 
 def new_folder(parent: str, label: str) -> str:

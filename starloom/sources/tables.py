@@ -196,12 +196,15 @@ class Table:
         if view != self.state.view:
             self._swap(view=view)
 
+    def refresh_view(self) -> None:
+        if self.state.view:
+            point_view(self.spark, self.state.view, self.layout.schema, self.folders)
+
     def _swap(self, marks: Marks | None = None, **changes: Any) -> None:
         state = replace(self.state, number=self.state.number + 1, marks={**self.marks, **(marks or {})}, **changes)
         self._files.create_text(f"{self._documents}/{state.number:010d}.json", state.to_json(), self.data_folder)
         self.state = state
-        if state.view:
-            point_view(self.spark, state.view, state.layout.schema, state.folders)
+        self.refresh_view()
 
     def _write(self, rows: DataFrame, schema: StructType) -> tuple[Folders, int | None]:
         """Write the rows to a new folder. Returns where they went, and the table's last id with them."""

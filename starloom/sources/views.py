@@ -12,12 +12,17 @@ from starloom.functions.text import quoted
 
 
 def point_view(spark: SparkSession, view: str, schema: StructType, folders: Sequence[str]) -> None:
-    """Make ``view`` show the columns ``schema`` of the rows in ``folders``, in one step of the catalog."""
+    """Make ``view`` show the columns ``schema`` of the rows in ``folders``, in one step of the catalog.
+
+    The view has a qualified name. It is created, with its database, if this session's catalog lacks it.
+    """
     nulls = {column.name: f"CAST(NULL AS {column.dataType.simpleString()})" for column in schema}
     branches = [f"SELECT {_select_list(nulls, ())} WHERE false"]
     for pattern in _patterns(folders):
         stored = spark.read.parquet(pattern).columns
         branches.append(f"SELECT {_select_list(nulls, stored)} FROM parquet.{quoted(pattern)}")
+    if not spark.catalog.databaseExists(database := view.rpartition(".")[0]):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {branches[0]}")
     spark.sql(f"ALTER VIEW {view} AS {' UNION ALL '.join(branches)}")
 

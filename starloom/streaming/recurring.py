@@ -102,7 +102,8 @@ class RecurringRuns:
 
             @cache
             def mart_after(taken: int) -> Mart:
-                waiting = {feed: self._arrivals.rows(feed, taken, through, scratch) for feed in self._feeds}
+                feeds = filter(self._mart.is_whole_feed, self._feeds)
+                waiting = {feed: self._arrivals.rows(feed, taken, through, scratch) for feed in feeds}
                 return self._mart.with_feeds(waiting)
 
             pending = self._pending(runner, through)
