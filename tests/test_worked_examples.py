@@ -1,4 +1,4 @@
-"""Each report on a few rows, against results that were worked out by hand rather than by any query."""
+"""Each job on a few rows, against results that were worked out by hand rather than by any query."""
 
 from __future__ import annotations
 
@@ -255,3 +255,141 @@ def test_reports_on_the_crm_leave_the_session_as_it_was(spark, given):
         *[("object", None, "Å", 3, 2, "t"), ("invalid", None, None, None, None, None)],
     )
     assert spark.conf.get(REPEATED_NAMES) == "false"
+
+
+def test_order_and_constraints_of_the_registry(given):
+    check = given(
+        ctrl_target=rows(
+            "target_id target_data scd_type process_priority history_data", (1, "x", 4, "2", "h"), (2, "y", 3, "10")
+        ),
+        ctrl_source=rows("source_id target_id source_data transformation", (1, 1, "s", ""), (2, 2, "s", "q"), (3, 8)),
+        ctrl_log=rows("event_id event_time", (1, T1), (1, T1), (2,)),
+    )
+    check(
+        "preview_load_schedule",
+        "load_order step_no step read_from write_to",
+        *[(1, 1, "embed", "q", "y"), (2, 1, "archive", "s", "h"), (2, 2, "upsert", "s", "x")],
+    )
+    check("compare_priority_orders", "source_id text_order numeric_order", (1, 2, 1), (2, 1, 2))
+    check(
+        "check_registry_constraints",
+        "rule row_id bad_rows",
+        *[("null_name", 3, 1), ("unknown_target", 3, 1), ("repeated_id", 1, 2), ("null_time", 2, 1)],
+    )
+
+
+def test_latest_valid_request_replaces_every_entry_of_its_name(given):
+    # The cut-off JSON is made up for the test.
+    check = given(
+        ctrl_target=rows("target_id target_data scd_type", (1, "x", 1), (2, "x", 2), (3, "y", 3)),
+        ctrl_source=rows("source_id target_id source_data", (1, 3, "s")),
+        ctrl_request=rows(
+            "request_id request_kind target_data source_data scd_type ctrl_field",
+            *[(1, "TARGET", "x", None, 5), (2, "TARGET", "x"), (3, "TARGET", "x", None, 6, "{"), (4, "target", "y")],
+            *[(5, "TARGET", "z", None, 4), (6, "SOURCE", "x", "s"), (7, "SOURCE", "y", "t"), (8, "SOURCE", "z", "t")],
+        ),
+    )
+    check("register_targets", "target_data scd_type request_id", *[("x", None, 2)] * 2, ("y", 3, None), ("z", 4, 5))
+    check("register_sources", "source_data target_id request_id", ("s", 1, 6), ("t", 3, 7))
+
+
+def test_jobs_on_the_person_feed(given):
+    check = given(
+        person_feed=rows(
+            "feed_id first_name last_name title platform_id data_key data_hash",
+            *[(1, "a|", "b"), (1, "a|", "b"), (2, "a", "|b"), (3, "a|", "b", ""), (4, None, None, None, 1, "k", "n")],
+        ),
+        dim_person=rows("person_id data_key data_hash", (7, "k", "o")),
+        ref_platform=rows("platform_id in_service", (1, True), (1, True)),
+    )
+    check("derive_person_key_hash", "feed_id key_group hash_group", (1, 1, 1), (2, 2, 2), (3, 1, 3), (4, 4, 4))
+    names = "first_name,last_name"
+    check(
+        "person_rows_as_json",
+        "attribute_count attribute_names",
+        *[(2, names), (2, names), (3, f"{names},title"), (3, "data_hash,data_key,platform_id")],
+    )
+    check("load_person_query_source", "change_kind old_person_id old_hash feed_id", ("update", 7, "o", 4))
+
+
+def test_jobs_on_the_contact_feed(given):
+    later = datetime(2022, 7, 4)
+    check = given(
+        contact_feed=rows(
+            "feed_id data_key data_hash load_time person_id contact_id platform_id business_run_date "
+            "relationship_score",
+            *[(1, "k", "a", T1, 1, 2, 1, JUN, 0.5)] * 2,
+            (2, "k", "b", later, 1, 2, 1, JUN, 3.0),
+            (3, "new", "a", T2, 1, 50, None, JUN),
+            (4, None, None, T3),
+        ),
+        fact_contact=[dict(person_contact_id=9, data_key="k", data_hash="b", person_id=1, contact_id=2, platform_id=1)],
+        dim_person=PERSONS,
+        **LISTS,
+    )
+    check("assign_surrogate_keys", "data_key known_id new_id", ("k", 9, None), ("new", None, 10))
+    verdicts = [("accepted", 2), ("bad_score", 1), ("unknown_person", 1), ("no_key", 1)]
+    check("validate_contact_feed", "verdict copies", *verdicts)
+    check("duplicate_source_keys", "feed_rows distinct_rows hashes open_rows effect", (3, 2, 2, 1, "conflict"))
+    check("infer_missing_persons", "person_id fact_mentions feed_mentions valid_from", (50, 0, 1, T2.date()))
+    check("load_daily_contact_summary", "deliveries contacts mean_score load_time", (3, 2, 0.5, later))
+    check("upsert_contacts_unconditional", "person_contact_id relationship_score updated_at", (9, 3.0, later))
+    check(
+        "backfill_contact_versions",
+        "feed_id version_no valid_from valid_to",
+        *[(1, 1, T1.date(), date(2022, 7, 3)), (2, 2, later.date(), None), (3, 1, T1.date(), None)],
+    )
+    check(
+        "stream_feed_volume",
+        "window_start deliveries resent null_keys last_load_time",
+        *[(datetime(2022, 7, 1), 1, 1, 0, T1), (T2, 2, 0, 1, T3), (later, 1, 0, 0, later)],
+    )
+
+
+def test_loads_from_the_crm(given):
+    check = given(
+        dim_person=rows("person_id data_key data_hash title", (1, "gone", "h", "old"), (2, "kept", "h", "old")),
+        person_feed=rows("feed_id data_key data_hash title", (1, "kept", "x", "first")),
+        crm_feed=rows(
+            "feed_id member_ref digest changed_at fingerprint job_title platform_name employer_name linked_refs",
+            (1, "GONE ", " delete", T2, None, None, "a"),
+            (2, "gone", "UPDATE", T1, "x", "late"),
+            (3, "kept", "UPDATE", T1, "x", "second", "b", "two", ["z"]),
+            (4, "odd", "MERGE", T1, "x", "odd", None, "one", [" Z", None]),
+        ),
+        **LISTS,
+    )
+    check("load_person_with_deletes", "title valid_to", ("old", date(2022, 6, 30)), ("second", None))
+    check("load_person_two_sources", "title last_source", ("old", None), ("first", "person_feed"), ("odd", "crm_feed"))
+    check("stream_crm_digest", "data_key feed_id", ("kept", 3))
+    check(
+        "upsert_members_with_lookup",
+        "data_key outcome rows_written",
+        *[("gone", "unknown_employer", 0), ("kept", "update", 1), ("odd", "unknown_platform", 0)],
+    )
+    check(
+        "resolve_person_identities",
+        "data_key master_key group_size master_person_id",
+        ("gone", "gone", 1, 1),
+        *((key, "kept", 3, 2) for key in ("kept", "odd", "z")),
+    )
+
+
+def test_compacting_and_repairing_a_chain(given):
+    chain = [(1, "k", "h", JAN, MAR), (2, "k", "h", APR, APR), (3, "k", "h", JUN), (4, "k", "h", JUN, JAN), (5, "k")]
+    check = given(dim_person=rows("person_id data_key data_hash valid_from valid_to", *chain))
+    check("compact_person_versions", "survivor_id valid_from", (2, JAN), (2, JAN), (3, JUN), (4, JUN), (5, None))
+    check(
+        "repair_version_chains",
+        "outcome new_valid_to",
+        *[("kept", MAR), ("repaired", date(2022, 6, 28)), ("dropped", None), ("repaired", JUN), ("skipped", None)],
+    )
+
+
+def test_influence_of_two_persons_follows_its_recurrence(spark, data_dir):
+    links = rows("person_contact_id person_id contact_id relationship_score", (1, 1, 2, 0.5), (2, 2, 2, 1.0))
+    sender = 0.5
+    for _ in range(10):
+        sender = 0.15 / 2 + 0.85 * (1 - sender) / 2
+    found = sorted(JOBS["contact_influence"](spark, write_tables(data_dir, fact_contact=links)).collect())
+    assert found == [(1, pytest.approx(sender), 0), (2, pytest.approx(1 - sender), 1)]
