@@ -33,6 +33,11 @@ from starloom.operators.scd import (
 )
 from starloom.sources.layouts import Layout
 
+# How many stored rows of each kind a classified batch row has.
+_OPEN, _CHANGED, _CHANGED_OPEN, _AGED = (
+    f"coalesce({MATCHES}.{kind}, 0L)" for kind in ("open", "changed", "changed_open", "aged")
+)
+
 
 @dataclass(frozen=True)
 class Merged:
@@ -139,18 +144,15 @@ class ChangeMerge:
         self._control, self._identity = control, identity
         self._same_key = old(control.key) == new(control.key)
 
-        self._is_delete = holds(F.col(DELETED)) if DELETED in batch.columns else F.lit(False)
+        self._is_delete = f"({DELETED} IS TRUE)" if DELETED in batch.columns else "false"
         self._last_day = day_before(new(control.time))
         self._open = F.isnull(old(control.valid_to))
-        self._deleted = self._is_delete & self._open
-        self._changed = holds(old(control.hash) != new(control.hash)) & ~self._is_delete
+        self._deleted = F.expr(self._is_delete) & self._open
+        self._changed = holds(old(control.hash) != new(control.hash)) & ~F.expr(self._is_delete)
         self._aged = self._changed & self._open & holds(old(control.valid_from) < self._last_day)
 
-    def classified(self, steps: Sequence[str] = (), partition: Column | None = None) -> DataFrame:
-        """The batch with its ``MATCHES``: how many stored rows of each key are open, changed, aged and so on.
-
-        Given the ``partition`` of a stored row, they also list the ``partitions`` in which ``steps`` change one.
-        """
+    def classified(self, steps: Sequence[str] = ()) -> DataFrame:
+        """The batch with its ``MATCHES``: how many stored rows of each key are open, changed, aged and so on."""
         if MATCHES in self._batch.columns:
             return self._batch
         control, flags = self._control, {"open": self._open, "changed": self._changed, "aged": self._aged}
@@ -159,23 +161,19 @@ class ChangeMerge:
         if tuple(steps) == VERSIONED_STEPS:
             rank = F.when(self._aged, old(self._identity or control.valid_from))
             summaries["history"] = F.max_by(F.when(self._aged, old(control.history)), rank)
-        if partition is not None:
-            touched = self._deleted | self._changed & (self._open | F.lit(steps[0] == "embed"))
-            summaries["partitions"] = F.sort_array(F.collect_set(F.when(touched, partition)))
         # Grouping by the key itself would tie the join to this shuffle, and then a hot key couldn't be split.
         key = F.greatest(old(control.key), new(control.key)).alias(control.key)
         summary = F.struct(*(value.alias(name) for name, value in summaries.items())).alias(MATCHES)
         per_key = self._target.join(self._batch, self._same_key).groupBy(key).agg(summary)
         return lookup(self._batch, per_key, control.key)
 
-    def effects(self, steps: Sequence[str]) -> dict[str, Column]:
-        """For a ``classified`` row, the number of rows on which ``steps`` have each of the ``EFFECTS``."""
-        aged, none = _matched("aged"), F.lit(0).cast("long")
-        ended = aged if steps[0] == "close" else none
-        inserted = sum(inserts.cast("long") for inserts in self._inserts(steps).values())
-        overwritten = _matched("changed") if steps[0] == "embed" else _matched("changed_open") - ended
-        closed = F.when(self._is_delete, _matched("open")).otherwise(ended)
-        return dict(zip(EFFECTS, (inserted, overwritten, closed, aged if "archive" in steps else none)))
+    def effects(self, steps: Sequence[str]) -> dict[str, str]:
+        """SQL over a ``classified`` row for the number of rows on which ``steps`` have each of the ``EFFECTS``."""
+        ended = _AGED if steps[0] == "close" else "0L"
+        inserted = " + ".join(f"bigint({inserts})" for inserts in self._inserts(steps).values())
+        overwritten = _CHANGED if steps[0] == "embed" else f"{_CHANGED_OPEN} - {ended}"
+        closed = f"if({self._is_delete}, {_OPEN}, {ended})"
+        return dict(zip(EFFECTS, (inserted, overwritten, closed, _AGED if "archive" in steps else "0L")))
 
     def apply(self, steps: Sequence[str]) -> Merged:
         """The target after ``steps``: one of the lists in ``SCD_STEPS``, or ``VERSIONED_STEPS``."""
@@ -183,8 +181,9 @@ class ChangeMerge:
         updates = self._changed if steps[0] == "embed" else self._changed & self._open
         stored = self._stored(updates & ~self._aged if closes else updates, closes, embeds)
 
-        inserting = F.array(*(F.when(inserts, step) for step, inserts in self._inserts(steps).items()))
-        rows = self.classified(steps).withColumn("_step", F.explode(inserting)).where("_step IS NOT NULL").alias("new")
+        inserting = ", ".join(f"if({inserts}, '{step}', NULL)" for step, inserts in self._inserts(steps).items())
+        rows = self.classified(steps).selectExpr("*", f"explode(array({inserting})) AS _step")
+        rows = rows.where("_step IS NOT NULL").alias("new")
         if embeds:
             carried = F.col(f"{MATCHES}.history") if closes else None
             rows = rows.withColumn(self._control.history, F.when(F.expr("_step != 'upsert'"), self._extended(carried)))
@@ -200,27 +199,27 @@ class ChangeMerge:
     def preview(self) -> DataFrame:
         """Per type, how many rows it would insert, overwrite, close and archive. One pass serves all six."""
 
-        def totals(scd_type: int) -> Column:
-            sums = (F.zeroifnull(F.sum(rows)).alias(name) for name, rows in self.effects(SCD_STEPS[scd_type]).items())
-            return F.struct(F.lit(scd_type).alias("scd_type"), *sums)
-
-        return self.classified().agg(F.array(*map(totals, SCD_STEPS)).alias("types")).select(F.inline("types"))
-
-    def _inserts(self, steps: Sequence[str]) -> dict[str, Column]:
-        """For each step that can insert a ``classified`` row, whether it does."""
-        if steps[0] != "embed":
-            left_open = _matched("open") - _matched("aged") if steps[0] == "close" else _matched("open")
-            return {steps[-1]: ~self._is_delete & (left_open == 0)}
-        # Embedding leaves no row changed, so a later upsert only inserts for keys that are then without an open row.
-        control, is_unknown = self._control, F.isnull(MATCHES)
-        is_entered = is_unknown & F.isnotnull(quoted(control.key))
-        if has_column(self._batch, control.valid_to):
-            opens_one = (is_entered | (_matched("changed") > 0)) & F.isnull(quoted(control.valid_to))
-            has_open = opens_one | (_matched("open") > _matched("changed_open"))
+        def totals(scd_type: int) -> str:
+            sums = (f"zeroifnull(sum({rows})) AS {name}" for name, rows in self.effects(SCD_STEPS[scd_type]).items())
+            return f"({scd_type} AS scd_type, {', '.join(sums)})"
+
+        per_type = self.classified().selectExpr(f"array({', '.join(map(totals, SCD_STEPS))}) AS types")
+        return per_type.selectExpr("inline(types)")
+
+    def _inserts(self, steps: Sequence[str]) -> dict[str, str]:
+        """For each step that can insert a ``classified`` row, SQL for whether it does."""
+        if steps[0] == "embed":
+            # Embedding leaves no row changed, so a later upsert only inserts for keys that then have no open row.
+            control, is_unknown = self._control, f"{MATCHES} IS NULL"
+            is_entered = f"{is_unknown} AND {quoted(control.key)} IS NOT NULL"
+            has_open = f"{is_entered} OR {_OPEN} > 0"
+            if has_column(self._batch, control.valid_to):
+                opens_one = f"({is_entered} OR {_CHANGED} > 0) AND {quoted(control.valid_to)} IS NULL"
+                has_open = f"{opens_one} OR {_OPEN} > {_CHANGED_OPEN}"
+            conditions = {"embed": is_unknown, "upsert": f"NOT ({has_open})"}
         else:
-            has_open = is_entered | (_matched("open") > 0)
-        conditions = {"embed": is_unknown, "upsert": ~has_open}
-        return {step: ~self._is_delete & condition for step, condition in conditions.items() if step in steps}
+            conditions = {steps[-1]: f"{_OPEN} = {_AGED if steps[0] == 'close' else 0}"}
+        return {step: f"NOT {self._is_delete} AND {sql}" for step, sql in conditions.items() if step in steps}
 
     def _stored(self, updates: Column, closes: bool = False, embeds: bool = False) -> DataFrame:
         """All stored rows: overwritten where ``updates`` holds, and closed if deleted or, on request, aged."""
@@ -245,11 +244,6 @@ class ChangeMerge:
         return entry if history is None else F.coalesce(F.concat(history, entry), entry)
 
 
-def _matched(kind: str) -> Column:
-    """How many stored rows of that kind a classified batch row has."""
-    return F.expr(f"zeroifnull({MATCHES}.{kind})")
-
-
 def _without(batch: DataFrame, holders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch rows whose key none of the ``holders`` has."""
     return lookup(batch, holders.select(*map(quoted, keys)).distinct(), keys, "left_anti")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
 from typing import Any
@@ -97,7 +97,7 @@ class Load:
             if unfinished := self._unfinished(table):
                 rows = self.mart.spark.read.parquet(unfinished[_ARCHIVED_BATCH]).drop(MATCHES)
                 batch, _ = self._classify(table, rows, scratch.new_folder())
-                changes = self._merge(table, Batch(batch.rows, batch.counts, batch.part, unfinished))
+                changes = self._merge(table, replace(batch, marks=unfinished))
             if self._progress(table).get("run") == self.run.id:
                 # The stop may have come between the table and its view.
                 table.refresh_view()
@@ -110,12 +110,12 @@ class Load:
 
     def apply_and_log(self) -> Written:
         """``apply``, with the outcome added to the mart's run log once. A failure is logged and raised."""
+        log = RunLog(self.mart)
         try:
-            written = self.apply()
+            written, _ = concurrently(self.mart.spark, self.apply, log.prepare)
         except Exception as error:
-            self.log(FAILED, describe(error))
+            log.add(FAILED, describe(error), self.statement)
             raise
-        log = RunLog(self.mart)
         if log.table().marks.get(self.name) != self.run.id:
             log.add(SUCCEEDED, written.message, self.statement, marks={self.name: self.run.id})
         return written
@@ -209,26 +209,28 @@ class Load:
         batch, seen = self._classify(table, self._select_batch(table, source_rows), folder)
         progress |= {"counts": batch.counts, "time": seen["time"] if self.target.incremental else None}
         marks = {self.name: progress} | ({_ARCHIVED_BATCH: folder} if self.target.archives else {})
-        return Batch(batch.rows, batch.counts, batch.part, marks if seen["rows"] else {})
+        return replace(batch, marks=marks if seen["rows"] else {})
 
     def _classify(self, table: Table, rows: DataFrame, folder: str) -> tuple[Batch, Mapping[str, Any]]:
         """Store the rows that change the target. Also tells the number of all ``rows`` and their latest ``time``."""
-        layout, steps = table.layout, self.target.steps
-        closes_alike = (layout.closed_by or "").lower() == self.target.control.valid_to.lower()
-        candidates = table.part(layout.partitions(open_only=closes_alike and steps[0] != "embed"))
-        merge = self._merging(table, candidates.rows, rows)
+        layout, control, steps = table.layout, self.target.control, self.target.steps
+        open_only = (layout.closed_by or "").lower() == control.valid_to.lower() and steps[0] != "embed"
+        is_spread = (layout.spread_by or "").lower() == control.key.lower()
+        merge = self._merging(table, table.part(layout.partitions(open_only=open_only)).rows, rows)
         effects = merge.effects(steps)
+        changes = F.expr(f"{effects['overwritten']} + {effects['closed']} > 0")
         classified, summary = observed(
-            merge.classified(steps, layout.partition("old")),
+            merge.classified(steps),
             rows=F.count("*"),
             time=self._latest_time(),
-            partitions=F.concat_ws(" ", F.flatten(F.collect_set(f"{MATCHES}.partitions"))),
-            **{name: F.zeroifnull(F.sum(effect)) for name, effect in effects.items()},
+            buckets=F.concat_ws(" ", F.collect_set(F.when(changes, layout.bucket() if is_spread else 0))),
+            **{name: F.expr(f"zeroifnull(sum({effect}))") for name, effect in effects.items()},
         )
-        stored = materialize(classified.where(sum(effects.values()) > 0), folder)
+        stored = materialize(classified.where(" + ".join(effects.values()) + " > 0"), folder)
         seen = summary.get
-        part = table.part(seen["partitions"].split())
-        return Batch(stored, {name: seen[name] for name in effects}, part, {}), seen
+        buckets = [int(bucket) for bucket in seen["buckets"].split()]
+        touched = layout.partitions(buckets if is_spread or not buckets else None, open_only)
+        return Batch(stored, {name: seen[name] for name in effects}, table.part(touched), {}), seen
 
     def _merging(self, table: Table, stored: DataFrame, batch: DataFrame) -> ChangeMerge:
         return ChangeMerge(stored, batch, self.target.control, table.layout.identity)

@@ -74,10 +74,17 @@ class RunLog:
     def __init__(self, mart: Mart):
         self._mart = mart
         self._turn = Lock()
+        self._prepared: Table | None = None
 
     def table(self) -> Table:
         return self._mart.table_or_new("ctrl_log")
 
+    def prepare(self) -> None:
+        """Look up the last event's id ahead of time, while the first load is still at work."""
+        with self._turn:
+            self._prepared = self.table()
+            self._prepared.last_id()
+
     def has(self, statement: str) -> bool:
         return not self.table().read().where(F.col("event_query") == statement).isEmpty()
 
@@ -94,7 +101,7 @@ class RunLog:
             return self._append(event, marks)
 
     def _append(self, event: dict[str, object], marks: Marks | None) -> None:
-        log = self.table()
+        log, self._prepared = self._prepared or self.table(), None
         row = local_frame(log.spark, [{**event, "event_id": log.last_id() + 1}], log.layout.schema)
         log.append(row.coalesce(1), marks)
         if log.state.number % EVENTS_PER_COMPACTION == 0:

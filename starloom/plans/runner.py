@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.execution import local_frame
+from starloom.execution import concurrently, local_frame
 from starloom.functions.text import quoted
 from starloom.plans.load import Load
 from starloom.plans.runlog import FAILED, SUCCEEDED, Run, RunLog, describe, now
@@ -86,7 +86,8 @@ class Runner:
         An error outside any load, such as an unreadable registry, is logged and ends the run.
         """
         try:
-            return self._report(self._in_order(loads, self._run_once), OUTCOMES)
+            outcomes, _ = concurrently(self.mart.spark, lambda: self._in_order(loads, self._run_once), self.log.prepare)
+            return self._report(outcomes, OUTCOMES)
         except Exception as error:
             self.log.add(FAILED, describe(error), f"RUN {self.run.id}")
             raise

@@ -17,7 +17,7 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A target needn't be sorted for its merge if every partition of the batch is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A task writes open and closed rows to two files at once instead of sorting them apart.
+    # A task that holds rows of few partitions writes their files at once instead of sorting them apart.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Loads repeat the same few hundred pieces of generated code; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
