@@ -29,7 +29,6 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # Bytes that UTF-8 never uses mark the two ends of a text, and the end of a word.
 _BEGIN, _END, _BREAK = b"\xfd", b"\xfe", b"\xff"
-_NO_PIECE = -1
 _ID_BITS = 24
 _CHUNK_BYTES = 2**23
 _WORDS_AT_ONCE = 2**15

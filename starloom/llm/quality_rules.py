@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import per_value
 from starloom.llm.columns import row_key, spare_name, text_bytes
+from starloom.llm.jaccard import gram_set
 from starloom.llm.kneser_ney import HashArrays, LanguageModel, train_language_model
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
@@ -27,7 +28,7 @@ SYMBOLS = b"#*$%&|<>"
 _UNCOUNTED_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 # Digits, and all bytes beyond ASCII, count as letters.
 _NOT_LETTERS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
-_MEASURES = ", ".join(f"{name} long" for name in (*COUNTS, *UNITS)) + ", bits double, rare_grams array<long>"
+_MEASURES = ", ".join(f"{name} long" for name in (*COUNTS, *UNITS, "family")) + ", bits double, rare array<long>"
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,7 @@ class QualityRules:
 
     It needs ``min_words``, of which at most ``max_repeat_percent`` lie in repeated three-word windows.
     Its log perplexity must be within a band: from one of the ``usual`` quantiles of its language to the other,
-    widened by the share ``margin``. So a clean corpus loses nothing, and a text with so many copies that the
-    model learns it by heart is usual by their number.
+    widened by the share ``margin``. So a clean corpus loses nothing.
     """
 
     min_words: int = 50
@@ -89,7 +89,9 @@ def text_counts(text: bytes) -> tuple[int, ...]:
 
 
 def _measure(arrays: HashArrays, text: bytes) -> tuple:
-    return (*text_counts(text), len(text) + 1, len(text.translate(None, _NOT_LETTERS)) + 1, *arrays.cost(text))
+    # A single MinHash, which copies and most near copies share.
+    family = int(gram_set(text, 5)[0]) >> 1
+    return (*text_counts(text), len(text) + 1, len(text.translate(None, _NOT_LETTERS)) + 1, family, *arrays.cost(text))
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -> DataFrame:
@@ -112,20 +114,26 @@ def _scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
     measures = per_value(text_bytes(), _MEASURES, lambda: partial(_measure, HashArrays(*frequent.value)))
     measured = docs.select(row_key("text", "lang"), F.col("lang").cast("string"), measures).toDF("key", "lang", "of")
     measured = materialize(measured.select("key", "lang", "of.*", F.monotonically_increasing_id().alias("row")))
-    rare = measured.select("row", F.explode("rare_grams").alias("gram"))
+    rare = measured.select("row", F.explode("rare").alias("gram"))
     costs = lookup(rare, model.costs(rare.select("gram").distinct()), "gram")
     # Decimals add up alike in any order, so reruns agree.
     rare_bits = costs.groupBy("row").agg(F.sum(F.col("bits").cast("decimal(18, 12)")).cast("double").alias("rare_bits"))
     entropies = (f"(bits + zeroifnull(rare_bits)) / {unit} AS {unit}_entropy" for unit in UNITS)
-    return materialize(lookup(measured, rare_bits, "row").selectExpr("key", "lang", *COUNTS, *entropies))
+    return materialize(lookup(measured, rare_bits, "row").selectExpr("key", "lang", "family", *COUNTS, *entropies))
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """The lowest and the highest entropy that each language allows in each unit."""
-    ends = []
-    for unit in UNITS:
-        # Rounded values make the exact percentile a small histogram, which each task fills for itself.
-        usual = F.percentile(F.round(f"{unit}_entropy", 3), list(rules.usual))
-        ends.append((usual[0] * (1 - rules.margin)).alias(f"{unit}_lowest"))
-        ends.append((usual[1] * (1 + rules.margin)).alias(f"{unit}_highest"))
-    return scored.groupBy("language").agg(*ends)
+    """The lowest and the highest entropy that each language allows in each unit.
+
+    A family of copies counts once, so that a large one can't draw the band away from all other texts. But the
+    model learns such a text by heart, so the band also reaches down to what is usual when every row counts.
+    """
+    entropies = [f"{unit}_entropy" for unit in UNITS]
+    families = scored.groupBy("language", "family").agg(*(F.min(name).alias(name) for name in entropies))
+    # Rounded values make the exact percentile a small histogram, which each task fills for itself.
+    usual = [F.percentile(F.round(name, 3), list(rules.usual)).alias(unit) for name, unit in zip(entropies, UNITS)]
+    both = families.groupBy("language").agg(*usual, F.lit(True).alias("once"))
+    both = both.union(scored.groupBy("language").agg(*usual, F.lit(False)))
+    lowest = [F.expr(f"min({unit}[0]) * {1 - rules.margin}D AS {unit}_lowest") for unit in UNITS]
+    highest = [F.expr(f"max(if(once, {unit}[1], NULL)) * {1 + rules.margin}D AS {unit}_highest") for unit in UNITS]
+    return both.groupBy("language").agg(*lowest, *highest)

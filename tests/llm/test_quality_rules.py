@@ -10,7 +10,7 @@ import pytest
 from starloom.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, train_language_model
 from starloom.llm.quality_rules import judge_quality, keep_quality
 from starloom.llm.queries import quality_verdicts
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashes, words_of
 from tests.support import column, read_records, records
 
 ORDER = 4
@@ -98,6 +98,12 @@ def test_both_ends_of_each_language_s_band_reject(spark):
     assert column(kept, "doc_id") == [*[None] * 40, *range(80), *range(120, 140)]
 
 
+def test_a_flood_of_near_copies_is_kept_and_costs_no_other_text_its_place(spark):
+    flood = [edited(prose(100, 150), seed, seed % 2) for seed in range(400)]
+    verdicts = judge_quality(documents(spark, [*(prose(seed, 150) for seed in range(50)), *flood]))
+    assert column(verdicts, "kept") == [True] * 450
+
+
 def test_empty_table(spark):
     assert records(judge_quality(documents(spark, []))) == []
 
