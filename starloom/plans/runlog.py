@@ -111,6 +111,14 @@ class RunLog:
 
 def describe(error: Exception) -> str:
     """An error's message, without the stack trace or query plan that Spark appends."""
-    text = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
-    first_line, _, _ = (text or "").strip().partition("\n")
+    text = _root_message(error) if isinstance(error, Py4JJavaError) else str(error)
+    first_line, _, _ = text.strip().partition("\n")
     return f"{type(error).__name__}: {first_line}"
+
+
+def _root_message(error: Py4JJavaError) -> str:
+    """The message of the innermost cause that has one. The outer ones may only say that several stages failed."""
+    cause, message = error.java_exception, ""
+    while cause is not None:
+        cause, message = cause.getCause(), cause.getMessage() or message
+    return message

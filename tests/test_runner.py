@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from starloom import Mart, Runner, SourceColumn, SourceSpec
 from starloom.execution import concurrently
@@ -25,7 +26,7 @@ from starloom.jobs.runs.registered import (
     run_fact_loads,
 )
 from starloom.operators.scd import SCD_STEPS
-from starloom.plans.runlog import SUCCEEDED, RunLog, now
+from starloom.plans.runlog import SUCCEEDED, RunLog, describe, now
 from starloom.sources.layouts import LAYOUTS
 from starloom.sources.mart import MissingTable
 from tests.stepwise import StepwiseTable
@@ -265,6 +266,12 @@ def test_missing_registry_is_logged_and_ends_the_run(mart):
     assert column(mart.read("ctrl_log"), "event_message") == ["MissingTable: table ctrl_target does not exist"]
 
 
+def test_wrapped_java_error_is_described_by_its_cause(spark):
+    java = spark._jvm.java.lang
+    wrapped = java.RuntimeException("two stages failed:", java.RuntimeException("no such title\nin this plan"))
+    assert describe(Py4JJavaError("call failed", wrapped)) == "Py4JJavaError: no such title"
+
+
 def test_independent_writers_share_the_log(spark, mart):
     concurrently(spark, *(partial(RunLog(mart).add, SUCCEEDED, text, "INTO things") for text in "abcd"))
     log = mart.read("ctrl_log")
