@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import elements, lengths, numbers, per_value, run_starts, scrambled
 from starloom.llm.columns import row_key, spare_name, text_bytes
+from starloom.llm.sieve import sieve
 from starloom.operators.graphs import connected_components
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import Scratch, materialize
@@ -75,8 +76,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each class of ``jaccard_join``, with all its columns: one with the least id, nulls last."""
     key = spare_name()
     with Scratch(docs.sparkSession) as scratch:
-        firsts = materialize(_classes(docs, similarity, scratch)[1].select(F.col("first").alias(key)).distinct())
-    return docs.withColumn(key, row_key("text")).dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
+        sketches, classes = _classes(docs, similarity, scratch)
+        linked = lookup(sketches.select("key", "digest"), classes.where("n_links > 0"), "digest", "inner")
+        linked = materialize(linked.select(F.col("key").alias(key), F.expr("key = first AS stays")).distinct())
+    doubtful, clear = sieve(docs.withColumn(key, row_key("text")), linked, key)
+    firsts = doubtful.dropDuplicates([key]).join(linked.where("NOT stays").select(key), key, "left_anti")
+    return clear.drop(key).union(firsts.drop(key))
 
 
 def gram_set(text: bytes, words: int) -> np.ndarray:
@@ -100,7 +105,8 @@ def _classes(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple
     )
     nodes = scratch.store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    cells = _cells(docs, nodes, scratch.store(_visits(nodes)), similarity).groupBy("home", "low", "high")
+    travellers = scratch.store(nodes.join(_trips(scratch.store(_visits(nodes)), similarity), "node"))
+    cells = _cells(docs, travellers, similarity).groupBy("home", "low", "high")
     verified = cells.applyInArrow(lambda cell: _verify(cell, similarity.threshold), "node long, root long, links long")
     verified = scratch.store(verified)
     components = connected_components(verified.where("node != root").selectExpr("node AS src", "root AS dst"))
@@ -130,15 +136,20 @@ def _visits(nodes: DataFrame) -> DataFrame:
     return shared.groupBy("node", "size", "home").agg(F.collect_list("band").alias("bands"))
 
 
-def _cells(docs: DataFrame, nodes: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node with its ``grams``, once for each cell (``home``, ``low`` part, ``high`` part) that it is in."""
+def _trips(visits: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's ``trips``: its visits, at most one per band, with the number of ``parts`` of each home."""
     load = F.greatest(F.count("*") / similarity.part_nodes, F.sum("size") / similarity.part_grams)
     homes = visits.groupBy("home").agg(F.least(F.ceil(load), F.count("*")).alias("parts"))
-    trips = lookup(visits, homes, "home").groupBy("node").agg(F.expr("collect_list((home, bands, parts)) AS trips"))
-    texts = docs.select(row_key("text").alias("key"), "text").dropDuplicates(["key"])
+    return lookup(visits, homes, "home").groupBy("node").agg(F.expr("collect_list((home, bands, parts)) AS trips"))
+
+
+def _cells(docs: DataFrame, travellers: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node with its ``grams``, once for each cell (``home``, ``low`` part, ``high`` part) that it is in."""
+    texts, _ = sieve(docs.select(row_key("text").alias("key"), "text"), travellers, "key")
     grams = per_value(text_bytes(), "binary", lambda: lambda text: gram_set(text, similarity.words).tobytes())
     return (
-        texts.join(nodes.join(trips, "node"), "key")
+        texts.dropDuplicates(["key"])
+        .join(travellers, "key")
         .select("node", "copies", "buckets", "trips", grams.alias("grams"))
         .select("*", F.inline("trips"))
         .selectExpr("*", "pmod(xxhash64(node), parts) AS part", "explode(sequence(0, parts - 1)) AS other")

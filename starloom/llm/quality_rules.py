@@ -18,6 +18,7 @@ from starloom.llm.batches import per_value
 from starloom.llm.columns import row_key, spare_name, text_bytes
 from starloom.llm.jaccard import gram_set
 from starloom.llm.kneser_ney import HashArrays, LanguageModel, train_language_model
+from starloom.llm.sieve import sieve
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
 
@@ -69,7 +70,8 @@ def keep_quality(
     """The rows that ``judge_quality`` keeps, with all their columns."""
     key = spare_name()
     rejected = materialize(_verdicts(docs, rules, model).where("NOT kept").select(F.col("key").alias(key)).distinct())
-    return docs.withColumn(key, row_key("text", "lang")).join(rejected, key, "left_anti").drop(key)
+    doubtful, clear = sieve(docs.withColumn(key, row_key("text", "lang")), rejected, key)
+    return clear.drop(key).union(doubtful.join(rejected, key, "left_anti").drop(key))
 
 
 def text_counts(text: bytes) -> tuple[int, ...]:
