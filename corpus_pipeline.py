@@ -18,14 +18,29 @@ from starloom.llm.secret_scan import mask_secrets
 from starloom.sources.landing import read_table
 from starloom.sources.scratch import Scratch, materialize
 
+# By default one Arrow batch holds tens of megabytes of text. The JVM and each Python worker keep buffers of
+# that size from stage to stage, outside the heap.
+BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Apply the ``BATCH_LIMITS``. They change no result, and stay set because the stages' results are lazy."""
+    for name, value in BATCH_LIMITS.items():
+        spark.conf.set(name, value)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short, repetitive or of unusual perplexity. Repeated rows share their fate."""
+    _limit_batches(spark)
     return keep_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least id of each group of copies and near copies. Texts without words are one group."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -41,6 +56,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids as little-endian 32-bit integers, with digests. A null text is encoded as empty."""
+    _limit_batches(spark)
     return round_trip(docs, Vocabulary.load()).select(
         "doc_id",
         "lang",
