@@ -1,15 +1,16 @@
 """Web archives in which each payload is stored once, and later captures of it are revisit records.
 
-All functions work on *records*, rows of the shape ``RECORD``. To deduplicate existing archives, chain
-``read_archives``, ``deduplicate`` and ``write_archives``.
+``deduplicate_archives`` works from files to files. The other functions work on *records*, rows of the shape
+``RECORD``. Tasks stream the files through Arrow's file systems, so an archive may be of any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import batched, chain
-from uuid import uuid4
+from itertools import chain
+from typing import Any
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,7 +24,7 @@ from starloom.llm.columns import let
 from starloom.llm.warc_format import HEADERS, packed_record, parsed_records
 from starloom.operators.joins import lookup
 from starloom.sources.files import Files
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import Scratch, materialize
 
 RECORD = (
     "record_type string, record_id string, date string, url string, page_id long, payload_digest string, "
@@ -32,6 +33,7 @@ RECORD = (
 _FIELDS = (*HEADERS, "http_head", "payload")
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _RECORDS_AT_ONCE = 256
+_BYTES_AT_ONCE = 2**22
 
 
 def payload_digest(payload: Column) -> Column:
@@ -72,26 +74,26 @@ def deduplicate(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     that were there are pointed at the response that stays. Only headers are aggregated, so a frequent payload
     is reduced to one row in each task. No records give no records.
     """
-    is_revisit = F.col("record_type") == "revisit"
-    is_large = ~is_revisit & (F.length("payload") >= min_bytes)
-    digest = F.coalesce("payload_digest", payload_digest(F.col("payload")))
-    records = records.select(*_FIELDS).withColumn("payload_digest", digest)
-    best = F.max(F.when(is_large, F.struct("page_id", "record_id", "url", "date"))).alias("original")
-    groups = records.groupBy(F.col("payload_digest").alias("shared")).agg(best, F.count("*").alias("captures"))
-    # Once stored, the repeated digests have a measured size. While it is small, no payload is shuffled.
-    originals = materialize(groups.where("captures > 1 AND original IS NOT NULL").drop("captures"))
-    joined = records.join(originals, F.col("payload_digest") == F.col("shared"), "left")
-    refers = F.col("original").isNotNull() & ~F.col("record_id").eqNullSafe(F.col("original.record_id"))
-    revisit = {
-        "record_type": F.lit("revisit"),
-        "record_id": F.when(is_revisit, F.col("record_id")).otherwise(_record_id("record_id", "original")),
-        "original_id": F.col("original.record_id"),
-        "original_url": F.col("original.url"),
-        "original_date": F.col("original.date"),
-        "payload": F.lit(None),
-    }
-    changes = {name: F.when(refers, value).otherwise(F.col(name)) for name, value in revisit.items()}
-    return joined.withColumns(changes).select(*_FIELDS)
+    decided = _decided(_measured(records.select(*_FIELDS)), min_bytes, materialize)
+    return decided.withColumn("payload", F.when(~F.col("refers"), F.col("payload"))).select(*_FIELDS)
+
+
+def deduplicate_archives(spark: SparkSession, source: str, folder: str, min_bytes: int = 0) -> int:
+    """Rewrite each archive in ``source`` into a new ``folder`` as ``deduplicate`` decides, and count the records.
+
+    No payload is shuffled, however many repeat: the fresh headers travel to a task that streams their file once
+    more. So a frequent payload costs a task only the headers of one file. Records keep their order; those that
+    are neither responses nor revisits are left out. No archives give none.
+    """
+    target, paths = _unused(spark, folder), _archive_paths(spark, source)
+    # The shuffle is tiny beside the files that it stands for, so Spark would merge it into too few tasks.
+    tasks = paths.count() or 1
+    with Scratch(spark) as scratch:
+        headers = scratch.store(_measured(_read(paths)).drop("http_head", "payload"))
+        revisits = _decided(headers, min_bytes, scratch.store).where("refers").select("path", "place", *HEADERS)
+        files, changes = (rows.repartition(tasks, "path").groupBy("path") for rows in (paths, revisits))
+        written = files.cogroup(changes).applyInArrow(lambda file, own: _rewrite(target, file, own), "records long")
+        return _completed(written, folder)
 
 
 def resolve_revisits(records: DataFrame, restore: tuple[str, ...] = ("payload",)) -> DataFrame:
@@ -121,29 +123,43 @@ def write_archives(records: DataFrame, folder: str) -> int:
     A task writes under a hidden name and renames its file when it is complete, so a retry replaces it whole.
     Spaces and control characters in header values are percent-encoded.
     """
-    files = Files(records.sparkSession)
-    if files.exists(folder):
-        raise FileExistsError(f"{folder} exists already")
-    written = records.select(*_FIELDS).mapInArrow(partial(_write_partition, files.absolute(folder)), "records long")
-    count = written.agg(F.sum("records")).first()[0] or 0
-    files.create_text(f"{folder}/_SUCCESS", "", folder)
-    return count
+    write = partial(_write_partition, _unused(records.sparkSession, folder))
+    return _completed(records.select(*_FIELDS).mapInArrow(write, "records long"), folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The responses and revisits of all ``.warc`` and ``.warc.gz`` files in a folder.
 
-    A task holds its files as they are stored, and unpacks a few records at a time.
+    A task holds a few megabytes of records at a time, or one record if that is larger.
     """
-    schema = to_arrow_schema(DataType.fromDDL(RECORD))
+    return _read(_archive_paths(spark, folder)).select(*_FIELDS)
+
+
+def _measured(records: DataFrame) -> DataFrame:
+    """Add what ``_decided`` needs to know of a payload: its size, and its digest where the header has none."""
+    digest = F.coalesce("payload_digest", payload_digest(F.col("payload")))
+    return records.withColumns({"payload_digest": digest, "payload_bytes": F.length("payload")})
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive in (archive for batch in batches for archive in batch["content"]):
-            for records in batched(parsed_records(archive.as_py()), _RECORDS_AT_ONCE):
-                yield pa.RecordBatch.from_pylist(list(records), schema)
 
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return archives.select("content").mapInArrow(read, RECORD)
+def _decided(records: DataFrame, min_bytes: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Flag each record that ``refers`` to another, and give it the headers of a revisit."""
+    is_revisit = F.col("record_type") == "revisit"
+    is_large = ~is_revisit & (F.col("payload_bytes") >= min_bytes)
+    best = F.max(F.when(is_large, F.struct("page_id", "record_id", "url", "date"))).alias("original")
+    groups = records.groupBy(F.col("payload_digest").alias("shared")).agg(best, F.count("*").alias("captures"))
+    # Once stored, the repeated digests have a measured size. While it is small, no record is shuffled.
+    originals = store(groups.where("captures > 1 AND original IS NOT NULL").drop("captures"))
+    joined = records.join(originals, F.col("payload_digest") == F.col("shared"), "left")
+    refers = F.col("original").isNotNull() & ~F.col("record_id").eqNullSafe(F.col("original.record_id"))
+    revisit = {
+        "record_type": F.lit("revisit"),
+        "record_id": F.when(is_revisit, F.col("record_id")).otherwise(_record_id("record_id", "original")),
+        "original_id": F.col("original.record_id"),
+        "original_url": F.col("original.url"),
+        "original_date": F.col("original.date"),
+    }
+    changes = {name: F.when(refers, value).otherwise(F.col(name)) for name, value in revisit.items()}
+    return joined.withColumns({**changes, "refers": refers})
 
 
 def _record_id(*fields: str) -> Column:
@@ -160,17 +176,73 @@ def _located(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else folder)
 
 
+def _archive_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each archive. Spark deals them to tasks by size, and opens none."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder).select("path")
+
+
+def _streamed(path: str) -> Iterator[dict[str, Any]]:
+    """The records of one archive, each with that ``path`` and its ``place`` among them."""
+    system, name = _located(path)
+    with system.open_input_stream(name, compression=None) as archive:
+        for place, record in enumerate(parsed_records(archive)):
+            yield record | {"path": path, "place": place}
+
+
+def _read(paths: DataFrame) -> DataFrame:
+    columns = DataType.fromDDL(f"{RECORD}, path string, place long")
+    schema = to_arrow_schema(columns)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for record in (record for batch in batches for path in batch["path"] for record in _streamed(path.as_py())):
+            held.append(record)
+            size += len(record["payload"] or b"")
+            if len(held) == _RECORDS_AT_ONCE or size >= _BYTES_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(held, schema)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, schema)
+
+    return paths.mapInArrow(read, columns)
+
+
+def _unused(spark: SparkSession, folder: str) -> str:
+    """The folder as tasks can name it. It must not exist yet."""
+    files = Files(spark)
+    if files.exists(folder):
+        raise FileExistsError(f"{folder} exists already")
+    return files.absolute(folder)
+
+
+def _completed(written: DataFrame, folder: str) -> int:
+    """Run the tasks that write, mark their folder as complete, and add up their records."""
+    count = written.agg(F.sum("records")).first()[0] or 0
+    Files(written.sparkSession).create_text(f"{folder}/_SUCCESS", "", folder)
+    return count
+
+
 def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first = next(batches, None)
-    if first is None:
-        return
+    slices = (batch.slice(at, _RECORDS_AT_ONCE) for batch in batches for at in range(0, len(batch), _RECORDS_AT_ONCE))
+    records = (record for some in slices for record in some.to_pylist())
+    if first := next(records, None):
+        name = f"{TaskContext.get().partitionId():05d}"
+        yield pa.record_batch({"records": [_write_file(folder, name, chain([first], records))]})
+
+
+def _rewrite(folder: str, file: pa.Table, revisits: pa.Table) -> pa.Table:
+    path, fresh = file["path"][0].as_py(), {one["place"]: one | {"payload": None} for one in revisits.to_pylist()}
+    records = (record | fresh.get(record["place"], {}) for record in _streamed(path))
+    return pa.table({"records": [_write_file(folder, uuid5(NAMESPACE_URL, path).hex, records)]})
+
+
+def _write_file(folder: str, name: str, records: Iterable[dict[str, Any]]) -> int:
     system, path = _located(folder)
     system.create_dir(path)
     draft, count = f"{path}/_draft-{uuid4().hex}", 0
-    with system.open_output_stream(draft, compression=None) as archive:
-        for batch in chain([first], batches):
-            for start in range(0, len(batch), _RECORDS_AT_ONCE):
-                archive.write(b"".join(map(packed_record, batch.slice(start, _RECORDS_AT_ONCE).to_pylist())))
-            count += len(batch)
-    system.move(draft, f"{path}/part-{TaskContext.get().partitionId():05d}.warc.gz")
-    yield pa.record_batch({"records": [count]})
+    with system.open_output_stream(draft, compression=None, buffer_size=_BYTES_AT_ONCE) as archive:
+        for record in records:
+            archive.write(packed_record(record))
+            count += 1
+    system.move(draft, f"{path}/part-{name}.warc.gz")
+    return count

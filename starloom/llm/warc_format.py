@@ -8,7 +8,7 @@ import hashlib
 import io
 import re
 from collections.abc import Iterator, Mapping
-from typing import Any
+from typing import Any, BinaryIO
 
 # The header that holds each field of a record. ``WARC-Page-ID`` is an extension of ours.
 HEADERS = {
@@ -23,6 +23,7 @@ HEADERS = {
     "original_date": "WARC-Refers-To-Date",
 }
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_READ_BYTES = 2**20
 _BLANK_LINE = b"\r\n\r\n"
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
@@ -41,10 +42,10 @@ def packed_record(record: Mapping[str, Any]) -> bytes:
     return gzip.compress(head.encode() + _BLANK_LINE + block + _BLANK_LINE, compresslevel=1, mtime=0)
 
 
-def parsed_records(archive: bytes) -> Iterator[dict[str, Any]]:
-    """The responses and revisits of an archive, plain or compressed. A damaged archive raises an error."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(b"\x1f\x8b"):
+def parsed_records(archive: BinaryIO) -> Iterator[dict[str, Any]]:
+    """The responses and revisits of an open archive, plain or compressed. A damaged archive raises an error."""
+    stream = io.BufferedReader(archive, _READ_BYTES)
+    if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
     for line in stream:
         if not line.strip():

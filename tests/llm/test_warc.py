@@ -2,14 +2,16 @@ from __future__ import annotations
 
 import base64
 import gzip
+import random
 import zlib
 from hashlib import sha1
+from io import BytesIO
 
 import pytest
 
 from starloom.llm import warc
 from starloom.llm.queries import archived_pages
-from starloom.llm.warc_format import parsed_records
+from starloom.llm.warc_format import HEADERS, packed_record, parsed_records
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 from tests.support import assert_same_rows, read_records, records
 
@@ -89,6 +91,20 @@ def test_deduplicated_archives_are_well_formed_and_give_back_every_payload(spark
     assert_same_rows(restored.select("page_id", "payload"), crawled.select("page_id", "payload"))
 
 
+@pytest.mark.parametrize("rows", [[*PAGES, PAGES[-3], *((100 + n, f"copy/{n}", "hot") for n in range(600))], []])
+def test_archives_are_rewritten_file_by_file_as_their_records_would_be(spark, tmp_path, many_tasks, rows):
+    first, second = tmp_path / "as crawled 100%", tmp_path / "deduplicated"
+    crawled = warc.page_responses(pages_of(spark, rows))
+    warc.write_archives(crawled, str(first))
+    assert warc.deduplicate_archives(spark, str(first), str(second), min_bytes=2) == len(rows)
+    assert len(list(second.glob("*.warc.gz"))) == len(list(first.glob("*.warc.gz")))
+    before, after = (warc.read_archives(spark, str(folder)) for folder in (first, second))
+    assert_same_rows(after, warc.deduplicate(before, min_bytes=2))
+    assert_same_rows(warc.resolve_revisits(after).select("page_id", "payload"), crawled.select("page_id", "payload"))
+    with pytest.raises(FileExistsError):
+        warc.deduplicate_archives(spark, str(first), str(first))
+
+
 def test_revisits_follow_a_newer_response_and_survive_without_any(spark):
     earlier = warc.deduplicate(warc.page_responses(pages_of(spark, [(1, "a", "same"), (2, "b", "same")])))
     merged = warc.deduplicate(earlier.union(warc.page_responses(pages_of(spark, [(3, "c", "same")]))))
@@ -101,7 +117,17 @@ def test_other_record_types_are_skipped_and_damage_is_reported():
     note = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     lookup = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: dns:\r\n x\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     for archive in (note + lookup, gzip.compress(note + lookup)):
-        assert [(record["url"], record["payload"]) for record in parsed_records(archive)] == [("dns: x", b"abc")]
+        assert [(one["url"], one["payload"]) for one in parsed_records(BytesIO(archive))] == [("dns: x", b"abc")]
     for damaged in (lookup[:-6], b"junk\r\n" + lookup):
         with pytest.raises(ValueError):
-            list(parsed_records(damaged))
+            list(parsed_records(BytesIO(damaged)))
+
+
+def test_an_archive_is_read_only_as_far_as_its_records_are_taken():
+    payload = random.Random(0).randbytes(2**18)
+    record = {**dict.fromkeys(HEADERS), "record_type": "response", "http_head": None, "payload": payload}
+    archive = BytesIO(packed_record(record) * 64)
+    found = parsed_records(archive)
+    assert next(found)["payload"] == payload
+    assert archive.tell() <= 2**21
+    assert sum(one["payload"] == payload for one in found) == 63
