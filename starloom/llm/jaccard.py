@@ -8,6 +8,9 @@
    compares the full sets of its candidates, and returns a row per node rather than per pair.
 
 A pair belongs to the home of the first band that it shares, so it is counted exactly once.
+
+Counting links takes every cell, but finding classes doesn't: neighbouring parts join up most of a crowded home,
+and then only the nodes outside its largest component need to meet all others.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import elements, lengths, numbers, per_value, run_starts, scrambled
@@ -29,6 +32,7 @@ from starloom.operators.joins import lookup
 from starloom.sources.scratch import Scratch, materialize
 
 _SKETCH = "digest binary, size long, buckets array<long>"
+_VERIFIED = "node long, root long, links long"
 _GRAMS_AT_ONCE = 2048
 
 
@@ -67,17 +71,24 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     a null ``class_id``. Other columns are ignored, and no rows give no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
-        sketches, classes = _classes(docs, similarity, scratch)
-        joined = lookup(sketches.select("key", "digest"), classes, "digest")
-        return materialize(joined.select("key.doc_id", F.col("first.doc_id").alias("class_id"), "n_links"))
+        graph = _Graph(docs, similarity, scratch)
+        verified = graph.verify(graph.visits)
+        links = verified.groupBy("node").agg(F.sum("links").alias("links"))
+        classes = lookup(graph.classes(_components(verified)), links, "node")
+        classes = classes.selectExpr("digest", "first.doc_id AS class_id", "copies - 1 + zeroifnull(links) AS n_links")
+        return materialize(lookup(graph.rows, classes, "digest").select("key.doc_id", "class_id", "n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class of ``jaccard_join``, with all its columns: one with the least id, nulls last."""
+    """One row of each class of ``jaccard_join``, with all its columns: one with the least id, nulls last.
+
+    No links are counted, so a family of near copies costs work in proportion to its size.
+    """
     key = spare_name()
     with Scratch(docs.sparkSession) as scratch:
-        sketches, classes = _classes(docs, similarity, scratch)
-        linked = lookup(sketches.select("key", "digest"), classes.where("n_links > 0"), "digest", "inner")
+        graph = _Graph(docs, similarity, scratch)
+        classes = graph.classes(graph.components()).where("members > 1").select("digest", "first")
+        linked = lookup(graph.rows, classes, "digest", "inner")
         linked = materialize(linked.select(F.col("key").alias(key), F.expr("key = first AS stays")).distinct())
     doubtful, clear = sieve(docs.withColumn(key, row_key("text")), linked, key)
     firsts = doubtful.dropDuplicates([key]).join(linked.where("NOT stays").select(key), key, "left_anti")
@@ -95,25 +106,49 @@ def gram_set(text: bytes, words: int) -> np.ndarray:
     return grams[run_starts(grams)]
 
 
-def _classes(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``key`` and set ``digest``; and for each digest ``n_links`` and the ``first`` key of its class."""
-    factors = np.random.default_rng(0).integers(2**32, size=similarity.banding(), dtype=np.uint32) | 1
-    sketch = per_value(text_bytes(), _SKETCH, lambda: partial(_sketch, similarity.words, factors)).alias("sketch")
-    sketches = scratch.store(docs.select(row_key("text").alias("key"), sketch).select("key", "sketch.*"))
-    nodes = sketches.groupBy("digest").agg(
-        F.min("key").alias("key"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("size", "buckets"))
-    )
-    nodes = scratch.store(nodes.withColumn("node", F.monotonically_increasing_id()))
+class _Graph:
+    """The nodes of some documents and their ``visits``. ``rows`` has each row's ``key`` and its set's ``digest``."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch):
+        factors = np.random.default_rng(0).integers(2**32, size=similarity.banding(), dtype=np.uint32) | 1
+        sketch = per_value(text_bytes(), _SKETCH, lambda: partial(_sketch, similarity.words, factors)).alias("sketch")
+        sketches = scratch.store(docs.select(row_key("text").alias("key"), sketch).select("key", "sketch.*"))
+        nodes = sketches.groupBy("digest").agg(
+            F.min("key").alias("key"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("size", "buckets"))
+        )
+        self._docs, self._similarity, self._scratch = docs, similarity, scratch
+        self._nodes = scratch.store(nodes.withColumn("node", F.monotonically_increasing_id()))
+        self.rows, self.visits = sketches.select("key", "digest"), scratch.store(_visits(self._nodes))
+
+    def verify(self, visits: DataFrame, neighbours_only: bool = False) -> DataFrame:
+        """Compare the candidates among ``visits``, unless both are ``settled``. Returns the rows of ``_verify``."""
+        similarity, store = self._similarity, self._scratch.store
+        travellers = store(self._nodes.join(_trips(visits, similarity, neighbours_only), "node"))
+        cells = _cells(self._docs, travellers, similarity).groupBy("home", "low", "high")
+        return store(cells.applyInArrow(lambda cell: _verify(cell, similarity.threshold), _VERIFIED))
+
+    def components(self) -> DataFrame:
+        """The components that verifying all visits gives. Only pairs that are joined already go uncompared."""
+        joined = _components(self.verify(self.visits, neighbours_only=True))
+        unfinished = self._scratch.store(_unfinished(self.visits, joined, self._similarity))
+        if unfinished.isEmpty():
+            return joined
+        return _components(self.verify(unfinished).select("node", "root").union(joined.select("node", "component")))
+
+    def classes(self, components: DataFrame) -> DataFrame:
+        """Each ``node``, ``digest`` and ``copies``, with the ``first`` key and number of ``members`` of its class."""
+        placed = _placed(self._nodes.drop("buckets"), components)
+        totals = placed.groupBy("component").agg(F.min("key").alias("first"), F.sum("copies").alias("members"))
+        return lookup(placed, totals, "component").select("node", "digest", "copies", "first", "members")
+
+
+def _components(verified: DataFrame) -> DataFrame:
+    return connected_components(verified.where("node != root").selectExpr("node AS src", "root AS dst"))
 
-    travellers = scratch.store(nodes.join(_trips(scratch.store(_visits(nodes)), similarity), "node"))
-    cells = _cells(docs, travellers, similarity).groupBy("home", "low", "high")
-    verified = cells.applyInArrow(lambda cell: _verify(cell, similarity.threshold), "node long, root long, links long")
-    verified = scratch.store(verified)
-    components = connected_components(verified.where("node != root").selectExpr("node AS src", "root AS dst"))
-    linked = lookup(verified.groupBy("node").agg(F.sum("links").alias("links")), components, "node")
-    placed = lookup(nodes.drop("buckets"), linked, "node").withColumn("component", F.coalesce("component", "node"))
-    classes = lookup(placed, placed.groupBy("component").agg(F.min("key").alias("first")), "component")
-    return sketches, classes.selectExpr("digest", "first", "copies - 1 + zeroifnull(links) AS n_links")
+
+def _placed(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each node's ``component``. A node without links is one by itself."""
+    return lookup(rows, components, "node").withColumn("component", F.coalesce("component", "node"))
 
 
 def _sketch(words: int, factors: np.ndarray, text: bytes) -> tuple[bytes, int, np.ndarray]:
@@ -129,18 +164,46 @@ def _sketch(words: int, factors: np.ndarray, text: bytes) -> tuple[bytes, int, n
 
 
 def _visits(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` with each ``home`` of its shared buckets, and the ``bands`` that lead there."""
+    """Each ``node`` with each ``home`` of its shared buckets, and the ``bands`` that lead there. None is settled."""
     banded = nodes.select("node", "size", F.posexplode("buckets").alias("band", "bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("home"), F.count("*").alias("members"))
     shared = lookup(banded, buckets.where("members > 1"), "bucket", "inner")
-    return shared.groupBy("node", "size", "home").agg(F.collect_list("band").alias("bands"))
+    return shared.groupBy("node", "size", "home").agg(F.collect_list("band").alias("bands"), F.expr("false AS settled"))
+
+
+def _unfinished(visits: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The visits to homes in which some parts aren't neighbours, and whose nodes lie in several components.
+
+    Those of a home's largest component are ``settled``.
+    """
+    homes = visits.groupBy("home").agg(_parts(F.lit(True), similarity).alias("parts"))
+    placed = _placed(lookup(visits, homes.where("parts > 2").select("home"), "home", "inner"), components)
+    sizes = placed.groupBy("home", "component").agg(F.count("*").alias("nodes"))
+    split = sizes.groupBy("home").agg(F.expr("max((nodes, component)) AS largest"), F.count("*").alias("components"))
+    unfinished = lookup(placed, split.where("components > 1"), "home", "inner")
+    return unfinished.withColumn("settled", F.expr("component = largest.component")).select(*visits.columns)
 
 
-def _trips(visits: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node's ``trips``: its visits, at most one per band, with the number of ``parts`` of each home."""
-    load = F.greatest(F.count("*") / similarity.part_nodes, F.sum("size") / similarity.part_grams)
-    homes = visits.groupBy("home").agg(F.least(F.ceil(load), F.count("*")).alias("parts"))
-    return lookup(visits, homes, "home").groupBy("node").agg(F.expr("collect_list((home, bands, parts)) AS trips"))
+def _parts(counted: Column, similarity: Similarity) -> Column:
+    """The number of parts that the ``counted`` ones of a home's nodes need."""
+    nodes, grams = F.count_if(counted), F.sum(F.when(counted, F.col("size")))
+    return F.least(F.ceil(F.greatest(nodes / similarity.part_nodes, grams / similarity.part_grams)), nodes)
+
+
+def _trips(visits: DataFrame, similarity: Similarity, neighbours_only: bool) -> DataFrame:
+    """Each node's ``trips``: its visits, at most one per band, with its ``part`` and the range of parts that it meets.
+
+    A home's settled nodes fill its last parts, which don't meet each other.
+    """
+    settled = F.col("settled")
+    homes = visits.groupBy("home").agg(_parts(~settled, similarity), _parts(settled, similarity))
+    part = F.expr("if(settled, open_parts + pmod(xxhash64(node), settled_parts), pmod(xxhash64(node), open_parts))")
+    start, stop = F.expr("0L"), F.expr("open_parts + if(settled, 0, settled_parts) - 1")
+    if neighbours_only:
+        start, stop = F.greatest(start, part - 1), F.least(stop, part + 1)
+    trip = F.struct("home", "bands", part.alias("part"), start.alias("start"), stop.alias("stop"))
+    sized = lookup(visits, homes.toDF("home", "open_parts", "settled_parts"), "home")
+    return sized.groupBy("node").agg(F.collect_list(trip).alias("trips"))
 
 
 def _cells(docs: DataFrame, travellers: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,9 +215,9 @@ def _cells(docs: DataFrame, travellers: DataFrame, similarity: Similarity) -> Da
         .join(travellers, "key")
         .select("node", "copies", "buckets", "trips", grams.alias("grams"))
         .select("*", F.inline("trips"))
-        .selectExpr("*", "pmod(xxhash64(node), parts) AS part", "explode(sequence(0, parts - 1)) AS other")
+        .selectExpr("*", "explode(sequence(start, stop)) AS other")
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("trips", "parts", "other")
+        .drop("trips", "start", "stop", "other")
     )
 
 

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from starloom.llm import jaccard
 from starloom.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from starloom.llm.queries import near_duplicate_classes
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes, words_of
@@ -71,6 +72,24 @@ def test_one_row_of_each_class_stays(docs):
     assert column(kept, "doc_id") == [None, *sorted([*classes, 500])]
 
 
+def test_a_crowded_family_is_joined_up_in_few_cells_and_loses_no_link(spark, monkeypatch):
+    base = prose(1, 150)
+    family = [f"{base} ending{number}" for number in range(400)]
+    # These share buckets with the family, but each is similar only to its twin.
+    twins = [f"{base} {prose(seed, 40)}{ending}" for seed in range(100, 115) for ending in ("", " too")]
+    docs, passes, cells = documents(spark, family + twins), [], jaccard._cells
+
+    def counted_cells(texts, travellers, similarity):
+        passes.append(travellers.selectExpr("inline(trips)").selectExpr("avg(stop - start + 1)").first()[0])
+        return cells(texts, travellers, similarity)
+
+    monkeypatch.setattr(jaccard, "_cells", counted_cells)
+    kept = drop_near_duplicates(docs, Similarity(part_nodes=10))
+    assert column(kept, "doc_id") == sorted({row["class_id"] for row in brute_force(records(docs))})
+    # Meeting every part would take over 40 cells for each visit.
+    assert len(passes) == 2 and sum(passes) < 10
+
+
 def test_empty_table(spark):
     assert records(jaccard_join(documents(spark, []))) == []
 
