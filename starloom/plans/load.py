@@ -253,7 +253,9 @@ class Load:
         return f"batch for {self.target.name.lower()} {table.state.created}"
 
     def _archive(self, table: Table, batch: Batch) -> None:
-        replaced = self._merging(table, batch.part.rows, batch.rows).replaced()
+        # The batch is classified already, so the target needn't be read to find that no row is to be archived.
+        stored = batch.part.rows if batch.counts["archived"] else table.read(folders=[])
+        replaced = self._merging(table, stored, batch.rows).replaced()
         self._history(table).append(replaced, batch.marks and {self._archive_mark(table): batch.marks})
 
     def _unfinished(self, table: Table) -> Marks | None:

@@ -17,7 +17,7 @@ from starloom.operators.scd import SCD_STEPS
 from starloom.plans.runlog import now
 from starloom.plans.specs import SpecError
 from starloom.sources.layouts import LAYOUTS
-from starloom.sources.tables import partition_of
+from starloom.sources.tables import Table, partition_of
 from tests.stepwise import StepwiseTable
 from tests.stops import killed_before_every_write, killed_before_writing
 from tests.support import assert_same_rows, column, read_records, without_new_ids, write_tables
@@ -98,6 +98,21 @@ def test_id_that_lives_on_only_in_the_archive_is_not_given_out_again(mart, data_
     assert mart.read("dim_person").where("data_key IS NULL").first().person_id > 10**9
 
 
+@pytest.mark.parametrize("day, archived", [("2022-01-03", ["old"]), ("2022-01-02", [])])
+def test_archiving_reads_the_target_only_if_a_replaced_row_is_aged(mart, monkeypatch, day, archived):
+    source = SourceSpec("person_feed", {"load_time": SourceColumn("load_time", f"TIMESTAMP_NTZ '{day}'")})
+    files_read, append = [], Table.append
+
+    def watched_append(table, rows, marks=None):
+        files_read.extend(rows.inputFiles())
+        append(table, rows, marks)
+
+    monkeypatch.setattr(Table, "append", watched_append)
+    Load(mart, ARCHIVING, source, Run()).apply()
+    assert (hashes(mart), hashes(mart, "hist_person")) == (["keyless", "new"], archived)
+    assert bool(files_read) == bool(archived)
+
+
 def test_row_is_not_overwritten_if_archiving_it_fails(mart):
     with killed_before_writing("hist_person"):
         Load(mart, ARCHIVING, PERSON_FEED, Run()).apply()
