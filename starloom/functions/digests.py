@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import quoted
 
+# The last byte of a packed text says what the others are.
+_HEX, _TEXT = b"\x00", b"\x01"
+
 
 def digest(columns: Sequence[str]) -> Column:
     """SHA-256 of the columns, as 64 hex digits.
@@ -21,6 +24,22 @@ def digest(columns: Sequence[str]) -> Column:
     return F.sha2(F.concat(*framed), 256)
 
 
+def pack(text: Column) -> Column:
+    """Any text as bytes that are equal only for equal texts. A digest in lower-case hex takes half the room.
+
+    Shuffles are compressed by a codec that can't shrink digests. The order of the texts isn't kept.
+    """
+    digits = F.unhex(text)
+    as_text = F.concat(text.cast("binary"), F.lit(_TEXT))
+    return F.when(F.lower(F.hex(digits)) == text, F.concat(digits, F.lit(_HEX))).otherwise(as_text)
+
+
+def unpack(packed: Column) -> Column:
+    """The text that ``pack`` was given."""
+    content = F.substring(packed, 1, F.length(packed) - 1)
+    return F.when(F.endswith(packed, F.lit(_HEX)), F.lower(F.hex(content))).otherwise(content.cast("string"))
+
+
 def _text_sql(column: str) -> str:
     text = f"CAST({column} AS STRING)"
     return f"if(typeof({column}) IN ('double', 'float') AND {text} = '-0.0', '0.0', {text})"

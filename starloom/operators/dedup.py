@@ -36,3 +36,11 @@ def latest_deliveries(rows: DataFrame, key: str, time: str, delivery: str, perio
     """
     groups = [key, keyless_delivery(key, delivery)]
     return latest_per_key(rows, groups if period is None else [*groups, period], [time, delivery])
+
+
+def latest_keyed(rows: DataFrame, key: str, time: str, delivery: str) -> DataFrame:
+    """The ``latest_deliveries`` that have a key. Spark knows them to be partitioned by it, which saves a shuffle."""
+    others = [quoted(name) for name in rows.columns if name.lower() != key.lower()]
+    winner = F.max_by(F.struct(*others), F.struct(quoted(time), quoted(delivery))).alias("_winner")
+    latest = rows.where(F.isnotnull(quoted(key))).groupBy(quoted(key)).agg(winner).select(quoted(key), "_winner.*")
+    return latest.select(*map(quoted, rows.columns))

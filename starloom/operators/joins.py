@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import quoted
 
+HOT_KEY_ROWS = 500_000
+_LANES = 1024
+
+
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether a non-null key seems to have over ``HOT_KEY_ROWS`` rows. Only counts per lane of keys are shuffled."""
+    lanes = rows.where(F.isnotnull(quoted(key))).groupBy(F.pmod(F.xxhash64(quoted(key)), F.lit(_LANES))).count()
+    return bool(lanes.agg(F.max("count") - F.sum("count") / _LANES > HOT_KEY_ROWS).first()[0])
+
 
 def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, but Spark no longer takes them to be partitioned by ``keys``.

@@ -9,7 +9,7 @@ hot key; a full outer join would allow neither.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_before
+from starloom.functions.digests import pack, unpack
 from starloom.functions.text import quoted
 from starloom.operators.identity import with_defaults, with_ids
 from starloom.operators.joins import lookup, splittable
@@ -84,6 +85,12 @@ def has_column(rows: DataFrame, name: str) -> bool:
     return name.lower() in map(str.lower, rows.columns)
 
 
+def recoded(rows: DataFrame, names: Sequence[str], recode: Callable[[Column], Column]) -> DataFrame:
+    """The rows with ``recode`` applied to the named columns, which keep their place and spelling."""
+    wanted = {name.lower() for name in names}
+    return rows.withColumns({name: recode(F.col(quoted(name))) for name in rows.columns if name.lower() in wanted})
+
+
 def fields_of(batch: DataFrame) -> list[str]:
     """The columns of a batch that are loaded."""
     return [name for name in batch.columns if name not in (DELIVERY, DELETED, MATCHES)]
@@ -137,10 +144,18 @@ class ChangeMerge:
 
     Args:
         identity: the target's id column, which decides between several open rows of a key.
+        packed: text columns of both sides, such as key and hash, that are packed while whole rows are joined.
     """
 
-    def __init__(self, target: DataFrame, batch: DataFrame, control: ControlColumns, identity: str | None = None):
-        self._target, self._batch = target.alias("old"), batch.alias("new")
+    def __init__(
+        self,
+        target: DataFrame,
+        batch: DataFrame,
+        control: ControlColumns,
+        identity: str | None = None,
+        packed: Sequence[str] = (),
+    ):
+        self._target, self._batch, self._packed = target.alias("old"), batch.alias("new"), packed
         self._control, self._identity = control, identity
         self._same_key = old(control.key) == new(control.key)
 
@@ -151,8 +166,11 @@ class ChangeMerge:
         self._changed = holds(old(control.hash) != new(control.hash)) & ~F.expr(self._is_delete)
         self._aged = self._changed & self._open & holds(old(control.valid_from) < self._last_day)
 
-    def classified(self, steps: Sequence[str] = ()) -> DataFrame:
-        """The batch with its ``MATCHES``: how many stored rows of each key are open, changed, aged and so on."""
+    def classified(self, steps: Sequence[str] = (), split_keys: bool = True) -> DataFrame:
+        """The batch with its ``MATCHES``: how many stored rows of each key are open, changed, aged and so on.
+
+        Without ``split_keys`` each side is shuffled only once, but all rows of a key go to one task.
+        """
         if MATCHES in self._batch.columns:
             return self._batch
         control, flags = self._control, {"open": self._open, "changed": self._changed, "aged": self._aged}
@@ -162,9 +180,11 @@ class ChangeMerge:
             rank = F.when(self._aged, old(self._identity or control.valid_from))
             summaries["history"] = F.max_by(F.when(self._aged, old(control.history)), rank)
         # Grouping by the key itself would tie the join to this shuffle, and then a hot key couldn't be split.
-        key = F.greatest(old(control.key), new(control.key)).alias(control.key)
+        key = F.greatest(old(control.key), new(control.key)) if split_keys else new(control.key)
         summary = F.struct(*(value.alias(name) for name, value in summaries.items())).alias(MATCHES)
-        per_key = self._target.join(self._batch, self._same_key).groupBy(key).agg(summary)
+        per_key = self._target.join(self._batch, self._same_key).groupBy(key.alias(control.key)).agg(summary)
+        if not split_keys:
+            return self._batch.join(per_key, control.key, "left")
         return lookup(self._batch, per_key, control.key)
 
     def effects(self, steps: Sequence[str]) -> dict[str, str]:
@@ -175,6 +195,10 @@ class ChangeMerge:
         closed = f"if({self._is_delete}, {_OPEN}, {ended})"
         return dict(zip(EFFECTS, (inserted, overwritten, closed, _AGED if "archive" in steps else "0L")))
 
+    def rewrites(self, steps: Sequence[str]) -> str:
+        """SQL over a ``classified`` row for whether ``steps`` overwrite or close a stored row of its key."""
+        return f"{_CHANGED if steps[0] == 'embed' else _CHANGED_OPEN} > 0 OR {self._is_delete} AND {_OPEN} > 0"
+
     def apply(self, steps: Sequence[str]) -> Merged:
         """The target after ``steps``: one of the lists in ``SCD_STEPS``, or ``VERSIONED_STEPS``."""
         closes, embeds = steps[0] == "close", "embed" in steps or "extend" in steps
@@ -194,6 +218,8 @@ class ChangeMerge:
 
     def replaced(self) -> DataFrame:
         """The rows that the ``archive`` step copies."""
+        if self._packed:
+            return self._joined().where(self._aged).select("old.*")
         return splittable(self._target.join(self._batch, self._same_key & self._aged, "left_semi"), [self._control.key])
 
     def preview(self) -> DataFrame:
@@ -233,8 +259,22 @@ class ChangeMerge:
             DELIVERY: F.when(ends | updates, new(DELIVERY)),
             OLD_HASH: F.when(updates, old(control.hash)),
         }
-        pairs = self._target.join(self._batch, self._same_key, "left")
-        return rewrite(pairs, self._target.columns, fields_of(self._batch), updates, special, **notes)
+        return rewrite(self._joined(), self._target.columns, fields_of(self._batch), updates, special, **notes)
+
+    def _joined(self) -> DataFrame:
+        """Each stored row as ``old``, beside the batch row of its key as ``new``."""
+        if not self._packed:
+            return self._target.join(self._batch, self._same_key, "left")
+        sides = {"old": self._target, "new": self._batch}
+        target, batch = (recoded(rows, self._packed, pack).alias(side) for side, rows in sides.items())
+        packed = {name.lower() for name in self._packed}
+
+        def restored(side: str) -> Column:
+            values = {name: F.expr(f"{side}.{quoted(name)}") for name in sides[side].columns}
+            values |= {name: unpack(value) for name, value in values.items() if name.lower() in packed}
+            return F.struct(*(value.alias(name) for name, value in values.items())).alias(side)
+
+        return target.join(batch, self._same_key, "left").select(*map(restored, sides), *{DELETED} & {*batch.columns})
 
     def _extended(self, history: Column | None = None) -> Column:
         """A history list with the batch row as its last entry, typed like the stored entries."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
@@ -12,23 +12,29 @@ from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.execution import concurrently, observed
+from starloom.execution import concurrently
+from starloom.functions.digests import pack, unpack
 from starloom.functions.text import quoted
-from starloom.operators.dedup import latest_deliveries
+from starloom.operators.bloom import split_by_keys
+from starloom.operators.dedup import latest_deliveries, latest_keyed
 from starloom.operators.duplicates import refuse_conflicts, repeated_keys
-from starloom.operators.merge import ChangeMerge
-from starloom.operators.scd import DELIVERY, EFFECTS, MATCHES
+from starloom.operators.joins import has_hot_key
+from starloom.operators.merge import ChangeMerge, has_column, recoded
+from starloom.operators.scd import DELIVERY, EFFECTS, MATCHES, SCD_STEPS
 from starloom.plans.mapping import aggregate_source, map_source
 from starloom.plans.runlog import FAILED, SUCCEEDED, Run, RunLog, describe, open_run
 from starloom.plans.specs import SourceSpec, SpecError, TargetSpec
 from starloom.plans.writes import Written, store
 from starloom.sources.arrivals import Arrivals
-from starloom.sources.layouts import Layout
+from starloom.sources.layouts import TEXT, Layout
 from starloom.sources.mart import Mart, base_name
-from starloom.sources.scratch import Scratch, materialize, new_folder
+from starloom.sources.scratch import COMPACT, Measured, Scratch, SharedResults, materialize, new_folder, store_measured
 from starloom.sources.statements import tables_in
 from starloom.sources.tables import Marks, Part, Table
 
+# Spark broadcasts a batch of up to so many rows, so the target isn't shuffled for it in any case.
+SMALL_BATCH_ROWS = 20_000
+
 _ARCHIVED_BATCH = "last archived batch"
 
 
@@ -39,12 +45,16 @@ class Batch:
     Attributes:
         counts: the ``EFFECTS`` that they have.
         part: the partitions of the target in which they change a row.
+        rewriting: the merge of those of them that change a row with the rows of the part that they may change.
+        untouched: the other rows of the part, if any are set apart.
         marks: the progress to record with the target once the batch is merged; none if the source had no row.
     """
 
     rows: DataFrame
     counts: Mapping[str, int]
     part: Part
+    rewriting: ChangeMerge
+    untouched: DataFrame | None
     marks: Marks
 
 
@@ -56,12 +66,15 @@ class Load:
     stored as the batch. So a source that fails does so before any table has changed. Replaced rows are
     archived next, and the target is written last. A load that stopped in between is finished, from its
     stored batch, by whichever load comes to that target next.
+
+    Loads that have the same ``shared`` results compare the same source rows with the same stored rows only once.
     """
 
     mart: Mart
     target: TargetSpec
     source: SourceSpec
     run: Run
+    shared: SharedResults | None = None
 
     @property
     def name(self) -> str:
@@ -154,7 +167,9 @@ class Load:
     def preview(self) -> DataFrame:
         """What each of the six types would do with this source. Writes nothing."""
         table = self.mart.table(self.target.name)
-        return self._merging(table, table.read(), self._select_batch(table, self._source(self.mart))).preview()
+        control, rows = self.target.control, self._deliveries(table, self._source(self.mart))
+        batch = latest_deliveries(rows, control.key, control.time, DELIVERY)
+        return self._merging(table, table.read(), batch).preview()
 
     def source_rows(self) -> DataFrame:
         """All rows of the source, in the target's shape."""
@@ -189,14 +204,14 @@ class Load:
             table.recreate(Layout.of(groups), groups, {self.name: {"run": self.run.id}})
         return Written({**dict.fromkeys(EFFECTS, 0), "inserted": table.read().count()})
 
-    def _select_batch(self, table: Table, source_rows: DataFrame) -> DataFrame:
+    def _deliveries(self, table: Table, source_rows: DataFrame) -> DataFrame:
         control, rows = self.target.control, map_source(source_rows, self.source, self.target, table.layout.schema)
         if self.target.incremental:
             time, mark = F.col(quoted(control.time)), self.high_water_mark()
             rows = rows.where(time.isNotNull() if mark is None else time > mark)
         if self.target.strict:
             refuse_conflicts(repeated_keys(rows, table.read(), control))
-        return latest_deliveries(rows, control.key, control.time, DELIVERY)
+        return rows
 
     def _store_batch(self, table: Table, scratch: Scratch, folder: str) -> Batch:
         source_rows, progress = self._source(self.mart), {"run": self.run.id}
@@ -206,31 +221,79 @@ class Load:
             progress["arrival"] = arrivals.look([feed])
             if taken := self._progress(table).get("arrival"):
                 source_rows = arrivals.rows(feed, taken, progress["arrival"], scratch)
-        batch, seen = self._classify(table, self._select_batch(table, source_rows), folder)
+        batch, seen = self._classify(table, self._deliveries(table, source_rows), folder)
         progress |= {"counts": batch.counts, "time": seen["time"] if self.target.incremental else None}
         marks = {self.name: progress} | ({_ARCHIVED_BATCH: folder} if self.target.archives else {})
         return replace(batch, marks=marks if seen["rows"] else {})
 
     def _classify(self, table: Table, rows: DataFrame, folder: str) -> tuple[Batch, Mapping[str, Any]]:
-        """Store the rows that change the target. Also tells the number of all ``rows`` and their latest ``time``."""
+        """Store the latest deliveries that change the target. Also tells the ``rows`` and latest ``time`` of all."""
         layout, control, steps = table.layout, self.target.control, self.target.steps
         open_only = (layout.closed_by or "").lower() == control.valid_to.lower() and steps[0] != "embed"
         is_spread = (layout.spread_by or "").lower() == control.key.lower()
-        merge = self._merging(table, table.part(layout.partitions(open_only=open_only)).rows, rows)
-        effects = merge.effects(steps)
-        changes = F.expr(f"{effects['overwritten']} + {effects['closed']} > 0")
-        classified, summary = observed(
-            merge.classified(steps),
-            rows=F.count("*"),
-            time=self._latest_time(),
-            buckets=F.concat_ws(" ", F.collect_set(F.when(changes, layout.bucket() if is_spread else 0))),
-            **{name: F.expr(f"zeroifnull(sum({effect}))") for name, effect in effects.items()},
-        )
-        stored = materialize(classified.where(" + ".join(effects.values()) + " > 0"), folder)
-        seen = summary.get
-        buckets = [int(bucket) for bucket in seen["buckets"].split()]
-        touched = layout.partitions(buckets if is_spread or not buckets else None, open_only)
-        return Batch(stored, {name: seen[name] for name in effects}, table.part(touched), {}), seen
+        compared = table.part(layout.partitions(open_only=open_only)).rows
+        stored, seen = self._compare(table, compared, rows, folder)
+        merge = self._merging(table, compared, stored)
+        rewrites = F.expr(merge.rewrites(steps))
+        totals = stored.agg(
+            F.count("*").alias("rows"),
+            F.count_if(rewrites).alias("rewriting"),
+            F.collect_set(F.when(rewrites, layout.bucket() if is_spread else 0)).alias("buckets"),
+            *(F.expr(f"zeroifnull(sum({effect})) AS {name}") for name, effect in merge.effects(steps).items()),
+        ).first()
+        part = table.part(layout.partitions(totals.buckets if is_spread or not totals.buckets else None, open_only))
+        if part.folders and totals.rows > SMALL_BATCH_ROWS:
+            rewriting, untouched = self._set_apart(table, part.rows, stored.where(rewrites), totals.rewriting)
+        else:
+            rewriting, untouched = self._merging(table, part.rows, stored), None
+        return Batch(stored, {name: totals[name] for name in EFFECTS}, part, rewriting, untouched, {}), seen
+
+    def _compare(self, table: Table, stored: DataFrame, rows: DataFrame, folder: str) -> Measured:
+        steps, merge = self.target.steps, self._merging(table, stored, rows)
+        classified = self._classified(table, stored, rows)
+        metrics = {"rows": F.count("*"), "time": self._latest_time()}
+
+        def has_effect(*types: Sequence[str]) -> str:
+            return " + ".join(sorted({effect for one in types for effect in merge.effects(one).values()})) + " > 0"
+
+        # An increment notes which files it has taken, so it mustn't use an earlier look at them.
+        if not self.shared or self.target.incremental:
+            return store_measured(classified, folder, has_effect(steps), **metrics)
+        batch, seen = self.shared.store(classified, has_effect(steps, *SCD_STEPS.values()), **metrics)
+        if self.target.archives:
+            # A later run may have to finish this load, when the shared results are gone.
+            batch = materialize(batch.where(has_effect(steps)), folder, COMPACT)
+        return batch, seen
+
+    def _classified(self, table: Table, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """The latest deliveries with their ``MATCHES``. Unless a stored key is hot, each side is shuffled once."""
+        control, steps, digests = self.target.control, self.target.steps, self._digests(table)
+        order = (control.key, control.time, DELIVERY)
+        # Only embedding changes closed rows. Where it is possible they stay in, so that all types can share this.
+        if steps[0] != "embed" and not (self.shared and has_column(stored, control.history)):
+            stored = stored.where(F.isnull(quoted(control.valid_to)))
+        is_hot = has_hot_key(stored, control.key)
+        stored, packed = (recoded(side, digests, pack) for side in (stored, rows))
+        merge = self._merging(table, stored, (latest_deliveries if is_hot else latest_keyed)(packed, *order))
+        classified = recoded(merge.classified(steps, split_keys=is_hot), digests, unpack)
+        if is_hot:
+            return classified
+        keyless = latest_deliveries(rows.where(F.isnull(quoted(control.key))), *order)
+        return classified.unionByName(keyless, allowMissingColumns=True)
+
+    def _set_apart(self, table: Table, rows: DataFrame, batch: DataFrame, size: int) -> tuple[ChangeMerge, DataFrame]:
+        """The merge of a batch with the stored ``rows`` that it may change, and the others, which need no shuffle."""
+        control = self.target.control
+        may_change = F.lit(True) if self.target.steps[0] == "embed" else F.isnull(quoted(control.valid_to))
+        touched, untouched = split_by_keys(rows, batch, control.key, size, may_change)
+        return ChangeMerge(touched, batch, control, table.layout.identity, self._digests(table)), untouched
+
+    def _digests(self, table: Table) -> list[str]:
+        """Key and hash, as far as they are plain texts that are only ever tested for equality."""
+        control = self.target.control
+        ordered = {name.lower() for name in (control.time, control.valid_from, table.layout.identity or "")}
+        names = {control.key.lower(), control.hash.lower()} - ordered
+        return [field.name for field in table.layout.schema if field.name.lower() in names and field.dataType == TEXT]
 
     def _merging(self, table: Table, stored: DataFrame, batch: DataFrame) -> ChangeMerge:
         return ChangeMerge(stored, batch, self.target.control, table.layout.identity)
@@ -254,8 +317,7 @@ class Load:
 
     def _archive(self, table: Table, batch: Batch) -> None:
         # The batch is classified already, so the target needn't be read to find that no row is to be archived.
-        stored = batch.part.rows if batch.counts["archived"] else table.read(folders=[])
-        replaced = self._merging(table, stored, batch.rows).replaced()
+        replaced = batch.rewriting.replaced() if batch.counts["archived"] else table.read(folders=[])
         self._history(table).append(replaced, batch.marks and {self._archive_mark(table): batch.marks})
 
     def _unfinished(self, table: Table) -> Marks | None:
@@ -266,6 +328,9 @@ class Load:
     def _merge(self, table: Table, batch: Batch) -> DataFrame:
         """Write the target, and return the rows that changed."""
         merged = self._merging(table, batch.part.rows, batch.rows).apply(self.target.steps)
+        if batch.untouched is not None:
+            rewritten = batch.rewriting.apply(self.target.steps).stored
+            merged = replace(merged, stored=rewritten.unionByName(batch.untouched, allowMissingColumns=True))
         if any(batch.counts.values()):
             self._settle_ids(table)
             return store(table, batch.part, merged, self.run, batch.marks)

@@ -23,7 +23,7 @@ from starloom.plans.schedule import LOAD_ORDER, load_steps, registered_loads
 from starloom.plans.specs import SourceSpec, TargetSpec
 from starloom.sources.layouts import FLAG, ID, TEXT, columns
 from starloom.sources.mart import Mart
-from starloom.sources.scratch import Scratch
+from starloom.sources.scratch import Scratch, SharedResults
 
 # The modes of a run.
 WORK, DEBUG = "WORK", "DEBUG"
@@ -86,7 +86,7 @@ class Runner:
         An error outside any load, such as an unreadable registry, is logged and ends the run.
         """
         try:
-            outcomes, _ = concurrently(self.mart.spark, lambda: self._in_order(loads, self._run_once), self.log.prepare)
+            outcomes, _ = concurrently(self.mart.spark, lambda: self._run_all(loads), self.log.prepare)
             return self._report(outcomes, OUTCOMES)
         except Exception as error:
             self.log.add(FAILED, describe(error), f"RUN {self.run.id}")
@@ -152,6 +152,12 @@ class Runner:
         finally:
             pool.shutdown(cancel_futures=True)
 
+    def _run_all(self, loads: Iterable[Load]) -> list[tuple[Load, Outcome]]:
+        """One feed often serves several targets, so the loads share the results that they have in common."""
+        with Scratch(self.mart.spark, self.log.table().data_folder) as scratch:
+            shared = SharedResults(scratch)
+            return self._in_order((replace(load, shared=shared) for load in loads), self._run_once)
+
     def _run_once(self, load: Load) -> Outcome:
         """The outcome is noted before it is logged, so only a restart need check whether the log has it."""
         outcome = self.mart.read_note(load.run.id, load.name)

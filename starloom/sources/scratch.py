@@ -8,13 +8,22 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from threading import Lock
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from starloom.execution import observed
 from starloom.sources.files import Files
 
+# Parquet options for tables and batches. They are mostly digests, ids and times, which the defaults hardly shrink.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
+Measured = tuple[DataFrame, Mapping[str, Any]]
+
 # Threads that ask at the same time must not each make a temporary folder of their own.
 _CHOOSING = Lock()
 
@@ -40,15 +49,21 @@ def new_folder(parent: str, label: str) -> str:
     return f"{parent}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back. They stay, so a job's lazy result may build on them."""
     spark = rows.sparkSession
     folder = folder or new_folder(shared_folder(spark), "starloom-result")
     # With dictionaries, long repeated texts would take a hundredth of their size and be broadcast by mistake.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    rows.write.option("parquet.enable.dictionary", False).options(**options or {}).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store_measured(rows: DataFrame, folder: str, keep: str, /, **metrics: Column) -> Measured:
+    """Store the ``rows`` for which the SQL ``keep`` holds, and take ``metrics`` of all of them in passing."""
+    rows, observation = observed(rows, **metrics)
+    return materialize(rows.where(keep), folder, COMPACT), observation.get
+
+
 class Scratch:
     """A new folder for results that are needed only within one ``with`` block.
 
@@ -74,3 +89,33 @@ class Scratch:
         if error_type is None:
             system, location = Files(self._spark).locate(self._own_folder)
             system.delete(location, True)
+
+
+@dataclass
+class _Result:
+    plan: DataFrame
+    turn: Lock = field(default_factory=Lock)
+    stored: Measured | None = None
+
+
+class SharedResults:
+    """Results in a ``scratch`` folder that are computed once, however many threads ask for the same rows.
+
+    Spark decides whether two plans give the same rows. A failure isn't kept: the next to ask tries again.
+    """
+
+    def __init__(self, scratch: Scratch):
+        self._scratch, self._entering = scratch, Lock()
+        self._results: dict[tuple[str, ...], list[_Result]] = {}
+
+    def store(self, rows: DataFrame, keep: str, /, **metrics: Column) -> Measured:
+        """Like ``store_measured``, unless the same has been asked for before."""
+        request = (rows.schema.simpleString(), keep, repr(metrics))
+        with self._entering:
+            alike = self._results.setdefault(request, [])
+            result = next((known for known in alike if known.plan.sameSemantics(rows)), None)
+            if result is None:
+                alike.append(result := _Result(rows))
+        with result.turn:
+            result.stored = result.stored or store_measured(rows, self._scratch.new_folder(), keep, **metrics)
+            return result.stored

@@ -25,7 +25,7 @@ from starloom.execution import concurrently, local_frame, observed
 from starloom.functions.text import quoted
 from starloom.sources.files import Files
 from starloom.sources.layouts import Layout
-from starloom.sources.scratch import new_folder
+from starloom.sources.scratch import COMPACT, new_folder
 from starloom.sources.views import point_view
 
 Marks = Mapping[str, Any]
@@ -218,9 +218,10 @@ class Table:
     def _write_files(self, rows: DataFrame) -> Folders:
         folder = new_folder(self.data_folder, "rows")
         if not (self.layout.closed_by or self.layout.spread_by):
-            rows.write.parquet(folder)
+            rows.write.options(**COMPACT).parquet(folder)
             return [folder]
-        rows.withColumn(_PARTITION, self.layout.partition()).write.partitionBy(_PARTITION).parquet(folder)
+        writer = rows.withColumn(_PARTITION, self.layout.partition()).write.partitionBy(_PARTITION)
+        writer.options(**COMPACT).parquet(folder)
         return list(filter(partition_of, self._files.entries(folder)))
 
     def _scan(self, folders: Folders, schema: StructType) -> DataFrame:
