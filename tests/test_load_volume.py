@@ -16,6 +16,7 @@ from starloom.functions.digests import pack, unpack
 from starloom.jobs.loads.members import load_person_with_deletes
 from starloom.jobs.loads.persons import load_person_query_source, load_person_type6_versioned
 from starloom.jobs.model import PERSON, PERSON_FEED, RUN_TIME
+from starloom.jobs.runs.registered import log_load_times
 from starloom.operators import bloom, joins
 from starloom.operators.scd import SCD_STEPS
 from starloom.plans import load as loads
@@ -136,3 +137,16 @@ def test_load_that_failed_after_archiving_is_finished_by_the_next_run(mart, data
         assert column(Runner(mart).run_group("DIM"), "succeeded") == [False]
     assert column(Runner(mart).run_group("DIM"), "succeeded") == [True]
     assert [column(mart.read(f"type4.{name}"), "data_hash") for name in ("dim_person", "archive")] == [["new"], ["old"]]
+
+
+@pytest.fixture
+def three_targets(mart, data_dir, one_changed_person):
+    """One feed serves three targets. Gives a function that lists the hashes in each."""
+    targets = list(map(target_of_type, (1, 2, 3)))
+    write_registry(data_dir, *((target, PERSON_FEED) for target in targets))
+    return lambda: [column(mart.read(target.name), "data_hash") for target in targets]
+
+
+def test_logged_run_compares_a_feed_once_for_all_its_targets(spark, data_dir, mart_dir, three_targets, comparisons):
+    assert column(log_load_times(spark, data_dir, mart_dir), "event_status") == ["SUCCEEDED"] * 3
+    assert (three_targets(), len(comparisons)) == ([["new"], ["new", "old"], ["new"]], 1)
