@@ -16,7 +16,7 @@ from starloom.functions.digests import pack, unpack
 from starloom.jobs.loads.members import load_person_with_deletes
 from starloom.jobs.loads.persons import load_person_query_source, load_person_type6_versioned
 from starloom.jobs.model import PERSON, PERSON_FEED, RUN_TIME
-from starloom.jobs.runs.registered import log_load_times, scheduled_mart_runs
+from starloom.jobs.runs.registered import log_load_times, resume_enabled_loads, scheduled_mart_runs
 from starloom.operators import bloom, joins
 from starloom.operators.scd import SCD_STEPS
 from starloom.plans import load as loads
@@ -155,3 +155,8 @@ def test_logged_run_compares_a_feed_once_for_all_its_targets(spark, data_dir, ma
 def test_scheduled_run_compares_new_files_once_for_all_targets(spark, data_dir, mart_dir, three_targets, comparisons):
     assert column(scheduled_mart_runs(spark, data_dir, mart_dir), "succeeded") == [True] * 3
     assert (three_targets(), len(comparisons)) == ([["new"], ["new", "old"], ["new"]], 1)
+
+
+def test_resumed_run_compares_a_feed_once_on_each_side_of_a_stop(spark, data_dir, mart_dir, three_targets, comparisons):
+    assert column(resume_enabled_loads(spark, data_dir, mart_dir), "loads_done") == [1] * 3
+    assert (three_targets(), len(comparisons)) == ([["new"], ["new", "old"], ["new"]], 2)
