@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import Any
 
 from pyspark.errors import ParseException
@@ -36,6 +36,8 @@ from starloom.sources.tables import Marks, Part, Table
 SMALL_BATCH_ROWS = 20_000
 
 _ARCHIVED_BATCH = "last archived batch"
+# A compared row names the time field by which it is the latest.
+_LATEST_BY = "_latest_by"
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,7 @@ class Load:
     stored batch, by whichever load comes to that target next.
 
     Loads that have the same ``shared`` results compare the same source rows with the same stored rows only once.
+    If they differ in their time field, each has all those fields as its ``times``, in lower case.
     """
 
     mart: Mart
@@ -75,6 +78,7 @@ class Load:
     source: SourceSpec
     run: Run
     shared: SharedResults | None = None
+    times: Sequence[str] = ()
 
     @property
     def name(self) -> str:
@@ -109,7 +113,7 @@ class Load:
         with Scratch(self.mart.spark, table.data_folder) as scratch:
             if unfinished := self._unfinished(table):
                 rows = self.mart.spark.read.parquet(unfinished[_ARCHIVED_BATCH]).drop(MATCHES)
-                batch, _ = self._classify(table, rows, scratch.new_folder())
+                batch, _ = replace(self, times=())._classify(table, rows, scratch.new_folder())
                 changes = self._merge(table, replace(batch, marks=unfinished))
             if self._progress(table).get("run") == self.run.id:
                 # The stop may have come between the table and its view.
@@ -251,15 +255,15 @@ class Load:
     def _compare(self, table: Table, stored: DataFrame, rows: DataFrame, folder: str) -> Measured:
         steps, merge = self.target.steps, self._merging(table, stored, rows)
         classified = self._classified(table, stored, rows)
-        metrics = {"rows": F.count("*"), "time": self._latest_time()}
 
         def has_effect(*types: Sequence[str]) -> str:
             return " + ".join(sorted({effect for one in types for effect in merge.effects(one).values()})) + " > 0"
 
-        # An increment notes which files it has taken, so it mustn't use an earlier look at them.
-        if not self.shared or self.target.incremental:
-            return store_measured(classified, folder, has_effect(steps), **metrics)
-        batch, seen = self.shared.store(classified, has_effect(steps, *SCD_STEPS.values()), **metrics)
+        if not self.shared:
+            metrics = {"rows": F.count("*"), "time": self._latest_time()}
+            return store_measured(classified.drop(_LATEST_BY), folder, has_effect(steps), **metrics)
+        batches, seen = self.shared.store(classified, has_effect(steps, *SCD_STEPS.values()), rows=F.count("*"))
+        batch = batches.where(F.col(_LATEST_BY) == self.target.control.time.lower()).drop(_LATEST_BY)
         if self.target.archives:
             # A later run may have to finish this load, when the shared results are gone.
             batch = materialize(batch.where(has_effect(steps)), folder, COMPACT)
@@ -268,18 +272,23 @@ class Load:
     def _classified(self, table: Table, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """The latest deliveries with their ``MATCHES``. Unless a stored key is hot, each side is shuffled once."""
         control, steps, digests = self.target.control, self.target.steps, self._digests(table)
-        order = (control.key, control.time, DELIVERY)
+        key, times = control.key, self.times or [control.time]
         # Only embedding changes closed rows. Where it is possible they stay in, so that all types can share this.
         if steps[0] != "embed" and not (self.shared and has_column(stored, control.history)):
             stored = stored.where(F.isnull(quoted(control.valid_to)))
-        is_hot = has_hot_key(stored, control.key)
+        is_hot = has_hot_key(stored, key)
         stored, packed = (recoded(side, digests, pack) for side in (stored, rows))
-        merge = self._merging(table, stored, (latest_deliveries if is_hot else latest_keyed)(packed, *order))
-        classified = recoded(merge.classified(steps, split_keys=is_hot), digests, unpack)
-        if is_hot:
-            return classified
-        keyless = latest_deliveries(rows.where(F.isnull(quoted(control.key))), *order)
-        return classified.unionByName(keyless, allowMissingColumns=True)
+
+        def classified_by(time: str, keyed: DataFrame) -> DataFrame:
+            batch = latest_deliveries(packed, key, time, DELIVERY) if is_hot else keyed
+            merge = ChangeMerge(stored, batch, replace(control, time=time), table.layout.identity)
+            classified = recoded(merge.classified(steps, split_keys=is_hot), digests, unpack)
+            if not is_hot:
+                keyless = latest_deliveries(rows.where(F.isnull(quoted(key))), key, time, DELIVERY)
+                classified = classified.unionByName(keyless, allowMissingColumns=True)
+            return classified.withColumn(_LATEST_BY, F.lit(time.lower()))
+
+        return reduce(DataFrame.union, map(classified_by, times, latest_keyed(packed, key, times, DELIVERY)))
 
     def _set_apart(self, table: Table, rows: DataFrame, batch: DataFrame, size: int) -> tuple[ChangeMerge, DataFrame]:
         """The merge of a batch with the stored ``rows`` that it may change, and the others, which need no shuffle."""

@@ -20,6 +20,7 @@ from starloom.functions.text import quoted
 from starloom.plans.load import Load
 from starloom.plans.runlog import FAILED, SUCCEEDED, Run, RunLog, describe, now
 from starloom.plans.schedule import LOAD_ORDER, load_steps, registered_loads
+from starloom.plans.sharing import with_sharing
 from starloom.plans.specs import SourceSpec, TargetSpec
 from starloom.sources.layouts import FLAG, ID, TEXT, columns
 from starloom.sources.mart import Mart
@@ -155,8 +156,7 @@ class Runner:
     def _run_all(self, loads: Iterable[Load]) -> list[tuple[Load, Outcome]]:
         """One feed often serves several targets, so the loads share the results that they have in common."""
         with Scratch(self.mart.spark, self.log.table().data_folder) as scratch:
-            shared = SharedResults(scratch)
-            return self._in_order((replace(load, shared=shared) for load in loads), self._run_once)
+            return self._in_order(with_sharing(loads, SharedResults(scratch)), self._run_once)
 
     def _run_once(self, load: Load) -> Outcome:
         """The outcome is noted before it is logged, so only a restart need check whether the log has it."""

@@ -15,11 +15,12 @@ from starloom import Load, Mart, Run, Runner, SourceColumn, SourceSpec
 from starloom.functions.digests import pack, unpack
 from starloom.jobs.loads.members import load_person_with_deletes
 from starloom.jobs.loads.persons import load_person_query_source, load_person_type6_versioned
-from starloom.jobs.model import PERSON, PERSON_FEED, RUN_TIME
+from starloom.jobs.model import CONTACT, CONTACT_FEED, PERSON, PERSON_FEED, RUN_TIME
 from starloom.jobs.runs.registered import log_load_times, resume_enabled_loads, scheduled_mart_runs
 from starloom.operators import bloom, joins
 from starloom.operators.scd import SCD_STEPS
 from starloom.plans import load as loads
+from starloom.sources import scratch
 from starloom.sources.layouts import LAYOUTS
 from tests.stepwise import StepwiseTable
 from tests.stops import refusing
@@ -28,6 +29,7 @@ from tests.support import (
     assert_same_rows,
     column,
     read_records,
+    records,
     without_new_ids,
     write_registry,
     write_tables,
@@ -160,3 +162,60 @@ def test_scheduled_run_compares_new_files_once_for_all_targets(spark, data_dir,
 def test_resumed_run_compares_a_feed_once_on_each_side_of_a_stop(spark, data_dir, mart_dir, three_targets, comparisons):
     assert column(resume_enabled_loads(spark, data_dir, mart_dir), "loads_done") == [1] * 3
     assert (three_targets(), len(comparisons)) == ([["new"], ["new", "old"], ["new"]], 2)
+
+
+def timed_by(time, scd_type):
+    """A contact fact that takes each key's latest row by the field ``time``."""
+    names = dict(name=f"{time}.fact_contact", history_table=f"{time}.archive")
+    return replace(CONTACT, **names, scd_type=scd_type, control=replace(CONTACT.control, time=time))
+
+
+@pytest.fixture
+def one_contact_sent_out_of_order(data_dir):
+    early, late = datetime(2022, 7, 5), datetime(2022, 7, 8)
+    stored = dict(person_contact_id=1, data_key="k", data_hash="old", valid_from=date(2022, 1, 1))
+    delivered = [
+        dict(feed_id=1, data_key="k", data_hash="active", load_time=early, last_activity_time=late),
+        dict(feed_id=2, data_key="k", data_hash="loaded", load_time=late, last_activity_time=early),
+    ]
+    write_tables(data_dir, fact_contact=[stored], contact_feed=delivered)
+
+
+def test_feed_is_shuffled_once_for_targets_with_different_time_fields(
+    spark, mart, data_dir, mart_dir, one_contact_sent_out_of_order, many_tasks, monkeypatch, capsys
+):
+    compared, store_measured = [], scratch.store_measured
+
+    def watched(rows, /, *arguments, **metrics):
+        compared.append(rows)
+        return store_measured(rows, *arguments, **metrics)
+
+    monkeypatch.setattr(scratch, "store_measured", watched)
+    targets = [timed_by("load_time", 1), timed_by("last_activity_time", 2)]
+    write_registry(data_dir, *((target, CONTACT_FEED) for target in targets))
+    assert column(log_load_times(spark, data_dir, mart_dir), "event_status") == ["SUCCEEDED"] * 2
+    assert [column(mart.read(target.name), "data_hash") for target in targets] == [["loaded"], ["active", "old"]]
+    (rows,) = compared
+    rows.collect()
+    rows.explain()
+    # Deliveries with a key, the stored rows, and the deliveries without a key for each time field.
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("- Exchange") == 4
+
+
+@pytest.mark.parametrize("time", ["missing", "created_at", "data_hash"])
+def test_unfit_time_field_fails_only_its_own_load(mart, data_dir, one_contact_sent_out_of_order, time):
+    write_registry(data_dir, (timed_by(time, 2), CONTACT_FEED), (timed_by("load_time", 1), CONTACT_FEED))
+    assert column(Runner(mart).run_group("FACT").where("NOT succeeded"), "source_id") == [1]
+    assert column(mart.read("load_time.fact_contact"), "data_hash") == ["loaded"]
+
+
+@pytest.mark.parametrize("hot_key_rows", [0, joins.HOT_KEY_ROWS])
+def test_loads_with_different_time_fields_equal_separate_ones(spark, awkward_dir, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+    together, apart, run = Mart(spark, awkward_dir), Mart(spark, awkward_dir), Run(RUN_TIME)
+    targets = [timed_by("load_time", 5), timed_by("last_activity_time", 2)]
+    Runner(together, run).execute(Load(together, target, CONTACT_FEED, run) for target in targets)
+    for target in targets:
+        Load(apart, target, CONTACT_FEED, run).apply()
+    for name in (*(target.name for target in targets), "load_time.archive"):
+        assert_same_rows(together.read(name), records(apart.read(name)), name)
