@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.functions.text import quoted
 
@@ -40,6 +41,34 @@ def unpack(packed: Column) -> Column:
     return F.when(F.endswith(packed, F.lit(_HEX)), F.lower(F.hex(content))).otherwise(content.cast("string"))
 
 
+def recoded_columns(
+    schema: StructType, names: Sequence[str], recode: Callable[[Column], Column], side: str | None = None
+) -> list[Column]:
+    """All columns of ``schema``, with ``pack`` or ``unpack`` applied to the named texts, in list entries too.
+
+    The schema is that of the unpacked rows either way. ``side`` names their side of a join.
+    """
+    wanted = {name.lower() for name in names}
+
+    def is_wanted(column: StructField) -> bool:
+        return column.name.lower() in wanted and column.dataType == StringType()
+
+    def recoded_entry(entry: Column, entry_type: StructType) -> Column:
+        result = entry
+        for field in filter(is_wanted, entry_type):
+            result = result.withField(quoted(field.name), recode(entry[field.name]))
+        return result
+
+    def recoded(column: StructField) -> Column:
+        value = F.expr(f"{side}.{quoted(column.name)}" if side else quoted(column.name))
+        entry_type = getattr(column.dataType, "elementType", None)
+        if isinstance(entry_type, StructType) and any(map(is_wanted, entry_type)):
+            return F.transform(value, lambda entry: recoded_entry(entry, entry_type))
+        return recode(value) if is_wanted(column) else value
+
+    return [recoded(column).alias(column.name) for column in schema]
+
+
 def _text_sql(column: str) -> str:
     text = f"CAST({column} AS STRING)"
     return f"if(typeof({column}) IN ('double', 'float') AND {text} = '-0.0', '0.0', {text})"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import time_sql
+from starloom.functions.digests import pack, recoded_columns, unpack
 from starloom.functions.text import quoted
 from starloom.sources.layouts import RUN_TIME_MARKER, Layout
 
@@ -22,9 +23,16 @@ LANES = 2**16
 DENSE_LANES = 2**12
 
 
-def with_ids(rows: DataFrame, name: str, after: int, unique_by: Sequence[str]) -> DataFrame:
-    """Add unique ids above ``after`` in one pass. The lanes take turns, which leaves small gaps."""
-    ranked = _ranked(_in_lanes(rows, unique_by, LANES), unique_by)
+def with_ids(rows: DataFrame, name: str, after: int, unique_by: Sequence[str], packed: Sequence[str] = ()) -> DataFrame:
+    """Add unique ids above ``after`` in one pass. The lanes take turns, which leaves small gaps.
+
+    Texts named in ``packed``, such as key and hash, are packed on the way to their lane. The ids are the same.
+    """
+    laned = _in_lanes(rows, unique_by, LANES)
+    if packed:
+        moved = laned.select(recoded_columns(laned.schema, packed, pack)).repartition("_lane")
+        laned = moved.select(recoded_columns(laned.schema, packed, unpack))
+    ranked = _ranked(laned, unique_by)
     return ranked.withColumn(name, F.expr(f"{after} + (_rank - 1) * {LANES} + _lane + 1")).drop("_lane", "_rank")
 
 

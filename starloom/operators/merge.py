@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_before
-from starloom.functions.digests import pack, unpack
+from starloom.functions.digests import pack, recoded_columns, unpack
 from starloom.functions.text import quoted
 from starloom.operators.identity import with_defaults, with_ids
 from starloom.operators.joins import lookup, splittable
@@ -48,17 +48,19 @@ class Merged:
         stored: every row of the target as the merge leaves it.
         inserted: the rows to add, still without ids and defaults.
         unique_by: columns that tell the inserted rows apart.
+        packed: texts, such as key and hash, that are packed while the inserted rows are shuffled for their ids.
     """
 
     stored: DataFrame
     inserted: DataFrame
     unique_by: Sequence[str]
+    packed: Sequence[str] = ()
 
     def new_rows(self, layout: Layout, run_time: datetime, last_id: int) -> DataFrame:
         """The inserted rows with their defaults, and with ids above ``last_id`` unless they bring their own."""
         rows = self.inserted.withColumns({ACTION: F.lit("insert"), OLD_HASH: F.lit(None)})
         if layout.identity and not has_column(rows, layout.identity):
-            rows = with_ids(rows, layout.identity, last_id, self.unique_by)
+            rows = with_ids(rows, layout.identity, last_id, self.unique_by, self.packed)
         return with_defaults(rows, layout, run_time)
 
     def all_rows(self, layout: Layout, run_time: datetime, last_id: int) -> DataFrame:
@@ -144,7 +146,7 @@ class ChangeMerge:
 
     Args:
         identity: the target's id column, which decides between several open rows of a key.
-        packed: text columns of both sides, such as key and hash, that are packed while whole rows are joined.
+        packed: texts such as key and hash that are packed, in history lists too, while whole rows are joined.
     """
 
     def __init__(
@@ -214,7 +216,7 @@ class ChangeMerge:
         # Only type 6 can insert a batch row twice.
         apart = ["_step"] if tuple(steps) == SCD_STEPS[6] else []
         inserted = rows.drop(*{MATCHES, DELETED, "_step"}.difference(apart))
-        return Merged(stored, inserted, [self._control.key, DELIVERY, *apart])
+        return Merged(stored, inserted, [self._control.key, DELIVERY, *apart], [self._control.key, self._control.hash])
 
     def replaced(self) -> DataFrame:
         """The rows that the ``archive`` step copies."""
@@ -266,13 +268,12 @@ class ChangeMerge:
         if not self._packed:
             return self._target.join(self._batch, self._same_key, "left")
         sides = {"old": self._target, "new": self._batch}
-        target, batch = (recoded(rows, self._packed, pack).alias(side) for side, rows in sides.items())
-        packed = {name.lower() for name in self._packed}
+        target, batch = (
+            rows.select(recoded_columns(rows.schema, self._packed, pack)).alias(side) for side, rows in sides.items()
+        )
 
         def restored(side: str) -> Column:
-            values = {name: F.expr(f"{side}.{quoted(name)}") for name in sides[side].columns}
-            values |= {name: unpack(value) for name, value in values.items() if name.lower() in packed}
-            return F.struct(*(value.alias(name) for name, value in values.items())).alias(side)
+            return F.struct(recoded_columns(sides[side].schema, self._packed, unpack, side)).alias(side)
 
         return target.join(batch, self._same_key, "left").select(*map(restored, sides), *{DELETED} & {*batch.columns})
 

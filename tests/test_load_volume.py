@@ -18,6 +18,7 @@ from starloom.jobs.loads.persons import load_person_query_source, load_person_ty
 from starloom.jobs.model import CONTACT, CONTACT_FEED, PERSON, PERSON_FEED, RUN_TIME
 from starloom.jobs.runs.registered import log_load_times, resume_enabled_loads, scheduled_mart_runs
 from starloom.operators import bloom, joins
+from starloom.operators.identity import with_ids
 from starloom.operators.scd import SCD_STEPS
 from starloom.plans import load as loads
 from starloom.sources import scratch
@@ -219,3 +220,47 @@ def test_loads_with_different_time_fields_equal_separate_ones(spark, awkward_dir
         Load(apart, target, CONTACT_FEED, run).apply()
     for name in (*(target.name for target in targets), "load_time.archive"):
         assert_same_rows(together.read(name), records(apart.read(name)), name)
+
+
+def test_packing_for_ids_changes_no_id_and_no_history(spark):
+    histories = [None, [], [None], [("0f" * 16, None, b"\x00"), ("Not hex", 2, None)]]
+    schema = "key string, history array<struct<Key: string, `a.b`: int, hash: binary>>"
+    rows = spark.createDataFrame(list(zip(["0f" * 16, "0F", "", None], histories)), schema)
+    plain, packed = (with_ids(rows, "id", 7, ["key"], names).orderBy("id") for names in ((), ("key", "hash")))
+    assert (packed.dtypes, packed.collect()) == (plain.dtypes, plain.collect())
+
+
+@pytest.fixture
+def shuffled_bytes(monkeypatch, many_tasks):
+    """The bytes, uncompressed, that are shuffled for each write to a person dimension. Any batch counts as large."""
+    sizes, parquet = [], DataFrameWriter.parquet
+
+    def size_of(node):
+        name, children = node.nodeName(), node.children()
+        if name.endswith("QueryStage"):
+            return size_of(node.plan())
+        own = node.metrics().apply("dataSize").value() if name == "Exchange" else 0
+        return own + sum(size_of(children.apply(place)) for place in range(children.size()))
+
+    def watched(writer, path):
+        if "dim_person/data/rows-" in path:
+            writer._df.collect()
+            sizes.append(size_of(writer._df._jdf.queryExecution().executedPlan().executedPlan()))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    monkeypatch.setattr(loads, "SMALL_BATCH_ROWS", 0)
+    return sizes
+
+
+def test_scheduled_run_packs_the_hashes_of_new_rows_and_of_histories(spark, mart, data_dir, mart_dir, shuffled_bytes):
+    # Made-up hashes, so long that all else is small beside them.
+    earlier, fresh = "0a" * 50_000, "0b" * 50_000
+    stored = dict(person_id=1, data_key="k", data_hash="old", history=[dict(data_hash=earlier)])
+    delivered = [dict(feed_id=1, data_key="k", data_hash="new"), dict(feed_id=2, data_key="l", data_hash=fresh)]
+    write_tables(data_dir, dim_person=[stored], person_feed=delivered)
+    write_registry(data_dir, (target_of_type(3), PERSON_FEED))
+    assert column(scheduled_mart_runs(spark, data_dir, mart_dir), "succeeded") == [True]
+    histories = mart.read("type3.dim_person").orderBy("data_key").select("history.data_hash")
+    assert [hashes for (hashes,) in histories.collect()] == [[earlier, "new"], [fresh]]
+    assert 0 < sum(shuffled_bytes) < 0.55 * (len(earlier) + 2 * len(fresh))
