@@ -19,7 +19,7 @@ from starloom.operators.bloom import split_by_keys
 from starloom.operators.dedup import latest_deliveries, latest_keyed
 from starloom.operators.duplicates import refuse_conflicts, repeated_keys
 from starloom.operators.joins import has_hot_key
-from starloom.operators.merge import ChangeMerge, has_column, recoded
+from starloom.operators.merge import ChangeMerge, fields_of, has_column, recoded
 from starloom.operators.scd import DELIVERY, EFFECTS, MATCHES, SCD_STEPS
 from starloom.plans.mapping import aggregate_source, map_source
 from starloom.plans.runlog import FAILED, SUCCEEDED, Run, RunLog, describe, open_run
@@ -292,9 +292,15 @@ class Load:
 
     def _set_apart(self, table: Table, rows: DataFrame, batch: DataFrame, size: int) -> tuple[ChangeMerge, DataFrame]:
         """The merge of a batch with the stored ``rows`` that it may change, and the others, which need no shuffle."""
-        control = self.target.control
-        may_change = F.lit(True) if self.target.steps[0] == "embed" else F.isnull(quoted(control.valid_to))
+        control, steps = self.target.control, self.target.steps
+        may_change = F.lit(True) if steps[0] == "embed" else F.isnull(quoted(control.valid_to))
         touched, untouched = split_by_keys(rows, batch, control.key, size, may_change)
+        if steps[0] == "close":
+            # A batch row that only closes versions needn't bring its other fields to them.
+            overwrites = F.expr(self._merging(table, rows, batch).effects(steps)["overwritten"]) > 0
+            steering = {control.key.lower(), control.hash.lower(), control.time.lower()}
+            others = [name for name in fields_of(batch) if name.lower() not in steering]
+            batch = recoded(batch, others, partial(F.when, overwrites))
         return ChangeMerge(touched, batch, control, table.layout.identity, self._digests(table)), untouched
 
     def _digests(self, table: Table) -> list[str]:

@@ -16,20 +16,28 @@ from starloom.sources.scratch import SharedResults
 
 
 def with_sharing(loads: Iterable[Load], shared: SharedResults) -> list[Load]:
-    """The ``loads``, set up to use the ``shared`` results.
+    """The ``loads``, of which those that have their inputs in common use the ``shared`` results.
 
     This only decides how much is computed at once. A load takes a result only if Spark finds its plan the same.
+    One that has nothing to share compares and stores only what its own type needs.
     """
-    # An increment notes which files it has taken, so it mustn't use an earlier look at them.
-    loads = [load if load.target.incremental else replace(load, shared=shared) for load in loads]
-    alike, written = defaultdict(list), set()
+    loads, written = list(loads), set()
+    same_inputs, same_rules = defaultdict(list), defaultdict(list)
     for place, load in enumerate(loads):
-        # A load whose target can't be opened fails by itself, when its turn comes.
-        with suppress(Exception):
-            if load.shared and not load.writes & written and _has_plain_time(load):
-                alike[_inputs(load), _rules(load)].append(place)
+        # An increment notes which files it has taken, so it mustn't use an earlier look at them.
+        if not load.target.incremental:
+            # A load whose target can't be opened fails by itself, when its turn comes.
+            with suppress(Exception):
+                inputs = _inputs(load)
+                same_inputs[inputs].append(place)
+                if not load.writes & written and _has_plain_time(load):
+                    same_rules[inputs, _rules(load)].append(place)
         written |= load.writes
-    for places in alike.values():
+    for places in same_inputs.values():
+        if len(places) > 1:
+            for place in places:
+                loads[place] = replace(loads[place], shared=shared)
+    for places in same_rules.values():
         times = sorted({loads[place].target.control.time.lower() for place in places})
         if len(times) > 1:
             for place in places:

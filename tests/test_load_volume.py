@@ -19,7 +19,7 @@ from starloom.jobs.model import CONTACT, CONTACT_FEED, PERSON, PERSON_FEED, RUN_
 from starloom.jobs.runs.registered import log_load_times, resume_enabled_loads, scheduled_mart_runs
 from starloom.operators import bloom, joins
 from starloom.operators.identity import with_ids
-from starloom.operators.scd import SCD_STEPS
+from starloom.operators.scd import MATCHES, SCD_STEPS
 from starloom.plans import load as loads
 from starloom.sources import scratch
 from starloom.sources.layouts import LAYOUTS
@@ -264,3 +264,33 @@ def test_scheduled_run_packs_the_hashes_of_new_rows_and_of_histories(spark, mart
     histories = mart.read("type3.dim_person").orderBy("data_key").select("history.data_hash")
     assert [hashes for (hashes,) in histories.collect()] == [[earlier, "new"], [fresh]]
     assert 0 < sum(shuffled_bytes) < 0.55 * (len(earlier) + 2 * len(fresh))
+
+
+def test_resumed_run_closes_a_version_without_shuffling_the_new_fields(spark, mart, data_dir, mart_dir, shuffled_bytes):
+    # A made-up title, so long that all else is small beside it.
+    title, sent = "t" * 100_000, dict(data_hash="new", load_time=datetime(2022, 7, 5))
+    aged, young = (dict(data_hash="old", title="old", valid_from=date(2022, month, 5)) for month in (1, 7))
+    versions = [("k", aged), ("l", aged), ("l", young)]
+    stored = [dict(person_id=number, data_key=key, **row) for number, (key, row) in enumerate(versions)]
+    delivered = [dict(feed_id=1, data_key="k", title=title, **sent), dict(feed_id=2, data_key="l", title="new", **sent)]
+    write_tables(data_dir, dim_person=stored, person_feed=delivered)
+    write_registry(data_dir, (target_of_type(2), PERSON_FEED))
+    assert column(resume_enabled_loads(spark, data_dir, mart_dir), "loads_done") == [1]
+    rows = mart.read("type2.dim_person").orderBy("person_id").select("title", "valid_to").collect()
+    assert rows == [("old", date(2022, 7, 4)), ("old", date(2022, 7, 4)), ("new", None), (title, None)]
+    assert len(title) < sum(shuffled_bytes) < 1.1 * len(title)
+
+
+def test_resumed_run_stores_an_unshared_batch_once(spark, mart, data_dir, mart_dir, one_changed_person, monkeypatch):
+    batches, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        if MATCHES in writer._df.columns:
+            batches.append(path)
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    write_registry(data_dir, (target_of_type(4), PERSON_FEED))
+    assert column(resume_enabled_loads(spark, data_dir, mart_dir), "loads_done") == [1]
+    assert [column(mart.read(f"type4.{name}"), "data_hash") for name in ("dim_person", "archive")] == [["new"], ["old"]]
+    assert len(batches) == 1
