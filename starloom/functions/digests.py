@@ -63,10 +63,11 @@ def recoded_columns(
         value = F.expr(f"{side}.{quoted(column.name)}" if side else quoted(column.name))
         entry_type = getattr(column.dataType, "elementType", None)
         if isinstance(entry_type, StructType) and any(map(is_wanted, entry_type)):
-            return F.transform(value, lambda entry: recoded_entry(entry, entry_type))
-        return recode(value) if is_wanted(column) else value
+            return F.transform(value, lambda entry: recoded_entry(entry, entry_type)).alias(column.name)
+        # The others get no alias: each one can double the conditions that Spark derives while it plans a join.
+        return recode(value).alias(column.name) if is_wanted(column) else value
 
-    return [recoded(column).alias(column.name) for column in schema]
+    return list(map(recoded, schema))
 
 
 def _text_sql(column: str) -> str:

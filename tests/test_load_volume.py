@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom import Load, Mart, Run, Runner, SourceColumn, SourceSpec
-from starloom.functions.digests import pack, unpack
+from starloom.functions.digests import pack, recoded_columns, unpack
 from starloom.jobs.loads.members import load_person_with_deletes
 from starloom.jobs.loads.persons import load_person_query_source, load_person_type6_versioned
 from starloom.jobs.model import CONTACT, CONTACT_FEED, PERSON, PERSON_FEED, RUN_TIME
@@ -230,6 +230,15 @@ def test_packing_for_ids_changes_no_id_and_no_history(spark):
     assert (packed.dtypes, packed.collect()) == (plain.dtypes, plain.collect())
 
 
+def test_packing_does_not_multiply_the_conditions_that_spark_plans_with(spark):
+    rows = spark.range(1).selectExpr("string(id) AS key", *(f"id + {step} AS field{step}" for step in range(8)))
+    filtered = rows.localCheckpoint().where("hash(*) > 0")
+    packed = filtered.select(recoded_columns(rows.schema, ["key"], pack))
+    before, after = (each._jdf.queryExecution().analyzed().validConstraints().size() for each in (filtered, packed))
+    assert packed.columns == rows.columns
+    assert after <= 2 * before
+
+
 @pytest.fixture
 def shuffled_bytes(monkeypatch, many_tasks):
     """The bytes, uncompressed, that are shuffled for each write to a person dimension. Any batch counts as large."""
