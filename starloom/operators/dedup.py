@@ -38,16 +38,14 @@ def latest_deliveries(rows: DataFrame, key: str, time: str, delivery: str, perio
     return latest_per_key(rows, groups if period is None else [*groups, period], [time, delivery])
 
 
-def latest_keyed(rows: DataFrame, key: str, times: Sequence[str], delivery: str) -> list[DataFrame]:
-    """The ``latest_deliveries`` that have a key, by each of ``times``.
+def latest_keyed(rows: DataFrame, key: str, times: Sequence[str], delivery: str, label: str) -> DataFrame:
+    """The ``latest_deliveries`` that have a key, by each of ``times``. The column ``label`` names it, in lower case.
 
-    A query that uses them all shuffles the rows once. Spark knows them to be partitioned by the key, which saves
-    another shuffle.
+    The rows are shuffled once. Spark knows the result to be partitioned by the key, which saves another shuffle.
     """
     others = F.struct(*(quoted(name) for name in rows.columns if name.lower() != key.lower()))
     winners = [F.max_by(others, F.struct(quoted(time), quoted(delivery))) for time in times]
     per_key = rows.where(F.isnotnull(quoted(key))).groupBy(quoted(key)).agg(F.array(*winners).alias("_winners"))
-    # Given a column each, the winners would be pruned apart, into a shuffle each.
     listed = per_key.select(quoted(key), F.posexplode_outer("_winners").alias("_place", "_winner"))
-    latest = (listed.where(F.col("_place") == place).select(quoted(key), "_winner.*") for place in range(len(times)))
-    return [each.select(*map(quoted, rows.columns)) for each in latest]
+    named = F.lit([time.lower() for time in times])[F.col("_place")].alias(label)
+    return listed.select(quoted(key), "_winner.*", named).select(*map(quoted, rows.columns), label)

@@ -168,10 +168,11 @@ class ChangeMerge:
         self._changed = holds(old(control.hash) != new(control.hash)) & ~F.expr(self._is_delete)
         self._aged = self._changed & self._open & holds(old(control.valid_from) < self._last_day)
 
-    def classified(self, steps: Sequence[str] = (), split_keys: bool = True) -> DataFrame:
+    def classified(self, steps: Sequence[str] = (), split_keys: bool = True, apart: Sequence[str] = ()) -> DataFrame:
         """The batch with its ``MATCHES``: how many stored rows of each key are open, changed, aged and so on.
 
-        Without ``split_keys`` each side is shuffled only once, but all rows of a key go to one task.
+        Without ``split_keys`` each side is shuffled and fetched only once, but all rows of a key go to one task.
+        The batch may then have several rows per key, which differ in the columns ``apart``, but none without a key.
         """
         if MATCHES in self._batch.columns:
             return self._batch
@@ -181,12 +182,12 @@ class ChangeMerge:
         if tuple(steps) == VERSIONED_STEPS:
             rank = F.when(self._aged, old(self._identity or control.valid_from))
             summaries["history"] = F.max_by(F.when(self._aged, old(control.history)), rank)
-        # Grouping by the key itself would tie the join to this shuffle, and then a hot key couldn't be split.
-        key = F.greatest(old(control.key), new(control.key)) if split_keys else new(control.key)
-        summary = F.struct(*(value.alias(name) for name, value in summaries.items())).alias(MATCHES)
-        per_key = self._target.join(self._batch, self._same_key).groupBy(key.alias(control.key)).agg(summary)
+        summary = F.struct(*(value.alias(name) for name, value in summaries.items()))
         if not split_keys:
-            return self._batch.join(per_key, control.key, "left")
+            return self._with_matches(summary, apart)
+        # Grouping by the key itself would tie the join to this shuffle, and then a hot key couldn't be split.
+        key = F.greatest(old(control.key), new(control.key)).alias(control.key)
+        per_key = self._target.join(self._batch, self._same_key).groupBy(key).agg(summary.alias(MATCHES))
         return lookup(self._batch, per_key, control.key)
 
     def effects(self, steps: Sequence[str]) -> dict[str, str]:
@@ -234,6 +235,16 @@ class ChangeMerge:
         per_type = self.classified().selectExpr(f"array({', '.join(map(totals, SCD_STEPS))}) AS types")
         return per_type.selectExpr("inline(types)")
 
+    def _with_matches(self, summary: Column, apart: Sequence[str]) -> DataFrame:
+        """Each batch row is carried through the ``summary`` of its stored rows, so it needn't be joined to it again."""
+        grouping = {name.lower() for name in (self._control.key, *apart)}
+        groups = [new(name) for name in self._batch.columns if name.lower() in grouping]
+        others = F.struct(*(new(name) for name in self._batch.columns if name.lower() not in grouping))
+        matches = F.when(F.count(old(self._control.key)) > 0, summary)
+        pairs = self._batch.join(self._target, self._same_key, "left")
+        rows = pairs.groupBy(*groups).agg(F.first(others).alias("_others"), matches.alias(MATCHES))
+        return rows.select(*groups, "_others.*", MATCHES)
+
     def _inserts(self, steps: Sequence[str]) -> dict[str, str]:
         """For each step that can insert a ``classified`` row, SQL for whether it does."""
         if steps[0] == "embed":

@@ -26,7 +26,7 @@ from starloom.plans.runlog import FAILED, SUCCEEDED, Run, RunLog, describe, open
 from starloom.plans.specs import SourceSpec, SpecError, TargetSpec
 from starloom.plans.writes import Written, store
 from starloom.sources.arrivals import Arrivals
-from starloom.sources.layouts import TEXT, Layout
+from starloom.sources.layouts import DAY, TEXT, Layout
 from starloom.sources.mart import Mart, base_name
 from starloom.sources.scratch import COMPACT, Measured, Scratch, SharedResults, materialize, new_folder, store_measured
 from starloom.sources.statements import tables_in
@@ -36,8 +36,8 @@ from starloom.sources.tables import Marks, Part, Table
 SMALL_BATCH_ROWS = 20_000
 
 _ARCHIVED_BATCH = "last archived batch"
-# A compared row names the time field by which it is the latest.
-_LATEST_BY = "_latest_by"
+# A compared row names the time field by which it is the latest. Its day in that field decides what is aged.
+_LATEST_BY, _LATEST_ON = "_latest_by", "_latest_on"
 
 
 @dataclass(frozen=True)
@@ -279,16 +279,24 @@ class Load:
         is_hot = has_hot_key(stored, key)
         stored, packed = (recoded(side, digests, pack) for side in (stored, rows))
 
-        def classified_by(time: str, keyed: DataFrame) -> DataFrame:
-            batch = latest_deliveries(packed, key, time, DELIVERY) if is_hot else keyed
+        def classified(batch: DataFrame, time: str, *apart: str) -> DataFrame:
             merge = ChangeMerge(stored, batch, replace(control, time=time), table.layout.identity)
-            classified = recoded(merge.classified(steps, split_keys=is_hot), digests, unpack)
-            if not is_hot:
-                keyless = latest_deliveries(rows.where(F.isnull(quoted(key))), key, time, DELIVERY)
-                classified = classified.unionByName(keyless, allowMissingColumns=True)
-            return classified.withColumn(_LATEST_BY, F.lit(time.lower()))
+            return recoded(merge.classified(steps, split_keys=is_hot, apart=apart), digests, unpack)
 
-        return reduce(DataFrame.union, map(classified_by, times, latest_keyed(packed, key, times, DELIVERY)))
+        def latest(deliveries: DataFrame, time: str) -> DataFrame:
+            return latest_deliveries(deliveries, key, time, DELIVERY).withColumn(_LATEST_BY, F.lit(time.lower()))
+
+        if is_hot:
+            return reduce(DataFrame.union, (classified(latest(packed, time), time) for time in times))
+        keyed = latest_keyed(packed, key, times, DELIVERY, _LATEST_BY)
+        if len(times) == 1:
+            keyed = classified(keyed, times[0])
+        else:
+            # A key's rows come out side by side, so what they have in common takes little room when they are stored.
+            days = (F.when(F.col(_LATEST_BY) == time, F.col(quoted(time)).cast(DAY)) for time in times)
+            keyed = classified(keyed.withColumn(_LATEST_ON, F.coalesce(*days)), _LATEST_ON, _LATEST_BY).drop(_LATEST_ON)
+        keyless = (latest(rows.where(F.isnull(quoted(key))), time) for time in times)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keyless, keyed)
 
     def _set_apart(self, table: Table, rows: DataFrame, batch: DataFrame, size: int) -> tuple[ChangeMerge, DataFrame]:
         """The merge of a batch with the stored ``rows`` that it may change, and the others, which need no shuffle."""

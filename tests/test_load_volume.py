@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -303,3 +304,57 @@ def test_resumed_run_stores_an_unshared_batch_once(spark, mart, data_dir, mart_d
     assert column(resume_enabled_loads(spark, data_dir, mart_dir), "loads_done") == [1]
     assert [column(mart.read(f"type4.{name}"), "data_hash") for name in ("dim_person", "archive")] == [["new"], ["old"]]
     assert len(batches) == 1
+
+
+@pytest.fixture
+def stored_comparisons(monkeypatch, many_tasks):
+    """For each comparison: how many rows it shuffles, how many it fetches, and the bytes in which it is stored."""
+    found, parquet = [], DataFrameWriter.parquet
+
+    def total(node, metric):
+        name, children = node.nodeName(), node.children()
+        if name.endswith("QueryStage"):
+            return total(node.plan(), metric)
+        own = node.metrics().apply(metric).value() if name == "Exchange" else 0
+        return own + sum(total(children.apply(place), metric) for place in range(children.size()))
+
+    def watched(writer, path):
+        parquet(writer, path)
+        if MATCHES in writer._df.columns:
+            writer._df.collect()
+            plan = writer._df._jdf.queryExecution().executedPlan().executedPlan()
+            size = sum(file.stat().st_size for file in Path(path.removeprefix("file:")).glob("*.parquet"))
+            found.append((total(plan, "shuffleRecordsWritten"), total(plan, "recordsRead"), size))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return found
+
+
+def test_resumed_run_fetches_and_stores_compared_rows_once(spark, tmp_path, stored_comparisons):
+    # Made-up digests, so many that a file's overhead is small beside them.
+    keys, sent = [sha256(b"%d" % number).hexdigest() for number in range(5000)], datetime(2022, 7, 5)
+    stored = [dict(person_contact_id=1, data_key=keys[0], data_hash="old")]
+    delivered = [
+        dict(feed_id=number, data_key=key, data_hash=key[::-1], load_time=sent, last_activity_time=sent)
+        for number, key in enumerate(keys)
+    ]
+    targets = [timed_by("load_time", 1), timed_by("last_activity_time", 2)]
+    for count in (1, 2):
+        data_dir = str(tmp_path / f"delivered{count}")
+        write_tables(data_dir, fact_contact=stored, contact_feed=delivered)
+        write_registry(data_dir, *((target, CONTACT_FEED) for target in targets[:count]))
+        report = resume_enabled_loads(spark, data_dir, str(tmp_path / f"mart{count}"))
+        assert column(report, "target_rows") == [len(keys)] * count
+    shuffled, fetched, (one_time, two_times) = zip(*stored_comparisons)
+    assert (shuffled, fetched, two_times < 1.3 * one_time) == ((5001, 5001), (5001, 5001), True)
+
+
+def test_shared_comparison_ages_rows_by_each_targets_own_time(spark, mart, data_dir, mart_dir):
+    stored = dict(person_contact_id=1, data_key="k", data_hash="old", valid_from=date(2022, 7, 4))
+    times = dict(load_time=datetime(2022, 7, 5, 23, 59), business_run_date=date(2022, 7, 6), last_activity_time=None)
+    delivered = dict(feed_id=1, data_key="k", data_hash="new", **times)
+    write_tables(data_dir, fact_contact=[stored], contact_feed=[delivered])
+    write_registry(data_dir, *((timed_by(time, 2), CONTACT_FEED) for time in times))
+    assert column(resume_enabled_loads(spark, data_dir, mart_dir), "loads_done") == [1] * 3
+    hashes = [column(mart.read(f"{time}.fact_contact"), "data_hash") for time in times]
+    assert hashes == [["new"], ["new", "old"], ["new"]]
